@@ -100,20 +100,24 @@ class CellBlock:
 
 
 def cells_within_reach(
-    queries: np.ndarray, reach: np.ndarray, centres: np.ndarray, radii: np.ndarray
+    queries: np.ndarray,
+    reach: np.ndarray,
+    centres: np.ndarray,
+    radii: np.ndarray,
+    eligible: np.ndarray,
 ) -> np.ndarray:
-    """Which cells can hold a point within ``reach`` of each query.
+    """Which of a query's ``eligible`` cells can hold a point within its ``reach``.
 
     Every point belongs to its nearest centre. A cell is therefore ruled out if its ball, or the
     plane halfway between its centre and the query's nearest centre, lies farther away.
     """
     squares, error = _squared_distances(queries, centres)
-    home = squares.argmin(axis=1)
+    home = np.where(eligible, squares, np.inf).argmin(axis=1)
     to_home = (squares + error)[np.arange(len(queries)), home, None]
     apart, apart_error = _squared_distances(centres[home], centres)
     to_plane = (squares - error - to_home) / (2 * np.sqrt(apart + apart_error) + 1e-300)
     to_ball = np.sqrt(np.maximum(squares - error, 0)) - radii
-    return np.maximum(to_plane, to_ball) <= reach[:, None]
+    return eligible & (np.maximum(to_plane, to_ball) <= reach[:, None])
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

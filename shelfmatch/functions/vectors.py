@@ -49,6 +49,19 @@ def euclidean(left: Column, right: Column) -> Column:
     return F.sqrt(_total(F.zip_with(left, right, lambda a, b: (a.cast("double") - b) ** 2)))
 
 
+def divided(vector: Column | str, divisor: Column) -> Column:
+    """Every value over one divisor.
+
+    Named inside a lambda, the divisor's whole expression would be evaluated again for each value.
+    """
+    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda a, b: a / b)
+
+
+def unit_length(vector: Column) -> Column:
+    """A vector that is not all zero, scaled to length 1."""
+    return divided(vector, F.sqrt(dot(vector, vector)))
+
+
 def halves(vector: Column) -> tuple[Column, Column]:
     """The query half and the title half of a pair vector."""
     middle = F.shiftright(F.size(vector), 1)

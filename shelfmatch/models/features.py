@@ -21,11 +21,16 @@ SIMILARITIES = ("cosine", "jaccard")
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """The most latent directions to keep and the document-frequency limits of the vocabulary."""
+    """The most latent directions to keep and the document-frequency limits of the vocabulary.
+
+    A classifier needs the space that the directions span rather than each one exactly, so the
+    default ``tolerance`` of the decomposition is loose.
+    """
 
     components: int = 200
     min_df: int = 7
     max_df_share: float = 1.0
+    tolerance: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -50,7 +55,7 @@ class FeatureSpace:
             pairs, stop_words, settings.min_df, settings.max_df_share, numbered=True
         )
         vectors = materialize_evenly(pair_vectors(vocabulary, pairs, key), pairs.count(), key[0])
-        svd = TruncatedSvd.fit(vectors, key, settings.components)
+        svd = TruncatedSvd.fit(vectors, key, settings.components, settings.tolerance)
         deviations = vectors.agg(*map(F.stddev_pop, SIMILARITIES)).first()
         return cls(vocabulary, svd, np.array([value or 0.0 for value in deviations])), vectors
 

@@ -36,7 +36,7 @@ def learn_word_vectors(corpus: DataFrame, width: int = 256, window: int = 2) ->
         "word", F.coalesce("entries", F.array()).alias("entries")
     )
     rows = materialize_evenly(rows, index.count(), "word")
-    svd = TruncatedSvd.fit(rows, ["word"], width)
+    svd = TruncatedSvd.fit(rows, ["word"], width, tolerance=0.2)
     coordinates, padding = svd.projector(), ((0, 0), (0, width - svd.rank))
 
     @F.arrow_udf("array<float>")
@@ -117,14 +117,14 @@ def closest_words(
 
 def related_words(word_vectors: DataFrame, width: int, count: int = 8) -> DataFrame:
     """Nearly the ``count`` words of highest cosine for every word whose vector is not zero."""
-    vector = F.col("vector")
-    points = (
-        word_vectors.withColumn("length", F.sqrt(vectors.dot(vector, vector)))
-        .where("array_max(vector) > 0 OR array_min(vector) < 0")
-        .selectExpr("word", "transform(vector, value -> value / length) AS features")
+    directed = word_vectors.where("array_max(vector) > 0 OR array_min(vector) < 0")
+    points = materialize(
+        materialize_evenly(directed, word_vectors.count(), "word").select(
+            F.monotonically_increasing_id().alias("id"),
+            "word",
+            vectors.unit_length(F.col("vector")).alias("features"),
+        )
     )
-    points = materialize_evenly(points, word_vectors.count(), "word")
-    points = materialize(points.withColumn("id", F.monotonically_increasing_id()))
     # Between unit vectors, the squared distance is 2 - 2 * cosine.
     found = nearest_neighbours(points, points, count, width, exact=False).select(
         "word", F.posexplode("neighbours").alias("place", "other")

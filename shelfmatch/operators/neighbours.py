@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.distances import CellBlock, cells_within_reach
@@ -147,15 +147,14 @@ class _Search:
         @F.arrow_udf("array<bigint>")
         def reachable(groups: pa.Array, vectors: pa.Array, reach: pa.Array) -> pa.Array:
             table = shared.value
-            centres, ids = to_matrix(table["vector"], width), table["id"].to_numpy()
+            centres = to_matrix(table["vector"], width)
+            ids, radii, owners = (table[name].to_numpy() for name in ("id", "radius", "_group"))
             lists = []
             for top in range(0, len(vectors), 256):
                 tile = slice(top, top + 256)
                 queries = to_matrix(vectors[tile], width)
-                near = cells_within_reach(
-                    queries, reach[tile].to_numpy(), centres, table["radius"].to_numpy()
-                )
-                near &= groups[tile].to_numpy()[:, None] == table["_group"].to_numpy()
+                same_group = groups[tile].to_numpy()[:, None] == owners
+                near = cells_within_reach(queries, reach[tile].to_numpy(), centres, radii, same_group)
                 lists.append(to_lists(pa.array(ids[np.nonzero(near)[1]]), near.sum(axis=1)))
             return pa.concat_arrays(lists)
 
@@ -227,14 +226,18 @@ class _Search:
         def each_of(pieces: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
 
-        task = ("cell", "shard", "shift")
+        def by_task(side: DataFrame, *payload: str) -> GroupedData:
+            # Both sides can stem from one table; renaming tells their columns apart.
+            task = ("cell", "shard", "shift")
+            return side.select(*task, *payload).toDF(*task, *payload).groupBy(*task)
+
         visits = loads.join(visits).withColumn("_cells", F.array("cell"))
         visits = visits.withColumns({"shard": each_of("shards"), "shift": one_of("shifts")})
         members = loads.join(members.select("cell", "id", "label", "vector"))
         members = members.withColumns({"shard": one_of("shards"), "shift": each_of("shifts")})
         found = (
-            visits.groupBy(*task)
-            .cogroup(members.groupBy(*task))
+            by_task(visits, "id", "_vector", "_cells")
+            .cogroup(by_task(members, "id", "label", "vector"))
             .applyInArrow(
                 lambda left, right: self._search_tables(left, right),
                 f"id bigint, found {_NEIGHBOURS}",

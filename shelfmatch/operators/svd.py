@@ -30,8 +30,8 @@ from shelfmatch.sources.workspace import materialize
 
 SKETCH_WIDTH = 2048
 NEGLIGIBLE = 1e-4
-TOLERANCE = 0.04
-MAX_ITERATIONS = 8
+TOLERANCE = 0.008
+MAX_ITERATIONS = 12
 
 _CHUNK_ROWS = 1 << 16
 _DENSE_FROM_LENGTH = 96
@@ -54,8 +54,14 @@ class TruncatedSvd:
     deviations: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: Sequence[str], components: int) -> "TruncatedSvd":
-        """Decompose stored rows with a unique ``key`` and sparse ``entries``, without centring."""
+    def fit(
+        cls, rows: DataFrame, key: Sequence[str], components: int, tolerance: float = TOLERANCE
+    ) -> "TruncatedSvd":
+        """Decompose stored rows with a unique ``key`` and sparse ``entries``, without centring.
+
+        Iteration ends once the last step raised no value by more than ``tolerance`` of itself, and
+        none of the leading ten by more than a fifth of that.
+        """
         if components < 1:
             raise ValueError("components must be at least 1")
         left, width = _start_from_sketch(rows, components + min(max(components, 16), 160))
@@ -71,7 +77,8 @@ class TruncatedSvd:
             rotation = orthonormal @ axes
 
             rank = int(np.sum(values[:components] >= NEGLIGIBLE * values.max(initial=0)))
-            if np.all(estimates[:rank] >= (1 - TOLERANCE) * values[:rank]):
+            gains = 1 - estimates[:rank] / values[:rank]
+            if np.all(gains <= tolerance) and np.all(gains[:10] <= tolerance / 5):
                 break
             left, width = _rotated(basis.multiplier(np.float32), rotation / values), len(values)
 
