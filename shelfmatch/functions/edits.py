@@ -54,42 +54,49 @@ def replace_words(words: Column, replacements: Column) -> Column:
     )
 
 
-def insert_synonyms(words: Column, entries: Column, count: Column, state: Column) -> Column:
-    """Insert, ``count`` times, the first synonym of a random word before a random word.
+def choose_insertions(words: Column, entries: Column, count: Column, state: Column) -> Column:
+    """In ``count`` steps, the first synonym of a random word; a step gives up after nine misses.
 
-    Gives a struct of the edited ``words`` and the ``inserted`` ones. Inserted words can be drawn
-    in later steps, which is why entries carry their whole chain of first synonyms.
+    Words chosen earlier can be drawn too, which is why entries carry whole chains of synonyms.
     """
 
-    def insert_one(text: Column, step: Column) -> Column:
-        current, chains = text["words"], text["chains"]
+    def choose_all(chains: Column) -> Column:
+        def choose_one(chosen: Column, step: Column) -> Column:
+            def first_synonym(attempt: Column) -> Column:
+                place = below(F.size(words) + F.size(chosen), state, step, attempt).cast("int")
+                word = F.coalesce(F.get(words, place), F.get(chosen, place - F.size(words)))
+                return F.get(chains, F.nullifzero(F.array_position(chains, word)).cast("int"))
+
+            found = F.aggregate(
+                _steps(F.lit(INSERTION_TRIES)),
+                F.lit(None).cast("string"),
+                lambda synonym, attempt: F.coalesce(synonym, first_synonym(attempt)),
+            )
+            return F.array_compact(F.array_append(chosen, found))
 
-        def first_synonym(attempt: Column) -> Column:
-            place = F.array_position(chains, choice(current, state, step, attempt))
-            return F.get(chains, F.nullif(place, F.lit(0)).cast("int"))
+        return F.aggregate(_steps(count), F.array().cast("array<string>"), choose_one)
 
-        def with_word(word: Column) -> Column:
-            grown = F.struct(
-                F.array_insert(current, position_in(current, state, step) + 1, word).alias("words"),
-                F.array_append(text["inserted"], word).alias("inserted"),
-                chains.alias("chains"),
-            )
-            return F.when(word.isNull(), text).otherwise(grown)
+    chosen = _let(F.flatten(entries["chain"]), choose_all)
+    return F.when(F.size(entries) > 0, chosen).otherwise(F.array())
 
-        found = F.aggregate(
-            _steps(F.lit(INSERTION_TRIES)),
-            F.lit(None).cast("string"),
-            lambda word, attempt: F.coalesce(word, first_synonym(attempt)),
-        )
-        return _let(found, with_word)
 
-    start = F.struct(
-        words.alias("words"),
-        F.array().cast("array<string>").alias("inserted"),
-        F.flatten(entries["chain"]).alias("chains"),
-    )
-    steps = _steps(F.when(F.size(entries) > 0, count).otherwise(0))
-    return F.aggregate(steps, start, insert_one, lambda text: text.dropFields("chains"))
+def insert_words(words: Column, insertions: Column, state: Column) -> Column:
+    """Insert each new word before a random word of the growing text.
+
+    That makes all interleavings which keep the last word last equally likely, so one sort by
+    random tickets does it: the text's own words get their tickets in ascending order.
+    """
+    own = F.sort_array(F.transform(_steps(F.size(words) - 1), lambda no: uniform(no, state)))
+    new = F.transform(insertions, lambda _, no: uniform(-no, state))
+    tickets = F.concat(own, F.array(F.lit(1.0)), new)
+    merged = F.sort_array(F.arrays_zip(tickets, F.concat(words, insertions).alias("word")))
+    return F.when(F.size(insertions) > 0, merged["word"]).otherwise(words)
+
+
+def insert_synonyms(words: Column, entries: Column, count: Column, state: Column) -> Column:
+    """:func:`choose_insertions` and :func:`insert_words` in one."""
+    chosen = choose_insertions(words, entries, count, state)
+    return _let(chosen, lambda insertions: insert_words(words, insertions, state))
 
 
 def delete_words(words: Column, chance: Column | float, state: Column) -> Column:
@@ -103,22 +110,32 @@ def delete_words(words: Column, chance: Column | float, state: Column) -> Column
 
 
 def swap_words(words: Column, count: Column, state: Column) -> Column:
-    """Swap the words at two different random positions, ``count`` times in succession."""
+    """Swap the words at two different random positions, ``count`` times in succession.
+
+    Only the positions involved are traced through the swaps, so the text is copied once.
+    """
     size = F.size(words)
 
-    def swap_once(current: Column, step: Column) -> Column:
+    def draw_swap(step: Column) -> Column:
         first = position_in(words, state, step)
-        second = (first + 1 + below(size - 1, step, state).cast("int")) % size
-        low, high = F.least(first, second), F.greatest(first, second)
-        return F.concat(
-            F.slice(current, 1, low),
-            F.slice(current, high + 1, 1),
-            F.slice(current, low + 2, high - low - 1),
-            F.slice(current, low + 1, 1),
-            F.slice(current, high + 2, size),
+        return F.array(first, (first + 1 + below(size - 1, step, state).cast("int")) % size)
+
+    def follow(place: Column, swap: Column) -> Column:
+        return F.when(place == swap[0], swap[1]).when(place == swap[1], swap[0]).otherwise(place)
+
+    def moves_of(swaps: Column) -> Column:
+        return F.map_from_entries(
+            F.transform(
+                F.array_distinct(F.flatten(swaps)),
+                lambda place: F.struct(F.aggregate(swaps, place, follow), F.get(words, place)),
+            )
         )
 
-    return F.when(size > 1, F.aggregate(_steps(count), words, swap_once)).otherwise(words)
+    def apply(moves: Column) -> Column:
+        return F.transform(words, lambda word, at: F.coalesce(F.try_element_at(moves, at), word))
+
+    swapped = _let(_let(F.transform(_steps(count), draw_swap), moves_of), apply)
+    return F.when(size > 1, swapped).otherwise(words)
 
 
 def _steps(count: Column) -> Column:

@@ -20,6 +20,19 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return to_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
 
 
+def to_blobs(matrix: np.ndarray) -> pa.Array:
+    """Each row as single-precision bytes, which Spark moves without looking at the values."""
+    data = np.ascontiguousarray(matrix, np.float32)
+    offsets = np.arange(len(data) + 1, dtype=np.int32) * (data.shape[1] * data.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.reshape(-1))]
+    return pa.Array.from_buffers(pa.binary(), len(data), buffers)
+
+
+def from_blobs(blobs: pa.Array, width: int) -> np.ndarray:
+    """The inverse of :func:`to_blobs`."""
+    return np.frombuffer(b"".join(blobs.to_pylist()), np.float32).reshape(len(blobs), width)
+
+
 def to_lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
     """Cut a flat array into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

@@ -3,6 +3,8 @@
 Null text is treated as empty throughout.
 """
 
+import re
+import string
 from collections.abc import Collection
 from functools import lru_cache
 
@@ -20,9 +22,12 @@ HAN = r"[⺀-鿃&&\p{IsHan}]"
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 WHITE_SPACE = r"\p{IsWhite_Space}"
-ASCII_PUNCTUATION = r"\p{Punct}"
 APOSTROPHES = "['’]"
 
+# ASCII punctuation and white space other than the plain space. Java tests characters that are
+# listed one by one with a bit set, which is several times faster than named classes.
+SEPARATORS = rf"[{re.escape(string.punctuation)}\t\n\x0B\f\r\x85\xA0[\u1680-\u3000&&{WHITE_SPACE}]]"
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, or '' in place of null."""
@@ -58,7 +63,7 @@ def strip_noise(text: Column | str) -> Column:
 
 def blank_punctuation(text: Column | str) -> Column:
     """Turn each ASCII punctuation mark and each kind of white space into a plain space."""
-    return F.regexp_replace(or_empty(text), f"[{ASCII_PUNCTUATION}{WHITE_SPACE}&&[^ ]]", " ")
+    return F.regexp_replace(or_empty(text), SEPARATORS, " ")
 
 
 def letters_only(text: Column | str) -> Column:

@@ -34,38 +34,29 @@ def snap_to_zero(value: Column, tolerance: float = 1e-9) -> Column:
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product."""
-    return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
-
-
-def cosine(left: Column, right: Column) -> Column:
-    """The cosine of the angle, 0 if either vector is all zero."""
-    return ratio(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
-
-
-def euclidean(left: Column, right: Column) -> Column:
-    """The length of the difference."""
-    return F.sqrt(_total(F.zip_with(left, right, lambda a, b: (a.cast("double") - b) ** 2)))
+def compare_halves(vector: str, width: int) -> Column:
+    """A struct of the ``cosine`` and the ``euclidean`` distance of a vector's two halves.
 
+    It is null unless the vector is usable, and the cosine is 0 if a half is all zero. The sums are
+    written out term by term, which Spark compiles, whereas it interprets array lambdas.
+    """
+    middle = width // 2
+    halves = [(f"double({vector}[{at}])", f"double({vector}[{middle + at}])") for at in range(middle)]
 
-def divided(vector: Column | str, divisor: Column) -> Column:
-    """Every value over one divisor.
+    def total(term: str) -> Column:
+        return F.expr(" + ".join(term.format(*values) for values in halves))
 
-    Named inside a lambda, the divisor's whole expression would be evaluated again for each value.
-    """
-    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda a, b: a / b)
+    cosine = ratio(total("{0} * {1}"), F.sqrt(total("{0} * {0}") * total("{1} * {1}")))
+    euclidean = F.sqrt(total("({0} - {1}) * ({0} - {1})"))
+    measures = F.struct(cosine.alias("cosine"), euclidean.alias("euclidean"))
+    return F.when(is_usable(vector, width), measures)
 
 
 def unit_length(vector: Column) -> Column:
     """A vector that is not all zero, scaled to length 1."""
-    return divided(vector, F.sqrt(dot(vector, vector)))
-
-
-def halves(vector: Column) -> tuple[Column, Column]:
-    """The query half and the title half of a pair vector."""
-    middle = F.shiftright(F.size(vector), 1)
-    return F.slice(vector, 1, middle), F.slice(vector, middle + 1, F.size(vector) - middle)
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x))
+    # Inside the lambda, the length would be computed again for every value.
+    return F.zip_with(vector, F.array_repeat(length, F.size(vector)), lambda a, b: a / b)
 
 
 def step_towards(start: Column, target: Column, step: Column) -> Column:
@@ -86,7 +77,3 @@ def sparse_ml_vector(entries: Column, width: int) -> Column:
     )
     schema = StructType().add("vector", VectorUDT())
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), schema)["vector"]
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.ratings import DECISION_SCORES, LABEL, PROBABILITIES, RATINGS
 from shelfmatch.functions.vectors import snap_to_zero
 from shelfmatch.models import svm
-from shelfmatch.models.kernel import verdict_of
+from shelfmatch.models.kernel import KernelClassifier, verdict_of
 from shelfmatch.operators import agreement, curves
 from shelfmatch.operators.concurrency import run_together
 from shelfmatch.operators.splits import DEV
@@ -54,12 +54,24 @@ def logistic_out_of_fold(
     return predicted.withColumn("prediction", rating).drop("features", "label")
 
 
-def fold_summary(verdicts: DataFrame, by: Sequence[str], fold: str = "fold") -> DataFrame:
+def fold_verdicts(
+    held_out: DataFrame, classifiers: Sequence[KernelClassifier], fold: int
+) -> DataFrame:
+    """Every classifier's verdict on every held-out row of a fold, told apart by ``model_no``."""
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(len(classifiers) - 1)))
+    return (
+        held_out.withColumn("model_no", numbers)
+        .withColumn("verdict", verdict_of(classifiers, "model_no"))
+        .select("model_no", F.lit(fold).alias("fold"), LABEL, "verdict.*")
+    )
+
+
+def fold_summary(verdicts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_folds``, ``score_mean`` and population ``score_std`` over folds for each ``metric``.
 
     The metrics are 'kappa', the average precisions 'ap_1' to 'ap_4' and their pooled 'ap_micro'.
     """
-    run = [*by, fold]
+    run = [*by, "fold"]
     kappas = agreement.agreement_scores(verdicts, run).selectExpr(
         *by, "'kappa' AS metric", "kappa AS score"
     )
@@ -77,14 +89,14 @@ def fold_summary(verdicts: DataFrame, by: Sequence[str], fold: str = "fold") ->
     )
 
 
-def metrics_side_by_side(summary: DataFrame, by: Sequence[str], names: dict[str, str]) -> DataFrame:
-    """Turn the metrics of a :func:`fold_summary` into ``<name>_mean`` and ``<name>_std`` columns."""
+def fold_scores(verdicts: DataFrame, by: Sequence[str], names: dict[str, str]) -> DataFrame:
+    """The named metrics of :func:`fold_summary` as ``<name>_mean`` and ``<name>_std`` columns."""
     columns = [
         F.expr(f"max(if(metric = '{metric}', score_{statistic}, NULL)) AS {name}_{statistic}")
         for metric, name in names.items()
         for statistic in ("mean", "std")
     ]
-    return summary.groupBy(*by).agg(*columns)
+    return fold_summary(verdicts, by).groupBy(*by).agg(*columns)
 
 
 def write_fold_kappas(predictions: DataFrame, location: str, by: Sequence[str] = ()) -> None:
@@ -93,7 +105,7 @@ def write_fold_kappas(predictions: DataFrame, location: str, by: Sequence[str] =
     summary = kappas.groupBy(*by).agg(
         F.avg("kappa").alias("kappa_mean"), F.stddev_pop("kappa").alias("kappa_std")
     )
-    publish_report(summary, f"{location}/fold_kappas", summary.columns)
+    publish_report(summary, f"{location}/fold_kappas")
 
 
 def write_holdout_report(
@@ -118,7 +130,7 @@ def write_holdout_report(
 
     def write(name: str) -> None:
         if name in summaries:
-            publish_report(summaries[name], f"{location}/{name}", summaries[name].columns)
+            publish_report(summaries[name], f"{location}/{name}")
         else:
             publish_csv(points[name], f"{location}/{name}")
 

@@ -11,6 +11,7 @@ from shelfmatch.functions.draws import DEFAULT_SEED, draw
 from shelfmatch.functions.ratings import LABEL
 from shelfmatch.functions.text import letter_words
 from shelfmatch.operators.synonyms import SynonymDictionary
+from shelfmatch.sources.workspace import spread
 
 ORIGINAL = "original"
 
@@ -45,7 +46,7 @@ def augment(
     edited once per variant; ``<column>_edit`` names the edit. A column's edits depend only on
     the seed, the id and its own name and text, not on which other columns are augmented.
     """
-    prepared = rows.repartition("id").withColumns(
+    prepared = spread(rows).withColumns(
         {"_variants": F.lit(variants), "_rate": F.lit(rate)}
         | {column: letter_words(column) for column in columns}
     ).withColumns({f"_{name}": F.when(F.col("_variants") > 0, F.col(name)) for name in columns})
@@ -105,7 +106,7 @@ def _copies_of(text: Column) -> Column:
         replacements = edits.choose_replacements(entries, count, state)
         edited = (
             F.when(kind == "replace", edits.replace_words(words, replacements))
-            .when(kind == "insert", edits.insert_synonyms(words, entries, count, state)["words"])
+            .when(kind == "insert", edits.insert_synonyms(words, entries, count, state))
             .when(kind == "delete", edits.delete_words(words, rate, state))
             .otherwise(words)
         )

@@ -16,7 +16,7 @@ from shelfmatch.operators.ranking import top_per_group
 from shelfmatch.operators.svd import SKETCH_WIDTH, TruncatedSvd
 from shelfmatch.operators.tfidf import Vocabulary
 from shelfmatch.operators.vector_table import VectorTable
-from shelfmatch.sources.workspace import materialize, materialize_evenly
+from shelfmatch.sources.workspace import materialize, materialize_evenly, spread
 
 MAX_PROBES = 1_000
 
@@ -119,7 +119,7 @@ def related_words(word_vectors: DataFrame, width: int, count: int = 8) -> DataFr
     """Nearly the ``count`` words of highest cosine for every word whose vector is not zero."""
     directed = word_vectors.where("array_max(vector) > 0 OR array_min(vector) < 0")
     points = materialize(
-        materialize_evenly(directed, word_vectors.count(), "word").select(
+        spread(directed, "word").select(
             F.monotonically_increasing_id().alias("id"),
             "word",
             vectors.unit_length(F.col("vector")).alias("features"),
@@ -172,7 +172,7 @@ class TextEmbedder:
     def prepare(self, rows: DataFrame, key: Sequence[str], texts: dict[str, Column]) -> DataFrame:
         """``key`` and, for each named token list, the operand of :meth:`mean` and :meth:`cosine`."""
         tokens = (
-            rows.repartition(key[0])
+            spread(rows, key[0])
             .select(*key, F.posexplode(F.array(*texts.values())).alias("text_no", "tokens"))
             .select(*key, "text_no", F.explode_outer("tokens").alias("word"))
         )

@@ -68,8 +68,9 @@ def nearest_neighbours(
     group = (F.col(label) if same_label else F.lit(0)).cast("long")
     tag = (F.col(label) if label else F.lit(0)).cast("long")
     points = points.select("id", group.alias("_group"), tag.alias("label"), F.col(vector).alias("vector"))
-    # Of many equal vectors, only the first few ids can ever be among anyone's nearest.
-    points = top_per_group(points, ["_group", "vector"], ["id"], count + 1).drop("rank")
+    # Of many equal vectors (by a 128-bit hash), only the first few ids can be anyone's nearest.
+    copies = ["_group", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")]
+    points = top_per_group(points, copies, ["id"], count + 1).drop("rank")
     search = _Search(width, count, skip_own_id=True, exact=exact, layout=layout)
     found = search.run(queries.withColumns({"_group": group, "_vector": F.col(vector)}), points)
     return found.select(*queries.columns, "neighbours")

@@ -16,7 +16,7 @@ from shelfmatch.functions.ratings import LABEL
 from shelfmatch.functions.vectors import step_towards
 from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.neighbours import nearest_neighbours
-from shelfmatch.operators.ranking import number_randomly
+from shelfmatch.operators.ranking import number_rows
 from shelfmatch.sources.workspace import materialize
 
 SURROUNDING_ROWS = 10
@@ -150,5 +150,4 @@ def _numbered_seeds(
     seeds = found.selectExpr(
         LABEL, "id AS seed_id", "features AS start", "stride", "neighbours.id AS neighbour_ids"
     )
-    ticket = F.xxhash64("seed_id")
-    return materialize(number_randomly(materialize(seeds), ticket, "seed_id", [LABEL], "seed_no"))
+    return materialize(number_rows(materialize(seeds), ["seed_id"], [LABEL], "seed_no"))

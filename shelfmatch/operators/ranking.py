@@ -1,8 +1,8 @@
 """Row numbers and running sums that never put a whole group into one task.
 
 A plain window sends each group to one task, and a global order sends everything there. Here the
-order is cut into ranges. Each range is summed, the few range sums become offsets, and a window
-runs within each range only. A group that holds a third of all rows just spans more ranges.
+order is cut into ranges of similar size and a window runs within each range only. A group that
+holds a third of all rows just spans more ranges, and the sums of its earlier ones are added on.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from shelfmatch.sources.workspace import materialize
 
-_RANGES_PER_PARTITION = 16
-
 
 def running_sums(
     rows: DataFrame,
@@ -29,7 +27,27 @@ def running_sums(
     ranged = materialize(
         rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     )
-    return _sum_over_ranges(ranged, order, sums, groups)
+    ranges = max(ranged.rdd.getNumPartitions(), 1)
+
+    in_range = Window.partitionBy("_range", *groups).orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    results = {}
+    for name, value in sums.items():
+        results[name] = F.sum(value).over(so_far)
+        results[f"{name}_total"] = F.sum(value).over(whole)
+    summed = ranged.repartitionById(ranges, "_range").withColumns(results)
+
+    if ranges > 1:
+        # As a struct, a null group joins like any other.
+        group = (F.struct(*groups) if groups else F.lit(0)).alias("_group")
+        carried = F.broadcast(_sums_of_other_ranges(ranged, group, sums))
+        summed = (
+            summed.select("*", group)
+            .join(carried, ["_range", "_group"], "left")
+            .withColumns({name: F.expr(f"{name} + coalesce(_{name}, 0)") for name in results})
+        )
+    return summed.select(*rows.columns, *results)
 
 
 def number_rows(
@@ -42,24 +60,6 @@ def number_rows(
     return running_sums(rows, order, {name: F.lit(1)}, groups)
 
 
-def number_randomly(
-    rows: DataFrame,
-    ticket: Column,
-    tie_break: str,
-    groups: Sequence[str] = (),
-    name: str = "row_no",
-) -> DataFrame:
-    """Like :func:`number_rows`, in the order of a random 64-bit ticket.
-
-    The ticket's leading bits are even ranges already, so nothing is sampled or stored.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (partitions * _RANGES_PER_PARTITION).bit_length()
-    ranged = rows.withColumns({"_ticket": ticket, "_range": F.shiftright(ticket, 64 - bits)})
-    numbered = _sum_over_ranges(ranged, ["_ticket", tie_break], {name: F.lit(1)}, groups)
-    return numbered.drop("_ticket")
-
-
 def top_per_group(
     rows: DataFrame,
     groups: Sequence[Column | str],
@@ -87,32 +87,25 @@ def first_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str]
     )
 
 
-def _sum_over_ranges(
-    ranged: DataFrame,
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column],
-    groups: Sequence[str],
+def _sums_of_other_ranges(
+    ranged: DataFrame, group: Column, sums: Mapping[str, Column]
 ) -> DataFrame:
-    # A struct key makes null groups join like any other and lets the window reuse the shuffle.
-    group = F.struct(*groups) if groups else F.lit(0)
-    cells = ranged.withColumn("_cell", F.struct(group.alias("group"), "_range"))
-
-    whole_group = Window.partitionBy("_cell.group")
-    earlier = whole_group.orderBy("_cell._range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        cells.groupBy("_cell")
+    """What a group holds in its earlier ranges, and in all its other ranges.
+
+    Only a range's first and last group can reach beyond it, so there are at most two rows for
+    each range, however many groups there are.
+    """
+    whole = Window.partitionBy("_group")
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.groupBy("_range", group)
         .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
         .select(
-            "_cell",
-            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in sums],
-            *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in sums],
+            "_range",
+            "_group",
+            F.count("*").over(whole).alias("_span"),
+            *[F.sum(name).over(earlier).alias(f"_{name}") for name in sums],
+            *[(F.sum(name).over(whole) - F.col(name)).alias(f"_{name}_total") for name in sums],
         )
-    )
-
-    so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(f"_{name}") + F.sum(value).over(so_far) for name, value in sums.items()}
-    return (
-        cells.join(offsets, "_cell")
-        .withColumns(running)
-        .drop("_cell", "_range", *[f"_{name}" for name in sums])
+        .where("_span > 1")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.draws import DEFAULT_SEED, draw
 from shelfmatch.functions.ratings import LABEL
 from shelfmatch.operators.lookup import LookupTable
-from shelfmatch.operators.ranking import number_randomly, number_rows
+from shelfmatch.operators.ranking import number_rows
 from shelfmatch.sources.workspace import materialize
 
 TRAIN, DEV, UNUSED = "train", "dev", "unused"
@@ -20,14 +20,14 @@ TRAIN, DEV, UNUSED = "train", "dev", "unused"
 
 def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``row_no``, a random permutation of 1 to n."""
-    return number_randomly(rows, draw(seed, "shuffle", "id"), "id").drop("row_no_total")
+    return _number_randomly(rows, "shuffle", (), seed).select(*rows.columns, "row_no")
 
 
 def holdout(
     rows: DataFrame, dev_share: float = 0.1, strata: Sequence[str] = (), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``part``: 'dev' for a random share of each stratum, rounded up, else 'train'."""
-    numbered = number_randomly(rows, draw(seed, "holdout", "id", *strata), "id", strata)
+    numbered = _number_randomly(rows, "holdout", strata, seed)
     is_dev = F.col("row_no") <= F.ceil(_share_of_total(dev_share))
     return numbered.select(*rows.columns, F.when(is_dev, DEV).otherwise(TRAIN).alias("part"))
 
@@ -36,7 +36,7 @@ def folds(
     rows: DataFrame, count: int = 5, strata: Sequence[str] = (LABEL,), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``fold``, from 0; within a stratum the fold sizes differ by at most 1."""
-    numbered = number_randomly(rows, draw(seed, "folds", "id"), "id", strata)
+    numbered = _number_randomly(rows, "folds", strata, seed)
     return numbered.select(*rows.columns, ((F.col("row_no") - 1) % count).cast("int").alias("fold"))
 
 
@@ -85,6 +85,11 @@ def grouped_splits(
     )
 
 
+def _number_randomly(rows: DataFrame, purpose: str, strata: Sequence[str], seed: int) -> DataFrame:
+    with_ticket = rows.withColumn("_ticket", draw(seed, purpose, "id", *strata))
+    return number_rows(with_ticket, ["_ticket", "id"], strata)
+
+
 def _split_numbers(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 

@@ -33,7 +33,8 @@ NEGLIGIBLE = 1e-4
 TOLERANCE = 0.008
 MAX_ITERATIONS = 12
 
-_CHUNK_ROWS = 1 << 16
+_CHUNK_ROWS = 1 << 17
+_BATCH_COLUMNS = 1 << 12
 _DENSE_FROM_LENGTH = 96
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,7 +81,8 @@ class TruncatedSvd:
             gains = 1 - estimates[:rank] / values[:rank]
             if np.all(gains <= tolerance) and np.all(gains[:10] <= tolerance / 5):
                 break
-            left, width = _rotated(basis.multiplier(np.float32), rotation / values), len(values)
+            to_left = (rotation / values).astype(np.float32)
+            left, width = _rotated(basis.multiplier(np.float32), to_left), len(values)
 
         values, rotation = values[:rank], rotation[:, :rank]
         means = sums @ rotation / max(count, 1)
@@ -135,11 +137,17 @@ def _start_from_sketch(rows: DataFrame, width: int) -> tuple[LeftVectors, int]:
 
     packed = sum_partitions(rows.select("entries"), sketch_gram, size * (size + 1) // 2)
     gram = matrices.unpack_symmetric(packed, size)
+    # A shared column adds up many light ones. It is damped so as not to drown the heavy ones.
+    sketch_masses, damping = np.diag(gram), np.ones(size)
+    if len(own):
+        typical = np.median(sketch_masses[: len(own)])
+        damping[len(own) :] = np.sqrt(typical / np.maximum(sketch_masses[len(own) :], typical))
+    gram *= np.outer(damping, damping)
     span = np.random.default_rng(0).standard_normal((size, min(size, width)))
     for _ in range(4):
         span = np.linalg.qr(gram @ (gram @ span)).Q
     values, axes = _principal_axes(span.T @ gram @ span)
-    to_left = (span @ axes / values).astype(np.float32)
+    to_left = (damping[:, None] * span @ axes / values).astype(np.float32)
     return lambda operands: fold(operands.field("entries")).times(to_left, np.float32), len(values)
 
 
@@ -167,31 +175,33 @@ def _transposed_product(operands: DataFrame, left: LeftVectors, width: int) -> D
         for chunk in matrices.in_chunks(batches, _CHUNK_ROWS):
             rows = chunk["entries"].combine_chunks()
             indices, columns = SparseRows.from_arrow(rows.field("entries")).transposed()
-            sums = columns.times(left(rows).astype(np.float32), np.float32)
-            yield from _vector_batches(indices, columns.lengths, sums)
+            sums = columns.times(left(rows), np.float32)
+            for top in range(0, len(indices), _BATCH_COLUMNS):
+                part = slice(top, top + _BATCH_COLUMNS)
+                yield batch_of(indices[part], columns.lengths[part], matrices.to_blobs(sums[part]))
 
     def total_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last column of a batch may continue in the next one, so it is held back.
-        indices, usage, sums = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, width))
+        indices = usage = np.zeros(0, np.int64)
+        sums = np.zeros((0, width), np.float32)
         for batch in batches:
             sorted_indices = np.append(indices, batch["index"].to_numpy())
             indices, starts, runs = np.unique(sorted_indices, return_index=True, return_counts=True)
             usage = np.add.reduceat(np.append(usage, batch["usage"].to_numpy()), starts)
-            parts = np.vstack([sums, matrices.to_matrix(batch["vector"], width)])
-            sums = SparseRows(runs, np.arange(len(parts)), np.ones(len(parts))).times(parts)
-            yield from _vector_batches(indices[:-1], usage[:-1], sums[:-1])
+            parts = np.vstack([sums, matrices.from_blobs(batch["vector"], width)])
+            sums = SparseRows(runs, np.arange(len(parts)), np.ones(len(parts))).times(parts, np.float32)
+            yield batch_of(indices[:-1], usage[:-1], matrices.to_vectors(sums[:-1]))
             indices, usage, sums = indices[-1:], usage[-1:], sums[-1:]
-        yield from _vector_batches(indices, usage, sums)
-
-    schema = "index bigint, usage bigint, vector array<float>"
-    partial = operands.mapInArrow(partial_sums, schema)
-    by_column = partial.repartition("index").sortWithinPartitions("index")
-    return materialize(by_column.mapInArrow(total_sums, schema))
+        yield batch_of(indices, usage, matrices.to_vectors(sums))
 
+    def batch_of(indices: np.ndarray, usage: np.ndarray, vectors: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"index": indices, "usage": usage, "vector": vectors})
 
-def _vector_batches(indices: np.ndarray, usage: np.ndarray, sums: np.ndarray) -> list:
-    vectors = matrices.to_vectors(sums.astype(np.float32, copy=False))
-    return pa.table({"index": indices, "usage": usage, "vector": vectors}).to_batches(4096)
+    partial = operands.mapInArrow(partial_sums, "index bigint, usage bigint, vector binary")
+    by_column = partial.repartition("index").sortWithinPartitions("index")
+    return materialize(
+        by_column.mapInArrow(total_sums, "index bigint, usage bigint, vector array<float>")
+    )
 
 
 def _gram(vectors: DataFrame, width: int) -> np.ndarray:

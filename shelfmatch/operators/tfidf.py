@@ -16,7 +16,7 @@ from shelfmatch.functions import text
 from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.ranking import number_rows
 from shelfmatch.sources.settings import read_settings, write_settings
-from shelfmatch.sources.workspace import materialize
+from shelfmatch.sources.workspace import materialize, spread
 
 SIDES = {"query": "query", "title": "product_title"}
 LONGEST_NGRAM = 3
@@ -128,7 +128,7 @@ class Vocabulary:
         All terms outside the vocabulary share one row without weights, so no key is lost.
         """
         # Short texts are shuffled once here, so that their many terms need not be.
-        texts = text_terms(rows.repartition(key[0]), list(sides.values()), self.stop_words, key)
+        texts = text_terms(spread(rows, key[0]), list(sides.values()), self.stop_words, key)
         occurrences = texts.select(*key, "text_no", F.explode_outer("terms").alias("term"))
         counts = (
             self.lookup.join(occurrences, "left")

@@ -60,14 +60,14 @@ def clean_pairs_for_augmentation(
     """Lemmatize the judged pairs without stemming, so that the thesaurus still knows their words."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "cleaning")
     cleaner = TextCleaner.from_tables(tables)
-    cleaned = cleaner.clean(tables.read("train_pairs"), Mode.FOR_AUGMENTATION)
+    cleaned = cleaner.clean(tables.read_spread("train_pairs"), Mode.FOR_AUGMENTATION)
     return _publish(cleaned, f"{folder}/for_augmentation").select("id", LABEL, *CLEAN_COLUMNS)
 
 
 def clean_pairs_stem_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean training and test pairs with stems taken before lemmas, to compare both orders."""
     tables = Tables(spark, data_dir)
-    pairs = tag_sources(tables.read("train_pairs"), tables.test_pairs())
+    pairs = tag_sources(tables.read_spread("train_pairs"), tables.test_pairs())
     cleaned = TextCleaner.from_tables(tables).clean(pairs, Mode.STEM_FIRST)
     return cleaned.select("source", "id", *CLEAN_COLUMNS)
 

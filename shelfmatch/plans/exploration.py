@@ -122,7 +122,7 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_length_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words queries have, to choose the longest n-gram worth indexing."""
     tables = Tables(spark, data_dir)
-    queries = tables.read("train_pairs").select("query").union(tables.test_pairs().select("query"))
+    queries = tables.read("train_pairs")[["query"]].union(tables.read("test_pairs")[["query"]])
     lengths = (
         queries.dropna()
         .distinct()
@@ -136,7 +136,8 @@ def query_length_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the words of each text column by count, to find noise and stop-word candidates."""
-    return profiling.word_frequencies(Tables(spark, data_dir).read("train_pairs"), TEXT_COLUMNS)
+    pairs = Tables(spark, data_dir).read_spread("train_pairs")
+    return profiling.word_frequencies(pairs, TEXT_COLUMNS)
 
 
 def approx_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:

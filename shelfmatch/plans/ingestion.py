@@ -29,7 +29,7 @@ def ingest_csv_records(spark: SparkSession, data_dir: str, output: str | None =
     parsed = materialize(parse_judged_records(records))
     is_valid = F.col("status") == OK
     pairs.write(parsed.where(is_valid).drop("record"))
-    quarantine.write(parsed.where(~is_valid).drop(*schemas.JUDGED_COLUMNS))
+    quarantine.write(parsed.where(~is_valid).select("record_id", "file_name", "status", "record"))
     return pairs.read().unionByName(quarantine.read().drop("record"), allowMissingColumns=True)
 
 

@@ -10,8 +10,7 @@ from shelfmatch.sources.tables import Tables
 
 def shuffle_pairs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Put the judged pairs in a random order."""
-    shuffled = splits.shuffle(Tables(spark, data_dir).train_pairs().select("id", LABEL), seed)
-    return shuffled.select("id", LABEL, "row_no")
+    return splits.shuffle(Tables(spark, data_dir).train_pairs().select("id", LABEL), seed)
 
 
 def stratified_holdout(

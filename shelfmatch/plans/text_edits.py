@@ -41,10 +41,9 @@ def random_insertion(
     """Vary titles and descriptions by inserting synonyms of their own words."""
     texts = _texts_with_entries(Tables(spark, data_dir), "insert", seed)
     words, count = F.col("words"), edits.edit_count(F.col("words"), rate)
-    grown = edits.insert_synonyms(words, F.col("entries"), count, F.col("state"))
-    return _before_and_after(
-        texts.withColumn("grown", grown), F.col("grown.words"), F.col("grown.inserted")
-    )
+    chosen = edits.choose_insertions(words, F.col("entries"), count, F.col("state"))
+    edited = edits.insert_words(words, F.col("inserted"), F.col("state"))
+    return _before_and_after(texts.withColumn("inserted", chosen), edited, F.col("inserted"))
 
 
 def random_deletion(

@@ -24,7 +24,8 @@ def encode_word_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     index = materialize(words.word_index(_corpus(tables)))
     pairs = tag_sources(tables.train_pairs(), tables.test_pairs())
-    return words.encode(words.pair_corpus(pairs, tables.stop_words()), index, ["source", "id"])
+    encoded = words.encode(words.pair_corpus(pairs, tables.stop_words()), index, ["id", "source"])
+    return encoded.select("source", "id", "word_nos")
 
 
 def context_pair_counts(spark: SparkSession, data_dir: str, window: int = 2) -> DataFrame:

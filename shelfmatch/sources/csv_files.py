@@ -66,6 +66,6 @@ def publish_csv(rows: DataFrame, location: str, by_rating: bool = False) -> str:
     return folder.publish(lambda path: write_files(rows, path, by_rating=by_rating))
 
 
-def publish_report(summary: DataFrame, location: str, order: list[str]) -> str:
+def publish_report(summary: DataFrame, location: str) -> str:
     """Publish an aggregate of a few rows as one sorted CSV file for people to read."""
-    return publish_csv(summary.repartition(1).sortWithinPartitions(*order), location)
+    return publish_csv(summary.repartition(1).sortWithinPartitions(*summary.columns), location)

@@ -25,6 +25,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or folder tree."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def describe(spark: SparkSession, location: str) -> tuple[str, int, int, int]:
     """Path, file count, size and change time: enough to notice that an input was rewritten."""
     filesystem, path = _resolve(spark, location)

@@ -11,6 +11,8 @@ from shelfmatch.sources import csv_files, filesystem, schemas
 
 MAX_STOP_WORDS = 50_000
 
+_SMALLEST_SPLIT = 4 << 20
+
 
 class Tables:
     """Reads ``NAME.parquet`` or, where that is missing, ``NAME.csv`` with its declared schema."""
@@ -26,6 +28,13 @@ class Tables:
             return csv_files.read_files(self.spark, location, schemas.TABLES[name])
         return self.spark.read.schema(schemas.TABLES[name]).parquet(location)
 
+    def read_spread(self, name: str) -> DataFrame:
+        """Like :meth:`read`; a table too small to split among all cores is spread by ``id``."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if filesystem.size_of(self.spark, self._location(name)) < cores * _SMALLEST_SPLIT:
+            return self.read(name).repartition(cores, "id")
+        return self.read(name)
+
     def fingerprint(self, *names: str) -> str:
         """A label that changes whenever one of the tables is rewritten."""
         return filesystem.fingerprint(
@@ -34,15 +43,15 @@ class Tables:
 
     def train_pairs(self) -> DataFrame:
         """The judged pairs, each once. Rows with the same id are copies."""
-        return self.read("train_pairs").dropDuplicates(["id"])
+        return self.read_spread("train_pairs").dropDuplicates(["id"])
 
     def rated_pairs(self) -> DataFrame:
         """The judged pairs whose rating is on the scale, each once."""
-        return self.read("train_pairs").where(is_rating()).dropDuplicates(["id"])
+        return self.read_spread("train_pairs").where(is_rating()).dropDuplicates(["id"])
 
     def test_pairs(self) -> DataFrame:
         """The pairs to be rated."""
-        return self.read("test_pairs")
+        return self.read_spread("test_pairs")
 
     def scored_pairs(self, usable: Column) -> DataFrame:
         """The logged verdicts that meet a condition, once for each model and pair."""

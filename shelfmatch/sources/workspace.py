@@ -37,6 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, key: str = "id") -> DataFrame:
+    """Partition by key over all shuffle partitions, for work that far outweighs the rows' bytes.
+
+    Adaptive execution sizes partitions by bytes and would merge these into a few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def materialize_evenly(rows: DataFrame, size: int, key: str = "id") -> DataFrame:
     """Like :func:`materialize`, laid out for numeric passes over about ``size`` rows.
 
