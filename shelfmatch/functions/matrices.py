@@ -52,16 +52,26 @@ def locate(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return places, found
 
 
-def pack_symmetric(matrices: np.ndarray) -> np.ndarray:
-    """The lower triangles of symmetric matrices, which halves what tasks send back."""
-    return matrices[..., np.tri(matrices.shape[-1], dtype=bool)]
-
-
-def unpack_symmetric(packed: np.ndarray, size: int) -> np.ndarray:
-    """The full matrix from one triangle of :func:`pack_symmetric`."""
-    matrix = np.zeros((size, size))
-    matrix[np.tri(size, dtype=bool)] = packed
-    return matrix + np.tril(matrix, -1).T
+class Triangle:
+    """Packs symmetric matrices of one size into a triangle, which halves what tasks send back."""
+
+    def __init__(self, size: int):
+        self.size = size
+        rows, columns = np.tril_indices(size)
+        self._lower, self._upper = rows * size + columns, columns * size + rows
+
+    def __len__(self) -> int:
+        return len(self._lower)
+
+    def pack(self, matrix: np.ndarray) -> np.ndarray:
+        """The lower triangle as a flat array."""
+        return matrix.take(self._lower)
+
+    def unpack(self, packed: np.ndarray) -> np.ndarray:
+        """The full matrix."""
+        matrix = np.empty(self.size**2)
+        matrix[self._lower] = matrix[self._upper] = packed
+        return matrix.reshape(self.size, self.size)
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

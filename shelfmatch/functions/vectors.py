@@ -52,11 +52,14 @@ def compare_halves(vector: str, width: int) -> Column:
     return F.when(is_usable(vector, width), measures)
 
 
-def unit_length(vector: Column) -> Column:
-    """A vector that is not all zero, scaled to length 1."""
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x))
-    # Inside the lambda, the length would be computed again for every value.
-    return F.zip_with(vector, F.array_repeat(length, F.size(vector)), lambda a, b: a / b)
+def length(vector: Column) -> Column:
+    """The Euclidean length."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def divided(vector: Column, divisor: Column) -> Column:
+    """Every value over one divisor, which a plain lambda would compute again for each value."""
+    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda a, b: a / b)
 
 
 def step_towards(start: Column, target: Column, step: Column) -> Column:

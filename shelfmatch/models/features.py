@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.matrices import to_vectors
 from shelfmatch.operators.similarity import pair_vectors
-from shelfmatch.operators.svd import TruncatedSvd
+from shelfmatch.operators.svd import SPAN_TOLERANCE, TruncatedSvd
 from shelfmatch.operators.tfidf import Vocabulary
 from shelfmatch.operators.vector_table import VectorTable
 from shelfmatch.sources.settings import read_settings, write_settings
@@ -21,16 +21,12 @@ SIMILARITIES = ("cosine", "jaccard")
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """The most latent directions to keep and the document-frequency limits of the vocabulary.
-
-    A classifier needs the space that the directions span rather than each one exactly, so the
-    default ``tolerance`` of the decomposition is loose.
-    """
+    """The most latent directions, the vocabulary's frequency limits and the SVD's tolerance."""
 
     components: int = 200
     min_df: int = 7
     max_df_share: float = 1.0
-    tolerance: float = 0.2
+    tolerance: float = SPAN_TOLERANCE
 
 
 @dataclass(frozen=True)

@@ -63,24 +63,25 @@ class KernelMap:
         return len(self.landmarks) + self.width + 1
 
     def expand(self, features: np.ndarray) -> np.ndarray:
-        """The mapped features of each row."""
-        centred = features - self.centre
-        return np.hstack([self._radial(centred), self.slope * centred, np.ones((len(centred), 1))])
+        """The mapped features of each row, computed in place because they are many."""
+        mapped = np.ones((len(features), self.size))
+        radial, linear = np.split(mapped[:, :-1], [len(self.landmarks)], axis=1)
+        landmarks = self.landmarks - self.centre
+        np.subtract(features, self.centre, out=linear)
+        np.matmul(linear, 2 * self.gamma * landmarks.T, out=radial)
+        radial -= self.gamma * np.einsum("ij,ij->i", linear, linear)[:, None]
+        radial -= self.gamma * np.einsum("ij,ij->i", landmarks, landmarks)
+        np.exp(np.minimum(radial, 0, out=radial), out=radial)
+        linear *= self.slope
+        return mapped
 
     def penalty(self) -> np.ndarray:
         """The matrix of the squared kernel norm of a weight vector. The constant is almost free."""
         count = len(self.landmarks)
         matrix = np.diag(np.r_[np.full(count, 1e-6), np.ones(self.width), 1e-6])
-        matrix[:count, :count] += self._radial(self.landmarks - self.centre)
+        matrix[:count, :count] += self.expand(self.landmarks)[:, :count]
         return matrix
 
-    def _radial(self, centred: np.ndarray) -> np.ndarray:
-        landmarks = self.landmarks - self.centre
-        exponent = centred @ (2 * self.gamma * landmarks.T)
-        exponent -= self.gamma * np.einsum("ij,ij->i", centred, centred)[:, None]
-        exponent -= self.gamma * np.einsum("ij,ij->i", landmarks, landmarks)
-        return np.exp(np.minimum(exponent, 0, out=exponent), out=exponent)
-
 
 @dataclass(frozen=True)
 class KernelClassifier:

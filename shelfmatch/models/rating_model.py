@@ -11,7 +11,6 @@ from shelfmatch.models.features import FeatureSettings, FeatureSpace
 from shelfmatch.models.kernel import KernelClassifier, KernelMap
 from shelfmatch.operators.oversampling import Oversampler
 from shelfmatch.sources.settings import read_settings, write_settings
-from shelfmatch.sources.workspace import materialize_evenly
 
 # The cost of errors for the classifier whose support vectors seed the over-sampling.
 BORDER_C = 10.0
@@ -20,11 +19,11 @@ BORDER_C = 10.0
 def balance(
     points: DataFrame, border: KernelClassifier, neighbour_counts: Sequence[int] = (4,)
 ) -> DataFrame:
-    """The points with synthetic rows at the borders that a classifier finds, stored for training."""
+    """The points with synthetic rows at the borders that a classifier finds."""
     sampler = Oversampler.at_borders(
         points, border.kernel.width, border.is_support(LABEL), max(neighbour_counts)
     )
-    return materialize_evenly(sampler.balanced(neighbour_counts), sampler.balanced_size)
+    return sampler.balanced(neighbour_counts)
 
 
 @dataclass(frozen=True)

@@ -9,14 +9,15 @@ read the data hundreds of times for each.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.matrices import in_chunks, pack_symmetric, to_matrix, unpack_symmetric
+from shelfmatch.functions.matrices import Triangle, in_chunks, to_matrix
 from shelfmatch.functions.ratings import LABEL, RATINGS
 from shelfmatch.models.kernel import CONTESTS, SIDES, KernelClassifier, KernelMap
 from shelfmatch.operators.summation import sum_partitions
@@ -27,6 +28,7 @@ TOLERANCE = 5e-3
 
 # Margins are counted in these bins to calibrate probabilities without another pass.
 _BINS = np.linspace(-4, 4, 129)
+_BIN_EDGES = (_BINS[1:] + _BINS[:-1]) / 2
 _CHUNK_ROWS = 8192
 
 
@@ -63,7 +65,7 @@ def train(points: DataFrame, kernel: KernelMap, tasks: Sequence[SvmTask]) -> lis
     """One classifier for each task, from stored rows of ``median_relevance`` and ``features``."""
     fits = [_Fit(task, kernel, _rating_weights(points, task)) for task in tasks]
     for _ in range(MAX_PASSES):
-        unfinished = [fit for fit in fits if not fit.finished.all()]
+        unfinished = [fit for fit in fits if not fit.step.finished.all()]
         if not unfinished:
             break
         for fit, statistics in zip(unfinished, _one_pass(points, kernel, unfinished)):
@@ -71,42 +73,48 @@ def train(points: DataFrame, kernel: KernelMap, tasks: Sequence[SvmTask]) -> lis
     return [fit.classifier() for fit in fits]
 
 
-@dataclass
-class _Fit:
-    """The state of Newton's method for the contests of one task."""
+class _Step(NamedTuple):
+    """What tasks need to know of one fit: its weights now and before, and what is still open."""
 
-    task: SvmTask
-    kernel: KernelMap
+    trial: np.ndarray
+    previous: np.ndarray | None
     rating_weights: np.ndarray
-    previous: np.ndarray | None = None
-    objectives: np.ndarray = field(default_factory=lambda: np.full(CONTESTS, np.inf))
-    finished: np.ndarray = field(default_factory=lambda: np.zeros(CONTESTS, bool))
-    histograms: np.ndarray = field(default_factory=lambda: np.zeros((CONTESTS, 2, len(_BINS))))
+    finished: np.ndarray
 
-    def __post_init__(self):
-        self.penalty = self.kernel.penalty() / (2 * self.task.c)
+
+class _Fit:
+    """The state of Newton's method for the contests of one task."""
+
+    def __init__(self, task: SvmTask, kernel: KernelMap, rating_weights: np.ndarray):
+        self.task = task
+        self.kernel = kernel
+        self.penalty = kernel.penalty() / (2 * task.c)
         self.hessians = np.repeat(self.penalty[None], CONTESTS, axis=0)
-        self.trial = np.zeros((self.kernel.size, CONTESTS))
-        self.best = self.trial.copy()
+        self.histograms = np.zeros((CONTESTS, 2, len(_BINS)))
+        self.objectives = np.full(CONTESTS, np.inf)
+        self.best = np.zeros((kernel.size, CONTESTS))
+        self.step = _Step(self.best.copy(), None, rating_weights, np.zeros(CONTESTS, bool))
 
     def advance(self, statistics: np.ndarray) -> None:
         """Take the statistics at the trial weights and choose the next ones."""
-        self.previous = self.trial.copy()
-        for contest in np.flatnonzero(~self.finished):
+        tried, trial, finished = self.step.trial, self.step.trial.copy(), self.step.finished
+        triangle = Triangle(self.kernel.size)
+        for contest in np.flatnonzero(~finished):
             loss, descent, histogram, hessian_change = _split(statistics[contest], self.kernel.size)
-            self.hessians[contest] += unpack_symmetric(hessian_change, self.kernel.size)
-            weights = self.previous[:, contest]
+            self.hessians[contest] += triangle.unpack(hessian_change)
+            weights = tried[:, contest]
             objective = loss[0] + weights @ self.penalty @ weights
             if objective > self.objectives[contest]:
-                self.trial[:, contest] = (weights + self.best[:, contest]) / 2
+                trial[:, contest] = (weights + self.best[:, contest]) / 2
                 continue
             descent = descent - self.penalty @ weights
-            step = np.linalg.solve(self.hessians[contest], descent)
+            move = np.linalg.solve(self.hessians[contest], descent)
             self.objectives[contest] = objective
             self.histograms[contest] = histogram.reshape(2, -1)
-            self.finished[contest] = step @ descent <= TOLERANCE * objective + 1e-9
-            self.trial[:, contest] = weights + step
-            self.best[:, contest] = weights + step * self.finished[contest]
+            finished[contest] = move @ descent <= TOLERANCE * objective + 1e-9
+            trial[:, contest] = weights + move
+            self.best[:, contest] = weights + move if finished[contest] else weights
+        self.step = self.step._replace(trial=trial, previous=tried)
 
     def classifier(self) -> KernelClassifier:
         """The best weights so far, with calibrated probabilities."""
@@ -117,57 +125,70 @@ class _Fit:
 
 
 def _one_pass(points: DataFrame, kernel: KernelMap, fits: Sequence[_Fit]) -> np.ndarray:
-    """For each fit and contest, the statistics that :func:`_split` names.
-
-    Only rows inside the margin shape the Hessian, so only those that crossed it since the last
-    pass are multiplied out. They are few after the first.
-    """
-    states = [(fit.trial, fit.previous, fit.rating_weights) for fit in fits]
-    size = kernel.size
+    """For each fit and contest, the statistics that :func:`_split` names."""
+    steps, size = [fit.step for fit in fits], kernel.size
     shape = (len(fits), CONTESTS, 1 + size + 2 * len(_BINS) + size * (size + 1) // 2)
 
-    def add_rating(totals: np.ndarray, rows: pa.Table, place: int) -> None:
-        mapped = kernel.expand(to_matrix(rows["features"], kernel.width))
-        grams = {}
-
-        def gram(chosen: np.ndarray) -> np.ndarray | float:
-            if chosen.any() and chosen.tobytes() not in grams:
-                block = mapped[chosen]
-                grams[chosen.tobytes()] = pack_symmetric(block.T @ block)
-            return grams.get(chosen.tobytes(), 0.0)
-
-        contests = np.flatnonzero(SIDES[place])
-        sides = SIDES[place, contests]
-        for number, (trial, previous, rating_weights) in enumerate(states):
-            member, weight = rows[f"task_{number}"].to_numpy()[:, None], rating_weights[place]
-            margins = mapped @ trial[:, contests]
-            slack = member * np.maximum(1 - sides * margins, 0)
-            inside, was_inside = slack > 0, np.zeros_like(slack, bool)
-            if previous is not None:
-                was_inside = member & (sides * (mapped @ previous[:, contests]) < 1)
-            pulls = (sides * slack).T @ mapped
-            bins = np.searchsorted((_BINS[1:] + _BINS[:-1]) / 2, margins[member[:, 0]])
-            bins += len(_BINS) * (sides < 0)
-            entered, left = (inside & ~was_inside).T, (was_inside & ~inside).T
-            for column, contest in enumerate(contests):
-                loss, descent, histogram, hessian_change = _split(totals[number, contest], size)
-                loss += weight * slack[:, column] @ slack[:, column]
-                descent += weight * pulls[column]
-                histogram += np.bincount(bins[:, column], minlength=len(histogram))
-                hessian_change += weight * (gram(entered[column]) - gram(left[column]))
-
     def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(shape)
+        totals, triangle = np.zeros(shape), Triangle(size)
         for chunk in in_chunks(batches, _CHUNK_ROWS):
+            features = to_matrix(chunk["features"], kernel.width, dtype=None)
+            members = to_matrix(chunk["tasks"], len(steps), bool)
             for place, rating in enumerate(RATINGS):
-                add_rating(totals, chunk.filter(chunk[LABEL].to_numpy() == rating), place)
+                own = chunk[LABEL].to_numpy() == rating
+                block = _RatingBlock(kernel.expand(features[own]), place, triangle)
+                for statistics, step, member in zip(totals, steps, members[own].T):
+                    block.add_to(statistics, step, member)
         return totals
 
-    members = [f"coalesce({fit.task.where}, false) AS task_{no}" for no, fit in enumerate(fits)]
-    rows = points.selectExpr(LABEL, "features", *members)
+    memberships = ", ".join(f"coalesce({fit.task.where}, false)" for fit in fits)
+    rows = points.selectExpr(LABEL, "features", f"array({memberships}) AS tasks")
     return sum_partitions(rows, summarize, int(np.prod(shape))).reshape(shape)
 
 
+class _RatingBlock:
+    """The mapped rows of one rating within a task's chunk."""
+
+    def __init__(self, mapped: np.ndarray, place: int, triangle: Triangle):
+        self.mapped = mapped
+        self.place = place
+        self.triangle = triangle
+        self._grams = {}
+
+    def add_to(self, statistics: np.ndarray, step: _Step, member: np.ndarray) -> None:
+        """Add what the member rows contribute to the open contests of their rating.
+
+        Only rows inside the margin shape the Hessian, so only those that crossed it since the
+        last pass are multiplied out. They are few after the first.
+        """
+        contests = np.flatnonzero((SIDES[self.place] != 0) & ~step.finished)
+        sides, weight = SIDES[self.place, contests, None], step.rating_weights[self.place]
+        margins = (self.mapped @ step.trial[:, contests]).T
+        slack = member * np.maximum(1 - sides * margins, 0)
+        crossed = (slack > 0).astype(np.int8)
+        if step.previous is not None:
+            crossed -= member & (sides * (self.mapped @ step.previous[:, contests]).T < 1)
+        pulls = (sides * slack) @ self.mapped
+        bins = np.digitize(margins[:, member], _BIN_EDGES) + len(_BINS) * (sides < 0)
+
+        for row, contest in enumerate(contests):
+            loss, descent, histogram, hessian_change = _split(statistics[contest], len(pulls[row]))
+            loss += weight * slack[row] @ slack[row]
+            descent += weight * pulls[row]
+            histogram += np.bincount(bins[row], minlength=len(histogram))
+            for direction in (1, -1):
+                if (chosen := crossed[row] == direction).any():
+                    hessian_change += direction * weight * self._gram(chosen)
+
+    def _gram(self, chosen: np.ndarray) -> np.ndarray:
+        """Remembered, because in the first pass all contests choose the same rows."""
+        key = chosen.tobytes()
+        if key not in self._grams:
+            rows = self.mapped if chosen.all() else self.mapped[chosen]
+            self._grams[key] = self.triangle.pack(rows.T @ rows)
+        return self._grams[key]
+
+
 def _split(statistics: np.ndarray, size: int) -> list[np.ndarray]:
     """Views of the loss, the descent direction, the margin histogram and the Hessian's change."""
     return np.split(statistics, np.cumsum([1, size, 2 * len(_BINS)]))

@@ -1,6 +1,6 @@
 """The text cleaning chain: strip noise and punctuation, drop stop words, lemmatize and stem."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from enum import Enum
 from functools import lru_cache
 
@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from shelfmatch.functions import text
 from shelfmatch.functions.matrices import to_lists
@@ -34,6 +33,11 @@ class Mode(Enum):
     STEM_FIRST = ("stop", "stem", "lemma", "stop")
 
 
+def in_place(columns: Iterable[str]) -> dict[str, str]:
+    """The mapping that overwrites each text column with its result."""
+    return {column: column for column in columns}
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[Column], Column],
@@ -85,12 +89,15 @@ class TextCleaner:
         targets = list(columns.values())
         if self._broadcast is None:
             return self._reduce_by_join(spaced, mode, targets)
-        return map_texts(spaced, self._reduce_in_task(mode), dict(zip(targets, targets)))
+        # One call for all texts means one Python worker, and one memory of words, for each task.
+        reduced = spaced.withColumn("_reduced", self._reduce_in_task(mode)(F.array(*targets)))
+        results = {target: F.get("_reduced", place) for place, target in enumerate(targets)}
+        return reduced.withColumns(results).drop("_reduced")
 
     def _reduce_in_task(self, mode: Mode) -> Callable[[Column], Column]:
         stop_words, lemmas, step_names = self.stop_words, self._broadcast, mode.value
 
-        @F.arrow_udf(StringType())
+        @F.arrow_udf("array<string>")
         def reduce_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             steps = {
                 "stop": lambda word: "" if word in stop_words else word,
@@ -105,7 +112,8 @@ class TextCleaner:
                 return word
 
             for texts in batches:
-                yield _replace_words(texts, reduced)
+                lengths = texts.value_lengths().to_numpy()
+                yield to_lists(_replace_words(texts.flatten(), reduced), lengths)
 
         return reduce_words
 

@@ -1,5 +1,7 @@
 """Stored judged pairs and term counts, kept current from a feed of later judgments."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +23,24 @@ def rejection_reason() -> Column:
     )
 
 
-def newer_judgments(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each id's latest valid judgment, if it is newer than the stored row, which is added as ``old``.
+def newer_judgments(feed: DataFrame, stored: DataFrame, recalled: Iterable[str]) -> DataFrame:
+    """Each id's latest valid judgment, if it is newer than the stored row.
 
-    Latest means by ``judged_at``, then ``feed_id``. Arrival order and repeats play no part.
+    Latest means by ``judged_at``, then ``feed_id``; arrival order and repeats play no part. The
+    struct ``old`` holds the ``recalled`` columns of the stored row and is null for a new id. No
+    other stored columns are read.
     """
     values = [column for column in stored.columns if column in feed.columns and column != "id"]
+    stamp = F.struct(*_RECENCY)
     latest = (
         feed.where(rejection_reason().isNull())
         .groupBy("id")
-        .agg(F.max_by(F.struct(*values), F.struct(*_RECENCY)).alias("latest"))
+        .agg(F.max_by(F.struct(*values), stamp).alias("latest"))
         .select("id", "latest.*")
     )
-    is_newer = F.isnull("old.judged_at") | (
-        F.struct(*_RECENCY) > F.struct(*[f"old.{column}" for column in _RECENCY])
-    )
-    return latest.join(stored.select("id", F.struct("*").alias("old")), "id", "left").where(is_newer)
+    known = stored.select("id", stamp.alias("old_stamp"), F.struct(*recalled).alias("old"))
+    is_newer = F.isnull("old_stamp.judged_at") | (stamp > F.col("old_stamp"))
+    return latest.join(known, "id", "left").where(is_newer).drop("old_stamp")
 
 
 class JudgmentStore:
@@ -58,8 +62,8 @@ class JudgmentStore:
         rejected = batch.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
         self.quarantine.write(rejected.dropDuplicates(["feed_id"]), label)
         outcome = F.expr("if(old IS NULL OR old.outcome = 'inserted', 'inserted', 'updated')")
-        changes = newer_judgments(batch, self.pairs.read()).withColumn("outcome", outcome)
-        self.pairs.write(changes.drop("old"), label)
+        changes = newer_judgments(batch, self.pairs.read(), ["outcome"])
+        self.pairs.write(changes.withColumn("outcome", outcome).drop("old"), label)
 
 
 class TermCountStore:
@@ -89,8 +93,7 @@ class TermCountStore:
     def refresh(self, feed: DataFrame) -> None:
         """Recount only the pairs that the feed adds or changes."""
         self._catch_up()
-        changes = newer_judgments(feed, self.texts.read())
-        changes = materialize(changes.withColumn("old", F.col("old").dropFields("id", *_RECENCY)))
+        changes = materialize(newer_judgments(feed, self.texts.read(), SIDES.values()))
         if not changes.isEmpty():
             self.log.write(changes)
             self._catch_up()

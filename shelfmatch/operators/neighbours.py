@@ -2,40 +2,41 @@
 
 Points are divided into cells around k-means centres, and a query is compared only with the cells
 it visits. Finding a row's nearest centres is the same search on a far smaller table, so it recurs
-until what is left is one small cell.
+until what is left makes one cell of bounded size.
 
 * The exact search visits a query's own cell for a bound and then every cell that geometry cannot
   rule out.
 * The approximate search visits a fixed number of nearest cells. That number is measured on a
-  sample of queries, as the smallest that reaches :data:`TARGET_RECALL`.
-
-Pairs are never emitted: a task returns only each query's best few.
+  sample of queries, as the smallest that reaches :data:`TARGET_RECALL`. If none does, the exact
+  search takes over.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.distances import CellBlock, cells_within_reach
+from shelfmatch.functions.distances import cells_within_reach
 from shelfmatch.functions.draws import below
-from shelfmatch.functions.matrices import in_chunks, to_lists, to_matrix
-from shelfmatch.operators.lookup import LookupTable, broadcast_budget
+from shelfmatch.functions.matrices import to_lists, to_matrix
+from shelfmatch.operators.cell_join import CellJoin
+from shelfmatch.operators.lookup import broadcast_budget
 from shelfmatch.operators.ranking import top_per_group
 from shelfmatch.sources.workspace import materialize
 
 TARGET_RECALL = 0.98
 
-_NEIGHBOURS = "array<struct<distance: double, id: bigint, label: bigint>>"
 _RECALL_SAMPLE = 400
 _MOST_VISITS = 1000
+_HARMLESS_COPIES = 64
 _KMEANS_STEPS = 2
 _KMEANS_ROWS_PER_CELL = 48
+_POINT = ("id", "_group", "label", "vector")
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,6 @@ def nearest_neighbours(
     count: int,
     width: int,
     *,
-    vector: str = "features",
     label: str | None = None,
     same_label: bool = False,
     exact: bool = True,
@@ -61,80 +61,98 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Add ``neighbours`` to each query: its ``count`` nearest other points, or all if fewer exist.
 
-    Both tables have a unique ``id`` and complete vectors. A neighbour is a struct of ``distance``,
-    ``id`` and ``label``; they are sorted that way, so ties go to the smaller id. The label is a
-    whole number with few values, and ``same_label`` keeps the search within it.
+    Both tables have a unique ``id`` and complete ``features``; the points are read several times
+    and should be stored. A neighbour is a struct of ``distance``, ``id`` and ``label``, and they
+    are sorted that way, so ties go to the smaller id. The label is a whole number with few values.
+    ``same_label`` keeps the search within it.
     """
     group = (F.col(label) if same_label else F.lit(0)).cast("long")
     tag = (F.col(label) if label else F.lit(0)).cast("long")
-    points = points.select("id", group.alias("_group"), tag.alias("label"), F.col(vector).alias("vector"))
-    # Of many equal vectors (by a 128-bit hash), only the first few ids can be anyone's nearest.
-    copies = ["_group", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")]
-    points = top_per_group(points, copies, ["id"], count + 1).drop("rank")
-    search = _Search(width, count, skip_own_id=True, exact=exact, layout=layout)
-    found = search.run(queries.withColumns({"_group": group, "_vector": F.col(vector)}), points)
-    return found.select(*queries.columns, "neighbours")
+    search = _Search(CellJoin(width, count, True, layout.task_rows), exact, layout)
+    found = search.run(
+        queries.withColumns({"_group": group, "_vector": F.col("features")}).drop("features"),
+        points.select("id", group, tag, "features").toDF(*_POINT),
+    )
+    return found.withColumnRenamed("_vector", "features").select(*queries.columns, "neighbours")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Queries have ``id``, ``_group`` and ``_vector``; points ``id``, ``_group``, ``label``, ``vector``."""
+    """One level of the search. Queries have ``id``, ``_group`` and ``_vector``."""
 
-    width: int
-    count: int
-    skip_own_id: bool
+    join: CellJoin
     exact: bool
     layout: Layout
 
     def run(self, queries: DataFrame, points: DataFrame) -> DataFrame:
-        points = materialize(points)
-        sizes = [row["count"] for row in points.groupBy("_group").count().collect()]
+        points, sizes = self._without_surplus_copies(points)
         value_bytes = 4 if dict(points.dtypes)["vector"] == "array<float>" else 8
-        fits = sum(sizes) * (32 + value_bytes * self.width) <= broadcast_budget(points.sparkSession)
-        compare = self._compare_by_broadcast if fits else self._compare_by_shuffle
+        total_bytes = sum(sizes) * (32 + value_bytes * self.join.width)
+        fits = total_bytes <= broadcast_budget(points.sparkSession)
+        compare = self.join.with_members_broadcast if fits else self.join.by_shuffle
         if max(sizes, default=0) <= self.layout.task_rows:
-            visiting = queries.withColumn("_cells", F.array("_group"))
-            return compare(visiting, points.withColumn("cell", F.col("_group")))
+            return compare(_visiting_own_group(queries), points.withColumn("cell", F.col("_group")))
 
-        cell_rows = self.layout.broadcast_cell_rows if fits else self.layout.shuffled_cell_rows
+        queries = materialize(queries)
         if self.exact:
             # Every query is tested against all centres, which must therefore fit one task.
             cell_rows = max(self.layout.shuffled_cell_rows, 2 * sum(sizes) // self.layout.task_rows)
-        queries = materialize(queries)
-        members, cells = self._divide(points, cell_rows)
-        if self.exact:
+            members, cells = self._divide(points, cell_rows)
             nearby = compare(self._visiting_nearest(queries, cells, 1), members)
             return compare(self._visiting_reachable(materialize(nearby), cells), members)
+
+        cell_rows = self.layout.broadcast_cell_rows if fits else self.layout.shuffled_cell_rows
+        members, cells = self._divide(points, cell_rows)
         visits = self._visits_for_recall(queries, members, cells)
         if visits is None:
             return replace(self, exact=True).run(queries, points)
         return compare(self._visiting_nearest(queries, cells, visits), members)
 
+    def _without_surplus_copies(self, points: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The points that can be anyone's neighbour, and their number in each group.
+
+        Of many equal vectors only the first few ids can, as ties go by id. Dropping the others
+        keeps a much-copied vector from crowding one cell.
+        """
+        needed = self.join.count + 1
+        equal = ["_group", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")]
+        groups = (
+            points.groupBy(*equal)
+            .agg(F.count("*").alias("n"))
+            .groupBy("_group")
+            .agg(*map(F.expr, ["sum(n) total", f"sum(least(n, {needed})) kept", "max(n) copies"]))
+            .collect()
+        )
+        if all(group.copies <= max(needed, _HARMLESS_COPIES) for group in groups):
+            return points, [group.total for group in groups]
+        firsts = top_per_group(points, equal, ["id"], needed).select(*_POINT)
+        return materialize(firsts), [group.kept for group in groups]
+
     def _divide(self, points: DataFrame, cell_rows: int) -> tuple[DataFrame, DataFrame]:
         """The points with their ``cell``, and the centre and ``radius`` of each occupied cell."""
         ticket = below(cell_rows, "id", F.lit(cell_rows))
-        one_per_group = top_per_group(points, ["_group"], ["id"], 1).drop("rank")
-        centres = points.where(ticket == 0).unionByName(one_per_group.where(ticket != 0))
-        sample = points.where(ticket < _KMEANS_ROWS_PER_CELL).unionByName(one_per_group)
+        # However small a group is, its first point becomes a centre.
+        firsts = [group[1] for group in points.groupBy("_group").min("id").collect()]
+        ticket = F.when(F.col("id").isin(firsts), 0).otherwise(ticket)
+        sample = materialize(points.where(ticket < _KMEANS_ROWS_PER_CELL))
+        centres = sample.where(ticket == 0)
         mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))), "float32")
         for _ in range(_KMEANS_STEPS):
-            means = self._assign(sample, centres).groupBy("cell", "_group").agg(mean.alias("vector"))
+            means = self._assign(sample, centres).groupBy("cell", "_group").agg(mean.alias("mean"))
             # Fresh ids keep the next level's tickets independent of those that chose these cells.
-            centres = means.selectExpr("xxhash64(cell) AS id", "_group", "0L AS label", "vector")
-        centres = materialize(centres)
+            moved = means.selectExpr("xxhash64(cell)", "_group", "0L", "mean")
+            centres = materialize(moved.toDF(*_POINT))
         members = materialize(self._assign(points, centres))
         radii = members.groupBy(F.col("cell").alias("id")).agg(F.max("offset").alias("radius"))
         return members, materialize(centres.join(radii, "id"))
 
     def _assign(self, points: DataFrame, centres: DataFrame) -> DataFrame:
         routed = self._route(points.withColumn("_vector", F.col("vector")), centres, 1)
-        return routed.selectExpr(
-            *points.columns, "neighbours[0].id AS cell", "neighbours[0].distance AS offset"
-        )
+        return routed.selectExpr(*_POINT, "neighbours[0].id cell", "neighbours[0].distance offset")
 
     def _route(self, queries: DataFrame, centres: DataFrame, count: int) -> DataFrame:
-        search = replace(self, count=count, skip_own_id=False)
-        return search.run(queries, centres.select("id", "_group", "label", "vector"))
+        search = replace(self, join=replace(self.join, count=count, skip_own_id=False))
+        return search.run(queries, centres.select(*_POINT))
 
     def _visiting_nearest(self, queries: DataFrame, cells: DataFrame, count: int) -> DataFrame:
         routed = self._route(queries, cells, count)
@@ -142,118 +160,46 @@ class _Search:
 
     def _visiting_reachable(self, nearby: DataFrame, cells: DataFrame) -> DataFrame:
         """List the cells that can hold a point as near as the last neighbour found so far."""
-        width = self.width
+        width = self.join.width
         shared = cells.sparkSession.sparkContext.broadcast(cells.toArrow())
 
         @F.arrow_udf("array<bigint>")
-        def reachable(groups: pa.Array, vectors: pa.Array, reach: pa.Array) -> pa.Array:
+        def reachable(groups: pa.Array, vectors: pa.Array, reaches: pa.Array) -> pa.Array:
             table = shared.value
             centres = to_matrix(table["vector"], width)
             ids, radii, owners = (table[name].to_numpy() for name in ("id", "radius", "_group"))
             lists = []
             for top in range(0, len(vectors), 256):
                 tile = slice(top, top + 256)
-                queries = to_matrix(vectors[tile], width)
+                queries, reach = to_matrix(vectors[tile], width), reaches[tile].to_numpy()
                 same_group = groups[tile].to_numpy()[:, None] == owners
-                near = cells_within_reach(queries, reach[tile].to_numpy(), centres, radii, same_group)
+                near = cells_within_reach(queries, reach, centres, radii, same_group)
                 lists.append(to_lists(pa.array(ids[np.nonzero(near)[1]]), near.sum(axis=1)))
             return pa.concat_arrays(lists)
 
-        reach = F.coalesce(F.get("neighbours.distance", self.count - 1), F.lit(float("inf")))
-        return nearby.withColumn("_cells", reachable("_group", "_vector", reach)).drop("neighbours")
+        last = F.coalesce(F.get("neighbours.distance", self.join.count - 1), F.lit(math.inf))
+        return nearby.withColumn("_cells", reachable("_group", "_vector", last)).drop("neighbours")
 
     def _visits_for_recall(
         self, queries: DataFrame, members: DataFrame, cells: DataFrame
     ) -> int | None:
         """How many nearest cells hold nearly all true neighbours; None if too many are needed."""
-        sample = queries.select("id", "_group", "_vector")
-        sample = top_per_group(sample, ["_group"], [F.xxhash64("id")], _RECALL_SAMPLE).drop("rank")
-        sample = materialize(sample)
-        visiting = sample.withColumn("_cells", F.array("_group")).toArrow()
-        shared = sample.sparkSession.sparkContext.broadcast(visiting)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches, self.layout.task_rows):
-                yield from self._search_tables(shared.value, chunk).to_batches()
-
+        sample = top_per_group(queries, ["_group"], [F.xxhash64("id")], _RECALL_SAMPLE)
+        sample = materialize(sample.select("id", "_group", "_vector"))
         labelled_by_cell = members.selectExpr("id", "cell AS label", "_group AS cell", "vector")
-        truth = self._merge(labelled_by_cell.mapInArrow(scan, f"id bigint, found {_NEIGHBOURS}"))
-        visit_no = F.nullif(F.array_position("_cells", F.col("cell")), F.lit(0))
+        truth = self.join.with_queries_broadcast(_visiting_own_group(sample), labelled_by_cell)
+        visit_no = f"coalesce(nullif(array_position(_cells, cell), 0), {2 * _MOST_VISITS})"
+        truth = truth.select(*sample.columns, F.col("neighbours.label").alias("true_cells"))
         needed = (
-            self._visiting_nearest(sample, cells, _MOST_VISITS)
-            .join(truth, "id")
-            .withColumn("cell", F.explode("neighbours.label"))
+            self._visiting_nearest(truth, cells, _MOST_VISITS)
+            .withColumn("cell", F.explode("true_cells"))
             .groupBy("_group")
-            .agg(F.percentile(F.coalesce(visit_no, F.lit(2 * _MOST_VISITS)), TARGET_RECALL))
+            .agg(F.percentile(F.expr(visit_no), TARGET_RECALL).alias("visits"))
         )
+        visits = max((math.ceil(group.visits) for group in needed.collect()), default=0)
         # With one more occupied cell than neighbours, no query can come up short.
-        visits = max([self.count + 1, *(int(np.ceil(row[1])) for row in needed.collect())])
-        return visits if visits <= max(_MOST_VISITS, self.count + 1) else None
-
-    def _compare_by_broadcast(self, queries: DataFrame, members: DataFrame) -> DataFrame:
-        points = members.select("cell", "id", "label", "vector").toArrow().combine_chunks()
-        shared = members.sparkSession.sparkContext.broadcast(points)
-
-        @F.arrow_udf(_NEIGHBOURS)
-        def nearest(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            block = CellBlock(shared.value, self.width)
-            for ids, vectors, cells in batches:
-                yield block.search(ids, vectors, cells, self.count, self.skip_own_id)
-
-        # Marked so that filters on the result do not make Spark run the search a second time.
-        neighbours = nearest.asNondeterministic()("id", "_vector", "_cells")
-        return queries.withColumn("neighbours", neighbours).drop("_cells")
-
-    def _compare_by_shuffle(self, queries: DataFrame, members: DataFrame) -> DataFrame:
-        """Bring each cell and its visitors together, both cut into pieces if they are many."""
-        queries = materialize(queries)
-        visits = queries.select("id", "_vector", F.explode("_cells").alias("cell"))
-        loads = (
-            members.selectExpr("cell", "1 AS points", "0 AS visitors")
-            .union(visits.selectExpr("cell", "0", "1"))
-            .groupBy("cell")
-            .agg(
-                F.ceil(F.sum("points") / self.layout.task_rows).cast("int").alias("shards"),
-                F.ceil(F.sum("visitors") / self.layout.task_rows).cast("int").alias("shifts"),
-                F.count("*").alias("rows"),
-            )
-            .where("shards > 0 AND shifts > 0")
-        )
-        loads = LookupTable.measure(materialize(loads), "cell", usage="rows")
-
-        def one_of(pieces: str) -> Column:
-            return below(F.col(pieces), "id").cast("int")
-
-        def each_of(pieces: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
-
-        def by_task(side: DataFrame, *payload: str) -> GroupedData:
-            # Both sides can stem from one table; renaming tells their columns apart.
-            task = ("cell", "shard", "shift")
-            return side.select(*task, *payload).toDF(*task, *payload).groupBy(*task)
-
-        visits = loads.join(visits).withColumn("_cells", F.array("cell"))
-        visits = visits.withColumns({"shard": each_of("shards"), "shift": one_of("shifts")})
-        members = loads.join(members.select("cell", "id", "label", "vector"))
-        members = members.withColumns({"shard": one_of("shards"), "shift": each_of("shifts")})
-        found = (
-            by_task(visits, "id", "_vector", "_cells")
-            .cogroup(by_task(members, "id", "label", "vector"))
-            .applyInArrow(
-                lambda left, right: self._search_tables(left, right),
-                f"id bigint, found {_NEIGHBOURS}",
-            )
-        )
-        answered = queries.drop("_cells").join(self._merge(found), "id", "left")
-        return answered.withColumn("neighbours", F.coalesce("neighbours", F.array()))
+        return max(visits, self.join.count + 1) if visits <= _MOST_VISITS else None
 
-    def _search_tables(self, queries: pa.Table, points: pa.Table) -> pa.Table:
-        ids, vectors, cells = (queries[name].combine_chunks() for name in ("id", "_vector", "_cells"))
-        found = CellBlock(points, self.width).search(ids, vectors, cells, self.count, self.skip_own_id)
-        return pa.table({"id": ids, "found": found})
 
-    def _merge(self, found: DataFrame) -> DataFrame:
-        """The best of each query's partial results."""
-        candidates = found.select("id", F.explode("found").alias("candidate"))
-        best = top_per_group(candidates, ["id"], ["candidate"], self.count)
-        return best.groupBy("id").agg(F.sort_array(F.collect_list("candidate")).alias("neighbours"))
+def _visiting_own_group(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("_cells", F.array("_group"))

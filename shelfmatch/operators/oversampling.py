@@ -17,7 +17,7 @@ from shelfmatch.functions.vectors import step_towards
 from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.neighbours import nearest_neighbours
 from shelfmatch.operators.ranking import number_rows
-from shelfmatch.sources.workspace import materialize
+from shelfmatch.sources.workspace import materialize, task_count
 
 SURROUNDING_ROWS = 10
 OUTWARD_STEP = 0.5
@@ -73,50 +73,46 @@ class Oversampler:
             seeds = seeds.unionByName(seeds_among(all_rows, SURROUNDING_ROWS))
         return cls(points, sizes, seeds, sizes | seed_counts)
 
-    @property
-    def balanced_size(self) -> int:
-        """The number of real and synthetic rows together."""
-        return sum(self.sizes.values()) + sum(_deficits(self.sizes).values())
-
     def draw(self, neighbour_counts: Sequence[int] = (4,), seed: int = DEFAULT_SEED) -> DataFrame:
         """A full set of synthetic rows for each ``k``, drawn from the seeds' k nearest neighbours.
 
         Gives ``k``, the rating, ``sample_no``, ``seed_id``, ``neighbour_id``, ``step`` and
         ``features``.
         """
-        spark = self.points.sparkSession
+        spark, deficits = self.points.sparkSession, _deficits(self.sizes)
         samples = spark.range(0).selectExpr(f"0 AS {LABEL}", "id AS sample_no", "1L AS seeds")
-        for rating, deficit in _deficits(self.sizes).items():
-            numbers = spark.range(1, deficit + 1)
-            samples = samples.union(numbers.select(F.lit(rating), "id", F.lit(self.seed_counts[rating])))
+        for rating, deficit in deficits.items():
+            numbers = spark.range(1, deficit + 1, numPartitions=task_count(spark, deficit))
+            seeds = F.lit(self.seed_counts[rating])
+            samples = samples.union(numbers.select(F.lit(rating), "id", seeds))
 
         def state(purpose: str) -> Column:
             return draws.draw(seed, f"oversample {purpose}", LABEL, "sample_no")
 
-        # A few seeds, or the first ids of a much-copied vector, can be drawn very often.
+        # A few seeds, or the first ids of a much-copied vector, can be drawn very often, so all
+        # three joins go through lookup tables.
         seed_no = 1 + draws.below(F.col("seeds"), state("seed"))
-        samples = samples.select(LABEL, "sample_no", _slot(seed_no).alias("slot"))
-        seeds = self.seeds.select(
-            _slot(F.col("seed_no")).alias("slot"), "seed_id", "start", "stride", "neighbour_ids"
-        )
+        samples = samples.select(LABEL, "sample_no", _slot(seed_no))
+        neighbour = draws.choice(F.slice("neighbour_ids", 1, "k"), state("aim"))
         aimed = (
-            LookupTable.measure(seeds, "slot", usage=samples)
+            LookupTable.measure(self.seeds.drop(LABEL), "slot", usage=samples)
             .join(samples)
             .withColumn("k", F.explode(F.lit(list(neighbour_counts))))
-            .withColumn("neighbour_id", draws.choice(F.slice("neighbour_ids", 1, "k"), state("aim")))
             .withColumn("step", F.col("stride") * draws.uniform(state("step")))
+            .select("k", LABEL, "sample_no", "seed_id", neighbour.alias("neighbour_id"), "step")
         )
-        minority = self.points.where(F.col(LABEL).isin(list(_deficits(self.sizes))))
-        targets = minority.selectExpr("id AS neighbour_id", "features AS target")
-        features = step_towards(F.col("start"), F.col("target"), F.col("step")).alias("features")
-        return (
-            LookupTable.measure(targets, "neighbour_id", usage=aimed)
-            .join(aimed)
-            .select("k", LABEL, "sample_no", "seed_id", "neighbour_id", "step", features)
-        )
+        ends = aimed.selectExpr("explode(array(seed_id, neighbour_id)) AS id")
+        minority = self.points.where(F.col(LABEL).isin(list(deficits))).select("id", "features")
+        vectors = LookupTable.measure(minority, "id", usage=ends)
+        located = aimed
+        for end in ("seed", "neighbour"):
+            located = vectors.join(located.withColumn("id", F.col(f"{end}_id")))
+            located = located.withColumnRenamed("features", end)
+        features = step_towards(F.col("seed"), F.col("neighbour"), F.col("step"))
+        return located.select(*aimed.columns, features.alias("features"))
 
     def balanced(self, neighbour_counts: Sequence[int] = (4,)) -> DataFrame:
-        """The real points, with a null ``k``, and the synthetic ones under ids of their own."""
+        """The real points, with a null ``k``, and stored synthetic ones under ids of their own."""
         synthetic = self.draw(neighbour_counts).select(
             F.xxhash64(LABEL, "sample_no", "k").alias("id"),
             LABEL,
@@ -124,7 +120,9 @@ class Oversampler:
             "k",
         )
         real = self.points.select("id", LABEL, "features")
-        return real.unionByName(synthetic, allowMissingColumns=True)
+        size = max(self.sizes.values(), default=0) * len(self.sizes)
+        together = real.unionByName(materialize(synthetic), allowMissingColumns=True)
+        return together.coalesce(task_count(real.sparkSession, size))
 
 
 def rating_sizes(rows: DataFrame) -> dict[int, int]:
@@ -138,7 +136,7 @@ def _deficits(sizes: dict[int, int]) -> dict[int, int]:
 
 
 def _slot(seed_no: Column) -> Column:
-    return F.struct(LABEL, seed_no.alias("seed_no"))
+    return F.struct(LABEL, seed_no.alias("seed_no")).alias("slot")
 
 
 def _numbered_seeds(
@@ -147,7 +145,7 @@ def _numbered_seeds(
     found = nearest_neighbours(
         candidates, minority, neighbours, width, label=LABEL, same_label=True, exact=exact
     )
-    seeds = found.selectExpr(
-        LABEL, "id AS seed_id", "features AS start", "stride", "neighbours.id AS neighbour_ids"
-    )
-    return materialize(number_rows(materialize(seeds), ["seed_id"], [LABEL], "seed_no"))
+    kept = ["seed_id", "stride", "neighbour_ids"]
+    seeds = materialize(found.select(LABEL, "id", "stride", "neighbours.id").toDF(LABEL, *kept))
+    numbered = number_rows(seeds, ["seed_id"], [LABEL])
+    return materialize(numbered.select(LABEL, _slot(F.col("row_no")), *kept))

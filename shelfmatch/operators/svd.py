@@ -23,15 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions import matrices
-from shelfmatch.functions.matrices import SparseRows
+from shelfmatch.functions.matrices import SparseRows, Triangle
 from shelfmatch.operators.summation import sum_partitions
 from shelfmatch.operators.vector_table import VectorTable
 from shelfmatch.sources.workspace import materialize
 
 SKETCH_WIDTH = 2048
 NEGLIGIBLE = 1e-4
-TOLERANCE = 0.008
 MAX_ITERATIONS = 12
+TOLERANCE = 0.004
+# Features need only the space that the directions span, which settles sooner than each value.
+SPAN_TOLERANCE = 0.04
 
 _CHUNK_ROWS = 1 << 17
 _BATCH_COLUMNS = 1 << 12
@@ -133,16 +135,18 @@ def _start_from_sketch(rows: DataFrame, width: int) -> tuple[LeftVectors, int]:
         gram = np.zeros((size, size))
         for batch in batches:
             _add_gram(gram, fold(batch["entries"]))
-        return matrices.pack_symmetric(gram)
+        return Triangle(size).pack(gram)
+
+    triangle = Triangle(size)
+    gram = triangle.unpack(sum_partitions(rows.select("entries"), sketch_gram, len(triangle)))
 
-    packed = sum_partitions(rows.select("entries"), sketch_gram, size * (size + 1) // 2)
-    gram = matrices.unpack_symmetric(packed, size)
     # A shared column adds up many light ones. It is damped so as not to drown the heavy ones.
     sketch_masses, damping = np.diag(gram), np.ones(size)
     if len(own):
         typical = np.median(sketch_masses[: len(own)])
         damping[len(own) :] = np.sqrt(typical / np.maximum(sketch_masses[len(own) :], typical))
     gram *= np.outer(damping, damping)
+
     span = np.random.default_rng(0).standard_normal((size, min(size, width)))
     for _ in range(4):
         span = np.linalg.qr(gram @ (gram @ span)).Q

@@ -7,7 +7,7 @@ from shelfmatch.functions import text
 from shelfmatch.functions.ratings import LABEL
 from shelfmatch.functions.stemming import stem_of
 from shelfmatch.operators import words
-from shelfmatch.operators.cleaning import Mode, TextCleaner, map_texts
+from shelfmatch.operators.cleaning import Mode, TextCleaner, in_place, map_texts
 from shelfmatch.operators.concurrency import run_together
 from shelfmatch.operators.lemmas import lemma_table
 from shelfmatch.operators.ranking import first_per_group
@@ -16,8 +16,8 @@ from shelfmatch.sources.schemas import CLEAN_COLUMNS, TEXT_COLUMNS
 from shelfmatch.sources.tables import Tables, tag_sources
 from shelfmatch.sources.workspace import output_folder
 
-# The rating models read only these two texts, and clean them in place.
-MODEL_TEXTS = {"query": "query", "product_title": "product_title"}
+# The rating models read only these two texts.
+MODEL_TEXTS = ("query", "product_title")
 
 
 def clean_csv(
@@ -75,13 +75,13 @@ def clean_pairs_stem_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def strip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the test pairs lower-cased and without addresses, URL hosts, tags, Hangul and Han."""
     pairs = Tables(spark, data_dir).test_pairs()
-    return map_texts(pairs, text.strip_noise, {column: column for column in TEXT_COLUMNS})
+    return map_texts(pairs, text.strip_noise, in_place(TEXT_COLUMNS))
 
 
 def letters_only_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show test titles and descriptions as the plain letters that augmentation works on."""
     pairs = Tables(spark, data_dir).test_pairs().drop("query")
-    return map_texts(pairs, text.letters_only, {column: column for column in TEXT_COLUMNS[1:]})
+    return map_texts(pairs, text.letters_only, in_place(TEXT_COLUMNS[1:]))
 
 
 def dedup_query_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +120,15 @@ def lemmatize_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_texts(pairs: DataFrame, cleaner: TextCleaner, *kept: str) -> DataFrame:
+    """``id`` and the kept columns of raw pairs, with query and title cleaned for the models."""
+    texts = pairs.select("id", *kept, *MODEL_TEXTS)
+    return cleaner.clean(texts, Mode.FOR_MODEL, in_place(MODEL_TEXTS))
+
+
 def modelling_pairs(tables: Tables, cleaner: TextCleaner) -> DataFrame:
     """The rated pairs with cleaned query and title, each wording under its smallest id only."""
-    pairs = tables.rated_pairs().select("id", LABEL, *MODEL_TEXTS)
-    cleaned = cleaner.clean(pairs, Mode.FOR_MODEL, MODEL_TEXTS)
-    return first_per_group(cleaned, list(MODEL_TEXTS), ["id"])
+    return first_per_group(model_texts(tables.rated_pairs(), cleaner, LABEL), MODEL_TEXTS, ["id"])
 
 
 def _corpus_words(tables: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.draws import DEFAULT_SEED, draw
 from shelfmatch.functions.ratings import LABEL
 from shelfmatch.operators.augmentation import DEFAULT_INTENSITIES, Intensity, augment_ratings
-from shelfmatch.operators.cleaning import Mode, TextCleaner
+from shelfmatch.operators.cleaning import Mode, TextCleaner, in_place
 from shelfmatch.operators.synonyms import SynonymDictionary
 from shelfmatch.sources import csv_files, filesystem
 from shelfmatch.sources.schemas import (
@@ -159,6 +159,18 @@ def build_augmented_training_set(
     )
 
 
+def augmented_rating_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far augmentation evens out the ratings among the wordings that models learn from."""
+    tables = Tables(spark, data_dir)
+    counts = (
+        augmented_wordings(tables, TextCleaner.from_tables(tables))
+        .groupBy(F.col(LABEL).alias("rating"))
+        .agg(F.expr("count_if(copy_no = 0) AS n_before"), F.expr("count(*) AS n_after"))
+    )
+    shares = [f"n_{when} / sum(n_{when}) OVER () AS share_{when}" for when in ("before", "after")]
+    return counts.selectExpr("*", *shares)
+
+
 def augmented_wordings(tables: Tables, cleaner: TextCleaner) -> DataFrame:
     """The training set's distinct ``id``, ``query`` and ``product_title``, with ``copy_no``.
 
@@ -177,6 +189,6 @@ def _accepted_pairs(tables: Tables) -> DataFrame:
 
 
 def _distinct_cleaned(copies: DataFrame, cleaner: TextCleaner, texts: Sequence[str]) -> DataFrame:
-    cleaned = cleaner.clean(copies, Mode.FOR_MODEL, {column: column for column in texts})
+    cleaned = cleaner.clean(copies, Mode.FOR_MODEL, in_place(texts))
     first_copies = cleaned.groupBy("id", LABEL, *texts).agg(F.min("copy_no").alias("copy_no"))
     return first_copies.select("id", "copy_no", LABEL, *texts)

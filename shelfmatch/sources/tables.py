@@ -11,7 +11,8 @@ from shelfmatch.sources import csv_files, filesystem, schemas
 
 MAX_STOP_WORDS = 50_000
 
-_SMALLEST_SPLIT = 4 << 20
+# Spark does not split files into pieces smaller than this.
+SMALLEST_SPLIT = 4 << 20
 
 
 class Tables:
@@ -28,11 +29,11 @@ class Tables:
             return csv_files.read_files(self.spark, location, schemas.TABLES[name])
         return self.spark.read.schema(schemas.TABLES[name]).parquet(location)
 
-    def read_spread(self, name: str) -> DataFrame:
-        """Like :meth:`read`; a table too small to split among all cores is spread by ``id``."""
+    def read_spread(self, name: str, *key: str) -> DataFrame:
+        """Like :meth:`read`, but a table too small to be split is spread over all cores."""
         cores = self.spark.sparkContext.defaultParallelism
-        if filesystem.size_of(self.spark, self._location(name)) < cores * _SMALLEST_SPLIT:
-            return self.read(name).repartition(cores, "id")
+        if filesystem.size_of(self.spark, self._location(name)) < cores * SMALLEST_SPLIT:
+            return self.read(name).repartition(cores, *key)
         return self.read(name)
 
     def fingerprint(self, *names: str) -> str:
@@ -43,15 +44,15 @@ class Tables:
 
     def train_pairs(self) -> DataFrame:
         """The judged pairs, each once. Rows with the same id are copies."""
-        return self.read_spread("train_pairs").dropDuplicates(["id"])
+        return self.read_spread("train_pairs", "id").dropDuplicates(["id"])
 
     def rated_pairs(self) -> DataFrame:
         """The judged pairs whose rating is on the scale, each once."""
-        return self.read_spread("train_pairs").where(is_rating()).dropDuplicates(["id"])
+        return self.read_spread("train_pairs", "id").where(is_rating()).dropDuplicates(["id"])
 
     def test_pairs(self) -> DataFrame:
         """The pairs to be rated."""
-        return self.read_spread("test_pairs")
+        return self.read_spread("test_pairs", "id")
 
     def scored_pairs(self, usable: Column) -> DataFrame:
         """The logged verdicts that meet a condition, once for each model and pair."""

@@ -45,12 +45,16 @@ def spread(rows: DataFrame, key: str = "id") -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Partitions for numeric passes: big enough to repay a task's fixed cost, yet using all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS)
+
+
 def materialize_evenly(rows: DataFrame, size: int, key: str = "id") -> DataFrame:
     """Like :func:`materialize`, laid out for numeric passes over about ``size`` rows.
 
-    Partitions are big enough to repay a task's fixed cost, yet numerous enough to use all cores.
-    They are filled and ordered by key, so floating-point sums over them are repeatable.
+    Partitions are filled and ordered by key, so floating-point sums over them are repeatable.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, size // _MIN_TASK_ROWS), size // _MAX_TASK_ROWS)
+    partitions = task_count(rows.sparkSession, size)
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))

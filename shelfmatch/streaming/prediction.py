@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmatch.functions.ratings import PROBABILITIES
 from shelfmatch.models.rating_model import RatingModel
 from shelfmatch.operators.cleaning import TextCleaner
-from shelfmatch.plans.cleaning import modelling_pairs
-from shelfmatch.plans.prediction import rate_raw_pairs
+from shelfmatch.plans.cleaning import model_texts, modelling_pairs
+from shelfmatch.plans.prediction import SUBMITTED_COLUMNS
 from shelfmatch.sources.tables import Tables
 from shelfmatch.sources.versioned import AppendTable, VersionedFolder
 from shelfmatch.sources.workspace import output_folder
@@ -41,9 +41,11 @@ class LivePredictions:
         path = self.model.current()
         cleaner = TextCleaner.load(self.spark, f"{path}/cleaner")
         model = RatingModel.load(self.spark, path)
-        return runner.start(
-            pairs, self.table, lambda batch: rate_raw_pairs(batch, cleaner, model), self.location, interval
-        )
+
+        def rate(batch: DataFrame) -> DataFrame:
+            return model.predict(model_texts(batch, cleaner)).select(*SUBMITTED_COLUMNS)
+
+        return runner.start(pairs, self.table, rate, self.location, interval)
 
     def read(self) -> DataFrame:
         """The verdicts so far."""

@@ -32,8 +32,8 @@ def replay(tables: Tables, table: str, order: str, location: str, batches: int =
     stream the same folder, including any files added to it since.
     """
     spark = tables.spark
-    files_per_batch = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = tables.read(table)
+    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
 
     def land(path: str) -> None:
         # The second key splits a value that very many rows share.
