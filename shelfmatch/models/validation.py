@@ -15,6 +15,7 @@ from shelfmatch.operators import agreement, curves
 from shelfmatch.operators.concurrency import run_together
 from shelfmatch.operators.splits import DEV
 from shelfmatch.sources.csv_files import publish_csv, publish_report
+from shelfmatch.sources.workspace import task_count
 
 
 def kernel_out_of_fold(points: DataFrame, width: int, folds: int, c: float) -> DataFrame:
@@ -29,8 +30,10 @@ def logistic_out_of_fold(
     points: DataFrame, folds: int, c: float = 1.0, max_iterations: int = 500
 ) -> DataFrame:
     """Replace ML-vector ``features`` by the ``prediction`` of a multinomial logistic model."""
-    labelled = points.withColumn("label", F.col(LABEL) - RATINGS[0])
+    spark = points.sparkSession
     sizes = dict(points.groupBy("fold").count().take(folds))
+    labelled = points.withColumn("label", F.col(LABEL) - RATINGS[0])
+    labelled = labelled.coalesce(task_count(spark, sum(sizes.values()), concurrent_jobs=folds))
 
     def predict(fold: int) -> DataFrame:
         held_out = labelled.where(F.col("fold") == fold)
@@ -49,7 +52,7 @@ def logistic_out_of_fold(
         )
         return estimator.fit(labelled.where(F.col("fold") != fold)).transform(held_out)
 
-    predicted = reduce(DataFrame.unionByName, run_together(points.sparkSession, predict, range(folds)))
+    predicted = reduce(DataFrame.unionByName, run_together(spark, predict, range(folds)))
     rating = F.col("prediction").cast("int") + RATINGS[0]
     return predicted.withColumn("prediction", rating).drop("features", "label")
 

@@ -45,9 +45,9 @@ def spread(rows: DataFrame, key: str = "id") -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """Partitions for numeric passes: big enough to repay a task's fixed cost, yet using all cores."""
-    cores = spark.sparkContext.defaultParallelism
+def task_count(spark: SparkSession, rows: int, concurrent_jobs: int = 1) -> int:
+    """Partitions for numeric passes: big enough to repay a task's cost, yet using all cores."""
+    cores = spark.sparkContext.defaultParallelism // concurrent_jobs
     return max(1, min(cores, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS)
 
 
