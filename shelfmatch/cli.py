@@ -39,8 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmatch", description="Run one shelfmatch job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -63,22 +63,26 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+    default = parameter.default
     if default is inspect.Parameter.empty:
         command.add_argument(parameter.name)
-    elif default is None:
-        command.add_argument(flag)
-    elif isinstance(default, Enum):
-        members = {member.name.lower(): member for member in type(default)}
-        command.add_argument(flag, default=default, type=_one_of(members), metavar="|".join(members))
-    elif isinstance(default, bool):
-        command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
-    elif isinstance(default, Mapping):
-        command.add_argument(flag, default=default, type=_intensities, metavar="RATING:VARIANTS:RATE,...")
-    elif isinstance(default, tuple):
-        command.add_argument(flag, default=default, type=_literal, nargs="+", help=f"default: {default}")
     else:
-        command.add_argument(flag, default=default, type=type(default), help=f"default: {default}")
+        flag = "--" + parameter.name.replace("_", "-")
+        command.add_argument(flag, default=default, help=f"default: {default}", **_parsing(default))
+
+
+def _parsing(default: object) -> dict:
+    """How to read an option, going by the type of its default."""
+    if isinstance(default, Enum):
+        members = {member.name.lower(): member for member in type(default)}
+        return {"type": _one_of(members), "metavar": "|".join(members)}
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
+    if isinstance(default, Mapping):
+        return {"type": _intensities, "metavar": "RATING:VARIANTS:RATE,..."}
+    if isinstance(default, tuple):
+        return {"type": _literal, "nargs": "+"}
+    return {"type": str if default is None else type(default)}
 
 
 def _one_of(choices: Mapping[str, object]) -> Callable[[str], object]:

@@ -66,7 +66,12 @@ class CellBlock:
         return rows[competitive], places[competitive]
 
     def _scan(
-        self, queries: np.ndarray, rows: np.ndarray, places: np.ndarray, count: int, reach: np.ndarray
+        self,
+        queries: np.ndarray,
+        rows: np.ndarray,
+        places: np.ndarray,
+        count: int,
+        reach: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """One cell's candidates with their lower bounds; tightens each query's squared reach."""
         origin = self.vectors[places[0]].astype(np.float64)

@@ -40,11 +40,11 @@ def compare_halves(vector: str, width: int) -> Column:
     It is null unless the vector is usable, and the cosine is 0 if a half is all zero. The sums are
     written out term by term, which Spark compiles, whereas it interprets array lambdas.
     """
-    middle = width // 2
-    halves = [(f"double({vector}[{at}])", f"double({vector}[{middle + at}])") for at in range(middle)]
+    values = [f"double({vector}[{position}])" for position in range(width)]
+    halves = list(zip(values, values[width // 2 :]))
 
     def total(term: str) -> Column:
-        return F.expr(" + ".join(term.format(*values) for values in halves))
+        return F.expr(" + ".join(term.format(*pair) for pair in halves))
 
     cosine = ratio(total("{0} * {1}"), F.sqrt(total("{0} * {0}") * total("{1} * {1}")))
     euclidean = F.sqrt(total("({0} - {1}) * ({0} - {1})"))

@@ -70,10 +70,8 @@ class FeatureSpace:
     def save(self, path: str) -> None:
         """Write the vocabulary, the directions by side and term, and the scales to a new folder."""
         self.vocabulary.save(f"{path}/vocabulary")
-        columns = self.vocabulary.terms.selectExpr(
-            f"stack(2, 'query', term_no, 'title', term_no + {self.vocabulary.size}) AS (side, index)",
-            "term",
-        )
+        sides = f"stack(2, 'query', term_no, 'title', term_no + {self.vocabulary.size})"
+        columns = self.vocabulary.terms.selectExpr(f"{sides} AS (side, index)", "term")
         columns.join(self.svd.directions(), "index").write.parquet(f"{path}/directions")
         scales = {
             "singular_values": self.svd.singular_values.tolist(),
@@ -88,7 +86,7 @@ class FeatureSpace:
         return self.svd.rank + len(SIMILARITIES)
 
     def transform(self, pairs: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``key`` and ``features`` of any pairs: latent ones, strongest first, then similarities."""
+        """``key`` and ``features``: the latent ones, strongest first, then the similarities."""
         return self.project(pair_vectors(self.vocabulary, pairs, key), key)
 
     def project(self, vectors: DataFrame, key: Sequence[str]) -> DataFrame:

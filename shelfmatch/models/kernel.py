@@ -1,4 +1,4 @@
-"""The fitted radial-kernel rating classifier: a fixed feature map and one margin per rating pair."""
+"""The fitted kernel classifier: a fixed feature map and one margin for each pair of ratings."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass

@@ -75,7 +75,7 @@ class RatingModel:
         write_settings(spark, f"{path}/classifier", self.classifier.to_settings())
 
     def predict(self, pairs: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-        """``key``, ``prediction``, probabilities ``p1``-``p4`` and decision scores ``d1``-``d4``."""
+        """``key``, ``prediction``, probabilities ``p1``-``p4`` and scores ``d1``-``d4``."""
         rated = self.space.transform(pairs, key).withColumn("verdict", self.classifier.verdict())
         return rated.select(*key, "verdict.*")
 
@@ -84,10 +84,10 @@ def train_classifiers(
     points: DataFrame, kernel: KernelMap, wanted: Sequence[tuple[bool, svm.SvmTask]]
 ) -> list[KernelClassifier]:
     """One classifier for each pair of "over-sample first?" and task, in at most two trainings."""
-    border = svm.SvmTask(BORDER_C)
-    plain = list(dict.fromkeys(border if oversample else task for oversample, task in wanted))
-    trained = dict(zip([(False, task) for task in plain], svm.train(points, kernel, plain)))
-    if on_balanced := [choice for choice in wanted if choice[0]]:
-        balanced = balance(points, trained[False, border])
-        trained |= zip(on_balanced, svm.train(balanced, kernel, [task for _, task in on_balanced]))
-    return [trained[choice] for choice in wanted]
+    border_task = svm.SvmTask(BORDER_C)
+    tasks = list(dict.fromkeys(border_task if oversample else task for oversample, task in wanted))
+    plain, balanced = dict(zip(tasks, svm.train(points, kernel, tasks))), {}
+    if tasks := [task for oversample, task in wanted if oversample]:
+        border = plain[border_task]
+        balanced = dict(zip(tasks, svm.train(balance(points, border), kernel, tasks, border)))
+    return [(balanced if oversample else plain)[task] for oversample, task in wanted]

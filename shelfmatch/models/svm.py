@@ -24,7 +24,7 @@ from shelfmatch.operators.summation import sum_partitions
 
 LANDMARKS = 256
 MAX_PASSES = 20
-TOLERANCE = 5e-3
+TOLERANCE = 1e-2
 
 # Margins are counted in these bins to calibrate probabilities without another pass.
 _BINS = np.linspace(-4, 4, 129)
@@ -61,136 +61,137 @@ def fit_kernel(
     return KernelMap.radial(landmarks, 1 / width if gamma == "auto" else float(gamma))
 
 
-def train(points: DataFrame, kernel: KernelMap, tasks: Sequence[SvmTask]) -> list[KernelClassifier]:
-    """One classifier for each task, from stored rows of ``median_relevance`` and ``features``."""
-    fits = [_Fit(task, kernel, _rating_weights(points, task)) for task in tasks]
+def train(
+    points: DataFrame,
+    kernel: KernelMap,
+    tasks: Sequence[SvmTask],
+    start: KernelClassifier | None = None,
+) -> list[KernelClassifier]:
+    """One classifier for each task, from stored rows of ``median_relevance`` and ``features``.
+
+    A similar classifier with the same kernel, given as ``start``, saves about half of the passes.
+    """
+    weights = start.weights if start else np.zeros((kernel.size, CONTESTS))
+    penalty, triangle, fits = kernel.penalty(), Triangle(kernel.size), []
+    for task_no, task in enumerate(tasks):
+        sides = SIDES * _rating_weights(points, task)[:, None]
+        trials = [_Trial(task_no, *columns, None) for columns in zip(sides.T, weights.T)]
+        fits.append([_Contest(trial, penalty / (2 * task.c)) for trial in trials])
+
+    memberships = ", ".join(f"coalesce({task.where}, false)" for task in tasks)
+    rows = points.selectExpr(LABEL, "features", f"array({memberships}) AS tasks")
     for _ in range(MAX_PASSES):
-        unfinished = [fit for fit in fits if not fit.step.finished.all()]
-        if not unfinished:
+        undecided = [contest for fit in fits for contest in fit if not contest.finished]
+        if not undecided:
             break
-        for fit, statistics in zip(unfinished, _one_pass(points, kernel, unfinished)):
-            fit.advance(statistics)
-    return [fit.classifier() for fit in fits]
+        trials = [contest.trial for contest in undecided]
+        for contest, statistics in zip(undecided, _one_pass(rows, kernel, trials, len(tasks))):
+            contest.advance(statistics, triangle)
+    return [_classifier(kernel, fit) for fit in fits]
 
 
-class _Step(NamedTuple):
-    """What tasks need to know of one fit: its weights now and before, and what is still open."""
+class _Trial(NamedTuple):
+    """What tasks need to know of a contest. ``sides`` is each rating's signed weight in it."""
 
-    trial: np.ndarray
+    task_no: int
+    sides: np.ndarray
+    weights: np.ndarray
     previous: np.ndarray | None
-    rating_weights: np.ndarray
-    finished: np.ndarray
 
 
-class _Fit:
-    """The state of Newton's method for the contests of one task."""
+class _Contest:
+    """The state of Newton's method for one pair of ratings in one task."""
 
-    def __init__(self, task: SvmTask, kernel: KernelMap, rating_weights: np.ndarray):
-        self.task = task
-        self.kernel = kernel
-        self.penalty = kernel.penalty() / (2 * task.c)
-        self.hessians = np.repeat(self.penalty[None], CONTESTS, axis=0)
-        self.histograms = np.zeros((CONTESTS, 2, len(_BINS)))
-        self.objectives = np.full(CONTESTS, np.inf)
-        self.best = np.zeros((kernel.size, CONTESTS))
-        self.step = _Step(self.best.copy(), None, rating_weights, np.zeros(CONTESTS, bool))
+    def __init__(self, trial: _Trial, penalty: np.ndarray):
+        self.trial = trial
+        self.penalty = penalty
+        self.hessian = penalty.copy()
+        self.best = trial.weights
+        self.objective = np.inf
+        self.histograms = np.zeros((2, len(_BINS)))
+        self.finished = False
 
-    def advance(self, statistics: np.ndarray) -> None:
+    def advance(self, statistics: np.ndarray, triangle: Triangle) -> None:
         """Take the statistics at the trial weights and choose the next ones."""
-        tried, trial, finished = self.step.trial, self.step.trial.copy(), self.step.finished
-        triangle = Triangle(self.kernel.size)
-        for contest in np.flatnonzero(~finished):
-            loss, descent, histogram, hessian_change = _split(statistics[contest], self.kernel.size)
-            self.hessians[contest] += triangle.unpack(hessian_change)
-            weights = tried[:, contest]
-            objective = loss[0] + weights @ self.penalty @ weights
-            if objective > self.objectives[contest]:
-                trial[:, contest] = (weights + self.best[:, contest]) / 2
-                continue
-            descent = descent - self.penalty @ weights
-            move = np.linalg.solve(self.hessians[contest], descent)
-            self.objectives[contest] = objective
-            self.histograms[contest] = histogram.reshape(2, -1)
-            finished[contest] = move @ descent <= TOLERANCE * objective + 1e-9
-            trial[:, contest] = weights + move
-            self.best[:, contest] = weights + move if finished[contest] else weights
-        self.step = self.step._replace(trial=trial, previous=tried)
-
-    def classifier(self) -> KernelClassifier:
-        """The best weights so far, with calibrated probabilities."""
-        first_rows, second_rows = self.histograms.sum(axis=2).T
-        known = (SIDES > 0) @ first_rows + (SIDES < 0) @ second_rows > 0
-        sigmoids = np.column_stack([_fit_sigmoid(*counts) for counts in self.histograms])
-        return KernelClassifier(self.kernel, self.best, sigmoids, known | ~known.any())
-
-
-def _one_pass(points: DataFrame, kernel: KernelMap, fits: Sequence[_Fit]) -> np.ndarray:
-    """For each fit and contest, the statistics that :func:`_split` names."""
-    steps, size = [fit.step for fit in fits], kernel.size
-    shape = (len(fits), CONTESTS, 1 + size + 2 * len(_BINS) + size * (size + 1) // 2)
+        tried = self.trial.weights
+        loss, descent, histograms, hessian_change = _split(statistics, len(tried))
+        self.hessian += triangle.unpack(hessian_change)
+        objective = loss[0] + tried @ self.penalty @ tried
+        if objective > self.objective:
+            move = (self.best - tried) / 2
+        else:
+            descent = descent - self.penalty @ tried
+            move = np.linalg.solve(self.hessian, descent)
+            self.finished = move @ descent <= TOLERANCE * objective + 1e-9
+            self.best = tried + move if self.finished else tried
+            self.objective, self.histograms = objective, histograms.reshape(2, -1).copy()
+        self.trial = self.trial._replace(weights=tried + move, previous=tried)
+
+
+def _one_pass(
+    rows: DataFrame, kernel: KernelMap, trials: Sequence[_Trial], task_count: int
+) -> np.ndarray:
+    """For each trial, the statistics that :func:`_split` names."""
+    size = kernel.size
+    shape = (len(trials), 1 + size + 2 * len(_BINS) + size * (size + 1) // 2)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals, triangle = np.zeros(shape), Triangle(size)
         for chunk in in_chunks(batches, _CHUNK_ROWS):
             features = to_matrix(chunk["features"], kernel.width, dtype=None)
-            members = to_matrix(chunk["tasks"], len(steps), bool)
+            members = to_matrix(chunk["tasks"], task_count, bool)
             for place, rating in enumerate(RATINGS):
                 own = chunk[LABEL].to_numpy() == rating
-                block = _RatingBlock(kernel.expand(features[own]), place, triangle)
-                for statistics, step, member in zip(totals, steps, members[own].T):
-                    block.add_to(statistics, step, member)
+                involved = [pair for pair in zip(totals, trials) if pair[1].sides[place]]
+                if involved and own.any():
+                    mapped = kernel.expand(features[own])
+                    _add_rating(*zip(*involved), place, mapped, members[own], triangle)
         return totals
 
-    memberships = ", ".join(f"coalesce({fit.task.where}, false)" for fit in fits)
-    rows = points.selectExpr(LABEL, "features", f"array({memberships}) AS tasks")
-    return sum_partitions(rows, summarize, int(np.prod(shape))).reshape(shape)
-
-
-class _RatingBlock:
-    """The mapped rows of one rating within a task's chunk."""
-
-    def __init__(self, mapped: np.ndarray, place: int, triangle: Triangle):
-        self.mapped = mapped
-        self.place = place
-        self.triangle = triangle
-        self._grams = {}
-
-    def add_to(self, statistics: np.ndarray, step: _Step, member: np.ndarray) -> None:
-        """Add what the member rows contribute to the open contests of their rating.
-
-        Only rows inside the margin shape the Hessian, so only those that crossed it since the
-        last pass are multiplied out. They are few after the first.
-        """
-        contests = np.flatnonzero((SIDES[self.place] != 0) & ~step.finished)
-        sides, weight = SIDES[self.place, contests, None], step.rating_weights[self.place]
-        margins = (self.mapped @ step.trial[:, contests]).T
-        slack = member * np.maximum(1 - sides * margins, 0)
-        crossed = (slack > 0).astype(np.int8)
-        if step.previous is not None:
-            crossed -= member & (sides * (self.mapped @ step.previous[:, contests]).T < 1)
-        pulls = (sides * slack) @ self.mapped
-        bins = np.digitize(margins[:, member], _BIN_EDGES) + len(_BINS) * (sides < 0)
-
-        for row, contest in enumerate(contests):
-            loss, descent, histogram, hessian_change = _split(statistics[contest], len(pulls[row]))
-            loss += weight * slack[row] @ slack[row]
-            descent += weight * pulls[row]
-            histogram += np.bincount(bins[row], minlength=len(histogram))
-            for direction in (1, -1):
-                if (chosen := crossed[row] == direction).any():
-                    hessian_change += direction * weight * self._gram(chosen)
-
-    def _gram(self, chosen: np.ndarray) -> np.ndarray:
-        """Remembered, because in the first pass all contests choose the same rows."""
-        key = chosen.tobytes()
-        if key not in self._grams:
-            rows = self.mapped if chosen.all() else self.mapped[chosen]
-            self._grams[key] = self.triangle.pack(rows.T @ rows)
-        return self._grams[key]
+    return sum_partitions(rows, summarize, shape[0] * shape[1]).reshape(shape)
+
+
+def _add_rating(
+    totals: Sequence[np.ndarray],
+    trials: Sequence[_Trial],
+    place: int,
+    mapped: np.ndarray,
+    members: np.ndarray,
+    triangle: Triangle,
+) -> None:
+    """Add what mapped rows of one rating contribute to the contests of that rating.
+
+    Only rows inside the margin shape the Hessian, so only those that crossed it since the last
+    pass are multiplied out. They are few after the first pass, in which many trials share them.
+    """
+    sides = np.array([[trial.sides[place]] for trial in trials])
+    member = members.T[[trial.task_no for trial in trials]]
+    margins = np.array([trial.weights for trial in trials]) @ mapped.T
+    slack = member * np.maximum(1 - np.sign(sides) * margins, 0)
+    crossed = (slack > 0).astype(np.int8)
+    if trials[0].previous is not None:
+        earlier = np.array([trial.previous for trial in trials]) @ mapped.T
+        crossed -= member & (np.sign(sides) * earlier < 1)
+    pulls = (sides * slack) @ mapped
+
+    grams = {}
+    for number, (statistics, side) in enumerate(zip(totals, sides[:, 0])):
+        loss, descent, histograms, hessian_change = _split(statistics, triangle.size)
+        loss += abs(side) * slack[number] @ slack[number]
+        descent += pulls[number]
+        bins = np.digitize(margins[number, member[number]], _BIN_EDGES) + len(_BINS) * (side < 0)
+        histograms += np.bincount(bins, minlength=len(histograms))
+        for direction in (1, -1):
+            chosen = np.flatnonzero(crossed[number] == direction)
+            if len(chosen):
+                if chosen.tobytes() not in grams:
+                    block = mapped[chosen]
+                    grams[chosen.tobytes()] = triangle.pack(block.T @ block)
+                hessian_change += direction * abs(side) * grams[chosen.tobytes()]
 
 
 def _split(statistics: np.ndarray, size: int) -> list[np.ndarray]:
-    """Views of the loss, the descent direction, the margin histogram and the Hessian's change."""
+    """Views of the loss, the descent direction, both sides' histograms and the Hessian's change."""
     return np.split(statistics, np.cumsum([1, size, 2 * len(_BINS)]))
 
 
@@ -202,6 +203,14 @@ def _rating_weights(points: DataFrame, task: SvmTask) -> np.ndarray:
     return np.array([mean_size / sizes.get(rating, 1) for rating in RATINGS])
 
 
+def _classifier(kernel: KernelMap, contests: Sequence[_Contest]) -> KernelClassifier:
+    first_rows, second_rows = np.column_stack([it.histograms.sum(axis=1) for it in contests])
+    known = (SIDES > 0) @ first_rows + (SIDES < 0) @ second_rows > 0
+    weights = np.column_stack([contest.best for contest in contests])
+    sigmoids = np.column_stack([_fit_sigmoid(*contest.histograms) for contest in contests])
+    return KernelClassifier(kernel, weights, sigmoids, known | ~known.any())
+
+
 def _fit_sigmoid(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Slope and offset of the log-odds by margin, from both sides' histograms (Platt, 1999)."""
     counts = first + second

@@ -30,7 +30,8 @@ def is_comparable() -> Column:
 
 def tally(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The :data:`TALLIES` of each group."""
-    return rows.groupBy(*by).agg(*[F.expr(f"sum({sql}) AS {name}") for name, sql in TALLIES.items()])
+    sums = [F.sum(F.expr(sql)).alias(name) for name, sql in TALLIES.items()]
+    return rows.groupBy(*by).agg(*sums)
 
 
 def scores_from_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -61,7 +61,7 @@ def _context_profiles(counts: DataFrame) -> DataFrame:
     for side in ("centre", "context"):
         counts = LookupTable.measure(totals.toDF(side, f"n_{side}"), side, f"n_{side}").join(counts)
     everything = totals.select(F.sum("n")).scalar()
-    information = F.log(F.col("n_occurrences") / F.col("n_centre") * everything / F.col("n_context"))
+    information = F.log(F.expr("n_occurrences / n_centre / n_context") * everything)
     return (
         counts.withColumn("information", information)
         .where("information > 0")
@@ -73,7 +73,7 @@ def _context_profiles(counts: DataFrame) -> DataFrame:
             F.expr("sort_array(collect_list(struct(index, weight))) AS raw"),
             F.expr("sqrt(sum(weight * weight)) AS length"),
         )
-        .selectExpr("word_no", "transform(raw, e -> struct(e.index, e.weight / length AS weight)) entries")
+        .withColumn("entries", F.expr("transform(raw, e -> (e.index, e.weight / length weight))"))
     )
 
 
@@ -94,7 +94,8 @@ def closest_words(
     def best_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ordered = batch.sort_by("word")
-            cosines = directions @ matrices.unit_rows(matrices.to_matrix(ordered["vector"], width)).T
+            others = matrices.unit_rows(matrices.to_matrix(ordered["vector"], width))
+            cosines = directions @ others.T
             best = np.argsort(-cosines.round(9), axis=1, kind="stable")[:, : count + 1]
             rows = np.repeat(np.arange(len(best)), best.shape[1])
             yield pa.record_batch(
@@ -134,9 +135,8 @@ def related_words(word_vectors: DataFrame, width: int, count: int = 8) -> DataFr
     return (
         LookupTable.measure(names, "id", usage=found)
         .join(found)
-        .selectExpr(
-            "word", "place + 1 AS neighbour_no", "neighbour", "1 - pow(other.distance, 2) / 2 AS cosine"
-        )
+        .withColumn("cosine", 1 - F.col("other.distance") ** 2 / 2)
+        .selectExpr("word", "place + 1 AS neighbour_no", "neighbour", "cosine")
     )
 
 
@@ -170,7 +170,7 @@ class TextEmbedder:
         self._default_idf = frequencies.agg(F.avg("idf")).first()[0] or 1.0
 
     def prepare(self, rows: DataFrame, key: Sequence[str], texts: dict[str, Column]) -> DataFrame:
-        """``key`` and, for each named token list, the operand of :meth:`mean` and :meth:`cosine`."""
+        """``key`` and, for each named token list, what :meth:`mean` and :meth:`cosine` take."""
         tokens = (
             spread(rows, key[0])
             .select(*key, F.posexplode(F.array(*texts.values())).alias("text_no", "tokens"))

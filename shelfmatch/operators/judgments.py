@@ -49,9 +49,8 @@ class JudgmentStore:
     def __init__(self, spark: SparkSession, location: str):
         schema = f"{schemas.JUDGED_PAIRS}, {_STAMP}, outcome string"
         self.pairs = KeyedTable(spark, f"{location}/pairs", schema, ["id"])
-        self.quarantine = KeyedTable(
-            spark, f"{location}/quarantine", f"{schemas.TABLES['judgment_feed']}, reason string", ["feed_id"]
-        )
+        rejected = f"{schemas.TABLES['judgment_feed']}, reason string"
+        self.quarantine = KeyedTable(spark, f"{location}/quarantine", rejected, ["feed_id"])
 
     def initialize(self, pairs: DataFrame) -> None:
         """Start from distinct judged pairs, unless the store exists already."""

@@ -17,11 +17,13 @@ from shelfmatch.functions.vectors import step_towards
 from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.neighbours import nearest_neighbours
 from shelfmatch.operators.ranking import number_rows
-from shelfmatch.sources.workspace import materialize, task_count
+from shelfmatch.sources.workspace import materialize
 
 SURROUNDING_ROWS = 10
 OUTWARD_STEP = 0.5
 
+_QUOTAS = f"array<struct<{LABEL}: int, deficit: bigint, seeds: bigint>>"
+
 
 @dataclass(frozen=True)
 class Oversampler:
@@ -79,12 +81,14 @@ class Oversampler:
         Gives ``k``, the rating, ``sample_no``, ``seed_id``, ``neighbour_id``, ``step`` and
         ``features``.
         """
-        spark, deficits = self.points.sparkSession, _deficits(self.sizes)
-        samples = spark.range(0).selectExpr(f"0 AS {LABEL}", "id AS sample_no", "1L AS seeds")
-        for rating, deficit in deficits.items():
-            numbers = spark.range(1, deficit + 1, numPartitions=task_count(spark, deficit))
-            seeds = F.lit(self.seed_counts[rating])
-            samples = samples.union(numbers.select(F.lit(rating), "id", seeds))
+        deficits = _deficits(self.sizes)
+        quotas = [(rating, deficits[rating], self.seed_counts[rating]) for rating in deficits]
+        numbers = self.points.sparkSession.range(
+            1, 1 + max(deficits.values(), default=0), 1, max(self.points.rdd.getNumPartitions(), 1)
+        )
+        listed = F.expr(f"array({', '.join(map(str, quotas))})").cast(_QUOTAS)
+        samples = numbers.select(F.col("id").alias("sample_no"), F.inline(listed))
+        samples = samples.where("sample_no <= deficit")
 
         def state(purpose: str) -> Column:
             return draws.draw(seed, f"oversample {purpose}", LABEL, "sample_no")
@@ -120,9 +124,7 @@ class Oversampler:
             "k",
         )
         real = self.points.select("id", LABEL, "features")
-        size = max(self.sizes.values(), default=0) * len(self.sizes)
-        together = real.unionByName(materialize(synthetic), allowMissingColumns=True)
-        return together.coalesce(task_count(real.sparkSession, size))
+        return real.unionByName(materialize(synthetic), allowMissingColumns=True)
 
 
 def rating_sizes(rows: DataFrame) -> dict[int, int]:

@@ -122,7 +122,8 @@ def rating_means(similarities: DataFrame, measures: Sequence[str]) -> DataFrame:
                 f"boundary_{measure}", F.expr(f"({mean} + lead({mean}) OVER (ORDER BY rating)) / 2")
             )
         )
-    reported = [f"{kind}_{name}" for kind in ("mean", "scaled_mean", "boundary") for name in measures]
+    kinds = ("mean", "scaled_mean", "boundary")
+    reported = [f"{kind}_{measure}" for kind in kinds for measure in measures]
     return moments.select("rating", "n_pairs", *reported)
 
 
@@ -140,7 +141,9 @@ class ThresholdModel:
         cosines = pair_similarities(vocabulary, pairs.where(is_rating()), ["id", LABEL])
         means = dict(cosines.groupBy(LABEL).avg("cosine").collect())
         boundaries = {
-            rating: (means[rating - 1] + means[rating]) / 2 for rating in means if rating - 1 in means
+            rating: (means[rating - 1] + means[rating]) / 2
+            for rating in means
+            if rating - 1 in means
         }
         return cls(vocabulary, boundaries)
 

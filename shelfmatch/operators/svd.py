@@ -193,7 +193,8 @@ def _transposed_product(operands: DataFrame, left: LeftVectors, width: int) -> D
             indices, starts, runs = np.unique(sorted_indices, return_index=True, return_counts=True)
             usage = np.add.reduceat(np.append(usage, batch["usage"].to_numpy()), starts)
             parts = np.vstack([sums, matrices.from_blobs(batch["vector"], width)])
-            sums = SparseRows(runs, np.arange(len(parts)), np.ones(len(parts))).times(parts, np.float32)
+            add_runs = SparseRows(runs, np.arange(len(parts)), np.ones(len(parts)))
+            sums = add_runs.times(parts, np.float32)
             yield batch_of(indices[:-1], usage[:-1], matrices.to_vectors(sums[:-1]))
             indices, usage, sums = indices[-1:], usage[-1:], sums[-1:]
         yield batch_of(indices, usage, matrices.to_vectors(sums))

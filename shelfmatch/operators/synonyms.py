@@ -56,7 +56,7 @@ class SynonymDictionary:
         columns ride along with a leading null word instead of being joined back.
         """
         tagged = [
-            f"transform(array_distinct(coalesce({words}, array())), w -> ({no} AS text_no, w AS word))"
+            f"transform(array_distinct(coalesce({words}, array())), w -> ({no} text_no, w word))"
             for no, words in enumerate(columns)
         ]
         carrier = "array((-1 AS text_no, string(NULL) AS word))"

@@ -141,15 +141,15 @@ class Vocabulary:
 
 
 def plain_tfidf(documents: DataFrame, column: str) -> DataFrame:
-    """``id``, ``word``, ``tf``, ``df`` and the textbook ``weight``, tf * max(0, ln(n / (1 + df)))."""
+    """``id``, ``word``, ``tf``, ``df`` and ``weight`` = tf * max(0, ln(n / (1 + df)))."""
     counts = materialize(
         documents.select("id", F.explode(text.word_tokens(column)).alias("word"))
         .groupBy("id", "word")
         .agg(F.count("*").alias("tf"))
     )
     total = documents.select(F.count("*")).scalar()
-    frequencies = counts.groupBy("word").agg(F.count("*").alias("df"))
-    frequencies = frequencies.withColumn("idf", F.greatest(F.log(total / (1 + F.col("df"))), F.lit(0)))
+    idf = F.greatest(F.log(total / (1 + F.col("df"))), F.lit(0))
+    frequencies = counts.groupBy("word").agg(F.count("*").alias("df")).withColumn("idf", idf)
     return (
         LookupTable.measure(materialize(frequencies), "word", usage="df")
         .join(counts)

@@ -57,7 +57,7 @@ def clean_pairs_for_model(
 def clean_pairs_for_augmentation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Lemmatize the judged pairs without stemming, so that the thesaurus still knows their words."""
+    """Lemmatize the judged pairs without stemming, so that the thesaurus knows their words."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "cleaning")
     cleaner = TextCleaner.from_tables(tables)
     cleaned = cleaner.clean(tables.read_spread("train_pairs"), Mode.FOR_AUGMENTATION)
@@ -114,9 +114,8 @@ def lemmatize_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _corpus_words(tables)
         .join(lemmas, "token", "left")
-        .selectExpr(
-            "token", "coalesce(lemma, token) AS lemma", "lemma IS NOT NULL AS is_noun", "n_occurrences"
-        )
+        .withColumn("is_noun", F.isnotnull("lemma"))
+        .selectExpr("token", "coalesce(lemma, token) AS lemma", "is_noun", "n_occurrences")
     )
 
 

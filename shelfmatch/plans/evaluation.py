@@ -39,7 +39,8 @@ def misclassified_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kappa_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the queries on which each model disagrees most with the raters."""
-    verdicts = Tables(spark, data_dir).scored_pairs(agreement.is_comparable() & F.isnotnull("query"))
+    usable = agreement.is_comparable() & F.isnotnull("query")
+    verdicts = Tables(spark, data_dir).scored_pairs(usable)
     scores = agreement.agreement_scores(verdicts, ["model", "query"])
     ranked = number_rows(scores, [F.desc("n_errors"), "query"], _BY_MODEL, "error_rank")
     return ranked.select(*scores.columns, "error_rank")
@@ -69,7 +70,9 @@ def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models by ROC area for each rating and on average, on both kinds of score."""
     decision, probability = (
-        _scored(spark, data_dir, scores).select("model", F.lit(basis).alias("basis"), LABEL, *scores)
+        _scored(spark, data_dir, scores)
+        .select("model", LABEL, *scores)
+        .withColumn("basis", F.lit(basis))
         for basis, scores in (("decision", DECISION_SCORES), ("probability", PROBABILITIES))
     )
     by = ["model", "basis"]
@@ -84,7 +87,8 @@ def roc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every point of each model's precision-recall curves, from its decision scores."""
-    counts = curves.thresholds(_scored(spark, data_dir, DECISION_SCORES), DECISION_SCORES, _BY_MODEL)
+    verdicts = _scored(spark, data_dir, DECISION_SCORES)
+    counts = curves.thresholds(verdicts, DECISION_SCORES, _BY_MODEL)
     return curves.precision_recall_points(counts, _BY_MODEL)
 
 

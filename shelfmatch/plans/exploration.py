@@ -52,8 +52,9 @@ def top_titles(spark: SparkSession, data_dir: str, limit: int = TOP_TITLES) -> D
     """List the products that are judged most often."""
     pairs = Tables(spark, data_dir).read("train_pairs").where("product_title IS NOT NULL")
     counts = pairs.groupBy("product_title").agg(F.count("*").alias("n_rows"))
+    top = profiling.most_frequent(counts, "product_title", limit)
     rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), "product_title"))
-    return profiling.most_frequent(counts, "product_title", limit).withColumn("frequency_rank", rank)
+    return top.withColumn("frequency_rank", rank)
 
 
 def multi_query_products(spark: SparkSession, data_dir: str, limit: int = TOP_TITLES) -> DataFrame:

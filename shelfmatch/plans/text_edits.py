@@ -26,7 +26,8 @@ def synonym_replacement(
     """Vary titles and descriptions by replacing some of their words with synonyms."""
     texts = _texts_with_entries(Tables(spark, data_dir), "replace", seed)
     words, chosen = F.col("words"), F.col("chosen")
-    choice = edits.choose_replacements(F.col("entries"), edits.edit_count(words, rate), F.col("state"))
+    count = edits.edit_count(words, rate)
+    choice = edits.choose_replacements(F.col("entries"), count, F.col("state"))
     return _before_and_after(
         texts.withColumn("chosen", choice),
         edits.replace_words(words, chosen),
@@ -64,12 +65,17 @@ def random_swap(
 
 
 def augment_queries(
-    spark: SparkSession, data_dir: str, variants: int = 9, rate: float = 0.1, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    variants: int = 9,
+    rate: float = 0.1,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give each judged query its original and several variants with one random edit each."""
     tables = Tables(spark, data_dir)
     queries = tables.train_pairs().select("id", "query")
-    copies = augment(queries, ["query"], SynonymDictionary.from_tables(tables), variants, rate, seed)
+    dictionary = SynonymDictionary.from_tables(tables)
+    copies = augment(queries, ["query"], dictionary, variants, rate, seed)
     return copies.selectExpr("id", "copy_no", "query_edit AS edit", "query AS query_text")
 
 

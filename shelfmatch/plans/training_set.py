@@ -120,7 +120,8 @@ class TrainingSetBuilder:
 def split_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the cleaned judged pairs into one tab-separated folder for each rating."""
     folder = output_folder(spark, output, "training-set")
-    return TrainingSetBuilder(Tables(spark, data_dir), folder).by_rating().select("id", LABEL, *CLEAN_COLUMNS)
+    builder = TrainingSetBuilder(Tables(spark, data_dir), folder)
+    return builder.by_rating().select("id", LABEL, *CLEAN_COLUMNS)
 
 
 def augment_by_rating(
@@ -132,7 +133,8 @@ def augment_by_rating(
 ) -> DataFrame:
     """Multiply the pairs of the rarer ratings by random edits of their titles and descriptions."""
     folder = output_folder(spark, output, "training-set")
-    return TrainingSetBuilder(Tables(spark, data_dir), folder, intensities, edit_queries).augmented()
+    builder = TrainingSetBuilder(Tables(spark, data_dir), folder, intensities, edit_queries)
+    return builder.augmented()
 
 
 def build_augmented_training_set(
@@ -178,9 +180,11 @@ def augmented_wordings(tables: Tables, cleaner: TextCleaner) -> DataFrame:
     It spares the rating models, which never read descriptions, nine tenths of the text.
     """
     texts = {"query": CLEAN_QUERY, "product_title": CLEAN_TITLE}
-    pairs = cleaner.clean(_accepted_pairs(tables).select("id", LABEL, *texts), Mode.FOR_AUGMENTATION, texts)
-    copies = augment_ratings(pairs.drop(*texts), [CLEAN_TITLE], SynonymDictionary.from_tables(tables))
-    return _distinct_cleaned(copies, cleaner, list(texts.values())).toDF("id", "copy_no", LABEL, *texts)
+    pairs = cleaner.clean(_accepted_pairs(tables), Mode.FOR_AUGMENTATION, texts)
+    pairs = pairs.select("id", LABEL, *texts.values())
+    copies = augment_ratings(pairs, [CLEAN_TITLE], SynonymDictionary.from_tables(tables))
+    wordings = _distinct_cleaned(copies, cleaner, list(texts.values()))
+    return wordings.toDF("id", "copy_no", LABEL, *texts)
 
 
 def _accepted_pairs(tables: Tables) -> DataFrame:

@@ -42,7 +42,9 @@ def train_word_vectors(
     return save_table(vectors, f"{output_folder(spark, output, 'embedding')}/word_vectors")
 
 
-def nearest_words(spark: SparkSession, data_dir: str, probes: int = 100, count: int = 8) -> DataFrame:
+def nearest_words(
+    spark: SparkSession, data_dir: str, probes: int = 100, count: int = 8
+) -> DataFrame:
     """Inspect the word-vector table through the closest words to the most frequent corpus words."""
     tables = Tables(spark, data_dir)
     frequent = (
@@ -57,7 +59,8 @@ def nearest_words(spark: SparkSession, data_dir: str, probes: int = 100, count:
 
 def approx_nearest_words(spark: SparkSession, data_dir: str, count: int = 8) -> DataFrame:
     """Build a table of related words for the whole word-vector table."""
-    return embeddings.related_words(Tables(spark, data_dir).word_vectors(), WORD_VECTOR_WIDTH, count)
+    vectors = Tables(spark, data_dir).word_vectors()
+    return embeddings.related_words(vectors, WORD_VECTOR_WIDTH, count)
 
 
 def idf_document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,12 @@ def task_count(spark: SparkSession, rows: int, concurrent_jobs: int = 1) -> int:
     return max(1, min(cores, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS)
 
 
-def materialize_evenly(rows: DataFrame, size: int, key: str = "id") -> DataFrame:
+def materialize_evenly(
+    rows: DataFrame, size: int, key: str = "id", concurrent_jobs: int = 1
+) -> DataFrame:
     """Like :func:`materialize`, laid out for numeric passes over about ``size`` rows.
 
     Partitions are filled and ordered by key, so floating-point sums over them are repeatable.
     """
-    partitions = task_count(rows.sparkSession, size)
+    partitions = task_count(rows.sparkSession, size, concurrent_jobs)
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))

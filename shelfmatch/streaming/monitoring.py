@@ -41,11 +41,11 @@ class QuerySatisfaction:
     def follow(self, pairs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume counting a stream of search results."""
         model = ThresholdModel.load(self.spark, self.model.current())
-        sums = _RATING_COUNTS | {"cosine_sum": "sum(cosine)"}
+        counts = [F.expr(sql).alias(name) for name, sql in _RATING_COUNTS.items()]
 
         def update(batch: DataFrame) -> DataFrame:
             rated = model.predict(batch, ["id", "query"])
-            increments = rated.groupBy("query").agg(*[F.expr(f"{sql} AS {name}") for name, sql in sums.items()])
+            increments = rated.groupBy("query").agg(*counts, F.sum("cosine").alias("cosine_sum"))
             return runner.add_to_totals(self.totals, increments)
 
         results = pairs.where("query IS NOT NULL").select("id", "query", "product_title")

@@ -52,7 +52,9 @@ class LivePredictions:
         return self.table.read()
 
 
-def stream_predict_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_predict_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train the kernel model once and stream the test pairs through the stored copy."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "prediction-stream")
     predictions = LivePredictions(spark, folder)

@@ -93,7 +93,9 @@ class Cleaner:
 
     def _lemma(self, token: str) -> str:
         swaps = [
-            token.removesuffix(old) + new for old, new in _rules(_ENDINGS).items() if token.endswith(old)
+            token.removesuffix(old) + new
+            for old, new in _rules(_ENDINGS).items()
+            if token.endswith(old)
         ]
         nouns = [form for form in [token, *self.bases.get(token, swaps)] if form in self.nouns]
         return min(nouns, key=lambda form: (len(form), form != token, form), default=token)
@@ -182,7 +184,9 @@ def synonyms(sample: Sample) -> dict[str, list[str]]:
     for row in sample.rows("thesaurus"):
         sets[row["synset_id"]].append(row["lemma"].lower())
     for members in sets.values():
-        plain = {" ".join(regex.sub("[^a-z ]", "", regex.sub("[_-]", " ", m)).split()) for m in members}
+        plain = {
+            " ".join(regex.sub("[^a-z ]", "", regex.sub("[_-]", " ", m)).split()) for m in members
+        }
         for word in members:
             found[word] |= plain - {word, ""}
     return {word: sorted(others) for word, others in found.items() if others}
@@ -213,7 +217,11 @@ class Points:
         self.vector = dict(zip(self.ids.tolist(), self.matrix))
         self.label = dict(zip(self.ids.tolist(), self.labels.tolist()))
 
-    def nearest(self, point_id: int, count: int, same_label: bool = True) -> list[tuple[float, int]]:
-        allowed = (self.ids != point_id) & ((self.labels == self.label[point_id]) | (not same_label))
+    def nearest(
+        self, point_id: int, count: int, same_label: bool = True
+    ) -> list[tuple[float, int]]:
+        allowed = self.ids != point_id
+        if same_label:
+            allowed &= self.labels == self.label[point_id]
         distances = np.linalg.norm(self.matrix[allowed] - self.vector[point_id], axis=1)
         return sorted(zip(distances.tolist(), self.ids[allowed].tolist()))[:count]

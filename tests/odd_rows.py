@@ -99,7 +99,7 @@ ROWS = {
     "csv_records": [(no, "odd.csv", record) for no, record in enumerate(_RECORDS)],
     "scored_pairs": [
         *[_verdict(no, "always right", 4, 4, _EVEN, _FLAT, fold=no % 2) for no in range(4)],
-        *[_verdict(no, "all tied", 1 + no % 3, 2, _EVEN, _FLAT[no % 2 :] + _FLAT[: no % 2]) for no in range(6)],
+        *[_verdict(no, "all tied", 1 + no % 3, 2, _EVEN, (_FLAT[no % 2],) * 4) for no in range(6)],
         _verdict(1, "oversampled", 2, 3, (NAN, 0.2, 0.3, 0.1), (1.0, INF, 0.0, 0.0)),
         _verdict(1, "augmented", 2, 3, _EVEN, (1.0, -INF, 0.0, 0.0)),
         *[_verdict(2, "oversampled", 9, None, _EVEN, (None, 1.0, NAN, 2.0), None)] * 3,
@@ -118,7 +118,10 @@ ROWS = {
     "rejected_ids": [(2, None), (2, "twice"), (999, "matches nothing")],
     "thesaurus": [
         *[(1, "n", lemma) for lemma in ("Echo", "sound_wave", "re-verb", "42")],
-        *[(2, "n", lemma) for lemma in ("box", "boxe", "wolf", "pony", "woman", "glass", "glasses")],
+        *[
+            (2, "n", lemma)
+            for lemma in ("box", "boxe", "wolf", "pony", "woman", "glass", "glasses")
+        ],
     ],
     "irregular_nouns": [("ponies", "unknown"), ("women", "woman"), ("women", "wolf")],
     "word_vectors": [("echo", [0.0] * 256), ("long", [NAN] * 256), ("text", [1.0] * 3)],

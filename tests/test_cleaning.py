@@ -43,7 +43,9 @@ def test_cleaning_with_stems_first(spark, tiny, as_if_large, large):
 def test_stem_vocabulary(spark, sample):
     rows = rows_of(cleaning.stem_vocabulary(spark, sample.path))
     forms = Counter(brute_force.porter(row["token"]) for row in rows)
-    counts = dict(cleaning.lemmatize_vocabulary(spark, sample.path)["token", "n_occurrences"].collect())
+    counts = dict(
+        cleaning.lemmatize_vocabulary(spark, sample.path)["token", "n_occurrences"].collect()
+    )
     expected = [
         (token, brute_force.porter(token), count, forms[brute_force.porter(token)])
         for token, count in counts.items()

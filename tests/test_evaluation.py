@@ -12,9 +12,24 @@ from tests.support import assert_same_rows, rows_of
 
 # Confusion matrices (rows are true ratings) with their known error count, RMSE and kappa.
 WORKED_EXAMPLES = [
-    ([[35, 14, 8, 5], [19, 57, 25, 40], [8, 34, 42, 98], [6, 17, 42, 566]], 316, 0.783064, 0.653517),
-    ([[49, 20, 3, 5], [13, 68, 31, 36], [6, 29, 59, 80], [7, 34, 81, 495]], 345, 0.816898, 0.651356),
-    ([[46, 15, 7, 9], [21, 68, 37, 22], [9, 39, 65, 61], [13, 29, 89, 486]], 351, 0.846484, 0.636654),
+    (
+        [[35, 14, 8, 5], [19, 57, 25, 40], [8, 34, 42, 98], [6, 17, 42, 566]],
+        316,
+        0.783064,
+        0.653517,
+    ),
+    (
+        [[49, 20, 3, 5], [13, 68, 31, 36], [6, 29, 59, 80], [7, 34, 81, 495]],
+        345,
+        0.816898,
+        0.651356,
+    ),
+    (
+        [[46, 15, 7, 9], [21, 68, 37, 22], [9, 39, 65, 61], [13, 29, 89, 486]],
+        351,
+        0.846484,
+        0.636654,
+    ),
 ]
 
 
@@ -71,7 +86,9 @@ def test_estimated_areas_hold_for_crowded_tied_and_rare_scores(spark):
 
 def test_estimated_corpus_sizes(spark, sample):
     stop_words = sample.stop_words()
-    found = {row[0]: row[1:] for row in exploration.approx_corpus_profile(spark, sample.path).collect()}
+    found = {
+        row[0]: row[1:] for row in exploration.approx_corpus_profile(spark, sample.path).collect()
+    }
     assert found.keys() == set(TEXT_COLUMNS)
     for field, (n_tokens, *estimates) in found.items():
         texts = [pair[field] for pair in sample.rows("test_pairs") if pair[field] is not None]

@@ -65,7 +65,9 @@ def test_similarities(spark, sample, train, tfidf):
         gaps = [query.get(term, 0) - title.get(term, 0) for term in query | title]
         cosine, jaccard = tfidf.cosine(pair), tfidf.jaccard(pair)
         text_sim = len(query.keys() & title) / logs if logs else 0.0
-        expected.append((pair["id"], cosine, jaccard, text_sim, math.hypot(*gaps), 1 - cosine, 1 - jaccard))
+        expected.append(
+            (pair["id"], cosine, jaccard, text_sim, math.hypot(*gaps), 1 - cosine, 1 - jaccard)
+        )
     assert_same_rows(features.pair_similarities(spark, sample.path), expected)
 
 
@@ -81,7 +83,9 @@ def test_weight_of_query_words_in_the_title(spark, sample, train, tfidf):
 
 def test_rating_means(spark, sample, train, tfidf):
     by_rating = grouped(train, "median_relevance")
-    values = [np.array([(tfidf.cosine(p), tfidf.jaccard(p)) for p in by_rating[r]]) for r in (1, 2, 3, 4)]
+    values = [
+        np.array([(tfidf.cosine(p), tfidf.jaccard(p)) for p in by_rating[r]]) for r in (1, 2, 3, 4)
+    ]
     means, deviations = [part.mean(axis=0) for part in values], np.vstack(values).std(axis=0)
     boundaries = [*((low + high) / 2 for low, high in zip(means, means[1:])), (None, None)]
     expected = [
@@ -107,7 +111,9 @@ def test_best_titles_equal_a_comparison_of_all_with_all(spark, sample, tfidf):
     for query, vector in queries.items():
         cosines = {title: brute_force.dot(vector, other) for title, other in titles.items()}
         best = sorted((-round(value, 9), title) for title, value in cosines.items() if value > 0)
-        expected += [(query, no, title, cosines[title]) for no, (_, title) in enumerate(best[:10], 1)]
+        expected += [
+            (query, no, title, cosines[title]) for no, (_, title) in enumerate(best[:10], 1)
+        ]
     assert_same_rows(features.best_titles_per_query(spark, sample.path), expected)
 
 
@@ -155,7 +161,9 @@ def test_scaled_latent_features(spark, sample, train, tfidf, as_if_large, large)
 
     for name, measure in (("scaled_cosine", tfidf.cosine), ("scaled_jaccard", tfidf.jaccard)):
         raw = np.array([measure(pair) for pair in train])
-        assert [found["train", pair["id"]][name] for pair in train] == pytest.approx(raw / raw.std())
+        assert [found["train", pair["id"]][name] for pair in train] == pytest.approx(
+            raw / raw.std()
+        )
     # The odd rows have the same ids and texts in both tables.
     for pair_id in range(1, 25):
         assert found["test", pair_id]["latent"] == pytest.approx(found["train", pair_id]["latent"])

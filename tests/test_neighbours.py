@@ -21,19 +21,25 @@ def cloud():
     """Clustered points of which a third are one vector, with a far outlier and two tiny labels."""
     random = np.random.default_rng(5)
     centres = random.normal(size=(12, 6)) * 3
-    matrix = np.round((centres[random.integers(12, size=1_200)] + random.normal(size=(1_200, 6))) * 4)
+    matrix = np.round(
+        (centres[random.integers(12, size=1_200)] + random.normal(size=(1_200, 6))) * 4
+    )
     matrix[::3], matrix[7] = matrix[0], 2.0**100
     labels = [3, 3, 4, *random.integers(1, 3, size=1_197).tolist()]
     return [
         {"id": pair_id, "median_relevance": label, "features": vector}
-        for pair_id, label, vector in zip(random.permutation(1_200).tolist(), labels, matrix.tolist())
+        for pair_id, label, vector in zip(
+            random.permutation(1_200).tolist(), labels, matrix.tolist()
+        )
     ]
 
 
 def search(spark, cloud, **options):
     points = spark.createDataFrame(cloud, SCHEMA).coalesce(2).checkpoint()
     found = nearest_neighbours(points, points, 4, 6, label="median_relevance", **options)
-    return {row.id: [(near.distance, near.id) for near in row.neighbours] for row in found.collect()}
+    return {
+        row.id: [(near.distance, near.id) for near in row.neighbours] for row in found.collect()
+    }
 
 
 @pytest.mark.parametrize(
@@ -82,7 +88,9 @@ def check_synthetic_rows(rows, points):
     }
     largest = max(sizes.values())
     assert numbers == {
-        rating: list(range(1, largest - size + 1)) for rating, size in sizes.items() if 1 < size < largest
+        rating: list(range(1, largest - size + 1))
+        for rating, size in sizes.items()
+        if 1 < size < largest
     }
     for row in rows:
         seed, neighbour = points.vector[row["seed_id"]], points.vector[row["neighbour_id"]]
@@ -100,7 +108,9 @@ def test_plain_oversampling(spark, sample, tmp_path, as_if_large):
     assert len({row["seed_id"] for row in rows}) > 0.85 * np.sum(points.labels < 4)
 
     as_if_large()
-    assert_same_rows(dense_vectors.oversample_minorities(spark, sample.reversed(tmp_path).path), rows)
+    assert_same_rows(
+        dense_vectors.oversample_minorities(spark, sample.reversed(tmp_path).path), rows
+    )
 
 
 def test_borderline_oversampling(spark, sample, tmp_path):
@@ -112,7 +122,9 @@ def test_borderline_oversampling(spark, sample, tmp_path):
         foreign = sum(points.label[other] != row["median_relevance"] for _, other in around)
         assert foreign < 10
         assert 0 <= row["step"] < 1 if foreign >= 5 else -0.5 < row["step"] <= 0
-    assert_same_rows(dense_vectors.oversample_borderline(spark, sample.reversed(tmp_path).path), rows)
+    assert_same_rows(
+        dense_vectors.oversample_borderline(spark, sample.reversed(tmp_path).path), rows
+    )
 
 
 def test_a_rating_without_seeds_uses_all_its_rows_and_a_single_row_gets_none(spark):
@@ -120,5 +132,7 @@ def test_a_rating_without_seeds_uses_all_its_rows_and_a_single_row_gets_none(spa
         {"id": no, "median_relevance": label, "features": [float(no)]}
         for no, label in enumerate([1, 1, 2, 4, 4, 4, 4, 4])
     ]
-    sampler = Oversampler.at_borders(spark.createDataFrame(rows, SCHEMA), 1, is_support=F.lit(False))
+    sampler = Oversampler.at_borders(
+        spark.createDataFrame(rows, SCHEMA), 1, is_support=F.lit(False)
+    )
     check_synthetic_rows(rows_of(sampler.draw()), Points(rows, width=1))

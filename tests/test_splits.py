@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, grouped, rows_of
 
 
 def rated_ids(sample):
-    return {row["id"] for row in sample.rows("train_pairs") if row["median_relevance"] in (1, 2, 3, 4)}
+    return {
+        row["id"] for row in sample.rows("train_pairs") if row["median_relevance"] in (1, 2, 3, 4)
+    }
 
 
 def assert_spread_over_ids(chosen, rows):
@@ -34,7 +36,7 @@ def test_running_sums_across_ranges_equal_a_plain_window(spark, as_if_large):
     assert_same_rows(found.select("id", "sum", "sum_total"), rows_of(expected))
 
 
-def test_shuffle_is_a_permutation_that_follows_neither_id_nor_row_order(spark, sample, tmp_path, as_if_large):
+def test_shuffle_follows_neither_id_nor_row_order(spark, sample, tmp_path, as_if_large):
     rows = sorted(rows_of(sampling.shuffle_pairs(spark, sample.path)), key=lambda row: row["id"])
     numbers = [row["row_no"] for row in rows]
     assert sorted(numbers) == list(range(1, len(sample.by_id("train_pairs")) + 1))
@@ -57,7 +59,9 @@ def test_stratified_holdout(spark, sample):
 @pytest.mark.parametrize(("size", "held_out"), [(1, 1), (30, 3), (31, 4)])
 def test_random_holdout_is_exact(spark, tiny, tmp_path, size, held_out):
     def first_ids(name, table):
-        return table.take(np.unique(table["id"], return_index=True)[1][:size]) if name == "train_pairs" else table
+        if name != "train_pairs":
+            return table
+        return table.take(np.unique(table["id"], return_index=True)[1][:size])
 
     rows = rows_of(sampling.random_holdout(spark, tiny.changed(tmp_path, first_ids).path))
     assert Counter(row["part"] for row in rows) == Counter(dev=held_out, train=size - held_out)
@@ -77,7 +81,8 @@ def test_grouped_splits_keep_all_rows_of_an_id_on_one_side(spark, sample):
     feed = sample.by_id("judgment_feed", "feed_id")
     usable = sorted(key for key, row in feed.items() if row["median_relevance"] in (1, 2, 3, 4))
     held_out = []
-    for rows in grouped(rows_of(sampling.grouped_shuffle_splits(spark, sample.path)), "split_no").values():
+    splits = rows_of(sampling.grouped_shuffle_splits(spark, sample.path))
+    for rows in grouped(splits, "split_no").values():
         rows.sort(key=lambda row: row["feed_id"])
         assert [row["feed_id"] for row in rows] == usable
         versions = grouped(rows, "id").values()

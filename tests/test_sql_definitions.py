@@ -44,7 +44,8 @@ def test_paths_for_large_data_give_the_same_result(spark, tiny, as_if_large, nam
 
 
 @pytest.mark.parametrize(
-    "name", ["profile_train_pairs", "rating_histogram", "word_index", "roc_curves", "merge_judgments"]
+    "name",
+    ["profile_train_pairs", "rating_histogram", "word_index", "roc_curves", "merge_judgments"],
 )
 def test_empty_tables(spark, tiny, tmp_path, name):
     check(spark, tiny.changed(tmp_path, lambda _, table: table[:0]), name)

@@ -70,11 +70,15 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_default_outputs_lie_in_the_configured_folder(spark):
-    assert workspace.output_folder(spark, None, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert workspace.output_folder(spark, None, "job").startswith(
+        spark.conf.get("spark.checkpoint.dir")
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_an_oversized_dictionary_broadcasts_its_hot_keys_and_joins_the_rest(spark, as_if_large, how):
+def test_an_oversized_dictionary_broadcasts_its_hot_keys_and_joins_the_rest(
+    spark, as_if_large, how
+):
     as_if_large(budget=500)
     entries = spark.range(200).selectExpr("id AS key", "id * 2 AS value")
     rows = spark.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")

@@ -64,7 +64,11 @@ def test_training_reaches_the_minimum_that_gradient_descent_finds(rings):
 def test_unseen_ratings_are_never_predicted_and_weights_favour_rare_ones(rings):
     points = rings[0]
     lopsided = "median_relevance = 4 OR (median_relevance = 3 AND id % 8 = 0)"
-    tasks = [svm.SvmTask(1, "median_relevance = 2"), svm.SvmTask(1, lopsided), svm.SvmTask(1, lopsided, "balanced")]
+    tasks = [
+        svm.SvmTask(1, "median_relevance = 2"),
+        svm.SvmTask(1, lopsided),
+        svm.SvmTask(1, lopsided, "balanced"),
+    ]
     single, plain, weighted = (
         verdicts(points, classifier)
         for classifier in svm.train(points, svm.fit_kernel(points, 2, "linear"), tasks)

@@ -39,7 +39,9 @@ def evaluate(spark, function, values):
             {"": [], "a": ["a"], "a b c": ["a", "b", "c", "a b", "b c", "a b c"]},
         ),
         (
-            lambda column: text.without_words(text.split_at_white_space(column), {"the", "it's", "\\"}),
+            lambda column: text.without_words(
+                text.split_at_white_space(column), {"the", "it's", "\\"}
+            ),
             {"the cat it's \\ cat": ["cat", "cat"]},
         ),
         (lambda column: text.without_words(text.word_tokens(column), set()), {"the": ["the"]}),
@@ -56,7 +58,7 @@ def test_any_function_can_be_mapped_over_the_three_texts(spark):
 
 def test_rating_expressions(spark):
     row = spark.sql("SELECT 3 AS median_relevance, 0.1 AS p1, 0.4 AS p2, 0.4 AS p3, 0.1 AS p4")
-    assert tuple(row.select(ratings.one_hot(), ratings.likeliest_rating()).first()) == ([0, 0, 1, 0], 2)
+    assert row.select(ratings.one_hot(), ratings.likeliest_rating()).first() == ([0, 0, 1, 0], 2)
 
 
 # Words from the examples in Porter's paper, with their stems after all steps.

@@ -33,7 +33,9 @@ def test_learned_vectors_bring_words_of_one_query_together(spark, sample, tmp_pa
     ]
     together = {pair for words in queries for pair in combinations(words, 2)}
     anyhow = combinations({word for words in queries for word in words}, 2)
-    near, far = (np.mean([vectors[a] @ vectors[b] for a, b in pairs]) for pairs in (together, anyhow))
+    near, far = (
+        np.mean([vectors[a] @ vectors[b] for a, b in pairs]) for pairs in (together, anyhow)
+    )
     assert near > far + 0.1
 
 
@@ -69,7 +71,9 @@ def test_text_vectors_and_their_cosine(spark, tiny, as_if_large, large):
 
     def weighted(text):
         words = brute_force.index_tokens(text, tfidf.stop_words)
-        terms = [tfidf.idf.get(word, mean_idf) * vectors.get(word, vectors["UNK"]) for word in words]
+        terms = [
+            tfidf.idf.get(word, mean_idf) * vectors.get(word, vectors["UNK"]) for word in words
+        ]
         return np.array(terms).reshape(-1, 256)
 
     means, cosines = [], []
