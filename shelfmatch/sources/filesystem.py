@@ -16,7 +16,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, path = _resolve(spark, folder)
     if not filesystem.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    # Joined inside the JVM, because a long-running stream leaves thousands of entries.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(path))
+    listing = apache.commons.lang3.StringUtils.join(paths, "\n")
+    return sorted(line.rpartition("/")[2] for line in listing.split("\n") if line)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
