@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.matrices import to_vectors
 from shelfmatch.operators.similarity import pair_vectors
-from shelfmatch.operators.svd import SPAN_TOLERANCE, TruncatedSvd
+from shelfmatch.operators.svd import FOR_FEATURES, Accuracy, TruncatedSvd
 from shelfmatch.operators.tfidf import Vocabulary
 from shelfmatch.operators.vector_table import VectorTable
 from shelfmatch.sources.settings import read_settings, write_settings
@@ -21,12 +21,12 @@ SIMILARITIES = ("cosine", "jaccard")
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """The most latent directions, the vocabulary's frequency limits and the SVD's tolerance."""
+    """The most latent directions, the vocabulary's frequency limits and the SVD's accuracy."""
 
     components: int = 200
     min_df: int = 7
     max_df_share: float = 1.0
-    tolerance: float = SPAN_TOLERANCE
+    accuracy: Accuracy = FOR_FEATURES
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class FeatureSpace:
             pairs, stop_words, settings.min_df, settings.max_df_share, numbered=True
         )
         vectors = materialize_evenly(pair_vectors(vocabulary, pairs, key), pairs.count(), key[0])
-        svd = TruncatedSvd.fit(vectors, key, settings.components, settings.tolerance)
+        svd = TruncatedSvd.fit(vectors, key, settings.components, settings.accuracy)
         deviations = vectors.agg(*map(F.stddev_pop, SIMILARITIES)).first()
         return cls(vocabulary, svd, np.array([value or 0.0 for value in deviations])), vectors
 

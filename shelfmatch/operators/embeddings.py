@@ -13,7 +13,7 @@ from shelfmatch.operators import words
 from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.neighbours import nearest_neighbours
 from shelfmatch.operators.ranking import top_per_group
-from shelfmatch.operators.svd import SKETCH_WIDTH, SPAN_TOLERANCE, TruncatedSvd
+from shelfmatch.operators.svd import FOR_FEATURES, SKETCH_WIDTH, TruncatedSvd
 from shelfmatch.operators.tfidf import Vocabulary
 from shelfmatch.operators.vector_table import VectorTable
 from shelfmatch.sources.workspace import materialize, materialize_evenly, spread
@@ -36,7 +36,7 @@ def learn_word_vectors(corpus: DataFrame, width: int = 256, window: int = 2) ->
         "word", F.coalesce("entries", F.array()).alias("entries")
     )
     rows = materialize_evenly(rows, index.count(), "word")
-    svd = TruncatedSvd.fit(rows, ["word"], width, SPAN_TOLERANCE)
+    svd = TruncatedSvd.fit(rows, ["word"], width, FOR_FEATURES)
     coordinates, padding = svd.projector(), ((0, 0), (0, width - svd.rank))
 
     @F.arrow_udf("array<float>")

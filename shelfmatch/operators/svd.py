@@ -16,6 +16,7 @@ and holds all directions in one process.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,6 @@ from shelfmatch.sources.workspace import materialize
 SKETCH_WIDTH = 2048
 NEGLIGIBLE = 1e-4
 MAX_ITERATIONS = 12
-TOLERANCE = 0.004
-# Features need only the space that the directions span, which settles sooner than each value.
-SPAN_TOLERANCE = 0.04
 
 _CHUNK_ROWS = 1 << 17
 _BATCH_COLUMNS = 1 << 12
@@ -43,6 +41,24 @@ _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LeftVectors = Callable[[pa.StructArray], np.ndarray]
 
 
+class Accuracy(NamedTuple):
+    """How hard to try.
+
+    ``spare`` is the share of extra directions carried along, which makes the last wanted ones
+    settle sooner. Iteration ends once a step raises no singular value by more than ``gain`` of
+    itself, and none of the first ten by more than ``leading_gain``.
+    """
+
+    spare: float
+    gain: float
+    leading_gain: float
+
+
+FOR_VALUES = Accuracy(spare=0.7, gain=0.004, leading_gain=0.001)
+# Features need only the space that the directions span, which settles sooner than each value.
+FOR_FEATURES = Accuracy(spare=0.15, gain=0.04, leading_gain=0.04)
+
+
 @dataclass(frozen=True)
 class TruncatedSvd:
     """The leading singular values and directions; direction = basis vector times ``rotation``.
@@ -58,16 +74,12 @@ class TruncatedSvd:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, key: Sequence[str], components: int, tolerance: float = TOLERANCE
+        cls, rows: DataFrame, key: Sequence[str], components: int, accuracy: Accuracy = FOR_VALUES
     ) -> "TruncatedSvd":
-        """Decompose stored rows with a unique ``key`` and sparse ``entries``, without centring.
-
-        Iteration ends once the last step raised no value by more than ``tolerance`` of itself, and
-        none of the leading ten by more than a fifth of that.
-        """
+        """Decompose stored rows with a unique ``key`` and sparse ``entries``, without centring."""
         if components < 1:
             raise ValueError("components must be at least 1")
-        left, width = _start_from_sketch(rows, components + min(max(components, 16), 160))
+        left, width = _start_from_sketch(rows, 16 + int(components * (1 + accuracy.spare)))
         operands = rows.select(F.struct("entries").alias("entries"))
         for _ in range(MAX_ITERATIONS):
             basis = VectorTable(_transposed_product(operands, left, width), width, usage="usage")
@@ -81,7 +93,7 @@ class TruncatedSvd:
 
             rank = int(np.sum(values[:components] >= NEGLIGIBLE * values.max(initial=0)))
             gains = 1 - estimates[:rank] / values[:rank]
-            if np.all(gains <= tolerance) and np.all(gains[:10] <= tolerance / 5):
+            if np.all(gains <= accuracy.gain) and np.all(gains[:10] <= accuracy.leading_gain):
                 break
             to_left = (rotation / values).astype(np.float32)
             left, width = _rotated(basis.multiplier(np.float32), to_left), len(values)

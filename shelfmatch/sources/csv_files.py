@@ -15,6 +15,7 @@ from shelfmatch.sources.versioned import VersionedFolder
 CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -37,12 +37,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions or, if it sets none, one for each core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, key: str = "id") -> DataFrame:
     """Partition by key over all shuffle partitions, for work that far outweighs the rows' bytes.
 
     Adaptive execution sizes partitions by bytes and would merge these into a few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(shuffle_width(rows.sparkSession), key)
 
 
 def task_count(spark: SparkSession, rows: int, concurrent_jobs: int = 1) -> int:

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmatch.sources import schemas
 from shelfmatch.sources.tables import Tables
 from shelfmatch.sources.versioned import AppendTable, KeyedTable, VersionedFolder
+from shelfmatch.sources.workspace import shuffle_width
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -68,7 +68,7 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", f"{location}/progress").start()
 
 
@@ -82,16 +82,22 @@ def add_to_totals(totals: KeyedTable, increments: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, unless the session names a store.
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a query copies when it starts, for those that the session leaves open.
 
-    Rows may repeat arbitrarily late, so the keys seen never expire and would outgrow the heap.
+    Rows may repeat arbitrarily late, so the keys seen never expire and are kept on disk. Stateful
+    steps do not adapt their partitions, so Spark's default of 200 would fit only by chance.
     """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -5,9 +5,12 @@ from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shelfmatch.cli import jobs
+from shelfmatch.definitions import sql_definitions
 from shelfmatch.sources.schemas import TABLES
 from shelfmatch.sources.versioned import VersionedFolder
 
@@ -69,6 +72,17 @@ def assert_same_rows(actual, expected: list, tolerance: float = 1e-9) -> None:
         assert _close(found, wanted, tolerance), f"{found!r:.600} != {wanted!r:.600}"
 
 
+def assert_matches_definition(spark, data: Sample, name: str) -> None:
+    """The job returns what DuckDB makes of its SQL definition."""
+    with duckdb.connect() as database:
+        for table in TABLES:
+            database.execute(f"CREATE VIEW {table} AS FROM '{data.path}/{table}.parquet'")
+        expected = database.sql(sql_definitions()[name]).to_arrow_table()
+    actual = jobs()[name](spark, data.path)
+    assert actual.columns == expected.column_names
+    assert_same_rows(actual, expected.to_pylist())
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -1,30 +1,14 @@
 """Every job that has a SQL definition returns exactly what DuckDB makes of it."""
 
-import duckdb
 import pytest
 
-from shelfmatch.cli import jobs
 from shelfmatch.definitions import sql_definitions
-from shelfmatch.sources.schemas import TABLES
-from tests.support import assert_same_rows
+from tests.support import assert_matches_definition
 
-DEFINITIONS = sql_definitions()
-JOBS = jobs()
 
-
-def check(spark, data, name):
-    with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data.path}/{table}.parquet'")
-        expected = database.sql(DEFINITIONS[name]).to_arrow_table()
-    actual = JOBS[name](spark, data.path)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected.to_pylist())
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("name", sql_definitions())
 def test_job_matches_its_definition(spark, sample, name):
-    check(spark, sample, name)
+    assert_matches_definition(spark, sample, name)
 
 
 @pytest.mark.parametrize(
@@ -40,7 +24,7 @@ def test_job_matches_its_definition(spark, sample, name):
 )
 def test_paths_for_large_data_give_the_same_result(spark, tiny, as_if_large, name):
     as_if_large(budget=1_000)
-    check(spark, tiny, name)
+    assert_matches_definition(spark, tiny, name)
 
 
 @pytest.mark.parametrize(
@@ -48,4 +32,4 @@ def test_paths_for_large_data_give_the_same_result(spark, tiny, as_if_large, nam
     ["profile_train_pairs", "rating_histogram", "word_index", "roc_curves", "merge_judgments"],
 )
 def test_empty_tables(spark, tiny, tmp_path, name):
-    check(spark, tiny.changed(tmp_path, lambda _, table: table[:0]), name)
+    assert_matches_definition(spark, tiny.changed(tmp_path, lambda _, table: table[:0]), name)
