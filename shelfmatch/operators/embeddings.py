@@ -212,6 +212,6 @@ class TextEmbedder:
         def text_cosine(left: pa.Array, right: pa.Array) -> pa.Array:
             units = [matrices.unit_rows(multiply(side)) for side in (left, right)]
             cosines = np.einsum("ij,ij->i", *units)
-            return pa.array(np.where(np.abs(cosines) < 1e-9, 0.0, np.clip(cosines, -1, 1)))
+            return pa.array(np.where(np.abs(cosines) < 1e-9, 0.0, cosines.round(14)))
 
         return text_cosine(first, second)

@@ -2,7 +2,8 @@
 
 The dictionary is measured first. If it fits the broadcast budget it is broadcast whole. Otherwise
 only its most used entries are, and the rest is joined by shuffle. Hot keys thus never reach a
-shuffle, and no entry is left out.
+shuffle, and no entry is left out. A key that is hot only in rows which the usage did not count is
+left to Spark's adaptive skew join.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FloatType, StringType, StructType
 
+from shelfmatch.sources.workspace import materialize
+
 BUDGET_SETTING = "spark.shelfmatch.broadcastBytes"
 DEFAULT_BUDGET = 256 << 20
 
@@ -53,7 +56,7 @@ class LookupTable:
         if isinstance(usage, str):
             used = entries.withColumn("_usage", F.col(usage))
         else:
-            demand = usage.groupBy(key).agg(F.count("*").alias("_usage"))
+            demand = materialize(usage.groupBy(key).agg(F.count("*").alias("_usage")))
             used = entries.join(demand, key, "left").fillna({"_usage": 0})
         # Uses per byte, on a logarithmic scale of at most a few thousand grades.
         row_bytes = _row_bytes(entries)

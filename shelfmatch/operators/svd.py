@@ -87,7 +87,7 @@ class TruncatedSvd:
             orthonormal = axes / estimates
 
             operands = basis.supply(rows, key).select("entries")
-            count, sums, products = _moments(operands, basis)
+            count, sums, products = _moments(operands, basis, basis.partitions_after(rows))
             values, axes = _principal_axes(orthonormal.T @ products @ orthonormal)
             rotation = orthonormal @ axes
 
@@ -229,7 +229,9 @@ def _gram(vectors: DataFrame, width: int) -> np.ndarray:
     return sum_partitions(vectors.select("vector"), summarize, width**2).reshape(width, width)
 
 
-def _moments(operands: DataFrame, basis: VectorTable) -> tuple[float, np.ndarray, np.ndarray]:
+def _moments(
+    operands: DataFrame, basis: VectorTable, partitions: int
+) -> tuple[float, np.ndarray, np.ndarray]:
     """Row count, sums and cross products of the rows' coordinates in the basis."""
     multiply, size = basis.multiplier(), basis.width + 1
 
@@ -237,7 +239,7 @@ def _moments(operands: DataFrame, basis: VectorTable) -> tuple[float, np.ndarray
         blocks = (np.insert(multiply(batch["entries"]), 0, 1.0, axis=1) for batch in batches)
         return sum((block.T @ block for block in blocks), np.zeros((size, size)))
 
-    moments = sum_partitions(operands, summarize, size**2).reshape(size, size)
+    moments = sum_partitions(operands, summarize, size**2, partitions).reshape(size, size)
     return moments[0, 0], moments[0, 1:], moments[1:, 1:]
 
 

@@ -44,6 +44,12 @@ class VectorTable:
         supplied = keyed.join(fetched.hint("merge"), "_key", "left")
         return supplied.withColumn(column, F.struct(entries, "tail")).select(*rows.columns)
 
+    def partitions_after(self, rows: DataFrame) -> int:
+        """About how many partitions :meth:`supply` makes of stored rows."""
+        if self._lookup.tail is None:
+            return rows.rdd.getNumPartitions()
+        return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def multiplier(self, dtype=np.float64) -> Callable[[pa.StructArray], np.ndarray]:
         """A function for tasks: each operand's sum of weight times vector; unknown ones add 0."""
         head, width = self._head, self.width

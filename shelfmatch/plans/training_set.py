@@ -173,6 +173,13 @@ def augmented_rating_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("*", *shares)
 
 
+def stored_wordings(spark: SparkSession, output: str) -> DataFrame:
+    """``id``, ``copy_no``, rating, ``query`` and ``product_title`` of a stored training set."""
+    path = VersionedFolder(spark, f"{output}/training_set").current()
+    stored = csv_files.read_files(spark, path, _COPIES, multi_line=False)
+    return stored.drop(CLEAN_DESCRIPTION).toDF("id", "copy_no", LABEL, "query", "product_title")
+
+
 def augmented_wordings(tables: Tables, cleaner: TextCleaner) -> DataFrame:
     """The training set's distinct ``id``, ``query`` and ``product_title``, with ``copy_no``.
 

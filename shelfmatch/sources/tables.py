@@ -16,23 +16,33 @@ SMALLEST_SPLIT = 4 << 20
 
 
 class Tables:
-    """Reads ``NAME.parquet`` or, where that is missing, ``NAME.csv`` with its declared schema."""
+    """Reads ``NAME.parquet`` or, where that is missing, ``NAME.csv`` with its declared schema.
+
+    A table's files are listed once, so all steps of a job see the same rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._scans: dict[str, DataFrame] = {}
+        self._sizes: dict[str, int] = {}
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table, repeats included."""
-        location = self._location(name)
-        if location.endswith(".csv"):
-            return csv_files.read_files(self.spark, location, schemas.TABLES[name])
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(location)
+        if name not in self._scans:
+            location, schema = self._location(name), schemas.TABLES[name]
+            if location.endswith(".csv"):
+                self._scans[name] = csv_files.read_files(self.spark, location, schema)
+            else:
+                self._scans[name] = self.spark.read.schema(schema).parquet(location)
+        return self._scans[name]
 
     def read_spread(self, name: str, *key: str) -> DataFrame:
         """Like :meth:`read`, but a table too small to be split is spread over all cores."""
+        if name not in self._sizes:
+            self._sizes[name] = filesystem.size_of(self.spark, self._location(name))
         cores = self.spark.sparkContext.defaultParallelism
-        if filesystem.size_of(self.spark, self._location(name)) < cores * SMALLEST_SPLIT:
+        if self._sizes[name] < cores * SMALLEST_SPLIT:
             return self.read(name).repartition(cores, *key)
         return self.read(name)
 

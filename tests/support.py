@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -46,6 +47,12 @@ class Sample:
         return self.changed(folder, lambda _, table: table[::-1])
 
 
+def run_ahead(function, names) -> dict[str, Future]:
+    """Run many small jobs side by side; each one's result or failure waits in its future."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(function, name) for name in names}
+
+
 def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

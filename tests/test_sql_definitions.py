@@ -3,12 +3,17 @@
 import pytest
 
 from shelfmatch.definitions import sql_definitions
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, run_ahead
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, sample):
+    return run_ahead(lambda name: assert_matches_definition(spark, sample, name), sql_definitions())
 
 
 @pytest.mark.parametrize("name", sql_definitions())
-def test_job_matches_its_definition(spark, sample, name):
-    assert_matches_definition(spark, sample, name)
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
