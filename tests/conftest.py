@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("workspace")),
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "4",
     }
     session = build_session(min(os.cpu_count(), 8), settings)
