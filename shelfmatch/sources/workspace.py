@@ -3,24 +3,33 @@
 Whatever is put here outlives the executor that computed it.
 """
 
-import tempfile
+import os
 import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+WORKSPACE_VARIABLE = "SHELFMATCH_WORKSPACE"
+
 _MIN_TASK_ROWS = 3_000
 _MAX_TASK_ROWS = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without configuring one."""
+    """The session's checkpoint folder.
+
+    Only a local session may go without one. It works in the folder that the environment variable
+    ``SHELFMATCH_WORKSPACE`` names, or else in its warehouse.
+    """
     context = spark.sparkContext
     active = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or active
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfmatch-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(WORKSPACE_VARIABLE) or f"{warehouse}/shelfmatch"
     if not active:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,10 +46,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table: compressed, and read by the column."""
+    spark = rows.sparkSession
+    location = output_folder(spark, None, "table")
+    rows.write.partitionBy(*partition_by).parquet(location, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply session settings to the jobs that start inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions or, if it sets none, one for each core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(partitions or spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, key: str = "id") -> DataFrame:
