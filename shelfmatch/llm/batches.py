@@ -40,6 +40,11 @@ def to_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary for each start and length."""
+    return to_binaries(data[ragged_range(starts, lengths)], offsets_of(lengths))
+
+
 def slabs(offsets: np.ndarray, size: int = SLAB_BYTES) -> Iterator[slice]:
     """Consecutive rows that span at most ``size`` together; a longer row stands alone."""
     start = 0

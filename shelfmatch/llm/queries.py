@@ -11,6 +11,7 @@ from shelfmatch.llm import bpe, licenses, line_dedup, pii, quality, simhash, top
 from shelfmatch.llm.documents import read_table, whole_text
 from shelfmatch.llm.language_model import LanguageModel
 from shelfmatch.llm.mixing import Mix
+from shelfmatch.llm.repeats import remove_repeats
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -24,6 +25,17 @@ HELD_OUT_FOLD = 2
 MIX_SETTINGS = {"weights": (3, 1, 2), "budget_share": 1.5, "max_passes": 2}
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bytes that each document loses to 100-byte repeats, and a digest of what stays."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the four base kinds."""
 
