@@ -1,8 +1,11 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+import re
 from collections.abc import Sequence
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,16 @@ def prose(seed: int, words: int, line_words: int = 12) -> str:
     return "\n".join(line.capitalize() + "." for line in lines)
 
 
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^ \t-\r]+", text or "")
+
+
+def sample_rows(folder: Path) -> list[tuple]:
+    """The ids and texts of a sample folder, by id."""
+    docs = pq.read_table(folder / "documents.parquet").sort_by("doc_id").to_pylist()
+    return [(doc["doc_id"], doc["text"]) for doc in docs]
+
+
 def with_odd_rows(texts: Sequence[str | None]) -> list[tuple]:
     """Ids and texts, with odd texts, a repeated row, a reused id and null ids mixed in."""
     rows = [(3 * number - 4, text) for number, text in enumerate([*texts, *ODD_TEXTS])]

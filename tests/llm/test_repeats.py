@@ -4,7 +4,6 @@ import hashlib
 import random
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +11,7 @@ from hypothesis import strategies as st
 from shelfmatch.llm import queries
 from shelfmatch.llm.repeats.removal import Layout, remove_repeats
 from shelfmatch.llm.repeats.shards import suffix_array
-from tests.llm.corpora import as_bag, in_corpus_order, prose, table, with_odd_rows
+from tests.llm.corpora import as_bag, in_corpus_order, prose, sample_rows, table, with_odd_rows
 
 ONE_ARRAY = Layout(common_above=0, shard_bytes=1, block_bytes=3_000, range_records=900)
 SPLIT_HOMES = Layout(common_above=3, shard_bytes=700, block_bytes=2_000, range_records=400)
@@ -88,8 +87,7 @@ def test_empty_table(spark):
 
 def test_report_on_the_sample(spark, data_root):
     folder = data_root / "sf0.001"
-    docs = pq.read_table(folder / "documents.parquet").sort_by("doc_id").to_pylist()
-    expected = brute_force([(doc["doc_id"], doc["text"]) for doc in docs], 100)
+    expected = brute_force(sample_rows(folder), 100)
     found = queries.repeated_passages(spark, str(folder)).select("doc_id", "n_spans", "kept_sha256")
     assert as_bag(found) == as_bag(
         (doc_id, len(spans), hashlib.sha256(kept).hexdigest())
