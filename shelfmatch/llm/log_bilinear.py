@@ -15,10 +15,10 @@ from shelfmatch.llm.batches import offsets_of
 BOUNDARY = 0
 
 NOISE_SAMPLES = 16
-LEARNING_RATE = 0.1
+LEARNING_RATE = 0.04
 
-_MIN_STEPS = 256
-_MIN_BATCH, _MAX_BATCH = 128, 4_096
+_MIN_STEPS = 1_024
+_MIN_BATCH, _MAX_BATCH = 128, 2_048
 _SCORING_BATCH = 8_192
 _NORMALISER_BATCH = 256
 
