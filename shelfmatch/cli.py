@@ -80,6 +80,8 @@ def _parsing(default: object) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if isinstance(default, Mapping):
         return {"type": _intensities, "metavar": "RATING:VARIANTS:RATE,..."}
+    if isinstance(default, tuple) and isinstance(default[0], Mapping):
+        return _parsing(default[0]) | {"nargs": "+"}
     if isinstance(default, tuple):
         return {"type": _literal, "nargs": "+"}
     return {"type": str if default is None else type(default)}

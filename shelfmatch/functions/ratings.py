@@ -21,11 +21,6 @@ def all_ratings() -> Column:
     return F.sequence(F.lit(RATINGS[0]), F.lit(RATINGS[-1]))
 
 
-def one_hot(column: str = LABEL) -> Column:
-    """One 0/1 indicator for each rating."""
-    return F.array(*[(F.col(column) == rating).cast("int") for rating in RATINGS])
-
-
 def likeliest_rating(scores: Sequence[str] = PROBABILITIES) -> Column:
     """The rating with the highest score; ties go to the lowest rating."""
     values = F.array(*scores)

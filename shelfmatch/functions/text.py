@@ -97,8 +97,13 @@ def folded_tokens(text: Column | str) -> Column:
     return _matches(strip_accents(lower_case(text)), f"{WORD_CHARACTER}+")
 
 
+def letter_runs(text: Column | str) -> Column:
+    """The runs of a-z in the lower-cased text."""
+    return _matches(lower_case(text), "[a-z]+")
+
+
 def letter_words(text: Column | str) -> Column:
-    """The words of :func:`letters_only`."""
+    """The words of :func:`letters_only`, which an apostrophe does not part."""
     return _matches(delete_matches(lower_case(text), APOSTROPHES), "[a-z]+")
 
 

@@ -14,6 +14,7 @@ from shelfmatch.operators.svd import FOR_FEATURES, Accuracy, TruncatedSvd
 from shelfmatch.operators.tfidf import Vocabulary
 from shelfmatch.operators.vector_table import VectorTable
 from shelfmatch.sources.settings import read_settings, write_settings
+from shelfmatch.sources.stop_words import StopWords
 from shelfmatch.sources.workspace import materialize, materialize_evenly
 
 SIMILARITIES = ("cosine", "jaccard")
@@ -42,7 +43,7 @@ class FeatureSpace:
         cls,
         pairs: DataFrame,
         key: Sequence[str],
-        stop_words: frozenset[str],
+        stop_words: StopWords,
         settings: FeatureSettings = FeatureSettings(),
     ) -> tuple["FeatureSpace", DataFrame]:
         """The fitted space and the pairs' stored sparse vectors, ready for :meth:`project`."""

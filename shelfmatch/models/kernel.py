@@ -29,8 +29,9 @@ class KernelMap:
 
     Rows are described by their kernel values to a few ``landmarks`` (the Nystroem method). In many
     dimensions most of the kernel is its linear term (El Karoui, 2010), which a few landmarks span
-    badly, so the centred features are added, weighted by the kernel's ``slope``. Without landmarks
-    the map is the plain linear kernel.
+    badly, so the kernel's derivatives at the ``centre`` are added. :meth:`penalty` accounts for
+    the overlap of the two, which makes the map a projection of the true kernel: exact at the
+    landmarks, and closer with each one more. With gamma 0 it is the plain linear kernel.
     """
 
     landmarks: np.ndarray
@@ -40,12 +41,10 @@ class KernelMap:
 
     @classmethod
     def radial(cls, landmarks: np.ndarray, gamma: float) -> "KernelMap":
-        """The map for ``exp(-gamma * distance ** 2)``, linearised at the typical distance."""
+        """The map for ``exp(-gamma * distance ** 2)``."""
         if len(landmarks) == 0:
             return cls.linear(landmarks.shape[1])
-        typical_square = 2 * landmarks.var(axis=0).sum()
-        slope = float(np.sqrt(2 * gamma * np.exp(-gamma * typical_square)))
-        return cls(landmarks, landmarks.mean(axis=0), gamma, slope)
+        return cls(landmarks, landmarks.mean(axis=0), gamma, float(np.sqrt(2 * gamma)))
 
     @classmethod
     def linear(cls, width: int) -> "KernelMap":
@@ -69,17 +68,19 @@ class KernelMap:
         landmarks = self.landmarks - self.centre
         np.subtract(features, self.centre, out=linear)
         np.matmul(linear, 2 * self.gamma * landmarks.T, out=radial)
-        radial -= self.gamma * np.einsum("ij,ij->i", linear, linear)[:, None]
+        from_centre = self.gamma * np.einsum("ij,ij->i", linear, linear)[:, None]
+        radial -= from_centre
         radial -= self.gamma * np.einsum("ij,ij->i", landmarks, landmarks)
         np.exp(np.minimum(radial, 0, out=radial), out=radial)
-        linear *= self.slope
+        linear *= self.slope * np.exp(-from_centre)
         return mapped
 
     def penalty(self) -> np.ndarray:
         """The matrix of the squared kernel norm of a weight vector. The constant is almost free."""
         count = len(self.landmarks)
         matrix = np.diag(np.r_[np.full(count, 1e-6), np.ones(self.width), 1e-6])
-        matrix[:count, :count] += self.expand(self.landmarks)[:, :count]
+        matrix[:count, :-1] += self.expand(self.landmarks)[:, :-1]
+        matrix[count:-1, :count] = matrix[:count, count:-1].T
         return matrix
 
 

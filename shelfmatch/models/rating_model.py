@@ -11,9 +11,10 @@ from shelfmatch.models.features import FeatureSettings, FeatureSpace
 from shelfmatch.models.kernel import KernelClassifier, KernelMap
 from shelfmatch.operators.oversampling import Oversampler
 from shelfmatch.sources.settings import read_settings, write_settings
+from shelfmatch.sources.stop_words import StopWords
 
-# The cost of errors for the classifier whose support vectors seed the over-sampling.
-BORDER_C = 10.0
+# The classifier whose support vectors seed the over-sampling.
+BORDER_TASK = svm.SvmTask(c=10.0, hinge=True)
 
 
 def balance(
@@ -37,30 +38,32 @@ class RatingModel:
     def fit(
         cls,
         pairs: DataFrame,
-        stop_words: frozenset[str],
+        stop_words: StopWords,
         settings: FeatureSettings = FeatureSettings(),
         c: float = 10.0,
         oversample: bool = False,
+        landmarks: int = svm.LANDMARKS,
     ) -> "RatingModel":
         """Learn from rows of unique ``id``, ``query``, ``product_title`` and a rating."""
-        return cls.fit_variants(pairs, stop_words, settings, c, [oversample])[0]
+        return cls.fit_variants(pairs, stop_words, settings, c, [oversample], landmarks)[0]
 
     @classmethod
     def fit_variants(
         cls,
         pairs: DataFrame,
-        stop_words: frozenset[str],
+        stop_words: StopWords,
         settings: FeatureSettings,
         c: float,
         oversampling: Sequence[bool],
+        landmarks: int = svm.LANDMARKS,
     ) -> list["RatingModel"]:
         """One model for each choice of over-sampling, sharing the features and the plain fit."""
         key = ["id", LABEL]
         space, vectors = FeatureSpace.fit(pairs, key, stop_words, settings)
         points = space.training_points(vectors, key)
         wanted = [(oversample, svm.SvmTask(c)) for oversample in oversampling]
-        classifiers = train_classifiers(points, svm.fit_kernel(points, space.width), wanted)
-        return [cls(space, classifier) for classifier in classifiers]
+        kernel = svm.fit_kernel(points, space.width, landmarks=landmarks)
+        return [cls(space, classifier) for classifier in train_classifiers(points, kernel, wanted)]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingModel":
@@ -84,10 +87,9 @@ def train_classifiers(
     points: DataFrame, kernel: KernelMap, wanted: Sequence[tuple[bool, svm.SvmTask]]
 ) -> list[KernelClassifier]:
     """One classifier for each pair of "over-sample first?" and task, in at most two trainings."""
-    border_task = svm.SvmTask(BORDER_C)
-    tasks = list(dict.fromkeys(border_task if oversample else task for oversample, task in wanted))
+    tasks = list(dict.fromkeys(BORDER_TASK if oversample else task for oversample, task in wanted))
     plain, balanced = dict(zip(tasks, svm.train(points, kernel, tasks))), {}
     if tasks := [task for oversample, task in wanted if oversample]:
-        border = plain[border_task]
+        border = plain[BORDER_TASK]
         balanced = dict(zip(tasks, svm.train(balance(points, border), kernel, tasks, border)))
     return [(balanced if oversample else plain)[task] for oversample, task in wanted]

@@ -8,6 +8,7 @@ those passes, so five folds cost no more reads than one model, where ``OneVsRest
 read the data hundreds of times for each.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,31 +18,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.convergence import NotConverged
 from shelfmatch.functions.matrices import Triangle, in_chunks, to_matrix
 from shelfmatch.functions.ratings import LABEL, RATINGS
 from shelfmatch.models.kernel import CONTESTS, SIDES, KernelClassifier, KernelMap
 from shelfmatch.operators.summation import sum_partitions
 
 LANDMARKS = 256
-MAX_PASSES = 20
+MAX_PASSES = 60
 TOLERANCE = 1e-2
 
-# Margins are counted in these bins to calibrate probabilities without another pass.
-_BINS = np.linspace(-4, 4, 129)
+# Margins are counted in these bins to calibrate probabilities without another pass. They are
+# 1/16 apart near 0 and widen in proportion, far beyond the margins at which odds still change.
+_BINS = np.sinh(np.linspace(-8, 8, 257))
 _BIN_EDGES = (_BINS[1:] + _BINS[:-1]) / 2
 _CHUNK_ROWS = 8192
+_HINGE_CORNER = 0.1
 
 
 @dataclass(frozen=True)
 class SvmTask:
     """One classifier to train: the cost of errors and, as SQL, the rows to learn from.
 
-    ``class_weight`` 'balanced' makes every rating weigh the same in total.
+    ``class_weight`` 'balanced' makes every rating weigh the same in total. With ``hinge``, a row
+    costs its shortfall from the margin and not the square. Wrong rows then cannot stretch the
+    margin over the others, so fewer rows are support vectors.
     """
 
     c: float = 10.0
     where: str = "true"
     class_weight: str | None = None
+    hinge: bool = False
 
     def __post_init__(self):
         if self.c <= 0 or self.class_weight not in (None, "balanced"):
@@ -49,16 +56,23 @@ class SvmTask:
 
 
 def fit_kernel(
-    points: DataFrame, width: int, kernel: str = "rbf", gamma: float | str = "auto"
+    points: DataFrame,
+    width: int,
+    kernel: str = "rbf",
+    gamma: float | str = "auto",
+    landmarks: int = LANDMARKS,
 ) -> KernelMap:
-    """Choose landmarks at random among the points. Gamma 'auto' is 1 over the feature count."""
+    """Choose landmarks at random among the points. Gamma 'auto' is 1 over the feature count.
+
+    More landmarks come closer to the true kernel, at a training cost that grows with their square.
+    """
     if kernel == "linear":
         return KernelMap.linear(width)
     if kernel != "rbf":
         raise ValueError(f"kernel must be 'rbf' or 'linear', not {kernel!r}")
-    chosen = points.orderBy(F.xxhash64("id"), "id").limit(LANDMARKS).select("features").toArrow()
-    landmarks = to_matrix(chosen["features"], width)
-    return KernelMap.radial(landmarks, 1 / width if gamma == "auto" else float(gamma))
+    chosen = points.orderBy(F.xxhash64("id"), "id").limit(landmarks).select("features").toArrow()
+    gamma = 1 / width if gamma == "auto" else float(gamma)
+    return KernelMap.radial(to_matrix(chosen["features"], width), gamma)
 
 
 def train(
@@ -66,27 +80,32 @@ def train(
     kernel: KernelMap,
     tasks: Sequence[SvmTask],
     start: KernelClassifier | None = None,
+    max_passes: int = MAX_PASSES,
 ) -> list[KernelClassifier]:
     """One classifier for each task, from stored rows of ``median_relevance`` and ``features``.
 
     A similar classifier with the same kernel, given as ``start``, saves about half of the passes.
+    Training that needs more than ``max_passes`` ends there with a warning.
     """
     weights = start.weights if start else np.zeros((kernel.size, CONTESTS))
     penalty, triangle, fits = kernel.penalty(), Triangle(kernel.size), []
     for task_no, task in enumerate(tasks):
         sides = SIDES * _rating_weights(points, task)[:, None]
-        trials = [_Trial(task_no, *columns, None) for columns in zip(sides.T, weights.T)]
+        trials = [_Trial(task_no, task.hinge, *pair, None) for pair in zip(sides.T, weights.T)]
         fits.append([_Contest(trial, penalty / (2 * task.c)) for trial in trials])
 
     memberships = ", ".join(f"coalesce({task.where}, false)" for task in tasks)
     rows = points.selectExpr(LABEL, "features", f"array({memberships}) AS tasks")
-    for _ in range(MAX_PASSES):
-        undecided = [contest for fit in fits for contest in fit if not contest.finished]
-        if not undecided:
-            break
+    undecided = [contest for fit in fits for contest in fit]
+    for _ in range(max_passes):
         trials = [contest.trial for contest in undecided]
         for contest, statistics in zip(undecided, _one_pass(rows, kernel, trials, len(tasks))):
             contest.advance(statistics, triangle)
+        if not (undecided := [contest for contest in undecided if not contest.finished]):
+            break
+    else:
+        message = f"{len(undecided)} contests were still improving after {max_passes} passes"
+        warnings.warn(message, NotConverged, stacklevel=2)
     return [_classifier(kernel, fit) for fit in fits]
 
 
@@ -94,6 +113,7 @@ class _Trial(NamedTuple):
     """What tasks need to know of a contest. ``sides`` is each rating's signed weight in it."""
 
     task_no: int
+    hinge: bool
     sides: np.ndarray
     weights: np.ndarray
     previous: np.ndarray | None
@@ -161,33 +181,41 @@ def _add_rating(
 ) -> None:
     """Add what mapped rows of one rating contribute to the contests of that rating.
 
-    Only rows inside the margin shape the Hessian, so only those that crossed it since the last
-    pass are multiplied out. They are few after the first pass, in which many trials share them.
+    Only rows whose curvature changed since the last pass are multiplied out. Under the squared
+    loss those crossed the margin; they are few after the first pass, in which trials share them.
     """
     sides = np.array([[trial.sides[place]] for trial in trials])
     member = members.T[[trial.task_no for trial in trials]]
-    margins = np.array([trial.weights for trial in trials]) @ mapped.T
-    slack = member * np.maximum(1 - np.sign(sides) * margins, 0)
-    crossed = (slack > 0).astype(np.int8)
+    is_hinge = np.array([[trial.hinge] for trial in trials])
+
+    def state(weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # The hinge, its corner rounded, is met by the parabola of the same slope at each row.
+        margins = np.array(weights) @ mapped.T
+        slack = member * np.maximum(1 - np.sign(sides) * margins, 0)
+        bend = np.where(is_hinge, 0.5 / np.maximum(slack, _HINGE_CORNER), 1.0)
+        return margins, slack, (slack > 0) * bend
+
+    margins, slack, curvature = state([trial.weights for trial in trials])
+    changes = curvature
     if trials[0].previous is not None:
-        earlier = np.array([trial.previous for trial in trials]) @ mapped.T
-        crossed -= member & (np.sign(sides) * earlier < 1)
-    pulls = (sides * slack) @ mapped
+        changes = curvature - state([trial.previous for trial in trials])[2]
+    losses = curvature * slack**2 + is_hinge * np.maximum(slack - _HINGE_CORNER, 0) / 2
+    pulls = (sides * curvature * slack) @ mapped
 
     grams = {}
-    for number, (statistics, side) in enumerate(zip(totals, sides[:, 0])):
+    for number, (statistics, side, change) in enumerate(zip(totals, sides[:, 0], changes)):
         loss, descent, histograms, hessian_change = _split(statistics, triangle.size)
-        loss += abs(side) * slack[number] @ slack[number]
+        loss += abs(side) * losses[number].sum()
         descent += pulls[number]
         bins = np.digitize(margins[number, member[number]], _BIN_EDGES) + len(_BINS) * (side < 0)
         histograms += np.bincount(bins, minlength=len(histograms))
         for direction in (1, -1):
-            chosen = np.flatnonzero(crossed[number] == direction)
+            chosen, name = np.flatnonzero(direction * change > 0), (direction, change.tobytes())
             if len(chosen):
-                if chosen.tobytes() not in grams:
-                    block = mapped[chosen]
-                    grams[chosen.tobytes()] = triangle.pack(block.T @ block)
-                hessian_change += direction * abs(side) * grams[chosen.tobytes()]
+                if name not in grams:
+                    block = mapped[chosen] * np.sqrt(np.abs(change[chosen, None]))
+                    grams[name] = triangle.pack(block.T @ block)
+                hessian_change += direction * abs(side) * grams[name]
 
 
 def _split(statistics: np.ndarray, size: int) -> list[np.ndarray]:

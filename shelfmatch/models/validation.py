@@ -4,42 +4,52 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.ratings import DECISION_SCORES, LABEL, PROBABILITIES, RATINGS
 from shelfmatch.functions.vectors import snap_to_zero
 from shelfmatch.models import svm
-from shelfmatch.models.kernel import KernelClassifier, verdict_of
+from shelfmatch.models.kernel import KernelClassifier, KernelMap, verdict_of
 from shelfmatch.operators import agreement, curves
 from shelfmatch.operators.concurrency import run_together
+from shelfmatch.operators.lookup import broadcast_budget
+from shelfmatch.operators.ranking import number_rows
 from shelfmatch.operators.splits import DEV
 from shelfmatch.sources.csv_files import publish_csv, publish_report
-from shelfmatch.sources.workspace import task_count
+from shelfmatch.sources.workspace import materialize, task_count
 
+# About 25 copies of the coefficients, in doubles for each rating: L-BFGS remembers twenty.
+_FIT_BYTES_PER_FEATURE = 25 * 8 * len(RATINGS)
 
-def kernel_out_of_fold(points: DataFrame, width: int, folds: int, c: float) -> DataFrame:
+
+def kernel_out_of_fold(points: DataFrame, kernel: KernelMap, folds: int, c: float) -> DataFrame:
     """Replace ``features`` by the verdict of the kernel classifier trained on the other folds."""
     tasks = [svm.SvmTask(c, f"fold != {fold}") for fold in range(folds)]
-    classifiers = svm.train(points, svm.fit_kernel(points, width), tasks)
+    classifiers = svm.train(points, kernel, tasks)
     rated = points.withColumn("verdict", verdict_of(classifiers, "fold"))
     return rated.select("*", "verdict.*").drop("features", "verdict")
 
 
 def logistic_out_of_fold(
-    points: DataFrame, folds: int, c: float = 1.0, max_iterations: int = 500
+    points: DataFrame, width: int, folds: int, c: float = 1.0, max_iterations: int = 500
 ) -> DataFrame:
-    """Replace ML-vector ``features`` by the ``prediction`` of a multinomial logistic model."""
+    """Replace ML-vector ``features`` by the ``prediction`` of a multinomial logistic model.
+
+    MLlib keeps a fit's coefficients and their history in the application. Only as many folds run
+    at once as keep that within the broadcast budget, and a model is dropped once it has predicted.
+    """
     spark = points.sparkSession
     sizes = dict(points.groupBy("fold").count().take(folds))
     labelled = points.withColumn("label", F.col(LABEL) - RATINGS[0])
-    labelled = labelled.coalesce(task_count(spark, sum(sizes.values()), concurrent_jobs=folds))
+    at_once = min(max(broadcast_budget(spark) // (width * _FIT_BYTES_PER_FEATURE), 1), folds)
+    labelled = labelled.coalesce(task_count(spark, sum(sizes.values()), concurrent_jobs=at_once))
 
     def predict(fold: int) -> DataFrame:
         held_out = labelled.where(F.col("fold") == fold)
         training_rows = sum(sizes.values()) - sizes.get(fold, 0)
         if training_rows == 0:
-            return held_out.withColumn("prediction", F.lit(0.0))
+            return held_out.withColumn("prediction", F.lit(0.0)).drop("features")
         # MLlib averages the loss over the rows, so C becomes a penalty of 1 / (C * rows).
         estimator = LogisticRegression(
             family="multinomial",
@@ -50,11 +60,12 @@ def logistic_out_of_fold(
             probabilityCol="",
             rawPredictionCol="",
         )
-        return estimator.fit(labelled.where(F.col("fold") != fold)).transform(held_out)
+        model = estimator.fit(labelled.where(F.col("fold") != fold))
+        return materialize(model.transform(held_out).drop("features"))
 
-    predicted = reduce(DataFrame.unionByName, run_together(spark, predict, range(folds)))
+    predicted = reduce(DataFrame.unionByName, run_together(spark, predict, range(folds), at_once))
     rating = F.col("prediction").cast("int") + RATINGS[0]
-    return predicted.withColumn("prediction", rating).drop("features", "label")
+    return predicted.withColumn("prediction", rating).drop("label")
 
 
 def fold_verdicts(
@@ -111,13 +122,39 @@ def write_fold_kappas(predictions: DataFrame, location: str, by: Sequence[str] =
     publish_report(summary, f"{location}/fold_kappas")
 
 
+def review_errors(verdicts: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The wrong dev verdicts with their texts from ``pairs``, commonest confusions first.
+
+    ``n_dev`` counts the dev pairs of the true rating, and ``n_confused`` those with the prediction.
+    """
+    dev = verdicts.where(F.col("part") == DEV).select(*by, "id", LABEL, "prediction")
+    cell = [*by, LABEL, "prediction"]
+    cells = dev.groupBy(*cell).agg(F.count("*").alias("n_confused"))
+    cells = cells.withColumn("n_dev", F.sum("n_confused").over(Window.partitionBy(*by, LABEL)))
+    texts = pairs.select("id", "query", "product_title")
+    # There is at most one cell for each two ratings and model.
+    errors = agreement.misclassified(dev).join(F.broadcast(cells), cell).join(texts, "id")
+    order = [F.desc("n_confused"), LABEL, "prediction", "id"]
+    shown = ["query", "product_title", LABEL, "prediction", "is_borderline", "n_dev", "n_confused"]
+    return number_rows(errors, order, by, "review_no").select(*by, "id", "review_no", *shown)
+
+
+def write_review_sheet(errors: DataFrame, location: str) -> None:
+    """Publish reviewed errors with an empty column for the reader's own rating."""
+    publish_csv(errors.withColumn("your_rating", F.lit(None).cast("int")), f"{location}/review_sheet")
+
+
 def write_holdout_report(
     verdicts: DataFrame,
+    pairs: DataFrame,
     location: str,
     by: Sequence[str] = (),
     scores: Sequence[str] = DECISION_SCORES,
 ) -> None:
-    """Publish kappa, RMSE and errors of both parts, and the full diagnosis of the dev part."""
+    """Publish kappa, RMSE and errors of both parts, and the full diagnosis of the dev part.
+
+    That includes a review sheet of its wrong pairs, with their texts from ``pairs``.
+    """
     dev = verdicts.where(F.col("part") == DEV)
     counts = curves.thresholds(dev, scores, by)
     summaries = {
@@ -134,7 +171,9 @@ def write_holdout_report(
     def write(name: str) -> None:
         if name in summaries:
             publish_report(summaries[name], f"{location}/{name}")
-        else:
+        elif name in points:
             publish_csv(points[name], f"{location}/{name}")
+        else:
+            write_review_sheet(review_errors(verdicts, pairs, by), location)
 
-    run_together(verdicts.sparkSession, write, [*summaries, *points])
+    run_together(verdicts.sparkSession, write, ["errors", *points, *summaries], at_once=7)

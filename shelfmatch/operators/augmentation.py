@@ -1,6 +1,6 @@
 """Text augmentation: more training rows through small random edits of existing ones."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions import edits
 from shelfmatch.functions.draws import DEFAULT_SEED, draw
 from shelfmatch.functions.ratings import LABEL
-from shelfmatch.functions.text import letter_words
+from shelfmatch.functions.text import letter_runs, letter_words
 from shelfmatch.operators.synonyms import SynonymDictionary
 from shelfmatch.sources.workspace import spread
 
@@ -39,16 +39,17 @@ def augment(
     variants: Column | int = 9,
     rate: Column | float = 0.1,
     seed: int = DEFAULT_SEED,
+    split: Callable[[str], Column] = letter_words,
 ) -> DataFrame:
     """Turn each row, which has a unique ``id``, into its original and ``variants`` edited copies.
 
-    Adds ``copy_no`` (0 for the original). Each text column is reduced to its letter words and
+    Adds ``copy_no`` (0 for the original). Each text column is ``split`` into words and
     edited once per variant; ``<column>_edit`` names the edit. A column's edits depend only on
     the seed, the id and its own name and text, not on which other columns are augmented.
     """
     prepared = spread(rows).withColumns(
         {"_variants": F.lit(variants), "_rate": F.lit(rate)}
-        | {column: letter_words(column) for column in columns}
+        | {column: split(column) for column in columns}
     ).withColumns({f"_{name}": F.when(F.col("_variants") > 0, F.col(name)) for name in columns})
     prepared = synonyms.attach(prepared, {f"_{name}": f"_{name}_entries" for name in columns})
 
@@ -81,14 +82,17 @@ def augment_ratings(
     intensities: Mapping[int, Intensity] = DEFAULT_INTENSITIES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """:func:`augment` with an intensity for each rating; unlisted ratings get no variants."""
+    """:func:`augment` with an intensity for each rating; unlisted ratings get no variants.
+
+    The texts are cleaned already, so their words are simply their runs of a-z.
+    """
     variants, rate = F.lit(0), F.lit(0.0)
     for rating, (count, share) in intensities.items():
         if count < 0 or not 0 <= share <= 1:
             raise ValueError(f"rating {rating}: need variants >= 0 and a rate from 0 to 1")
         variants = F.when(F.col(LABEL) == rating, count).otherwise(variants)
         rate = F.when(F.col(LABEL) == rating, float(share)).otherwise(rate)
-    return augment(pairs, columns, synonyms, variants, rate, seed)
+    return augment(pairs, columns, synonyms, variants, rate, seed, letter_runs)
 
 
 def as_own_rows(copies: DataFrame) -> DataFrame:

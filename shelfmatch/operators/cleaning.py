@@ -16,7 +16,7 @@ from shelfmatch.functions.stemming import stem, stem_of
 from shelfmatch.operators.lemmas import lemma_table
 from shelfmatch.operators.lookup import LookupTable, fits_broadcast
 from shelfmatch.sources.schemas import CLEAN_COLUMNS, TEXT_COLUMNS
-from shelfmatch.sources.settings import read_settings, write_settings
+from shelfmatch.sources.stop_words import StopWords
 from shelfmatch.sources.tables import Tables
 from shelfmatch.sources.workspace import materialize
 
@@ -50,15 +50,15 @@ def map_texts(
 class TextCleaner:
     """Cleans text columns against one stop list and one lemma table.
 
-    With a lemma table that fits the broadcast budget, cleaning needs no shuffle: the JVM strips
-    the text, and each task reduces every distinct word once. A larger table is joined instead.
+    With word lists that every task can hold, cleaning needs no shuffle: the JVM strips the text,
+    and each task reduces every distinct word once. Longer lists are joined instead.
     """
 
-    def __init__(self, stop_words: frozenset[str], lemmas: DataFrame):
+    def __init__(self, stop_words: StopWords, lemmas: DataFrame):
         self.stop_words = stop_words
         self.lemmas = materialize(lemmas.where("token != lemma"))
         self._broadcast = None
-        if fits_broadcast(self.lemmas):
+        if stop_words.rest is None and fits_broadcast(self.lemmas):
             listed = self.lemmas.toArrow().to_pydict()
             context = lemmas.sparkSession.sparkContext
             self._broadcast = context.broadcast(dict(zip(listed["token"], listed["lemma"])))
@@ -72,14 +72,13 @@ class TextCleaner:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextCleaner":
         """Read a cleaner written by :meth:`save`."""
-        stop_words = frozenset(read_settings(spark, f"{path}/settings")["stop_words"])
+        stop_words = StopWords.load(spark, f"{path}/stop_words")
         return cls(stop_words, spark.read.parquet(f"{path}/lemmas"))
 
     def save(self, path: str) -> None:
         """Write the word lists to a new folder, so that a stored model keeps cleaning alike."""
         self.lemmas.write.parquet(f"{path}/lemmas")
-        settings = {"stop_words": sorted(self.stop_words)}
-        write_settings(self.lemmas.sparkSession, f"{path}/settings", settings)
+        self.stop_words.save(self.lemmas.sparkSession, f"{path}/stop_words")
 
     def clean(
         self, rows: DataFrame, mode: Mode, columns: Mapping[str, str] = RAW_TO_CLEAN
@@ -95,7 +94,7 @@ class TextCleaner:
         return reduced.withColumns(results).drop("_reduced")
 
     def _reduce_in_task(self, mode: Mode) -> Callable[[Column], Column]:
-        stop_words, lemmas, step_names = self.stop_words, self._broadcast, mode.value
+        stop_words, lemmas, step_names = self.stop_words.listed, self._broadcast, mode.value
 
         @F.arrow_udf("array<string>")
         def reduce_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -124,7 +123,7 @@ class TextCleaner:
         forms = forms.withColumn("token", F.col("word"))
         for step in mode.value:
             if step == "stop":
-                forms = forms.where(~text.is_listed(F.col("token"), self.stop_words))
+                forms = self.stop_words.filter(forms, "token")
             elif step == "lemma":
                 forms = forms.join(self.lemmas, "token", "left")
                 forms = forms.withColumn("token", F.coalesce("lemma", "token")).drop("lemma")

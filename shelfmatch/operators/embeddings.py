@@ -1,9 +1,12 @@
 """Word vectors: learning them, finding related words, and averaging them into text vectors."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,81 +16,94 @@ from shelfmatch.operators import words
 from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.neighbours import nearest_neighbours
 from shelfmatch.operators.ranking import top_per_group
-from shelfmatch.operators.svd import FOR_FEATURES, SKETCH_WIDTH, TruncatedSvd
+from shelfmatch.operators.svd import FOR_FEATURES, TruncatedSvd
 from shelfmatch.operators.tfidf import Vocabulary
 from shelfmatch.operators.vector_table import VectorTable
 from shelfmatch.sources.workspace import materialize, materialize_evenly, spread
 
-MAX_PROBES = 1_000
+ROW_CONTEXTS = 4_096
+PROBES_PER_PASS = 1_000
 
 
-def learn_word_vectors(corpus: DataFrame, width: int = 256, window: int = 2) -> DataFrame:
+def learn_word_vectors(
+    corpus: DataFrame, width: int = 256, window: int = 2, row_contexts: int = ROW_CONTEXTS
+) -> DataFrame:
     """A unit ``vector`` for each ``word`` of the corpus's word index, 'UNK' included.
 
     Word2vec with sampled negatives implicitly factorises the pointwise mutual information of words
     and their contexts (Levy and Goldberg, 2014). Doing so explicitly needs only counts and an SVD.
     Unlike MLlib's Word2Vec, it is repeatable and never holds the whole vocabulary in one process.
+
+    Every context word is a column. A frequent word meets most of them, so its row is cut into
+    blocks of about ``row_contexts``, whose coordinates are added up again.
     """
     corpus = materialize(corpus)
     index = materialize(words.word_index(corpus))
     counts = words.context_counts(words.encode(corpus, index, ["id"]), "word_nos", window)
-    contexts = _context_profiles(materialize(counts))
-    rows = index.join(contexts, "word_no", "left").select(
-        "word", F.coalesce("entries", F.array()).alias("entries")
-    )
-    rows = materialize_evenly(rows, index.count(), "word")
-    svd = TruncatedSvd.fit(rows, ["word"], width, FOR_FEATURES)
+    blocks = _context_profiles(materialize(counts), row_contexts)
+    blocks = materialize_evenly(blocks, index.count(), "block")
+    svd = TruncatedSvd.fit(blocks, ["block"], width, FOR_FEATURES)
     coordinates, padding = svd.projector(), ((0, 0), (0, width - svd.rank))
 
+    @F.arrow_udf("array<double>")
+    def project(operands: pa.Array) -> pa.Array:
+        return matrices.to_vectors(np.pad(coordinates(operands), padding))
+
     @F.arrow_udf("array<float>")
-    def unit_vector(operands: pa.Array, spare_axes: pa.Array) -> pa.Array:
-        points = np.pad(coordinates(operands), padding)
+    def unit_vector(sums: pa.Array, spare_axes: pa.Array) -> pa.Array:
+        points = np.zeros((len(sums), width))
+        points[np.asarray(sums.is_valid())] = matrices.to_matrix(sums.drop_null(), width)
         # A word without telling contexts has no direction, so it gets an arbitrary one.
         lost = np.flatnonzero(np.linalg.norm(points, axis=1) < 1e-9)
         points[lost, spare_axes.to_numpy()[lost]] = 1.0
         return matrices.to_vectors(matrices.unit_rows(points).astype(np.float32))
 
-    supplied = svd.basis.supply(rows, ["word"])
-    return supplied.select("word", unit_vector("entries", below(width, "word")).alias("vector"))
-
+    sums = (
+        svd.basis.supply(blocks, ["block"])
+        .select("block.word_no", array_to_vector(project("entries")).alias("point"))
+        .groupBy("word_no")
+        .agg(vector_to_array(Summarizer.sum(F.col("point"))).alias("point"))
+    )
+    vector = unit_vector("point", below(width, "word"))
+    return index.join(sums, "word_no", "left").select("word", vector.alias("vector"))
 
-def _context_profiles(counts: DataFrame) -> DataFrame:
-    """Each word's positive mutual information with its contexts, as a sparse unit row.
 
-    A frequent word meets most of the vocabulary, so contexts are folded with random signs into a
-    fixed number of columns. That keeps dot products in expectation and bounds every row.
-    """
+def _context_profiles(counts: DataFrame, row_contexts: int) -> DataFrame:
+    """Each word's positive mutual information with its contexts, as blocks of a sparse unit row."""
     totals = materialize(counts.groupBy("centre").agg(F.sum("n_occurrences").alias("n")))
     for side in ("centre", "context"):
         counts = LookupTable.measure(totals.toDF(side, f"n_{side}"), side, f"n_{side}").join(counts)
     everything = totals.select(F.sum("n")).scalar()
-    information = F.log(F.expr("n_occurrences / n_centre / n_context") * everything)
+    information = F.log(F.expr("n_occurrences / n_centre / n_context") * everything).alias("value")
+    cells = materialize(counts.select("centre", "context", information).where("value > 0"))
+    rows = cells.groupBy("centre").agg(F.expr("count(*) n"), F.expr("sqrt(sum(value * value)) length"))
+    part = below(F.ceil(F.col("n") / row_contexts), "context").alias("part")
     return (
-        counts.withColumn("information", information)
-        .where("information > 0")
-        .groupBy(F.col("centre").alias("word_no"), F.expr(f"context % {SKETCH_WIDTH} AS index"))
-        .agg(F.sum(F.col("information") * (2 * below(2, "context") - 1)).alias("weight"))
-        .where("weight != 0")
-        .groupBy("word_no")
-        .agg(
-            F.expr("sort_array(collect_list(struct(index, weight))) AS raw"),
-            F.expr("sqrt(sum(weight * weight)) AS length"),
-        )
-        .withColumn("entries", F.expr("transform(raw, e -> (e.index, e.weight / length weight))"))
+        LookupTable.measure(materialize(rows), "centre", usage="n")
+        .join(cells)
+        .groupBy(F.struct(F.col("centre").alias("word_no"), part).alias("block"))
+        .agg(F.expr("sort_array(collect_list((context AS index, value / length AS weight))) entries"))
     )
 
 
 def closest_words(
     word_vectors: DataFrame, probes: DataFrame, width: int, count: int = 8
 ) -> DataFrame:
-    """The exact ``count`` other words of highest cosine for a short list of probe ``word``s.
+    """The exact ``count`` other words of highest cosine for each probe ``word``.
 
-    The probes go to every partition of the table, which answers with only its best few. Cosines
-    are compared at 9 decimals, ties go by word, and a zero vector has cosine 0 with any other.
+    The probes go in batches to every partition of the table, which answers with only its best few.
+    Cosines are compared at 9 decimals, ties go by word, and a zero vector has cosine 0 with any
+    other.
     """
-    listed = word_vectors.join(probes, "word", "left_semi").limit(MAX_PROBES + 1).toArrow()
-    if len(listed) > MAX_PROBES:
-        raise ValueError(f"more than {MAX_PROBES} probes; use related_words for whole tables")
+    table = word_vectors.select("word", "vector")
+    listed = materialize(table.join(probes, "word", "left_semi"))
+    passes = 1 + listed.count() // PROBES_PER_PASS
+    batches = [listed.where(below(passes, "word") == number) for number in range(passes)]
+    return reduce(DataFrame.union, [_closest_to(table, batch, width, count) for batch in batches])
+
+
+def _closest_to(table: DataFrame, probes: DataFrame, width: int, count: int) -> DataFrame:
+    listed = probes.toArrow()
     probe_words = listed["word"].combine_chunks()
     directions = matrices.unit_rows(matrices.to_matrix(listed["vector"], width))
 
@@ -106,14 +122,10 @@ def closest_words(
                 }
             )
 
-    candidates = (
-        word_vectors.select("word", "vector")
-        .mapInArrow(best_in_batches, "probe string, neighbour string, cosine double")
-        .where("probe != neighbour")
-    )
+    candidates = table.mapInArrow(best_in_batches, "probe string, neighbour string, cosine double")
     order = [F.round("cosine", 9).desc(), "neighbour"]
-    ranked = top_per_group(candidates, ["probe"], order, count, "neighbour_no")
-    return ranked.select("probe", "neighbour_no", "neighbour", "cosine")
+    ranked = top_per_group(candidates.where("probe != neighbour"), ["probe"], order, count)
+    return materialize(ranked.selectExpr("probe", "rank AS neighbour_no", "neighbour", "cosine"))
 
 
 def related_words(word_vectors: DataFrame, width: int, count: int = 8) -> DataFrame:
@@ -169,13 +181,10 @@ class TextEmbedder:
         self._default_index = stand_in[0] if stand_in else -1
         self._default_idf = frequencies.agg(F.avg("idf")).first()[0] or 1.0
 
-    def prepare(self, rows: DataFrame, key: Sequence[str], texts: dict[str, Column]) -> DataFrame:
-        """``key`` and, for each named token list, what :meth:`mean` and :meth:`cosine` take."""
-        tokens = (
-            spread(rows, key[0])
-            .select(*key, F.posexplode(F.array(*texts.values())).alias("text_no", "tokens"))
-            .select(*key, "text_no", F.explode_outer("tokens").alias("word"))
-        )
+    def prepare(self, rows: DataFrame, key: Sequence[str], texts: Sequence[str]) -> DataFrame:
+        """``key`` and, for each column of tokens, what :meth:`mean` and :meth:`cosine` take."""
+        each = rows.select(*key, F.posexplode(F.array(*texts)).alias("text_no", "tokens"))
+        tokens = each.select(*key, "text_no", F.explode_outer("tokens").alias("word"))
         entry = F.struct(
             F.coalesce("index", F.lit(self._default_index)).alias("index"),
             F.coalesce("idf", F.lit(self._default_idf)).alias("weight"),
@@ -187,9 +196,7 @@ class TextEmbedder:
             for text_no, name in enumerate(texts)
         ]
         prepared = self._known.join(tokens, "left").groupBy(*key).agg(*bags)
-        for name in texts:
-            prepared = self._table.supply(prepared, key, name)
-        return prepared
+        return self._table.supply(prepared, key, list(texts))
 
     def mean(self, *texts: str) -> Column:
         """The vector of the prepared texts taken together; all zero without tokens."""

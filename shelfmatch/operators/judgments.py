@@ -4,11 +4,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmatch.functions.ratings import is_rating
 from shelfmatch.operators.tfidf import SIDES, document_frequencies
 from shelfmatch.sources import schemas
-from shelfmatch.sources.versioned import AppendTable, KeyedTable
+from shelfmatch.sources.stop_words import StopWords
+from shelfmatch.sources.versioned import KeyedTable, VersionedFolder
 from shelfmatch.sources.workspace import materialize
 
 _RECENCY = ("judged_at", "feed_id")
@@ -23,21 +25,23 @@ def rejection_reason() -> Column:
     )
 
 
-def newer_judgments(feed: DataFrame, stored: DataFrame, recalled: Iterable[str]) -> DataFrame:
+def newer_judgments(feed: DataFrame, table: KeyedTable, recalled: Iterable[str]) -> DataFrame:
     """Each id's latest valid judgment, if it is newer than the stored row.
 
     Latest means by ``judged_at``, then ``feed_id``; arrival order and repeats play no part. The
     struct ``old`` holds the ``recalled`` columns of the stored row and is null for a new id. No
     other stored columns are read.
     """
-    values = [column for column in stored.columns if column in feed.columns and column != "id"]
+    columns = StructType.fromDDL(table.schema).names
+    values = [column for column in columns if column in feed.columns and column != "id"]
     stamp = F.struct(*_RECENCY)
-    latest = (
+    latest = materialize(
         feed.where(rejection_reason().isNull())
         .groupBy("id")
         .agg(F.max_by(F.struct(*values), stamp).alias("latest"))
         .select("id", "latest.*")
     )
+    stored = table.read_for(latest)
     known = stored.select("id", stamp.alias("old_stamp"), F.struct(*recalled).alias("old"))
     is_newer = F.isnull("old_stamp.judged_at") | (stamp > F.col("old_stamp"))
     return latest.join(known, "id", "left").where(is_newer).drop("old_stamp")
@@ -61,7 +65,7 @@ class JudgmentStore:
         rejected = batch.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
         self.quarantine.write(rejected.dropDuplicates(["feed_id"]), label)
         outcome = F.expr("if(old IS NULL OR old.outcome = 'inserted', 'inserted', 'updated')")
-        changes = newer_judgments(batch, self.pairs.read(), ["outcome"])
+        changes = newer_judgments(batch, self.pairs, ["outcome"])
         self.pairs.write(changes.withColumn("outcome", outcome).drop("old"), label)
 
 
@@ -72,16 +76,14 @@ class TermCountStore:
     up to that log entry, each at most once, so a stop between the steps loses nothing.
     """
 
-    def __init__(self, spark: SparkSession, location: str, stop_words: frozenset[str]):
+    def __init__(self, spark: SparkSession, location: str, stop_words: StopWords):
         texts = f"id bigint, query string, product_title string, {_STAMP}"
         self.stop_words = stop_words
         self.texts = KeyedTable(spark, f"{location}/texts", texts, ["id"])
         self.counts = KeyedTable(
             spark, f"{location}/counts", "term string, initial_df bigint, df bigint", ["term"]
         )
-        self.log = AppendTable(
-            spark, f"{location}/log", f"{texts}, old struct<query: string, product_title: string>"
-        )
+        self.log = VersionedFolder(spark, f"{location}/log")
 
     def initialize(self, pairs: DataFrame) -> None:
         """Count distinct pairs in full, unless the store exists already."""
@@ -92,26 +94,25 @@ class TermCountStore:
     def refresh(self, feed: DataFrame) -> None:
         """Recount only the pairs that the feed adds or changes."""
         self._catch_up()
-        changes = materialize(newer_judgments(feed, self.texts.read(), SIDES.values()))
+        changes = materialize(newer_judgments(feed, self.texts, SIDES.values()))
         if not changes.isEmpty():
-            self.log.write(changes)
+            self.log.publish(changes.write.parquet)
             self._catch_up()
 
     def _catch_up(self) -> None:
         """Apply the newest log entry; each earlier one was applied before the next was written."""
-        entries = self.log.folder.versions()
+        entries = self.log.versions()
         label = f"refresh{len(entries)}"
         if not entries or self.texts.folder.holds(label):
             return
-        changes = self.log.read(entries[-1:])
+        changes = self.log.spark.read.parquet(entries[-1].path)
         if not self.counts.folder.holds(label):
             added = changes.selectExpr(*SIDES.values(), "1 AS sign")
             removed = changes.where("old IS NOT NULL").selectExpr("old.*", "-1 AS sign")
             deltas = document_frequencies(added.union(removed), self.stop_words, F.col("sign"))
+            deltas = materialize(deltas.withColumnRenamed("df", "delta").where("delta != 0"))
             updated = (
-                deltas.withColumnRenamed("df", "delta")
-                .where("delta != 0")
-                .join(self.counts.read(), "term", "left")
+                deltas.join(self.counts.read_for(deltas), "term", "left")
                 .fillna(0)
                 .selectExpr("term", "initial_df", "df + delta AS df")
             )

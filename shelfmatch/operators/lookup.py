@@ -59,10 +59,10 @@ class LookupTable:
             demand = materialize(usage.groupBy(key).agg(F.count("*").alias("_usage")))
             used = entries.join(demand, key, "left").fillna({"_usage": 0})
         # Uses per byte, on a logarithmic scale of at most a few thousand grades.
-        row_bytes = _row_bytes(entries)
-        grade = F.floor(_GRADES_PER_DOUBLING * F.log2((F.col("_usage") + 1) / row_bytes))
+        entry_bytes = row_bytes(entries)
+        grade = F.floor(_GRADES_PER_DOUBLING * F.log2((F.col("_usage") + 1) / entry_bytes))
         lowest_kept = float("inf")
-        for value, needed in sorted(used.groupBy(grade).agg(F.sum(row_bytes)).collect())[::-1]:
+        for value, needed in sorted(used.groupBy(grade).agg(F.sum(entry_bytes)).collect())[::-1]:
             budget -= needed
             if budget < 0:
                 break
@@ -79,11 +79,11 @@ class LookupTable:
         served = hot.where(F.col("_hot") | F.isnull(self.key)).drop("_hot")
         return served.unionByName(self.join_tail(rows, how))
 
-    def join_tail(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join_tail(self, rows: DataFrame, how: str = "inner", distinct: bool = False) -> DataFrame:
         """Like :meth:`join`, for only the rows whose key is neither null nor in the head."""
         hot_keys = F.broadcast(self.head.select(self.key))
         cold = rows.where(F.isnotnull(self.key)).join(hot_keys, self.key, "left_anti")
-        return cold.join(self.tail.hint("merge"), self.key, how)
+        return (cold.distinct() if distinct else cold).join(self.tail.hint("merge"), self.key, how)
 
     def translate(
         self, rows: DataFrame, row_key: Sequence[str], items: Column, value: Column, name: str
@@ -102,11 +102,12 @@ class LookupTable:
 
 
 def _rows_and_bytes(rows: DataFrame) -> tuple[int, int]:
-    count, total_bytes = rows.agg(F.count("*"), F.sum(_row_bytes(rows))).first()
+    count, total_bytes = rows.agg(F.count("*"), F.sum(row_bytes(rows))).first()
     return count, total_bytes or 0
 
 
-def _row_bytes(rows: DataFrame) -> Column:
+def row_bytes(rows: DataFrame) -> Column:
+    """The approximate size of each row in memory."""
     fields = [_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema]
     return F.expr(" + ".join([f"{_ROW_OVERHEAD}L", *fields]))
 

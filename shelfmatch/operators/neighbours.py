@@ -7,18 +7,20 @@ until what is left makes one cell of bounded size.
 * The exact search visits a query's own cell for a bound and then every cell that geometry cannot
   rule out.
 * The approximate search visits a fixed number of nearest cells. That number is measured on a
-  sample of queries, as the smallest that reaches :data:`TARGET_RECALL`. If none does, the exact
-  search takes over.
+  sample of queries, as the smallest that reaches the wanted recall.
+
+The broadcast budget decides only how the points reach the queries, never which are compared.
 """
 
 import math
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.distances import cells_within_reach
@@ -32,7 +34,7 @@ from shelfmatch.sources.workspace import materialize
 TARGET_RECALL = 0.98
 
 _RECALL_SAMPLE = 400
-_MOST_VISITS = 1000
+_FIRST_HORIZON = 256
 _HARMLESS_COPIES = 64
 _KMEANS_STEPS = 2
 _KMEANS_ROWS_PER_CELL = 48
@@ -41,11 +43,12 @@ _POINT = ("id", "_group", "label", "vector")
 
 @dataclass(frozen=True)
 class Layout:
-    """Size limits of the search. ``task_rows`` bounds both sides of any one comparison."""
+    """The sizes of the search: the points in a typical cell, and the most rows on either side of
+    one comparison. The cells shape an approximate result; neither size changes an exact one.
+    """
 
+    cell_rows: int = 1_024
     task_rows: int = 65_536
-    broadcast_cell_rows: int = 512
-    shuffled_cell_rows: int = 4_096
 
 
 def nearest_neighbours(
@@ -57,6 +60,7 @@ def nearest_neighbours(
     label: str | None = None,
     same_label: bool = False,
     exact: bool = True,
+    recall: float = TARGET_RECALL,
     layout: Layout = Layout(),
 ) -> DataFrame:
     """Add ``neighbours`` to each query: its ``count`` nearest other points, or all if fewer exist.
@@ -64,11 +68,12 @@ def nearest_neighbours(
     Both tables have a unique ``id`` and complete ``features``; the points are read several times
     and should be stored. A neighbour is a struct of ``distance``, ``id`` and ``label``, and they
     are sorted that way, so ties go to the smaller id. The label is a whole number with few values.
-    ``same_label`` keeps the search within it.
+    ``same_label`` keeps the search within it. Unless ``exact``, the search aims at finding the share
+    ``recall`` of the true neighbours.
     """
     group = (F.col(label) if same_label else F.lit(0)).cast("long")
     tag = (F.col(label) if label else F.lit(0)).cast("long")
-    search = _Search(CellJoin(width, count, True, layout.task_rows), exact, layout)
+    search = _Search(CellJoin(width, count, True, layout.task_rows), exact, recall, layout)
     found = search.run(
         queries.withColumns({"_group": group, "_vector": F.col("features")}).drop("features"),
         points.select("id", group, tag, "features").toDF(*_POINT),
@@ -76,40 +81,57 @@ def nearest_neighbours(
     return found.withColumnRenamed("_vector", "features").select(*queries.columns, "neighbours")
 
 
+class _Census(NamedTuple):
+    """All points, the most in one group, and the most cells that one group is divided into."""
+
+    points: int
+    largest_group: int
+    most_cells: int
+
+
 @dataclass(frozen=True)
 class _Search:
     """One level of the search. Queries have ``id``, ``_group`` and ``_vector``."""
 
     join: CellJoin
     exact: bool
+    recall: float
     layout: Layout
 
     def run(self, queries: DataFrame, points: DataFrame) -> DataFrame:
-        points, sizes = self._without_surplus_copies(points)
+        points, census = self._without_surplus_copies(points)
         value_bytes = 4 if dict(points.dtypes)["vector"] == "array<float>" else 8
-        total_bytes = sum(sizes) * (32 + value_bytes * self.join.width)
+        total_bytes = census.points * (32 + value_bytes * self.join.width)
         fits = total_bytes <= broadcast_budget(points.sparkSession)
         compare = self.join.with_members_broadcast if fits else self.join.by_shuffle
-        if max(sizes, default=0) <= self.layout.task_rows:
+        if self._cells_change_nothing(census):
             return compare(_visiting_own_group(queries), points.withColumn("cell", F.col("_group")))
 
         queries = materialize(queries)
         if self.exact:
-            # Every query is tested against all centres, which must therefore fit one task.
-            cell_rows = max(self.layout.shuffled_cell_rows, 2 * sum(sizes) // self.layout.task_rows)
+            # Every query is tested against all centres, so there are at most half of task_rows.
+            cell_rows = max(self.layout.cell_rows, 2 * census.points // self.layout.task_rows)
             members, cells = self._divide(points, cell_rows)
             nearby = compare(self._visiting_nearest(queries, cells, 1), members)
             return compare(self._visiting_reachable(materialize(nearby), cells), members)
 
-        cell_rows = self.layout.broadcast_cell_rows if fits else self.layout.shuffled_cell_rows
-        members, cells = self._divide(points, cell_rows)
-        visits = self._visits_for_recall(queries, members, cells)
-        if visits is None:
-            return replace(self, exact=True).run(queries, points)
+        members, cells = self._divide(points, self.layout.cell_rows)
+        visits = max(self._visits_for_recall(queries, members, cells), self._least_visits)
         return compare(self._visiting_nearest(queries, cells, visits), members)
 
-    def _without_surplus_copies(self, points: DataFrame) -> tuple[DataFrame, list[int]]:
-        """The points that can be anyone's neighbour, and their number in each group.
+    @property
+    def _least_visits(self) -> int:
+        """With one more occupied cell than neighbours, no query can come up short."""
+        return self.join.count + 1
+
+    def _cells_change_nothing(self, census: _Census) -> bool:
+        """Whether comparing with a whole group is both cheap and sure to give the same rows."""
+        if self.exact:
+            return census.largest_group <= self.layout.task_rows
+        return census.most_cells <= self._least_visits
+
+    def _without_surplus_copies(self, points: DataFrame) -> tuple[DataFrame, _Census]:
+        """The points that can be anyone's neighbour, and their numbers.
 
         Of many equal vectors only the first few ids can, as ties go by id. Dropping the others
         keeps a much-copied vector from crowding one cell.
@@ -118,30 +140,29 @@ class _Search:
         equal = ["_group", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")]
         groups = (
             points.groupBy(*equal)
-            .agg(F.count("*").alias("n"))
+            .agg(F.count("*").alias("n"), F.count_if(_ticket(self.layout.cell_rows) == 0).alias("c"))
             .groupBy("_group")
-            .agg(*map(F.expr, ["sum(n) total", f"sum(least(n, {needed})) kept", "max(n) copies"]))
+            .agg(*map(F.expr, ["sum(n) size", "1 + sum(c) cells", "max(n) copies"]))
             .collect()
         )
-        if all(group.copies <= max(needed, _HARMLESS_COPIES) for group in groups):
-            return points, [group.total for group in groups]
-        firsts = top_per_group(points, equal, ["id"], needed).select(*_POINT)
-        return materialize(firsts), [group.kept for group in groups]
+        if any(group.copies > max(needed, _HARMLESS_COPIES) for group in groups):
+            firsts = top_per_group(points, equal, ["id"], needed).select(*_POINT)
+            return self._without_surplus_copies(materialize(firsts))
+        sizes, cells = ([0, *(group[name] for group in groups)] for name in ("size", "cells"))
+        return points, _Census(sum(sizes), max(sizes), max(cells))
 
     def _divide(self, points: DataFrame, cell_rows: int) -> tuple[DataFrame, DataFrame]:
         """The points with their ``cell``, and the centre and ``radius`` of each occupied cell."""
-        ticket = below(cell_rows, "id", F.lit(cell_rows))
         # However small a group is, its first point becomes a centre.
         firsts = [group[1] for group in points.groupBy("_group").min("id").collect()]
-        ticket = F.when(F.col("id").isin(firsts), 0).otherwise(ticket)
+        ticket = F.when(F.col("id").isin(firsts), 0).otherwise(_ticket(cell_rows))
         sample = materialize(points.where(ticket < _KMEANS_ROWS_PER_CELL))
-        centres = sample.where(ticket == 0)
+        # Fresh ids keep the next level's tickets independent of those that chose these cells.
+        centres = sample.where(ticket == 0).withColumn("id", F.xxhash64("id"))
         mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))), "float32")
         for _ in range(_KMEANS_STEPS):
             means = self._assign(sample, centres).groupBy("cell", "_group").agg(mean.alias("mean"))
-            # Fresh ids keep the next level's tickets independent of those that chose these cells.
-            moved = means.selectExpr("xxhash64(cell)", "_group", "0L", "mean")
-            centres = materialize(moved.toDF(*_POINT))
+            centres = materialize(means.selectExpr("cell", "_group", "0L", "mean").toDF(*_POINT))
         members = materialize(self._assign(points, centres))
         radii = members.groupBy(F.col("cell").alias("id")).agg(F.max("offset").alias("radius"))
         return members, materialize(centres.join(radii, "id"))
@@ -180,25 +201,31 @@ class _Search:
         last = F.coalesce(F.get("neighbours.distance", self.join.count - 1), F.lit(math.inf))
         return nearby.withColumn("_cells", reachable("_group", "_vector", last)).drop("neighbours")
 
-    def _visits_for_recall(
-        self, queries: DataFrame, members: DataFrame, cells: DataFrame
-    ) -> int | None:
-        """How many nearest cells hold nearly all true neighbours; None if too many are needed."""
+    def _visits_for_recall(self, queries: DataFrame, members: DataFrame, cells: DataFrame) -> int:
+        """How many nearest cells hold the wanted share of a sample's true neighbours."""
         sample = top_per_group(queries, ["_group"], [F.xxhash64("id")], _RECALL_SAMPLE)
         sample = materialize(sample.select("id", "_group", "_vector"))
         labelled_by_cell = members.selectExpr("id", "cell AS label", "_group AS cell", "vector")
         truth = self.join.with_queries_broadcast(_visiting_own_group(sample), labelled_by_cell)
-        visit_no = f"coalesce(nullif(array_position(_cells, cell), 0), {2 * _MOST_VISITS})"
-        truth = truth.select(*sample.columns, F.col("neighbours.label").alias("true_cells"))
-        needed = (
-            self._visiting_nearest(truth, cells, _MOST_VISITS)
-            .withColumn("cell", F.explode("true_cells"))
-            .groupBy("_group")
-            .agg(F.percentile(F.expr(visit_no), TARGET_RECALL).alias("visits"))
-        )
-        visits = max((math.ceil(group.visits) for group in needed.collect()), default=0)
-        # With one more occupied cell than neighbours, no query can come up short.
-        return max(visits, self.join.count + 1) if visits <= _MOST_VISITS else None
+        truth = materialize(truth.selectExpr(*sample.columns, "neighbours.label AS true_cells"))
+        horizon = _FIRST_HORIZON
+        while True:
+            visit_no = F.expr(f"coalesce(nullif(array_position(_cells, cell), 0), {horizon + 1})")
+            needed = (
+                self._visiting_nearest(truth, cells, horizon)
+                .withColumn("cell", F.explode("true_cells"))
+                .groupBy("_group")
+                .agg(F.percentile(visit_no, self.recall).alias("visits"))
+            )
+            visits = max((math.ceil(group.visits) for group in needed.collect()), default=0)
+            if visits <= horizon:
+                return visits
+            horizon *= 8
+
+
+def _ticket(cell_rows: int) -> Column:
+    """A point's draw; those with 0 are the first centres."""
+    return below(cell_rows, "id", F.lit(cell_rows))
 
 
 def _visiting_own_group(queries: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from shelfmatch.functions import text
 from shelfmatch.functions.ratings import LABEL, all_ratings, is_rating
 from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.ranking import number_rows
+from shelfmatch.operators.stopping import with_content_words
+from shelfmatch.sources.stop_words import StopWords
 from shelfmatch.sources.workspace import materialize
 
 # 2 ** 14 registers estimate distinct counts with a standard error under 1%.
@@ -75,15 +77,14 @@ def word_frequencies(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return ranked.select(*counts.columns, "frequency_rank")
 
 
-def corpus_sizes(rows: DataFrame, fields: Sequence[str], stop_words: frozenset[str]) -> DataFrame:
+def corpus_sizes(rows: DataFrame, fields: Sequence[str], stop_words: StopWords) -> DataFrame:
     """Each field's exact ``n_tokens`` and estimated distinct texts, words and 1-3-grams.
 
     One pass fills a few HyperLogLog sketches. N-grams are hashed, never built or shuffled.
     """
-    tokenized = by_field(rows, fields).select(
-        "field",
-        F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"),
-        text.without_words(text.word_tokens("text"), stop_words).alias("tokens"),
+    texts = by_field(rows, fields)
+    tokenized = with_content_words(texts, stop_words, tokens=text.word_tokens("text")).select(
+        "field", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"), "tokens"
     )
     places = tokenized.select("*", F.posexplode_outer("tokens").alias("place", "first")).selectExpr(
         "field",

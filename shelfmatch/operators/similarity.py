@@ -14,6 +14,7 @@ from shelfmatch.functions.ratings import LABEL, RATINGS, is_rating
 from shelfmatch.functions.vectors import ratio, snap_to_zero
 from shelfmatch.operators.tfidf import SIDES, Vocabulary
 from shelfmatch.sources.settings import read_settings, write_settings
+from shelfmatch.sources.stop_words import StopWords
 
 _OVERLAP = (
     "sqrt(sum(query_weight * query_weight)) AS query_length",
@@ -37,6 +38,19 @@ def term_weights(vocabulary: Vocabulary, pairs: DataFrame, key: Sequence[str]) -
     )
 
 
+def term_maps(vocabulary: Vocabulary, pairs: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each side, a map from its terms to their ``count`` and unit-length ``weight``."""
+
+    def side_map(side: str) -> Column:
+        weight = f"{side}_weight"
+        entry = f"if({weight} IS NULL, NULL, (term, ({side}_count AS count, {weight} AS weight)))"
+        raw = f"map_from_entries(sort_array(collect_list({entry})))"
+        unit = f"(v.count, v.weight / sqrt(sum({weight} * {weight})) AS weight)"
+        return F.expr(f"transform_values({raw}, (k, v) -> {unit}) AS {side}")
+
+    return vocabulary.raw_weights(pairs, key).groupBy(*key).agg(*map(side_map, SIDES))
+
+
 def pair_vectors(vocabulary: Vocabulary, pairs: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each pair as sparse ``entries`` of ascending ``index`` and ``weight``, with similarities.
 
@@ -127,6 +141,20 @@ def rating_means(similarities: DataFrame, measures: Sequence[str]) -> DataFrame:
     return moments.select("rating", "n_pairs", *reported)
 
 
+def rating_boundaries(cosines: DataFrame) -> dict[int, float]:
+    """For each rating, the midpoint of its mean ``cosine`` and that of the rating below."""
+    means = dict(cosines.where(is_rating()).groupBy(F.col(LABEL).cast("int")).avg("cosine").collect())
+    return {r: (means[r - 1] + means[r]) / 2 for r in sorted(means) if r - 1 in means}
+
+
+def rating_above(cosine: Column, boundaries: dict[int, float]) -> Column:
+    """The highest rating whose boundary the cosine exceeds. Boundaries need not ascend."""
+    prediction = F.lit(RATINGS[0])
+    for rating, boundary in sorted(boundaries.items()):
+        prediction = F.when(cosine > boundary, rating).otherwise(prediction)
+    return prediction
+
+
 @dataclass(frozen=True)
 class ThresholdModel:
     """Rates a pair by the highest rating whose cosine boundary it exceeds."""
@@ -135,17 +163,11 @@ class ThresholdModel:
     boundaries: dict[int, float]
 
     @classmethod
-    def fit(cls, pairs: DataFrame, stop_words: frozenset[str]) -> "ThresholdModel":
+    def fit(cls, pairs: DataFrame, stop_words: StopWords) -> "ThresholdModel":
         """Put each boundary midway between the mean cosines of two adjacent ratings."""
         vocabulary = Vocabulary.fit(pairs, stop_words)
         cosines = pair_similarities(vocabulary, pairs.where(is_rating()), ["id", LABEL])
-        means = dict(cosines.groupBy(LABEL).avg("cosine").collect())
-        boundaries = {
-            rating: (means[rating - 1] + means[rating]) / 2
-            for rating in means
-            if rating - 1 in means
-        }
-        return cls(vocabulary, boundaries)
+        return cls(vocabulary, rating_boundaries(cosines))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ThresholdModel":
@@ -160,10 +182,8 @@ class ThresholdModel:
         write_settings(self.vocabulary.terms.sparkSession, f"{path}/boundaries", self.boundaries)
 
     def predict(self, pairs: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-        """``cosine`` and ``prediction`` of each pair. Boundaries need not ascend."""
-        prediction = F.lit(RATINGS[0])
-        for rating, boundary in sorted(self.boundaries.items()):
-            prediction = F.when(F.col("cosine") > boundary, rating).otherwise(prediction)
+        """``cosine`` and ``prediction`` of each pair."""
+        prediction = rating_above(F.col("cosine"), self.boundaries)
         similarities = pair_similarities(self.vocabulary, pairs, key)
         return similarities.select(*key, "cosine", prediction.alias("prediction"))
 

@@ -16,17 +16,13 @@ _SEGMENTS = "part int, start bigint, data binary"
 
 
 def sum_partitions(
-    rows: DataFrame,
-    summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-    size: int,
-    partitions: int | None = None,
+    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:
     """Add up the ``size`` numbers that ``summarize`` gives for each partition of stored rows.
 
     With many partitions the executors add them in a tree, segment by segment, so that neither a
     task nor the application receives more than a fixed amount. Sums run in partition order and
-    are repeatable. For rows that are not stored, estimate their ``partitions``: asking Spark
-    would run their shuffles an extra time.
+    are repeatable.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +39,7 @@ def sum_partitions(
         part, start = ordered["part"][0].as_py(), ordered["start"][0].as_py()
         return pa.Table.from_batches([_segment(part // FAN_IN, start, total)])
 
-    parts = partitions or rows.rdd.getNumPartitions()
+    parts = rows.rdd.getNumPartitions()
     segments = rows.mapInArrow(emit, _SEGMENTS)
     while parts > 1 and parts * size * 8 > COLLECT_BYTES:
         siblings = F.floor(F.col("part") / FAN_IN)

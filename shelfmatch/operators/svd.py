@@ -14,6 +14,7 @@ This takes about four passes, where ARPACK behind ``RowMatrix.computeSVD`` takes
 and holds all directions in one process.
 """
 
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.convergence import NotConverged
 from shelfmatch.functions import matrices
 from shelfmatch.functions.matrices import SparseRows, Triangle
 from shelfmatch.operators.summation import sum_partitions
@@ -31,7 +33,6 @@ from shelfmatch.sources.workspace import materialize
 
 SKETCH_WIDTH = 2048
 NEGLIGIBLE = 1e-4
-MAX_ITERATIONS = 12
 
 _CHUNK_ROWS = 1 << 17
 _BATCH_COLUMNS = 1 << 12
@@ -46,12 +47,14 @@ class Accuracy(NamedTuple):
 
     ``spare`` is the share of extra directions carried along, which makes the last wanted ones
     settle sooner. Iteration ends once a step raises no singular value by more than ``gain`` of
-    itself, and none of the first ten by more than ``leading_gain``.
+    itself, and none of the first ten by more than ``leading_gain``. A fit that needs more than
+    ``iterations`` steps ends there with a warning.
     """
 
     spare: float
     gain: float
     leading_gain: float
+    iterations: int = 30
 
 
 FOR_VALUES = Accuracy(spare=0.7, gain=0.004, leading_gain=0.001)
@@ -81,13 +84,15 @@ class TruncatedSvd:
             raise ValueError("components must be at least 1")
         left, width = _start_from_sketch(rows, 16 + int(components * (1 + accuracy.spare)))
         operands = rows.select(F.struct("entries").alias("entries"))
-        for _ in range(MAX_ITERATIONS):
+        for _ in range(accuracy.iterations):
             basis = VectorTable(_transposed_product(operands, left, width), width, usage="usage")
             estimates, axes = _principal_axes(_gram(basis.vectors, width))
             orthonormal = axes / estimates
 
             operands = basis.supply(rows, key).select("entries")
-            count, sums, products = _moments(operands, basis, basis.partitions_after(rows))
+            if not basis.is_broadcast:
+                operands = materialize(operands)
+            count, sums, products = _moments(operands, basis)
             values, axes = _principal_axes(orthonormal.T @ products @ orthonormal)
             rotation = orthonormal @ axes
 
@@ -97,6 +102,9 @@ class TruncatedSvd:
                 break
             to_left = (rotation / values).astype(np.float32)
             left, width = _rotated(basis.multiplier(np.float32), to_left), len(values)
+        else:
+            message = f"singular values still rose by up to {gains.max():.2%} in the last step"
+            warnings.warn(message, NotConverged, stacklevel=2)
 
         values, rotation = values[:rank], rotation[:, :rank]
         means = sums @ rotation / max(count, 1)
@@ -129,17 +137,14 @@ def _start_from_sketch(rows: DataFrame, width: int) -> tuple[LeftVectors, int]:
     """A function that gives up to ``width`` orthonormal left vectors, and how many it gives."""
     masses = rows.select(F.inline("entries")).groupBy("index").agg(F.expr("sum(weight * weight) m"))
     by_mass = masses.orderBy(F.round("m", 6).desc(), "index").select("index")
-    heaviest = [row["index"] for row in by_mass.take(SKETCH_WIDTH + 1)]
-    size = max(1, min(len(heaviest), SKETCH_WIDTH))
-    if len(heaviest) > SKETCH_WIDTH:
-        heaviest = heaviest[: SKETCH_WIDTH * 3 // 4]
-    own = np.sort(np.array(heaviest, np.int64))
+    own = np.sort(np.array(by_mass.take(SKETCH_WIDTH * 3 // 4), np.int64).ravel())
+    size = len(own) + SKETCH_WIDTH // 4
 
     def fold(entries: pa.Array) -> SparseRows:
         sparse = SparseRows.from_arrow(entries)
         places, is_own = matrices.locate(own, sparse.indices)
         hashes = ((sparse.indices.astype(np.uint64) * _HASH_MULTIPLIER) >> 33).astype(np.int64)
-        shared = len(own) + (hashes >> 1) % max(1, size - len(own))
+        shared = len(own) + (hashes >> 1) % (size - len(own))
         signs = np.where(is_own | (hashes & 1 == 0), 1.0, -1.0)
         return SparseRows(sparse.lengths, np.where(is_own, places, shared), sparse.weights * signs)
 
@@ -229,9 +234,7 @@ def _gram(vectors: DataFrame, width: int) -> np.ndarray:
     return sum_partitions(vectors.select("vector"), summarize, width**2).reshape(width, width)
 
 
-def _moments(
-    operands: DataFrame, basis: VectorTable, partitions: int
-) -> tuple[float, np.ndarray, np.ndarray]:
+def _moments(operands: DataFrame, basis: VectorTable) -> tuple[float, np.ndarray, np.ndarray]:
     """Row count, sums and cross products of the rows' coordinates in the basis."""
     multiply, size = basis.multiplier(), basis.width + 1
 
@@ -239,7 +242,7 @@ def _moments(
         blocks = (np.insert(multiply(batch["entries"]), 0, 1.0, axis=1) for batch in batches)
         return sum((block.T @ block for block in blocks), np.zeros((size, size)))
 
-    moments = sum_partitions(operands, summarize, size**2, partitions).reshape(size, size)
+    moments = sum_partitions(operands, summarize, size**2).reshape(size, size)
     return moments[0, 0], moments[0, 1:], moments[1:, 1:]
 
 

@@ -1,12 +1,13 @@
 """The synonym dictionary that augmentation draws on."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.text import is_listed
 from shelfmatch.operators.lookup import LookupTable
+from shelfmatch.operators.stopping import with_content_words
+from shelfmatch.sources.stop_words import StopWords
 from shelfmatch.sources.tables import Tables
 from shelfmatch.sources.workspace import materialize
 
@@ -36,11 +37,10 @@ class SynonymDictionary:
     the word, its first synonym, that one's first synonym and so on, up to a repeat or a null.
     """
 
-    def __init__(self, thesaurus: DataFrame, protected_words: Collection[str] = ()):
+    def __init__(self, thesaurus: DataFrame, protected: StopWords = StopWords(frozenset())):
         lists = materialize(synonym_lists(thesaurus))
-        self.entries = _with_chains(lists).withColumn(
-            "replaceable", ~is_listed(F.col("word"), protected_words)
-        )
+        entries = with_content_words(_with_chains(lists), protected, replaceable=F.array("word"))
+        self.entries = entries.withColumn("replaceable", F.size("replaceable") > 0)
 
     @classmethod
     def from_tables(cls, tables: Tables) -> "SynonymDictionary":

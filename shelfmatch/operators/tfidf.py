@@ -15,36 +15,41 @@ from pyspark.sql import functions as F
 from shelfmatch.functions import text
 from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.ranking import number_rows
-from shelfmatch.sources.settings import read_settings, write_settings
+from shelfmatch.operators.stopping import with_content_words
+from shelfmatch.sources.stop_words import StopWords
 from shelfmatch.sources.workspace import materialize, spread
 
 SIDES = {"query": "query", "title": "product_title"}
 LONGEST_NGRAM = 3
 
 
-def index_tokens(column: Column | str, stop_words: frozenset[str]) -> Column:
-    """The tokens that terms are made of: lower-cased, without accents and without stop words."""
-    return text.without_words(text.folded_tokens(column), stop_words)
-
-
 def text_terms(
-    rows: DataFrame, texts: Sequence[str], stop_words: frozenset[str], keep: Sequence[str] = ()
+    rows: DataFrame, texts: Sequence[str], stop_words: StopWords, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row of ``text_no`` and ``terms`` for each text. N-grams bridge dropped stop words."""
-    return (
-        rows.select(*keep, F.posexplode(F.array(*texts)).alias("text_no", "text"))
-        .select(*keep, "text_no", index_tokens("text", stop_words).alias("tokens"))
-        .select(*keep, "text_no", text.ngrams(F.col("tokens"), LONGEST_NGRAM).alias("terms"))
+    """One row of ``text_no`` and ``terms`` for each text.
+
+    Terms are n-grams of lower-cased tokens without accents, and bridge dropped stop words.
+    """
+    each = rows.select(*keep, F.posexplode(F.array(*texts)).alias("text_no", "text"))
+    return with_content_words(each, stop_words, tokens=text.folded_tokens("text")).select(
+        *keep, "text_no", text.ngrams(F.col("tokens"), LONGEST_NGRAM).alias("terms")
     )
 
 
 def document_frequencies(
-    pairs: DataFrame, stop_words: frozenset[str], weight: Column | int = 1
+    pairs: DataFrame, stop_words: StopWords, weight: Column | int = 1
 ) -> DataFrame:
-    """``term`` and ``df``: the queries and titles that hold it, each counting ``weight`` times."""
-    weighted = pairs.withColumn("weight", F.lit(weight))
+    """``term`` and ``df``: the queries and titles that hold it, each counting ``weight`` times.
+
+    Queries and titles recur, so each distinct text is tokenized once.
+    """
+    texts = (
+        pairs.select(F.explode(F.array(*SIDES.values())).alias("raw"), F.lit(weight).alias("weight"))
+        .groupBy("raw")
+        .agg(F.sum("weight").alias("weight"))
+    )
     return (
-        text_terms(weighted, list(SIDES.values()), stop_words, ["weight"])
+        text_terms(texts, ["raw"], stop_words, ["weight"])
         .select("weight", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
         .agg(F.sum("weight").alias("df"))
@@ -66,13 +71,13 @@ class Vocabulary:
     """Fitted ``terms`` (``term``, ``df``, ``idf`` and, once numbered, ``term_no``)."""
 
     terms: DataFrame
-    stop_words: frozenset[str]
+    stop_words: StopWords
 
     @classmethod
     def fit(
         cls,
         pairs: DataFrame,
-        stop_words: frozenset[str],
+        stop_words: StopWords,
         min_df: int = 7,
         max_df_share: float = 1.0,
         numbered: bool = False,
@@ -99,14 +104,12 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """Read a vocabulary written by :meth:`save`."""
-        stop_words = frozenset(read_settings(spark, f"{path}/settings")["stop_words"])
-        return cls(spark.read.parquet(f"{path}/terms"), stop_words)
+        return cls(spark.read.parquet(f"{path}/terms"), StopWords.load(spark, f"{path}/stop_words"))
 
     def save(self, path: str) -> None:
         """Write the terms and their stop words to a new folder."""
         self.terms.write.parquet(f"{path}/terms")
-        settings = {"stop_words": sorted(self.stop_words)}
-        write_settings(self.terms.sparkSession, f"{path}/settings", settings)
+        self.stop_words.save(self.terms.sparkSession, f"{path}/stop_words")
 
     @cached_property
     def lookup(self) -> LookupTable:

@@ -6,63 +6,99 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from shelfmatch.functions.matrices import SparseRows, to_matrix
+from shelfmatch.functions.draws import below
+from shelfmatch.functions.matrices import SparseRows, to_matrix, to_vectors
 from shelfmatch.operators.lookup import LookupTable
+from shelfmatch.sources.workspace import materialize, spread
+
+BLOCK_ENTRIES = 1 << 17
+
+# A row's product takes as much room in a task as this many vectors.
+_ENTRIES_PER_PRODUCT = 2
 
 
 class VectorTable:
     """Rows of ``index`` and ``vector``, the most used of them broadcast as one matrix.
 
-    Vectors beyond the broadcast budget reach the rows that need them through a join.
+    For the vectors beyond the broadcast budget, the sparse rows are dealt into blocks of about
+    :data:`BLOCK_ENTRIES` entries. A vector goes once to each block that uses it, and is multiplied
+    there.
     """
 
     def __init__(self, vectors: DataFrame, width: int, usage: str | DataFrame):
         self.vectors = vectors
         self.width = width
         self._lookup = LookupTable.measure(vectors, "index", usage)
-        head = self._lookup.head.select("index", "vector").toArrow()
-        order = np.argsort(head["index"].to_numpy())
-        self._head = vectors.sparkSession.sparkContext.broadcast(
-            (head["index"].to_numpy()[order], to_matrix(head["vector"], width, np.float32)[order])
-        )
+        head = _as_matrix(self._lookup.head.select("index", "vector").toArrow(), width)
+        self._head = vectors.sparkSession.sparkContext.broadcast(head)
 
-    def supply(self, rows: DataFrame, key: Sequence[str], column: str = "entries") -> DataFrame:
-        """Turn a column of sparse rows into the operand that :meth:`multiplier` takes.
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether every vector is in the broadcast matrix, so that :meth:`supply` costs nothing."""
+        return self._lookup.tail is None
 
-        The operand is a struct of the ``entries`` and, if needed, their vectors from the tail.
-        """
-        entries = F.col(column).alias("entries")
-        if self._lookup.tail is None:
-            return rows.withColumn(column, F.struct(entries))
-        keyed = rows.withColumn("_key", F.struct(*key))
-        fetched = (
-            self._lookup.join_tail(keyed.select("_key", F.inline(column)))
-            .groupBy("_key")
-            .agg(F.sort_array(F.collect_list(F.struct("index", "weight", "vector"))).alias("tail"))
-        )
-        supplied = keyed.join(fetched.hint("merge"), "_key", "left")
-        return supplied.withColumn(column, F.struct(entries, "tail")).select(*rows.columns)
+    def supply(
+        self, rows: DataFrame, key: Sequence[str], columns: Sequence[str] = ("entries",)
+    ) -> DataFrame:
+        """Turn columns of sparse rows into the operands that :meth:`multiplier` takes.
 
-    def partitions_after(self, rows: DataFrame) -> int:
-        """About how many partitions :meth:`supply` makes of stored rows."""
-        if self._lookup.tail is None:
-            return rows.rdd.getNumPartitions()
-        return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        An operand is a struct of the ``entries`` and, if needed, their product with the ``tail``.
+        """
+        if self.is_broadcast:
+            return rows.withColumns({name: F.struct(F.col(name).alias("entries")) for name in columns})
+        operands = {
+            name: F.struct(F.col(name).alias("entries"), F.col(f"_{name}_tail").alias("tail"))
+            for name in columns
+        }
+        multiplied = self._with_tail_products(materialize(rows), key, columns)
+        return multiplied.withColumns(operands).select(*rows.columns)
 
     def multiplier(self, dtype=np.float64) -> Callable[[pa.StructArray], np.ndarray]:
         """A function for tasks: each operand's sum of weight times vector; unknown ones add 0."""
         head, width = self._head, self.width
 
         def multiply(operands: pa.StructArray) -> np.ndarray:
-            indices, matrix = head.value
-            rows = SparseRows.from_arrow(operands.field("entries"))
-            product = rows.restricted_to(indices).times(matrix, dtype)
+            product = _product(operands.field("entries"), *head.value, dtype)
             if "tail" in operands.type.names:
-                tail = operands.field("tail")
-                vectors = to_matrix(tail.flatten().field("vector"), width, np.float32)
-                rows = SparseRows.from_arrow(tail)._replace(indices=np.arange(len(vectors)))
-                product += rows.times(vectors, dtype)
+                product += to_matrix(operands.field("tail"), width, dtype)
             return product
 
         return multiply
+
+    def _with_tail_products(
+        self, rows: DataFrame, key: Sequence[str], columns: Sequence[str]
+    ) -> DataFrame:
+        width, used = self.width, F.concat(*[F.col(name)["index"] for name in columns])
+        load = rows.agg(F.sum(F.size(used) + _ENTRIES_PER_PRODUCT * len(columns))).first()[0]
+        blocked = rows.withColumn("_block", below(1 + (load or 0) // BLOCK_ENTRIES, *key))
+        wanted = blocked.select(F.col("_block").alias("block"), F.explode(used).alias("index"))
+        sent = self._lookup.join_tail(wanted, distinct=True).select("block", "index", "vector")
+
+        def multiply_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
+            table = _as_matrix(vectors, width)
+            for name in columns:
+                product = to_vectors(_product(block[name], *table))
+                block = block.append_column(f"_{name}_tail", product)
+            return block.drop_columns("_block")
+
+        products = [StructField(f"_{name}_tail", ArrayType(DoubleType())) for name in columns]
+        return (
+            spread(blocked, "_block")
+            .groupBy("_block")
+            .cogroup(spread(sent, "block").groupBy("block"))
+            .applyInArrow(multiply_block, StructType([*rows.schema, *products]))
+        )
+
+
+def _as_matrix(vectors: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending indices, and their vectors as the rows of a matrix."""
+    order = np.argsort(vectors["index"].to_numpy())
+    return vectors["index"].to_numpy()[order], to_matrix(vectors["vector"], width, np.float32)[order]
+
+
+def _product(
+    entries: pa.Array, indices: np.ndarray, matrix: np.ndarray, dtype=np.float64
+) -> np.ndarray:
+    return SparseRows.from_arrow(entries).restricted_to(indices).times(matrix, dtype)

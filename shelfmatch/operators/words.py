@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from shelfmatch.functions import text
 from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.ranking import running_sums
+from shelfmatch.operators.stopping import with_content_words
 from shelfmatch.sources.schemas import TEXT_COLUMNS
+from shelfmatch.sources.stop_words import StopWords
 
 UNKNOWN = "UNK"
 UNKNOWN_NO = 0
 
 
-def pair_corpus(pairs: DataFrame, stop_words: frozenset[str]) -> DataFrame:
+def pair_corpus(pairs: DataFrame, stop_words: StopWords) -> DataFrame:
     """Replace query, title and description by their word ``tokens``, without stop words."""
-    tokens = text.without_words(text.word_tokens(F.concat_ws(" ", *TEXT_COLUMNS)), stop_words)
-    return pairs.withColumn("tokens", tokens).drop(*TEXT_COLUMNS)
+    tokens = text.word_tokens(F.concat_ws(" ", *TEXT_COLUMNS))
+    return with_content_words(pairs, stop_words, tokens=tokens).drop(*TEXT_COLUMNS)
 
 
 def each_token(corpus: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from shelfmatch.functions import text
 from shelfmatch.functions.ratings import LABEL
 from shelfmatch.functions.stemming import stem_of
 from shelfmatch.operators import words
-from shelfmatch.operators.cleaning import Mode, TextCleaner, in_place, map_texts
+from shelfmatch.operators.cleaning import RAW_TO_CLEAN, Mode, TextCleaner, in_place, map_texts
 from shelfmatch.operators.concurrency import run_together
 from shelfmatch.operators.lemmas import lemma_table
 from shelfmatch.operators.ranking import first_per_group
+from shelfmatch.operators.stopping import with_content_words
 from shelfmatch.sources import csv_files
 from shelfmatch.sources.schemas import CLEAN_COLUMNS, TEXT_COLUMNS
 from shelfmatch.sources.tables import Tables, tag_sources
@@ -26,17 +27,22 @@ def clean_csv(
     input_path: str,
     output: str | None = None,
     mode: Mode = Mode.FOR_MODEL,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Clean any CSV of pairs, with or without labels, using the word lists in ``data_dir``.
 
-    The output defaults to ``preprocessed_<name>`` beside the input.
+    A file that has been cleaned before is continued from its cleaned columns. The output defaults
+    to ``preprocessed_<name>`` beside the input. Without ``multi_line``, no text may hold a line
+    break, and a large file is read by many tasks.
     """
     parent, slash, name = input_path.rstrip("/").rpartition("/")
-    pairs = csv_files.read_pairs(spark, input_path)
+    pairs = csv_files.read_pairs(spark, input_path, multi_line=multi_line)
+    columns = {new if new in pairs.columns else raw: new for raw, new in RAW_TO_CLEAN.items()}
     if mode is Mode.FOR_MODEL:
         pairs = pairs.distinct()
     cleaner = TextCleaner.from_tables(Tables(spark, data_dir))
-    return _publish(cleaner.clean(pairs, mode), output or f"{parent}{slash}preprocessed_{name}")
+    cleaned = cleaner.clean(pairs, mode, columns)
+    return _publish(cleaned, output or f"{parent}{slash}preprocessed_{name}")
 
 
 def clean_pairs_for_model(
@@ -87,13 +93,10 @@ def letters_only_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_query_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first judgment of each query and title, however they are spelled or punctuated."""
     tables = Tables(spark, data_dir)
-    wordings = [
-        F.array_join(text.without_words(text.word_tokens(column), tables.stop_words()), " ")
-        for column in MODEL_TEXTS
-    ]
+    wordings = {f"{column}_words": text.word_tokens(column) for column in MODEL_TEXTS}
     return (
-        tables.train_pairs()
-        .groupBy(*wordings)
+        with_content_words(tables.train_pairs(), tables.stop_words(), **wordings)
+        .groupBy(*[F.array_join(column, " ") for column in wordings])
         .agg(F.min(F.struct("id", *MODEL_TEXTS, LABEL)).alias("first"), F.count("*").alias("n_ids"))
         .select("first.*", "n_ids")
     )

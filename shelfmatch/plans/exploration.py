@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from shelfmatch.functions import text
 from shelfmatch.functions.ratings import LABEL, RATINGS, is_rating
 from shelfmatch.operators import profiling
+from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.ranking import number_rows
 from shelfmatch.sources.schemas import TEXT_COLUMNS
 from shelfmatch.sources.tables import Tables
+from shelfmatch.sources.workspace import materialize
 
 TOP_TITLES = 385
 
@@ -63,7 +65,8 @@ def multi_query_products(spark: SparkSession, data_dir: str, limit: int = TOP_TI
     counts = profiling.value_counts(pairs, "product_title", "query")
     shared = profiling.most_frequent(counts, "product_title", limit).where("n_partners >= 2")
     judgments = (
-        pairs.join(F.broadcast(shared), "product_title")
+        LookupTable.measure(materialize(shared), "product_title", usage="n_rows")
+        .join(pairs)
         .selectExpr("id", "product_title", "n_partners AS n_queries", "query", LABEL)
         .distinct()
     )

@@ -97,6 +97,11 @@ class TrainingSetBuilder:
 
         return self._stage("training_set", self.label, build, _COPIES)
 
+    def wordings(self) -> DataFrame:
+        """``id``, ``copy_no``, rating, ``query`` and ``product_title`` of the training set."""
+        stored = self.training_set().drop(CLEAN_DESCRIPTION)
+        return stored.toDF("id", "copy_no", LABEL, "query", "product_title")
+
     @cached_property
     def _cleaner(self) -> TextCleaner:
         return TextCleaner.from_tables(self.tables)
@@ -161,11 +166,13 @@ def build_augmented_training_set(
     )
 
 
-def augmented_rating_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def augmented_rating_balance(
+    spark: SparkSession, data_dir: str, intensities: Mapping[int, Intensity] = DEFAULT_INTENSITIES
+) -> DataFrame:
     """Show how far augmentation evens out the ratings among the wordings that models learn from."""
     tables = Tables(spark, data_dir)
     counts = (
-        augmented_wordings(tables, TextCleaner.from_tables(tables))
+        augmented_wordings(tables, TextCleaner.from_tables(tables), intensities)
         .groupBy(F.col(LABEL).alias("rating"))
         .agg(F.expr("count_if(copy_no = 0) AS n_before"), F.expr("count(*) AS n_after"))
     )
@@ -173,14 +180,9 @@ def augmented_rating_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("*", *shares)
 
 
-def stored_wordings(spark: SparkSession, output: str) -> DataFrame:
-    """``id``, ``copy_no``, rating, ``query`` and ``product_title`` of a stored training set."""
-    path = VersionedFolder(spark, f"{output}/training_set").current()
-    stored = csv_files.read_files(spark, path, _COPIES, multi_line=False)
-    return stored.drop(CLEAN_DESCRIPTION).toDF("id", "copy_no", LABEL, "query", "product_title")
-
-
-def augmented_wordings(tables: Tables, cleaner: TextCleaner) -> DataFrame:
+def augmented_wordings(
+    tables: Tables, cleaner: TextCleaner, intensities: Mapping[int, Intensity] = DEFAULT_INTENSITIES
+) -> DataFrame:
     """The training set's distinct ``id``, ``query`` and ``product_title``, with ``copy_no``.
 
     Titles are edited independently of descriptions, so this equals the stored set without them.
@@ -189,7 +191,8 @@ def augmented_wordings(tables: Tables, cleaner: TextCleaner) -> DataFrame:
     texts = {"query": CLEAN_QUERY, "product_title": CLEAN_TITLE}
     pairs = cleaner.clean(_accepted_pairs(tables), Mode.FOR_AUGMENTATION, texts)
     pairs = pairs.select("id", LABEL, *texts.values())
-    copies = augment_ratings(pairs, [CLEAN_TITLE], SynonymDictionary.from_tables(tables))
+    synonyms = SynonymDictionary.from_tables(tables)
+    copies = augment_ratings(pairs, [CLEAN_TITLE], synonyms, intensities)
     wordings = _distinct_cleaned(copies, cleaner, list(texts.values()))
     return wordings.toDF("id", "copy_no", LABEL, *texts)
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.functions.text import folded_tokens
 from shelfmatch.operators import embeddings, words
-from shelfmatch.operators.tfidf import SIDES, Vocabulary, index_tokens
+from shelfmatch.operators.stopping import with_content_words
+from shelfmatch.operators.tfidf import SIDES, Vocabulary
 from shelfmatch.sources.schemas import WORD_VECTOR_WIDTH
 from shelfmatch.sources.tables import Tables, tag_sources
 from shelfmatch.sources.versioned import save_table
-from shelfmatch.sources.workspace import materialize, output_folder
+from shelfmatch.sources.workspace import materialize, output_folder, spread
 
 # Words in at least this many queries and titles are weighted by their own IDF.
 IDF_MIN_DF = 3
@@ -87,5 +89,6 @@ def _embedded_texts(tables: Tables) -> tuple[embeddings.TextEmbedder, DataFrame]
     pairs, stop_words = tables.train_pairs(), tables.stop_words()
     vocabulary = Vocabulary.fit(pairs, stop_words, IDF_MIN_DF)
     embedder = embeddings.TextEmbedder(tables.word_vectors(), WORD_VECTOR_WIDTH, vocabulary)
-    tokens = {side: index_tokens(column, stop_words) for side, column in SIDES.items()}
-    return embedder, embedder.prepare(pairs, ["id"], tokens)
+    tokens = {side: folded_tokens(column) for side, column in SIDES.items()}
+    texts = with_content_words(spread(pairs), stop_words, **tokens)
+    return embedder, embedder.prepare(texts, ["id"], list(SIDES))

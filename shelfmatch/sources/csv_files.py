@@ -4,6 +4,9 @@ Spark's defaults trim white space and escape with backslashes. These options fol
 instead: fields with separators, quotes or line breaks are quoted, and quotes are doubled.
 """
 
+import csv
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,8 +44,9 @@ def read_files(
 ) -> DataFrame:
     """Read a file or folder tree with a declared schema; missing text becomes ''.
 
-    A record that does not fit the schema stops the job. Turn ``multi_line`` off for texts known
-    to hold no line breaks, which lets Spark split large files.
+    Of an output location, only the current version is read. A record that does not fit the schema
+    stops the job. Turn ``multi_line`` off for texts known to hold no line breaks, which lets Spark
+    split large files.
     """
     reader = spark.read.schema(schema).options(
         **dialect,
@@ -51,14 +55,22 @@ def read_files(
         enforceSchema=not dialect["header"],
         recursiveFileLookup=True,
     )
-    return reader.csv(path).fillna("")
+    return reader.csv(_current_files(spark, path)).fillna("")
 
 
-def read_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV of pairs; its header line tells whether they carry labels."""
-    header = spark.read.text(path, recursiveFileLookup=True).first()
-    judged = header is not None and LABEL in header.value
-    return read_files(spark, path, schemas.JUDGED_PAIRS if judged else schemas.UNJUDGED_PAIRS)
+def read_pairs(
+    spark: SparkSession, path: str, required: Sequence[str] = (), multi_line: bool = True
+) -> DataFrame:
+    """Read a CSV of raw, cleaned or augmented pairs, whose header picks among declared columns."""
+    declared = StructType.fromDDL(schemas.PAIR_FILE_COLUMNS)
+    lines = spark.read.text(_current_files(spark, path), recursiveFileLookup=True)
+    header = lines.where("_metadata.file_block_start = 0").first()
+    names = next(csv.reader([header.value])) if header else declared.names
+    if unknown := [name for name in names if name not in declared.names]:
+        raise ValueError(f"{path} has the unknown columns {unknown}")
+    if missing := [name for name in required if name not in names]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return read_files(spark, path, StructType([declared[name] for name in names]), CSV, multi_line)
 
 
 def publish_csv(rows: DataFrame, location: str, by_rating: bool = False) -> str:
@@ -70,3 +82,8 @@ def publish_csv(rows: DataFrame, location: str, by_rating: bool = False) -> str:
 def publish_report(summary: DataFrame, location: str) -> str:
     """Publish an aggregate of a few rows as one sorted CSV file for people to read."""
     return publish_csv(summary.repartition(1).sortWithinPartitions(*summary.columns), location)
+
+
+def _current_files(spark: SparkSession, path: str) -> str:
+    versions = VersionedFolder(spark, path).versions()
+    return versions[-1].path if versions else path

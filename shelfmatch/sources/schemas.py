@@ -10,6 +10,11 @@ UNJUDGED_PAIRS = "id bigint, query string, product_title string, product_descrip
 JUDGED_PAIRS = f"{UNJUDGED_PAIRS}, median_relevance int, relevance_variance double"
 CLEAN_TEXTS = ", ".join(f"{column} string" for column in CLEAN_COLUMNS)
 
+# Every column that a CSV of raw, cleaned or augmented pairs can have.
+PAIR_FILE_COLUMNS = (
+    f"{JUDGED_PAIRS}, {CLEAN_TEXTS}, copy_no int, title_edit string, description_edit string"
+)
+
 TABLES = {
     "train_pairs": JUDGED_PAIRS,
     "test_pairs": UNJUDGED_PAIRS,

@@ -1,15 +1,12 @@
 """The input tables of one data folder."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.ratings import is_rating
 from shelfmatch.functions.vectors import is_usable
 from shelfmatch.sources import csv_files, filesystem, schemas
-
-MAX_STOP_WORDS = 50_000
+from shelfmatch.sources.stop_words import StopWords
 
 # Spark does not split files into pieces smaller than this.
 SMALLEST_SPLIT = 4 << 20
@@ -18,12 +15,15 @@ SMALLEST_SPLIT = 4 << 20
 class Tables:
     """Reads ``NAME.parquet`` or, where that is missing, ``NAME.csv`` with its declared schema.
 
-    A table's files are listed once, so all steps of a job see the same rows.
+    A table's files are listed once, so all steps of a job see the same rows. Turn ``multi_line``
+    off for CSV tables whose texts hold no line breaks, so that Spark can split large files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, multi_line: bool = True):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.multi_line = multi_line
+        self._stop_lists: dict[str | None, StopWords] = {}
         self._scans: dict[str, DataFrame] = {}
         self._sizes: dict[str, int] = {}
 
@@ -32,7 +32,9 @@ class Tables:
         if name not in self._scans:
             location, schema = self._location(name), schemas.TABLES[name]
             if location.endswith(".csv"):
-                self._scans[name] = csv_files.read_files(self.spark, location, schema)
+                self._scans[name] = csv_files.read_files(
+                    self.spark, location, schema, multi_line=self.multi_line
+                )
             else:
                 self._scans[name] = self.spark.read.schema(schema).parquet(location)
         return self._scans[name]
@@ -77,19 +79,13 @@ class Tables:
         """The word vectors that are complete."""
         return self.read("word_vectors").where(is_usable("vector", schemas.WORD_VECTOR_WIDTH))
 
-    def stop_words(self, list_name: str | None = None) -> frozenset[str]:
+    def stop_words(self, list_name: str | None = None) -> StopWords:
         """The words of one stop list, or of all lists together."""
-        return frozenset(
-            row.word for row in self._stop_list_rows if list_name in (None, row.list_name)
-        )
-
-    @cached_property
-    def _stop_list_rows(self) -> list:
-        """Stop words become literals in query plans, so their number is capped."""
-        rows = self.read("stop_words").take(MAX_STOP_WORDS + 1)
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"stop_words has more than {MAX_STOP_WORDS} rows")
-        return rows
+        if list_name not in self._stop_lists:
+            words = self.read("stop_words")
+            own = words.where(F.col("list_name") == list_name) if list_name else words
+            self._stop_lists[list_name] = StopWords.of(own)
+        return self._stop_lists[list_name]
 
     def _location(self, name: str) -> str:
         parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmatch.operators.lookup import broadcast_budget, row_bytes
 from shelfmatch.sources import filesystem
 
 _MARKERS = "_complete"
 _SNAPSHOT = "snapshot"
+_PACK = "pack"
 _SEQUENCE = "_sequence"
 
 
@@ -34,9 +36,18 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._known: list[Version] | None = None
+        self._last_number = 0
+
+    def claim(self) -> None:
+        """Be the only writer from now on, so that the folder need not be listed for every write."""
+        self._known, self._last_number = None, self._highest_number()
+        self._known = self.versions()
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
+        if self._known is not None:
+            return list(self._known)
         names = filesystem.child_names(self.spark, f"{self.location}/{_MARKERS}")
         return [Version(name.partition("-")[2], f"{self.location}/{name}") for name in names]
 
@@ -53,12 +64,12 @@ class VersionedFolder:
 
     def publish(self, write: Callable[[str], None], label: str = "run") -> str:
         """Let ``write`` fill a new subfolder, make that the current version and return its path."""
-        names = filesystem.child_names(self.spark, self.location)
-        numbers = [name.partition("-")[0] for name in names]
-        last = max((int(number) for number in numbers if number.isdigit()), default=0)
-        name = f"{last + 1:08d}-{label}"
+        self._last_number = 1 + (self._highest_number() if self._known is None else self._last_number)
+        name = f"{self._last_number:08d}-{label}"
         write(f"{self.location}/{name}")
         filesystem.create_marker(self.spark, f"{self.location}/{_MARKERS}/{name}")
+        if self._known is not None:
+            self._known.append(Version(label, f"{self.location}/{name}"))
         return f"{self.location}/{name}"
 
     def ensure(self, label: str, write: Callable[[str], None]) -> str:
@@ -68,6 +79,11 @@ class VersionedFolder:
             return versions[-1].path
         return self.publish(write, label)
 
+    def _highest_number(self) -> int:
+        """Of any version, complete or not."""
+        numbers = [name.partition("-")[0] for name in filesystem.child_names(self.spark, self.location)]
+        return max((int(number) for number in numbers if number.isdigit()), default=0)
+
 
 def save_table(rows: DataFrame, location: str) -> DataFrame:
     """Publish the rows as Parquet and return them as read back from storage."""
@@ -82,26 +98,47 @@ def load_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 class AppendTable:
-    """A Parquet table that grows by whole batches."""
+    """A Parquet table that grows by whole batches.
+
+    Every ``compact_after`` batches are merged into a pack, as many packs into a larger one, and so
+    on. A read thus opens few folders, and a row is rewritten only a few times.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType | str, compact_after: int = 16
+    ):
         self.folder = VersionedFolder(spark, location)
         self.schema = schema
+        self.compact_after = compact_after
 
     def write(self, rows: DataFrame, label: str = "run") -> None:
         """Add the rows, all or none."""
         self.folder.publish(rows.write.parquet, label)
+        level = 0
+        while len(small := [v for v in self._live() if _level(v) <= level]) >= self.compact_after:
+            level += 1
+            merged = _read(self.folder.spark, self.schema, small)
+            self.folder.publish(merged.write.parquet, f"{_PACK}{level}")
 
-    def read(self, batches: list[Version] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all complete ones."""
-        return _read(self.folder.spark, self.schema, batches or self.folder.versions())
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return _read(self.folder.spark, self.schema, self._live())
+
+    def _live(self) -> list[Version]:
+        """A pack replaces everything smaller that came before it."""
+        live = []
+        for version in self.folder.versions():
+            while live and _level(live[-1]) < _level(version):
+                live.pop()
+            live.append(version)
+        return live
 
 
 class KeyedTable:
     """A Parquet table with one row for each key.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. Every
-    ``compact_after`` upserts the changes are folded into a new snapshot to keep reads cheap.
+    An upsert writes only the changed rows. Every ``compact_after`` upserts the changes are folded
+    into a new snapshot, which is laid out by key so that :meth:`read_for` can skip parts of it.
     """
 
     def __init__(
@@ -120,24 +157,46 @@ class KeyedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Store the first snapshot, unless the table exists already."""
         if not self.folder.versions():
-            self.folder.publish(rows.write.parquet, _SNAPSHOT)
+            self._snapshot(rows)
 
     def write(self, rows: DataFrame, label: str = "run") -> None:
         """Insert the rows or replace those with the same key, all or none."""
         versions = self.folder.versions()
         self.folder.publish(rows.withColumn(_SEQUENCE, F.lit(len(versions))).write.parquet, label)
         if len(_split_at_snapshot(versions)[1]) + 1 >= self.compact_after:
-            self.folder.publish(self.read().write.parquet, _SNAPSHOT)
+            self._snapshot(self.read())
 
     def read(self) -> DataFrame:
         """The newest row of each key."""
+        return self._newest(lambda rows: rows)
+
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """The newest rows of at least the keys in a stored batch, to be joined with it.
+
+        If those keys fit the broadcast budget, the scan reads only their range and drops all other
+        rows, so nothing but the batch's own is shuffled.
+        """
+        keys, first = batch.select(*self.key), F.col(self.key[0])
+        size, low, high = keys.agg(F.sum(row_bytes(keys)), F.min(first), F.max(first)).first()
+        if (size or 0) > broadcast_budget(self.folder.spark):
+            return self.read()
+        return self._newest(
+            lambda rows: rows.where(first.between(low, high)).join(
+                F.broadcast(keys), self.key, "left_semi"
+            )
+        )
+
+    def _snapshot(self, rows: DataFrame) -> None:
+        self.folder.publish(rows.orderBy(*self.key).write.parquet, _SNAPSHOT)
+
+    def _newest(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         spark = self.folder.spark
         snapshot, upserts = _split_at_snapshot(self.folder.versions())
-        base = _read(spark, self.schema, snapshot)
+        base = narrow(_read(spark, self.schema, snapshot))
         if not upserts:
             return base
         values = [column for column in base.columns if column not in self.key]
-        changes = _read(spark, f"{self.schema}, {_SEQUENCE} int", upserts)
+        changes = narrow(_read(spark, f"{self.schema}, {_SEQUENCE} int", upserts))
         newest = (
             changes.groupBy(*self.key)
             .agg(F.max_by(F.struct(*values), _SEQUENCE).alias("newest"))
@@ -148,6 +207,11 @@ class KeyedTable:
         return newest.select(*base.columns)
 
 
+def _level(version: Version) -> int:
+    number = version.label.removeprefix(_PACK)
+    return int(number) if version.label.startswith(_PACK) and number.isdigit() else 0
+
+
 def _split_at_snapshot(versions: list[Version]) -> tuple[list[Version], list[Version]]:
     """The newest snapshot, if there is one, and the upserts since."""
     for place in reversed(range(len(versions))):

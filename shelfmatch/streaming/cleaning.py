@@ -43,7 +43,7 @@ def stream_clean_judgments(
 ) -> DataFrame:
     """Stream the judgment feed through cleaning into the modelling table."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "clean-stream")
-    feed = runner.replay(tables, "judgment_feed", "received_at", folder)
+    feed = runner.replay(tables, "judgment_feed", ["feed_id"], ["id", LABEL, *TEXT_COLUMNS], folder)
     cleaned = CleanJudgments(spark, folder)
     cleaned.follow(feed, TextCleaner.from_tables(tables)).awaitTermination()
     return cleaned.read()

@@ -91,7 +91,8 @@ def stream_query_satisfaction(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "satisfaction-stream")
     satisfaction = QuerySatisfaction(spark, folder)
     satisfaction.train_once(tables)
-    satisfaction.follow(runner.replay(tables, "test_pairs", "id", folder)).awaitTermination()
+    pairs = runner.replay(tables, "test_pairs", ["id"], ["query", "product_title"], folder)
+    satisfaction.follow(pairs).awaitTermination()
     return satisfaction.read()
 
 
@@ -101,5 +102,7 @@ def stream_daily_agreement(
     """Stream the log of scored pairs into daily scores for each model."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "agreement-stream")
     daily = DailyAgreement(spark, folder)
-    daily.follow(runner.replay(tables, "scored_pairs", "scored_at", folder)).awaitTermination()
+    columns = [LABEL, "prediction", "scored_at"]
+    verdicts = runner.replay(tables, "scored_pairs", ["id", "model"], columns, folder)
+    daily.follow(verdicts).awaitTermination()
     return daily.read()

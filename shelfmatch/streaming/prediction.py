@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmatch.functions.ratings import PROBABILITIES
-from shelfmatch.models.rating_model import RatingModel
-from shelfmatch.operators.cleaning import TextCleaner
-from shelfmatch.plans.cleaning import model_texts, modelling_pairs
+from shelfmatch.models.svm import LANDMARKS
+from shelfmatch.plans.cleaning import MODEL_TEXTS
 from shelfmatch.plans.prediction import SUBMITTED_COLUMNS
+from shelfmatch.plans.serving import Scorer, publish
 from shelfmatch.sources.tables import Tables
 from shelfmatch.sources.versioned import AppendTable, VersionedFolder
 from shelfmatch.sources.workspace import output_folder
@@ -26,24 +26,17 @@ class LivePredictions:
             spark, f"{location}/predictions", f"id bigint, prediction int, {probabilities}"
         )
 
-    def train_once(self, tables: Tables) -> None:
-        """Fit and store the model, unless a complete one is stored already."""
-
-        def train(path: str) -> None:
-            cleaner = TextCleaner.from_tables(tables)
-            cleaner.save(f"{path}/cleaner")
-            RatingModel.fit(modelling_pairs(tables, cleaner), tables.stop_words()).save(path)
-
-        self.model.ensure("trained", train)
+    def train_once(self, tables: Tables, landmarks: int = LANDMARKS) -> None:
+        """Fit and publish a model, unless one is published already."""
+        if not self.model.versions():
+            publish(self.model, {"first": Scorer.fit(tables, landmarks)}, "first")
 
     def follow(self, pairs: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume rating a stream of raw pairs with the stored model."""
-        path = self.model.current()
-        cleaner = TextCleaner.load(self.spark, f"{path}/cleaner")
-        model = RatingModel.load(self.spark, path)
+        """Start or resume rating a stream of raw pairs with the published model."""
+        scorer = Scorer.load_published(self.model)
 
         def rate(batch: DataFrame) -> DataFrame:
-            return model.predict(model_texts(batch, cleaner)).select(*SUBMITTED_COLUMNS)
+            return scorer.rate(batch).select(*SUBMITTED_COLUMNS)
 
         return runner.start(pairs, self.table, rate, self.location, interval)
 
@@ -53,11 +46,12 @@ class LivePredictions:
 
 
 def stream_predict_pairs(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, landmarks: int = LANDMARKS
 ) -> DataFrame:
     """Train the kernel model once and stream the test pairs through the stored copy."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "prediction-stream")
     predictions = LivePredictions(spark, folder)
-    predictions.train_once(tables)
-    predictions.follow(runner.replay(tables, "test_pairs", "id", folder)).awaitTermination()
+    predictions.train_once(tables, landmarks)
+    pairs = runner.replay(tables, "test_pairs", ["id"], MODEL_TEXTS, folder)
+    predictions.follow(pairs).awaitTermination()
     return predictions.read()

@@ -1,17 +1,19 @@
 """What all streams share: a folder of arriving files, and sinks that take each batch once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmatch.sources import schemas
+from shelfmatch.sources import filesystem, schemas
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.versioned import AppendTable, KeyedTable, VersionedFolder
-from shelfmatch.sources.workspace import shuffle_width
+from shelfmatch.sources.versioned import AppendTable, KeyedTable
+from shelfmatch.sources.workspace import configured, materialize, shuffle_width
 
+_MAX_FILE_ROWS = 500_000
+_FILES_PER_CORE = 4
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -25,23 +27,33 @@ def arrivals(
     return reader.parquet(folder)
 
 
-def replay(tables: Tables, table: str, order: str, location: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a job from history.
+def replay(
+    tables: Tables,
+    table: str,
+    key: Sequence[str],
+    columns: Sequence[str],
+    location: str,
+    batches: int = 3,
+) -> DataFrame:
+    """Columns of a stored table as a stream of at least several batches, in the table's order.
 
-    The table is landed once, as files that each cover a range of the ``order`` column. Later runs
-    stream the same folder, including any files added to it since.
+    Spark never splits a file between batches, so the rows are first landed as files of bounded
+    size. If the table has changed since the last run, the rows with a new ``key`` are added.
     """
-    spark = tables.spark
-    rows = tables.read(table)
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-
-    def land(path: str) -> None:
-        # The second key splits a value that very many rows share.
-        ranges = rows.repartitionByRange(batches * files_per_batch, order, F.xxhash64("id"))
-        ranges.write.parquet(path)
-
-    landing = VersionedFolder(spark, f"{location}/landing").ensure(table, land)
-    return arrivals(spark, landing, table, files_per_batch)
+    spark, landing = tables.spark, f"{location}/landing"
+    rows, scans = tables.read(table).select(*key, *columns), spark.sparkContext.defaultParallelism
+    size = rows.count()
+    file_rows = min(max(math.ceil(size / batches), 1), _MAX_FILE_ROWS)
+    marker = f"{landing}/_landed/{tables.fingerprint(table)}"
+    if not filesystem.exists(spark, marker):
+        if filesystem.exists(spark, landing):
+            landed = spark.read.schema(rows.schema).parquet(landing).select(*key)
+            rows = rows.join(landed.distinct(), list(key), "left_anti")
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(landing, mode="append")
+        filesystem.create_marker(spark, marker)
+    files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
+    files_per_batch = min(max(files // batches, 1), _FILES_PER_CORE * scans)
+    return arrivals(spark, landing, table, files_per_batch).select(*key, *columns)
 
 
 def start(
@@ -68,21 +80,22 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
+    sink.folder.claim()
+    with configured(stream.sparkSession, _stream_defaults(stream.sparkSession)):
         return writer.option("checkpointLocation", f"{location}/progress").start()
 
 
 def add_to_totals(totals: KeyedTable, increments: DataFrame) -> DataFrame:
     """The new totals of just the keys in ``increments``, whose other columns are all sums."""
     sums = [column for column in increments.columns if column not in totals.key]
-    stored = totals.read().select(*totals.key, F.struct(*sums).alias("stored"))
+    increments = materialize(increments)
+    stored = totals.read_for(increments).select(*totals.key, F.struct(*sums).alias("stored"))
     return increments.join(stored, totals.key, "left").selectExpr(
         *totals.key, *[f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in sums]
     )
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings that a query copies when it starts, for those that the session leaves open.
 
     Rows may repeat arbitrarily late, so the keys seen never expire and are kept on disk. Stateful
@@ -93,11 +106,4 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -153,6 +153,10 @@ class Tfidf:
         query, title = self.sides(pair)
         return len(query.keys() & title) / max(len(query.keys() | title), 1)
 
+    def word_weight(self, pair: dict) -> float:
+        title = self.vector(pair["product_title"])
+        return float(sum(title.get(word, 0) for word in index_tokens(pair["query"], self.stop_words)))
+
     def matrix(self, pairs) -> np.ndarray:
         matrix = np.zeros((len(pairs), 2, len(self.idf)))
         for row, pair in enumerate(pairs):

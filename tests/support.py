@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfmatch.cli import jobs
 from shelfmatch.definitions import sql_definitions
@@ -23,6 +25,15 @@ class Sample:
         self.folder = folder
         self.path = str(folder)
 
+    @classmethod
+    def of_rows(cls, folder: Path, tables: dict[str, list[tuple]]) -> "Sample":
+        """A folder of the given rows, in which all other tables are empty. Needs a session."""
+        for name, columns in TABLES.items():
+            schema = to_arrow_schema(StructType.fromDDL(columns))
+            rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+            pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        return cls(folder)
+
     def table(self, name: str) -> pa.Table:
         return pq.read_table(self.folder / f"{name}.parquet")
 

@@ -1,16 +1,20 @@
 """TF-IDF, similarities, retrieval and the latent space against dense Python versions."""
 
 import math
+import random
 
 import numpy as np
 import pytest
 
+from shelfmatch.cli import jobs
 from shelfmatch.models.features import FeatureSpace
+from shelfmatch.operators.retrieval import best_matches
 from shelfmatch.operators.tfidf import Vocabulary, plain_tfidf
 from shelfmatch.plans import features
+from shelfmatch.sources import stop_words
 from shelfmatch.sources.versioned import VersionedFolder
 from tests import brute_force
-from tests.support import assert_same_rows, grouped, rows_of
+from tests.support import assert_same_rows, grouped, rows_of, run_ahead
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +35,7 @@ def test_vocabulary_is_stored_and_limited_on_both_sides(spark, sample, tfidf, tm
     assert_same_rows(fitted, expected)
 
     loaded = Vocabulary.load(spark, VersionedFolder(spark, f"{tmp_path}/vocabulary").current())
-    assert loaded.stop_words == sample.stop_words()
+    assert loaded.stop_words.listed == sample.stop_words()
     assert_same_rows(loaded.terms, expected)
 
 
@@ -72,12 +76,7 @@ def test_similarities(spark, sample, train, tfidf):
 
 
 def test_weight_of_query_words_in_the_title(spark, sample, train, tfidf):
-    def weight(pair):
-        title = tfidf.vector(pair["product_title"])
-        words = brute_force.index_tokens(pair["query"], tfidf.stop_words)
-        return float(sum(title.get(word, 0) for word in words))
-
-    expected = [(pair["id"], weight(pair)) for pair in train]
+    expected = [(pair["id"], tfidf.word_weight(pair)) for pair in train]
     assert_same_rows(features.query_word_title_weight(spark, sample.path), expected)
 
 
@@ -102,9 +101,9 @@ def test_threshold_ratings(spark, sample, train, tfidf):
     assert_same_rows(features.similarity_threshold_ratings(spark, sample.path), expected)
 
 
-def test_best_titles_equal_a_comparison_of_all_with_all(spark, sample, tfidf):
+def best_of_all_titles(tfidf, pairs):
     queries, titles = (
-        {pair[column]: tfidf.vector(pair[column]) for pair in sample.rows("test_pairs")}
+        {pair[column]: tfidf.vector(pair[column]) for pair in pairs}
         for column in ("query", "product_title")
     )
     expected = []
@@ -114,9 +113,43 @@ def test_best_titles_equal_a_comparison_of_all_with_all(spark, sample, tfidf):
         expected += [
             (query, no, title, cosines[title]) for no, (_, title) in enumerate(best[:10], 1)
         ]
+    return expected
+
+
+def test_best_titles_equal_a_comparison_of_all_with_all(spark, sample, tfidf):
+    expected = best_of_all_titles(tfidf, sample.rows("test_pairs"))
     assert_same_rows(features.best_titles_per_query(spark, sample.path), expected)
 
 
+def test_a_word_in_a_third_of_all_texts_is_searched_in_shards(spark, as_if_large):
+    as_if_large()
+    chance = random.Random(0)
+
+    def text(number):
+        words = [f"w{chance.randrange(40)}" for _ in range(chance.randint(1, 3))]
+        return " ".join(words + ["hot"] * chance.randint(1, 4) * (number % 3 == 0))
+
+    pairs = [{"query": text(number), "product_title": text(number)} for number in range(300)]
+    table = spark.createDataFrame(pairs).coalesce(2).checkpoint()
+    vocabulary = Vocabulary.fit(table, stop_words.StopWords(frozenset()))
+    sides = [table.select(column).distinct() for column in ("query", "product_title")]
+    expected = best_of_all_titles(brute_force.Tfidf(pairs, frozenset()), pairs)
+    assert_same_rows(best_matches(vocabulary, *sides, postings_per_shard=6), expected)
+
+
+def test_a_stop_list_too_long_for_literals_is_joined(spark, tiny, monkeypatch):
+    names = ["tfidf_weights", "dedup_query_title", "clean_pairs_stem_first", "synonym_replacement"]
+    by_name = jobs()
+
+    def results():
+        return run_ahead(lambda name: rows_of(by_name[name](spark, tiny.path)), names)
+
+    listed = results()
+    monkeypatch.setattr(stop_words, "MAX_LITERALS", 5)
+    for name, joined in results().items():
+        assert_same_rows(joined.result(), listed[name].result())
+
+
 def test_textbook_weights_of_four_documents(spark):
     texts = ["cute cat home", "cute cat dog is", "cute cat dog is than", "cute cat cat is home"]
     documents = spark.createDataFrame(list(enumerate(texts)), "id long, text string")

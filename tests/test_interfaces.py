@@ -4,9 +4,10 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from shelfmatch import cli
-from shelfmatch.models.mllib import KappaEvaluator, PairSimilarity
+from shelfmatch.models.mllib import KappaEvaluator, PairSimilarity, QueryWordWeight, TermWeighting
 from shelfmatch.operators.augmentation import Intensity
 from shelfmatch.operators.cleaning import Mode
 from shelfmatch.sources.tables import Tables
@@ -30,6 +31,10 @@ def test_a_job_runs_with_its_options(spark, tiny, tmp_path, capsys):
             "augment_by_rating data --intensities 1:4:0.05,4:1:0.01 --edit-queries",
             {"intensities": {1: Intensity(4, 0.05), 4: Intensity(1, 0.01)}, "edit_queries": True},
         ),
+        (
+            "augmentation_rate_study data --schemes 1:2:0.1 1:4:0.1",
+            {"schemes": [{1: Intensity(2, 0.1)}, {1: Intensity(4, 0.1)}]},
+        ),
         (
             "grid_search_report data --c 1 0.5 --oversampled false --class-weight none balanced",
             {"c": [1, 0.5], "oversampled": [False], "class_weight": [None, "balanced"]},
@@ -46,17 +51,26 @@ def test_an_unknown_choice_is_refused():
         cli.build_parser().parse_args(["clean_csv", "data", "in.csv", "--mode", "eda"])
 
 
-def test_stages_work_in_an_mllib_pipeline(spark, sample):
+def test_stages_are_tuned_within_an_mllib_pipeline(spark, sample):
     measures = ["cosine", "jaccard", "tf_weight"]
+    weighting = TermWeighting(stopWords=sorted(sample.stop_words()))
     pipeline = Pipeline(
         stages=[
-            PairSimilarity(sample.stop_words(), measures, min_df=3),
+            weighting,
+            PairSimilarity(),
+            QueryWordWeight(),
             VectorAssembler(inputCols=measures, outputCol="features"),
             LogisticRegression(labelCol="median_relevance", maxIter=20),
         ]
     )
     pairs = Tables(spark, sample.path).rated_pairs()
-    held_out = pipeline.fit(pairs.where("id % 4 != 0")).transform(pairs.where("id % 4 = 0"))
+    grid = ParamGridBuilder().addGrid(weighting.minDf, [400, 3]).build()
+    tuning = TrainValidationSplit(
+        estimator=pipeline, estimatorParamMaps=grid, evaluator=KappaEvaluator(), seed=0
+    )
+    best = tuning.fit(pairs.where("id % 4 != 0")).bestModel
+    assert best.stages[0].getOrDefault("minDf") == 3
+    held_out = best.transform(pairs.where("id % 4 = 0"))
     verdicts = rows_of(held_out.selectExpr("median_relevance", "int(prediction) AS prediction"))
     assert KappaEvaluator().evaluate(held_out) == pytest.approx(kappa(verdicts))
     assert kappa(verdicts) > 0.3

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shelfmatch.convergence import NotConverged
 from shelfmatch.operators import summation, svd
 
 
@@ -38,6 +39,17 @@ def test_svd_stays_accurate_when_most_columns_share_the_sketch(spark, monkeypatc
     assert fitted.singular_values[:10] == pytest.approx(exact[:10], rel=0.01)
 
 
+def test_svd_of_a_matrix_wider_than_the_sketch_and_a_stop_short_of_it(spark):
+    random = np.random.default_rng(4)
+    matrix = random.random((400, 5_000)) * (random.random((400, 5_000)) < 0.01)
+    rows, exact = sparse_rows(spark, matrix), np.linalg.svd(matrix, compute_uv=False)[:60]
+    fitted = svd.TruncatedSvd.fit(rows, ["id"], components=60)
+    assert fitted.singular_values == pytest.approx(exact, rel=0.05)
+    assert fitted.singular_values[:10] == pytest.approx(exact[:10], rel=0.01)
+    with pytest.warns(NotConverged):
+        svd.TruncatedSvd.fit(rows, ["id"], 60, svd.FOR_VALUES._replace(iterations=1))
+
+
 @pytest.mark.parametrize(("value", "expected"), [(0.0, []), (1.0, [np.sqrt(12)])])
 def test_svd_of_a_constant_matrix(spark, value, expected):
     fitted = svd.TruncatedSvd.fit(sparse_rows(spark, np.full((4, 3), value)), ["id"], components=5)

@@ -6,14 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmatch.models import svm
+from shelfmatch.models.rating_model import BORDER_TASK
 from shelfmatch.operators.neighbours import Layout, nearest_neighbours
 from shelfmatch.operators.oversampling import Oversampler
 from shelfmatch.plans import dense_vectors
+from shelfmatch.sources.tables import Tables
 from tests.brute_force import Points
 from tests.support import assert_same_rows, grouped, rows_of
 
 SCHEMA = "id long, median_relevance int, features array<float>"
-SMALL_CELLS = Layout(task_rows=150, broadcast_cell_rows=25, shuffled_cell_rows=60)
+SMALL_CELLS = Layout(cell_rows=40, task_rows=150)
 
 
 @pytest.fixture(scope="module")
@@ -55,10 +58,7 @@ def test_exact_search(spark, cloud, as_if_large, layout, large, same_label):
     assert_same_rows(list(found.items()), expected)
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_approximate_search_finds_nearly_all(spark, cloud, as_if_large, large):
-    if large:
-        as_if_large(budget=10_000)
+def test_approximate_search_finds_nearly_all_and_the_same_on_any_budget(spark, cloud, as_if_large):
     points, hits = Points(cloud, width=6), []
     found = search(spark, cloud, same_label=True, exact=False, layout=SMALL_CELLS)
     assert found.keys() == points.label.keys()
@@ -68,6 +68,33 @@ def test_approximate_search_finds_nearly_all(spark, cloud, as_if_large, large):
         assert all(points.label[other] == points.label[key] for _, other in neighbours)
         hits += [distance <= truth[-1][0] * (1 + 1e-12) for distance, _ in neighbours]
     assert np.mean(hits) > 0.95
+    as_if_large(budget=10_000)
+    assert search(spark, cloud, same_label=True, exact=False, layout=SMALL_CELLS) == found
+
+
+def test_approximate_search_in_many_cells_of_the_pair_vectors(spark, sample):
+    points = Points(sample.rows("pair_vectors"))
+    table = dense_vectors.rated_points(Tables(spark, sample.path))
+    found = nearest_neighbours(table, table, 4, 64, exact=False, recall=0.93, layout=SMALL_CELLS)
+    hits = [
+        near.distance <= points.nearest(row.id, 4, same_label=False)[-1][0] * (1 + 1e-12)
+        for row in found.collect()
+        for near in row.neighbours
+    ]
+    assert len(hits) == 4 * len(points.ids) and 0.9 < np.mean(hits) < 1
+
+
+def test_points_deep_inside_their_rating_are_never_seeds(spark):
+    """Rating 1 fills a strip left of 0 and rating 4 one right of it."""
+    random = np.random.default_rng(0)
+    places = np.column_stack([random.uniform(-1, 2, 900), random.uniform(0, 1, 900)])
+    labels = np.where(places[:, 0] < 0, 1, 4)
+    rows = list(zip(range(900), labels.tolist(), places.tolist()))
+    points = spark.createDataFrame(rows, SCHEMA).coalesce(2).checkpoint()
+    [border] = svm.train(points, svm.fit_kernel(points, 2), [BORDER_TASK])
+    sampler = Oversampler.at_borders(points, 2, border.is_support("median_relevance"))
+    seeds = [row.seed_id for row in sampler.draw().collect()]
+    assert len(set(seeds)) > 5 and places[seeds, 0].min() > -0.35
 
 
 def test_neighbours_of_all_ratings(spark, sample):

@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from shelfmatch.operators.tfidf import index_tokens
+from shelfmatch.functions.text import folded_tokens, without_words
 from shelfmatch.plans import cleaning
 from shelfmatch.sources.schemas import TEXT_COLUMNS
 from shelfmatch.sources.tables import Tables
@@ -76,4 +76,4 @@ def test_index_tokens(spark, jumbled):
         for row in jumbled.rows("test_pairs")
     ]
     pairs = Tables(spark, jumbled.path).test_pairs()
-    assert_same_rows(pairs.select("id", index_tokens("query", stop_words)), expected)
+    assert_same_rows(pairs.select("id", without_words(folded_tokens("query"), stop_words)), expected)

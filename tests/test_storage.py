@@ -9,7 +9,13 @@ from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.plans import ingestion
 from shelfmatch.sources import csv_files, workspace
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.versioned import KeyedTable, VersionedFolder, load_table, save_table
+from shelfmatch.sources.versioned import (
+    AppendTable,
+    KeyedTable,
+    VersionedFolder,
+    load_table,
+    save_table,
+)
 from tests.support import assert_same_rows, rows_of
 
 
@@ -40,6 +46,30 @@ def test_keyed_table_keeps_the_newest_row_across_compactions(spark, tmp_path):
     assert [version.label for version in table.folder.versions()].count("snapshot") == 2
 
 
+def test_append_table_packs_its_batches_in_tiers(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", compact_after=2)
+    for step in range(7):
+        table.write(spark.range(step, step + 1, numPartitions=1), f"batch{step}")
+        assert sorted(row.id for row in table.read().collect()) == list(range(step + 1))
+    labels = {path.split("/")[-2].partition("-")[2] for path in table.read().inputFiles()}
+    assert labels == {"pack2", "pack1", "batch6"} and table.folder.holds("batch0")
+
+
+def test_a_small_batch_meets_the_store_before_any_shuffle(spark, tmp_path, as_if_large, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.initialize(spark.range(1_000).selectExpr("id", "id AS value"))
+    batch = spark.range(500, 505, 2).checkpoint()
+    as_if_large()
+    table.read_for(batch).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(id,500)" in plan and "LeftSemi" in plan and ") Exchange" not in plan
+
+    table.write(spark.range(502, 510).selectExpr("id", "-id AS value"))
+    assert_same_rows(table.read_for(batch), [(500, 500), (502, -502), (504, -504)])
+    as_if_large(budget=1)
+    assert table.read_for(batch).count() == 1_000
+
+
 def test_ingesting_again_adds_only_new_records(spark, tiny, tmp_path):
     early = tiny.changed(tmp_path / "early", lambda _, table: table[:30])
     output = str(tmp_path / "output")

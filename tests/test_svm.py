@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from shelfmatch.convergence import NotConverged
 from shelfmatch.models import svm
-from shelfmatch.models.kernel import SIDES, KernelClassifier
+from shelfmatch.models.kernel import SIDES, KernelClassifier, KernelMap
 from tests.support import rows_of
 from tests.verdicts import assert_valid_verdicts
 
@@ -78,6 +79,24 @@ def test_unseen_ratings_are_never_predicted_and_weights_favour_rare_ones(rings):
     assert {row["prediction"] for row in weighted} == {3, 4}
 
 
+def test_the_kernel_is_exact_at_its_landmarks_and_closer_with_more():
+    points = np.random.default_rng(0).normal(size=(400, 12))
+    true = np.exp(-np.square(points[:, None] - points).sum(axis=2) / 12)
+    errors = []
+    for count in (10, 50, 250):
+        kernel = KernelMap.radial(points[:count], 1 / 12)
+        mapped = kernel.expand(points)[:, :-1]
+        values = mapped @ np.linalg.solve(kernel.penalty()[:-1, :-1], mapped.T)
+        assert values[:count] == pytest.approx(true[:count], abs=1e-4)
+        errors.append(np.abs(values - true).mean())
+    assert errors[0] > 1.5 * errors[1] > 4 * errors[2]
+
+
+def test_running_out_of_passes_is_reported(rings):
+    with pytest.warns(NotConverged, match="after 1 passes"):
+        svm.train(rings[0], svm.fit_kernel(rings[0], 2), [svm.SvmTask()], max_passes=1)
+
+
 def test_unknown_settings_are_refused(rings):
     with pytest.raises(ValueError, match="kernel"):
         svm.fit_kernel(rings[0], 2, "poly")

@@ -57,8 +57,8 @@ def test_any_function_can_be_mapped_over_the_three_texts(spark):
 
 
 def test_rating_expressions(spark):
-    row = spark.sql("SELECT 3 AS median_relevance, 0.1 AS p1, 0.4 AS p2, 0.4 AS p3, 0.1 AS p4")
-    assert row.select(ratings.one_hot(), ratings.likeliest_rating()).first() == ([0, 0, 1, 0], 2)
+    row = spark.sql("SELECT 0.1 AS p1, 0.4 AS p2, 0.4 AS p3, 0.1 AS p4")
+    assert row.select(ratings.likeliest_rating()).first() == (2,)
 
 
 # Words from the examples in Porter's paper, with their stems after all steps.
