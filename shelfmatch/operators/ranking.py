@@ -1,53 +1,58 @@
 """Row numbers and running sums that never put a whole group into one task.
 
 A plain window sends each group to one task, and a global order sends everything there. Here the
-order is cut into ranges of similar size and a window runs within each range only. A group that
-holds a third of all rows just spans more ranges, and the sums of its earlier ones are added on.
+order is cut into ranges of similar size, and each range is summed in the pass that sorts it. A
+group that holds a third of all rows just spans more ranges. What a row's sum lacks from earlier
+ranges, or has from earlier groups, is then looked up, so the rows are shuffled only once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.sources.workspace import materialize
 
+# Spark's increasing ids count a partition's rows in their lowest 33 bits.
+_PLACES = 1 << 33
+
 
 def running_sums(
     rows: DataFrame,
     order: Sequence[Column | str],
-    sums: Mapping[str, Column],
+    sums: Mapping[str, Column | int],
     groups: Sequence[str] = (),
 ) -> DataFrame:
     """Add each named sum up to and including the row, and ``<name>_total`` over its group.
 
-    ``order`` must tell the rows of a group apart.
+    ``order`` must tell the rows of a group apart. A null adds nothing.
     """
     # Range borders come from sampling, so they are pinned before two branches depend on them.
     ranged = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumns({f"_{name}_in_range": _cumulated(rows, value) for name, value in sums.items()})
     )
-    ranges = max(ranged.rdd.getNumPartitions(), 1)
-
-    in_range = Window.partitionBy("_range", *groups).orderBy(*order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    results = {}
-    for name, value in sums.items():
-        results[name] = F.sum(value).over(so_far)
-        results[f"{name}_total"] = F.sum(value).over(whole)
-    summed = ranged.repartitionById(ranges, "_range").withColumns(results)
-
-    if ranges > 1:
-        # As a struct, a null group joins like any other.
-        group = (F.struct(*groups) if groups else F.lit(0)).alias("_group")
-        carried = F.broadcast(_sums_of_other_ranges(ranged, group, sums))
-        summed = (
-            summed.select("*", group)
-            .join(carried, ["_range", "_group"], "left")
-            .withColumns({name: F.expr(f"{name} + coalesce(_{name}, 0)") for name in results})
-        )
-    return summed.select(*rows.columns, *results)
+    if ranged.rdd.getNumPartitions() <= 1:
+        return _windowed(ranged.coalesce(1), sums, groups).drop(*ranged.drop(*rows.columns).columns)
+
+    # Within a struct, a null group joins like any other.
+    group = (F.struct(*groups) if groups else F.lit(0)).alias("group")
+    part = F.struct(group, F.expr(f"_place div {_PLACES} AS range"))
+    ranged = ranged.withColumn("_part", part)
+    offsets = _offsets(ranged, sums)
+    if groups:
+        summed = LookupTable.measure(materialize(offsets), "_part", usage="_rows").join(ranged)
+    else:
+        # There is one row for each shuffle partition at most.
+        summed = ranged.join(F.broadcast(offsets), "_part")
+    results = [(f"_{name}_in_range + _{name}_offset AS {name}", f"{name}_total") for name in sums]
+    return summed.select(*rows.columns, *[F.expr(sql) for pair in results for sql in pair])
 
 
 def number_rows(
@@ -57,7 +62,7 @@ def number_rows(
     name: str = "row_no",
 ) -> DataFrame:
     """Number each group's rows from 1 and add the group's size as ``<name>_total``."""
-    return running_sums(rows, order, {name: F.lit(1)}, groups)
+    return running_sums(rows, order, {name: 1}, groups)
 
 
 def top_per_group(
@@ -87,25 +92,51 @@ def first_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str]
     )
 
 
-def _sums_of_other_ranges(
-    ranged: DataFrame, group: Column, sums: Mapping[str, Column]
-) -> DataFrame:
-    """What a group holds in its earlier ranges, and in all its other ranges.
+def _cumulated(rows: DataFrame, value: Column | int) -> Column:
+    """The sum of a value over the partition's rows so far."""
+    if isinstance(value, int):
+        return value * (F.col("_place") % _PLACES + 1)
+
+    def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = None
+        for values in batches:
+            sums = pc.cumulative_sum(values.fill_null(0), start=carried)
+            carried = sums[-1]
+            yield sums
+
+    kind = "long" if isinstance(rows.select(value).schema[0].dataType, IntegralType) else "double"
+    return F.arrow_udf(add_up, kind).asNondeterministic()(value.cast(kind))
+
+
+def _windowed(ranged: DataFrame, sums: Mapping[str, Column | int], groups: Sequence[str]) -> DataFrame:
+    """The same sums for rows that make a single range, where a window needs no shuffle."""
+    whole = Window.partitionBy(F.expr(f"_place div {_PLACES}"), *groups)
+    frames = {"": whole.orderBy("_place"), "_total": whole}
+    return ranged.withColumns(
+        {
+            name + suffix: F.sum(F.coalesce(F.lit(value), F.lit(0))).over(frame)
+            for name, value in sums.items()
+            for suffix, frame in frames.items()
+        }
+    )
 
-    Only a range's first and last group can reach beyond it, so there are at most two rows for
-    each range, however many groups there are.
-    """
-    whole = Window.partitionBy("_group")
-    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+def _offsets(ranged: DataFrame, sums: Mapping[str, Column | int]) -> DataFrame:
+    """For each group's part of a range, what turns the range's sums into its own, and its totals."""
+    whole = Window.partitionBy("_part.group")
+    so_far = whole.orderBy("_part.range")
+    last = {name: F.max_by(f"_{name}_in_range", "_place") for name in sums}
     return (
-        ranged.groupBy("_range", group)
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        ranged.groupBy("_part")
+        .agg(
+            F.count("*").alias("_rows"),
+            *[F.coalesce(F.sum(F.lit(value)), F.lit(0)).alias(name) for name, value in sums.items()],
+            *[value.alias(f"_{name}_last") for name, value in last.items()],
+        )
         .select(
-            "_range",
-            "_group",
-            F.count("*").over(whole).alias("_span"),
-            *[F.sum(name).over(earlier).alias(f"_{name}") for name in sums],
-            *[(F.sum(name).over(whole) - F.col(name)).alias(f"_{name}_total") for name in sums],
+            "_part",
+            "_rows",
+            *[(F.sum(n).over(so_far) - F.col(f"_{n}_last")).alias(f"_{n}_offset") for n in sums],
+            *[F.sum(name).over(whole).alias(f"{name}_total") for name in sums],
         )
-        .where("_span > 1")
     )

@@ -133,8 +133,12 @@ class Vocabulary:
         # Short texts are shuffled once here, so that their many terms need not be.
         texts = text_terms(spread(rows, key[0]), list(sides.values()), self.stop_words, key)
         occurrences = texts.select(*key, "text_no", F.explode_outer("terms").alias("term"))
+        lookup = self.lookup
+        if lookup.tail is not None:
+            # A term that was rare in training can be the commonest among these rows.
+            lookup = LookupTable.measure(self.terms, "term", usage=occurrences)
         counts = (
-            self.lookup.join(occurrences, "left")
+            lookup.join(occurrences, "left")
             .groupBy(*key, F.expr(f"if(idf IS NULL, NULL, {term}) AS {term}"), "idf")
             .agg(*[F.expr(f"count_if(text_no = {no}) AS {s}_count") for no, s in enumerate(sides)])
         )

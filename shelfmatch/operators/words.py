@@ -49,7 +49,7 @@ def word_index(corpus: DataFrame) -> DataFrame:
         .groupBy(F.col("token").alias("word"))
         .agg(F.count("*").alias("n_occurrences"), F.min(appearance).alias("first_seen"))
     )
-    sums = {"word_no": F.lit(1), "covered": F.col("n_occurrences")}
+    sums = {"word_no": 1, "covered": F.col("n_occurrences")}
     ranked = running_sums(counts, [F.desc("n_occurrences"), "first_seen"], sums)
     is_kept = F.expr("word_no < least(word_no_total, covered_total div 2)")
     unknown = ranked.where(~is_kept).selectExpr(

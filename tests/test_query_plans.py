@@ -37,7 +37,7 @@ def nodes(plan: str) -> list[str]:
         ("random_insertion", 1, 0),
         ("augment_queries", 1, 0),
         ("soft_vote", 1, 0),
-        ("roc_curves", 1, 0),
+        ("roc_curves", 0, 0),
     ],
 )
 def test_shuffles_and_python_steps(plan_of, name, shuffles, python_steps):
