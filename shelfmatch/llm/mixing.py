@@ -48,7 +48,8 @@ class Mix:
         over the sources in code-point order. A null source is a source of its own and comes last.
         No target exceeds ``max_passes`` times its source; the excess goes to the others by weight.
 
-        Documents are taken whole, as long as they fit the budget, and those without words never.
+        Documents are taken whole, as long as they fit the budget, so a source ends within one
+        document of its target. Those without words are never taken.
         Rows that agree in id, source and text count once. Ties are broken by id, and the result
         depends on nothing but the rows and the seed.
         """
@@ -142,10 +143,11 @@ def _schedule(sizes: DataFrame, budget: float, max_passes: float, seed: int) ->
     timed = (
         running_sums(turns, shuffled, {"served": size}, groups=["queue"])
         .where(F.col("served") <= F.col("source_size") * max_passes)
+        .where(F.col("served") - size < F.col("target"))
         .select("key", "pass_no", "size", (F.col("served") / F.col("target")).alias("finish"))
     )
     return (
-        running_sums(timed, ["finish", "key", "pass_no"], {"spent": size, "position": F.lit(1)})
+        running_sums(timed, ["finish", "key", "pass_no"], {"spent": size, "position": 1})
         .where(F.col("spent") <= budget)
         .select("key", "pass_no", "finish", "position")
     )
