@@ -31,7 +31,8 @@ def candidate_regions(texts: DataFrame, length: int, common_above: int = COMMON_
     a copied passage travels in one piece. Regions of anchors that occur more than ``common_above``
     times are marked ``is_common``; their home is a mere hint, and they may be split up freely.
     """
-    runs = texts.mapInArrow(
+    # Salts depend on a row's batch, so the order is fixed for a repeated task to give the same.
+    runs = texts.sortWithinPartitions("id", "digest").mapInArrow(
         lambda arrivals: (_anchor_runs(rows, length, common_above) for rows in arrivals), _RUNS
     )
     alike = Window.partitionBy("anchor", "salt")
