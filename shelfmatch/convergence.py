@@ -2,4 +2,4 @@
 
 
 class NotConverged(UserWarning):
-    """A fit stopped at its limit, short of its tolerance. A warnings filter can make it an error."""
+    """A fit stopped at its limit, short of its tolerance. A filter can make this an error."""

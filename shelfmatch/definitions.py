@@ -5,14 +5,15 @@ written to be obviously right rather than fast, and the tests hold the jobs to t
 result SQL cannot state have none.
 """
 
+from collections.abc import Sequence
 from importlib import resources
 
 _PACKAGES = ("shelfmatch.plans", "shelfmatch.streaming")
 
 
-def sql_definitions() -> dict[str, str]:
+def sql_definitions(packages: Sequence[str] = _PACKAGES) -> dict[str, str]:
     """The statement of each job that has one, by job name."""
-    files = [file for name in _PACKAGES for file in (resources.files(name) / "sql").iterdir()]
+    files = [file for name in packages for file in (resources.files(name) / "sql").iterdir()]
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for file in sorted(files, key=lambda file: file.name)

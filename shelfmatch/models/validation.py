@@ -141,7 +141,8 @@ def review_errors(verdicts: DataFrame, pairs: DataFrame, by: Sequence[str] = ())
 
 def write_review_sheet(errors: DataFrame, location: str) -> None:
     """Publish reviewed errors with an empty column for the reader's own rating."""
-    publish_csv(errors.withColumn("your_rating", F.lit(None).cast("int")), f"{location}/review_sheet")
+    sheet = errors.withColumn("your_rating", F.lit(None).cast("int"))
+    publish_csv(sheet, f"{location}/review_sheet")
 
 
 def write_holdout_report(

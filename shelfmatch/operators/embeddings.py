@@ -76,13 +76,15 @@ def _context_profiles(counts: DataFrame, row_contexts: int) -> DataFrame:
     everything = totals.select(F.sum("n")).scalar()
     information = F.log(F.expr("n_occurrences / n_centre / n_context") * everything).alias("value")
     cells = materialize(counts.select("centre", "context", information).where("value > 0"))
-    rows = cells.groupBy("centre").agg(F.expr("count(*) n"), F.expr("sqrt(sum(value * value)) length"))
+    length = F.expr("sqrt(sum(value * value)) AS length")
+    rows = cells.groupBy("centre").agg(F.count("*").alias("n"), length)
+    entry = F.expr("struct(context AS index, value / length AS weight)")
     part = below(F.ceil(F.col("n") / row_contexts), "context").alias("part")
     return (
         LookupTable.measure(materialize(rows), "centre", usage="n")
         .join(cells)
         .groupBy(F.struct(F.col("centre").alias("word_no"), part).alias("block"))
-        .agg(F.expr("sort_array(collect_list((context AS index, value / length AS weight))) entries"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
 
 

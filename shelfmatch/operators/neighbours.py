@@ -68,8 +68,8 @@ def nearest_neighbours(
     Both tables have a unique ``id`` and complete ``features``; the points are read several times
     and should be stored. A neighbour is a struct of ``distance``, ``id`` and ``label``, and they
     are sorted that way, so ties go to the smaller id. The label is a whole number with few values.
-    ``same_label`` keeps the search within it. Unless ``exact``, the search aims at finding the share
-    ``recall`` of the true neighbours.
+    ``same_label`` keeps the search within it. Unless ``exact``, the search aims at finding the
+    share ``recall`` of the true neighbours.
     """
     group = (F.col(label) if same_label else F.lit(0)).cast("long")
     tag = (F.col(label) if label else F.lit(0)).cast("long")
@@ -138,9 +138,10 @@ class _Search:
         """
         needed = self.join.count + 1
         equal = ["_group", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")]
+        is_centre = _ticket(self.layout.cell_rows) == 0
         groups = (
             points.groupBy(*equal)
-            .agg(F.count("*").alias("n"), F.count_if(_ticket(self.layout.cell_rows) == 0).alias("c"))
+            .agg(F.count("*").alias("n"), F.count_if(is_centre).alias("c"))
             .groupBy("_group")
             .agg(*map(F.expr, ["sum(n) size", "1 + sum(c) cells", "max(n) copies"]))
             .collect()

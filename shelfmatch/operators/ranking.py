@@ -20,12 +20,11 @@ from shelfmatch.sources.workspace import materialize
 # Spark's increasing ids count a partition's rows in their lowest 33 bits.
 _PLACES = 1 << 33
 
+Sums = Mapping[str, Column | int]
+
 
 def running_sums(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column | int],
-    groups: Sequence[str] = (),
+    rows: DataFrame, order: Sequence[Column | str], sums: Sums, groups: Sequence[str] = ()
 ) -> DataFrame:
     """Add each named sum up to and including the row, and ``<name>_total`` over its group.
 
@@ -108,21 +107,25 @@ def _cumulated(rows: DataFrame, value: Column | int) -> Column:
     return F.arrow_udf(add_up, kind).asNondeterministic()(value.cast(kind))
 
 
-def _windowed(ranged: DataFrame, sums: Mapping[str, Column | int], groups: Sequence[str]) -> DataFrame:
+def _sum(value: Column | int) -> Column:
+    return F.sum(F.coalesce(F.lit(value), F.lit(0)))
+
+
+def _windowed(ranged: DataFrame, sums: Sums, groups: Sequence[str]) -> DataFrame:
     """The same sums for rows that make a single range, where a window needs no shuffle."""
     whole = Window.partitionBy(F.expr(f"_place div {_PLACES}"), *groups)
     frames = {"": whole.orderBy("_place"), "_total": whole}
     return ranged.withColumns(
         {
-            name + suffix: F.sum(F.coalesce(F.lit(value), F.lit(0))).over(frame)
+            name + suffix: _sum(value).over(frame)
             for name, value in sums.items()
             for suffix, frame in frames.items()
         }
     )
 
 
-def _offsets(ranged: DataFrame, sums: Mapping[str, Column | int]) -> DataFrame:
-    """For each group's part of a range, what turns the range's sums into its own, and its totals."""
+def _offsets(ranged: DataFrame, sums: Sums) -> DataFrame:
+    """For each group's part of a range, the offsets from the range's sums, and the totals."""
     whole = Window.partitionBy("_part.group")
     so_far = whole.orderBy("_part.range")
     last = {name: F.max_by(f"_{name}_in_range", "_place") for name in sums}
@@ -130,7 +133,7 @@ def _offsets(ranged: DataFrame, sums: Mapping[str, Column | int]) -> DataFrame:
         ranged.groupBy("_part")
         .agg(
             F.count("*").alias("_rows"),
-            *[F.coalesce(F.sum(F.lit(value)), F.lit(0)).alias(name) for name, value in sums.items()],
+            *[_sum(value).alias(name) for name, value in sums.items()],
             *[value.alias(f"_{name}_last") for name, value in last.items()],
         )
         .select(

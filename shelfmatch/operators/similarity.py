@@ -143,7 +143,8 @@ def rating_means(similarities: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def rating_boundaries(cosines: DataFrame) -> dict[int, float]:
     """For each rating, the midpoint of its mean ``cosine`` and that of the rating below."""
-    means = dict(cosines.where(is_rating()).groupBy(F.col(LABEL).cast("int")).avg("cosine").collect())
+    by_rating = cosines.where(is_rating()).groupBy(F.col(LABEL).cast("int"))
+    means = dict(by_rating.avg("cosine").collect())
     return {r: (means[r - 1] + means[r]) / 2 for r in sorted(means) if r - 1 in means}
 
 

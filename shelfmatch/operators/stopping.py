@@ -12,9 +12,11 @@ from shelfmatch.sources.workspace import materialize
 def with_content_words(rows: DataFrame, stop_words: StopWords, **tokens: Column) -> DataFrame:
     """Add each named array of tokens without its stop words, in order and with repeats.
 
-    Listed words are dropped in place. The rest of a long list is anti-joined to the distinct tokens.
+    Listed words are dropped in place. Those of a long list are anti-joined to the distinct tokens.
     """
-    rows = rows.withColumns({name: without_words(own, stop_words.listed) for name, own in tokens.items()})
+    rows = rows.withColumns(
+        {name: without_words(words, stop_words.listed) for name, words in tokens.items()}
+    )
     if stop_words.rest is None:
         return rows
 

@@ -44,9 +44,9 @@ def document_frequencies(
     Queries and titles recur, so each distinct text is tokenized once.
     """
     texts = (
-        pairs.select(F.explode(F.array(*SIDES.values())).alias("raw"), F.lit(weight).alias("weight"))
+        pairs.withColumn("raw", F.explode(F.array(*SIDES.values())))
         .groupBy("raw")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum(F.lit(weight)).alias("weight"))
     )
     return (
         text_terms(texts, ["raw"], stop_words, ["weight"])

@@ -47,11 +47,8 @@ class VectorTable:
         An operand is a struct of the ``entries`` and, if needed, their product with the ``tail``.
         """
         if self.is_broadcast:
-            return rows.withColumns({name: F.struct(F.col(name).alias("entries")) for name in columns})
-        operands = {
-            name: F.struct(F.col(name).alias("entries"), F.col(f"_{name}_tail").alias("tail"))
-            for name in columns
-        }
+            return rows.withColumns({name: F.expr(f"struct({name} entries)") for name in columns})
+        operands = {name: F.expr(f"struct({name} entries, _{name}_tail tail)") for name in columns}
         multiplied = self._with_tail_products(materialize(rows), key, columns)
         return multiplied.withColumns(operands).select(*rows.columns)
 
@@ -94,8 +91,9 @@ class VectorTable:
 
 def _as_matrix(vectors: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending indices, and their vectors as the rows of a matrix."""
-    order = np.argsort(vectors["index"].to_numpy())
-    return vectors["index"].to_numpy()[order], to_matrix(vectors["vector"], width, np.float32)[order]
+    indices = vectors["index"].to_numpy()
+    order = np.argsort(indices)
+    return indices[order], to_matrix(vectors["vector"], width, np.float32)[order]
 
 
 def _product(

@@ -64,7 +64,9 @@ class VersionedFolder:
 
     def publish(self, write: Callable[[str], None], label: str = "run") -> str:
         """Let ``write`` fill a new subfolder, make that the current version and return its path."""
-        self._last_number = 1 + (self._highest_number() if self._known is None else self._last_number)
+        if self._known is None:
+            self._last_number = self._highest_number()
+        self._last_number += 1
         name = f"{self._last_number:08d}-{label}"
         write(f"{self.location}/{name}")
         filesystem.create_marker(self.spark, f"{self.location}/{_MARKERS}/{name}")
@@ -81,7 +83,8 @@ class VersionedFolder:
 
     def _highest_number(self) -> int:
         """Of any version, complete or not."""
-        numbers = [name.partition("-")[0] for name in filesystem.child_names(self.spark, self.location)]
+        names = filesystem.child_names(self.spark, self.location)
+        numbers = [name.partition("-")[0] for name in names]
         return max((int(number) for number in numbers if number.isdigit()), default=0)
 
 

@@ -155,7 +155,8 @@ class Tfidf:
 
     def word_weight(self, pair: dict) -> float:
         title = self.vector(pair["product_title"])
-        return float(sum(title.get(word, 0) for word in index_tokens(pair["query"], self.stop_words)))
+        words = index_tokens(pair["query"], self.stop_words)
+        return float(sum(title.get(word, 0) for word in words))
 
     def matrix(self, pairs) -> np.ndarray:
         matrix = np.zeros((len(pairs), 2, len(self.idf)))

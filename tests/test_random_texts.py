@@ -76,4 +76,5 @@ def test_index_tokens(spark, jumbled):
         for row in jumbled.rows("test_pairs")
     ]
     pairs = Tables(spark, jumbled.path).test_pairs()
-    assert_same_rows(pairs.select("id", without_words(folded_tokens("query"), stop_words)), expected)
+    tokens = without_words(folded_tokens("query"), stop_words)
+    assert_same_rows(pairs.select("id", tokens), expected)

@@ -67,10 +67,10 @@ def test_related_words(spark, sample):
 
 def test_rows_cut_into_blocks_still_tell_topics_apart(spark):
     random = np.random.default_rng(0)
-    texts = [(no, [f"{'ab'[no % 2]}{n}" for n in random.integers(30, size=12)]) for no in range(200)]
-    corpus = spark.createDataFrame(texts, "id long, tokens array<string>")
+    texts = [[f"{topic}{n}" for n in random.integers(30, size=12)] for topic in "ab" * 100]
+    corpus = spark.createDataFrame(enumerate(texts), "id long, tokens array<string>")
     vectors = dict(learn_word_vectors(corpus, width=8, row_contexts=10).collect())
-    own, other = (np.array([v for word, v in vectors.items() if word[0] == topic]) for topic in "ab")
+    own, other = (np.array([v for word, v in vectors.items() if word[0] == x]) for x in "ab")
     assert (own @ own.T).min() > 0.5 > np.abs(own @ other.T).max()
 
 
@@ -78,7 +78,8 @@ def test_an_accented_word_weighs_its_own_idf(spark):
     rows = [(no, "grüpix" if no < 3 else "plain", "plain", "") for no in range(10)]
     cleaned = spark.createDataFrame(rows, ["id", *TEXT_COLUMNS])
     texts = cleaned.withColumn("words", studies.vector_words("query"))
-    prepared = studies.learn_embedder(cleaned, StopWords(frozenset())).prepare(texts, ["id"], ["words"])
+    embedder = studies.learn_embedder(cleaned, StopWords(frozenset()))
+    prepared = embedder.prepare(texts, ["id"], ["words"])
     [entry] = prepared.where("id = 0").first().words.entries
     assert entry.weight == pytest.approx(1 + np.log(21 / 4))
 

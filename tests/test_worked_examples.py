@@ -67,7 +67,10 @@ EXAMPLES = {
     "profile_train_pairs": ("true", [(5, 4, 3, 3, 4 / 3, 1, 1)]),
     "query_frequencies": ("true", [("red cup", 3, 2, 1), ("Red, cup", 1, 1, 2), ("mug", 1, 1, 3)]),
     "top_titles": ("true", [("Cup", 3, 1), ("mug", 1, 2), ("the cup", 1, 3)]),
-    "multi_query_products": ("true", [(7, "Cup", 2, 1, "mug", None), (1, "Cup", 2, 2, "red cup", 4)]),
+    "multi_query_products": (
+        "true",
+        [(7, "Cup", 2, 1, "mug", None), (1, "Cup", 2, 2, "red cup", 4)],
+    ),
     "query_rating_groups": (
         "query_no = 1 AND rating < 3",
         [("red cup", 1, 0, 1, 0, None, None), ("red cup", 2, 1, 1, 1, 2, "mug")],
@@ -80,7 +83,10 @@ EXAMPLES = {
         "true",
         [("Cup", 3, 0, 0, 0, 2), ("mug", 1, 0, 1, 0, 0), ("the cup", 1, 0, 0, 0, 1)],
     ),
-    "rating_histogram": ("true", [(0, 1, 0.25), (1, 0, 0.0), (2, 1, 0.25), (3, 0, 0.0), (4, 2, 0.5)]),
+    "rating_histogram": (
+        "true",
+        [(0, 1, 0.25), (1, 0, 0.0), (2, 1, 0.25), (3, 0, 0.0), (4, 2, 0.5)],
+    ),
     "query_length_shares": ("true", [(0, 1, 0.25), (1, 1, 0.5), (2, 2, 1.0)]),
     "word_frequencies": (
         "field = 'query'",
@@ -90,7 +96,10 @@ EXAMPLES = {
         "true",
         [(1, "red cup", "Cup", 4, 2), (2, "red cup", "mug", 2, 1), (7, "mug", "Cup", None, 1)],
     ),
-    "positional_split": ("true", [(1, 1, "train"), (2, 2, "train"), (5, 3, "train"), (7, 4, "dev")]),
+    "positional_split": (
+        "true",
+        [(1, 1, "train"), (2, 2, "train"), (5, 3, "train"), (7, 4, "dev")],
+    ),
     "word_index": ("true", [("cup", 1, 7), ("red", 2, 3), ("UNK", 0, 2)]),
     "encode_word_indexes": ("id > 5", [("train", 7, [0, 1, 0]), ("test", 9, [2, 0, 1])]),
     "context_pair_counts": (
@@ -98,7 +107,10 @@ EXAMPLES = {
         [("cup", "cup", 8), ("cup", "red", 5), ("cup", "mug", 3)]
         + [("mug", "cup", 3), ("mug", "red", 1), ("mug", "mug", 2)],
     ),
-    "nearest_words": ("true", [("cup", 1, "pot", 0.96), ("cup", 2, "UNK", 0.0), ("cup", 3, "lid", -0.6)]),
+    "nearest_words": (
+        "true",
+        [("cup", 1, "pot", 0.96), ("cup", 2, "UNK", 0.0), ("cup", 3, "lid", -0.6)],
+    ),
     "dense_half_similarities": (
         "true",
         [(1, 0.6, 0.4, 4.0), (2, 0.0, 1.0, sqrt(65)), (3, None, None, None)],

@@ -29,7 +29,8 @@ def test_reloaded_stages_equal_a_direct_computation(spark, tiny, tmp_path):
     training = first_wordings(cleaned(tiny.rows("train_pairs"), clean))
     for min_df in (3, 7):
         tfidf = brute_force.Tfidf(training, tiny.stop_words(), min_df)
-        measures, rate = (tfidf.cosine, tfidf.jaccard, tfidf.word_weight), tfidf.threshold_rule(training)
+        measures = (tfidf.cosine, tfidf.jaccard, tfidf.word_weight)
+        rate = tfidf.threshold_rule(training)
         deviations = np.std([[measure(pair) for measure in measures] for pair in training], axis=0)
         for pair in cleaned(tiny.rows("test_pairs"), clean):
             values = [measure(pair) for measure in measures]
@@ -64,14 +65,14 @@ def test_cleaning_continues_from_the_newest_cleaned_files(spark, tiny, tmp_path)
 
 
 def test_shown_and_found_titles_are_ranked_by_one_model(spark, tiny):
-    rows, clean = rows_of(serving.rerank_search_results(spark, tiny.path)), brute_force.Cleaner(tiny)
+    rows = rows_of(serving.rerank_search_results(spark, tiny.path))
     found = grouped(rows_of(features.best_titles_per_query(spark, tiny.path)), *TEXTS)
     shown = {texts: True for texts in grouped(tiny.rows("test_pairs"), *TEXTS) if None not in texts}
     candidates = dict.fromkeys(found, False) | shown
     assert sorted(tuple(row.values())[:3] for row in rows) == sorted(
         (*texts, was_shown) for texts, was_shown in candidates.items()
     )
-    for alike in grouped(cleaned(rows, clean.for_model), *TEXTS).values():
+    for alike in grouped(cleaned(rows, brute_force.Cleaner(tiny).for_model), *TEXTS).values():
         [chances] = grouped(alike, "p1", "p2", "p3", "p4")
         assert alike[0]["expected_rating"] == pytest.approx(np.dot(chances, [1, 2, 3, 4]))
     for results in grouped(rows, "query").values():
