@@ -105,7 +105,7 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """The words of some texts: the distinct ones, all as places among those, and each text's count."""
+    """Some texts' distinct words, all their words as places among those, and each text's count."""
 
     distinct: pa.Array
     codes: np.ndarray

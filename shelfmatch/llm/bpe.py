@@ -216,7 +216,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def pack_ids(encoded: DataFrame) -> DataFrame:
-    """Add ``packed_ids``, the ``token_ids`` as little-endian 32-bit integers, as trainers read them."""
+    """Add ``packed_ids``, the ``token_ids`` as little-endian 32-bit integers."""
 
     @F.arrow_udf("binary")
     def pack(ids: pa.Array) -> pa.Array:

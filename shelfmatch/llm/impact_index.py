@@ -44,7 +44,9 @@ class ImpactShard(NamedTuple):
         levels = np.take_along_axis(levels, postings, axis=1).astype(np.int8)
         return cls(ids, vectors, steps, postings, levels, reach)
 
-    def search(self, query: np.ndarray, k: int, own_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, k: int, own_id: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the best ``k`` vectors, ties to the smaller id."""
         members = self.possible_members(query, k, own_id)
         scores = self.vectors[members] @ query

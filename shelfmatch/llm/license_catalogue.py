@@ -84,7 +84,8 @@ SENTENCES = {
     **{f"grant-{name}": pattern for name, pattern, _ in _NAMED},
     "or-later": r"(?<=[0-9] |license )or (?:at your option )?(?:any )?later",
     "mit-permission": (
-        "permission is hereby granted free of charge to any person obtaining a copy of this software"
+        "permission is hereby granted free of charge to any person obtaining a copy"
+        " of this software"
     ),
     "mit-notice": "the above copyright notice and this permission notice shall be included",
     "isc-permission": (

@@ -62,7 +62,9 @@ def scan_licenses(
 
 def normalise(sentence: Column) -> Column:
     """A sentence in lower case without its layout, punctuation and variant spellings."""
-    return F.trim(reduce(lambda text, step: F.regexp_replace(text, *step), _NORMALISATION, sentence))
+    for pattern, replacement in _NORMALISATION:
+        sentence = F.regexp_replace(sentence, pattern, replacement)
+    return F.trim(sentence)
 
 
 def _sentence_identifiers(

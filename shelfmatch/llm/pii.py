@@ -18,7 +18,7 @@ CONTEXT_BONUS = 0.35
 DOUBT_PENALTY = 0.2
 
 # Words which suggest that a value nearby belongs to a thing, or to nobody.
-DOUBT_WORDS = ("dummy", "fake", "isbn", "order", "placeholder", "sample", "serial", "sku", "version")
+DOUBT_WORDS = ("dummy", "fake", "isbn", "order", "sample", "serial", "sku", "version")
 
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 

@@ -109,7 +109,8 @@ def _tiles(cells: DataFrame, slice_rows: int) -> DataFrame:
     other = (own + F.col("step")) % slices
     tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
     steps = F.sequence(F.lit(1), F.greatest(slices - 1, F.lit(1)))
-    return sized.withColumn("step", F.explode(steps)).select("id", "fingerprint", tile.alias("tile"))
+    copies = sized.withColumn("step", F.explode(steps))
+    return copies.select("id", "fingerprint", tile.alias("tile"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

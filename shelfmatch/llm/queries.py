@@ -7,6 +7,7 @@ operators give whole texts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.definitions import sql_definitions
 from shelfmatch.llm import bpe, licenses, line_dedup, pii, quality, simhash, top_k
 from shelfmatch.llm.documents import read_table, whole_text
 from shelfmatch.llm.language_model import LanguageModel
@@ -25,6 +26,11 @@ HELD_OUT_FOLD = 2
 MIX_SETTINGS = {"weights": (3, 1, 2), "budget_share": 1.5, "max_passes": 2}
 
 
+def definitions() -> dict[str, str]:
+    """The SQL statement of each report that has one, by name."""
+    return sql_definitions([__package__])
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bytes that each document loses to 100-byte repeats, and a digest of what stays."""
     return remove_repeats(read_table(spark, sf_dir, "documents")).select(

@@ -35,6 +35,7 @@ _BLOCKS_PER_TASK = 1 << 16
 _ORIGIN_BYTES = (8, 8, 4)
 _SIGN = np.int64(-(2**63))
 _BLOCKS = "block long, text binary, regions binary"
+_WINDOWS = "id long, digest long, start int, end int"
 
 # The steps that lead from a place with each remainder modulo 3 to sampled places.
 _STEPS = ((1, 2), (0, 1), (0, 2))
@@ -56,7 +57,8 @@ def repeated_windows(
         return batches.ragged_range(batches.offsets_of(sizes)[:-1], sizes - length + 1)
 
     blocks = materialize(regions.mapInArrow(lambda rows: _into_blocks(rows, block_bytes), _BLOCKS))
-    suffixes = suffix_records(Records(blocks, symbols, Order.plain(1), range_records), starts, length)
+    string = Records(blocks, symbols, Order.plain(1), range_records)
+    suffixes = suffix_records(string, starts, length)
     read, order = suffixes.read, suffixes.order
 
     def with_origin(block: Block) -> np.ndarray:
@@ -78,7 +80,7 @@ def repeated_windows(
         places = {"start": start.astype(np.int32), "end": (start + length).astype(np.int32)}
         return pa.table({"id": ids ^ _SIGN, "digest": digests ^ _SIGN} | places)
 
-    return array.map_ranges(splitters, compare_neighbours, "id long, digest long, start int, end int")
+    return array.map_ranges(splitters, compare_neighbours, _WINDOWS)
 
 
 def suffix_records(string: Records, wanted: Callable[[Block], np.ndarray], depth: int) -> Records:

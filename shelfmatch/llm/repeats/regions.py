@@ -25,7 +25,7 @@ _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def candidate_regions(texts: DataFrame, length: int, common_above: int = COMMON_ABOVE) -> DataFrame:
-    """Regions that hold each window with a shared anchor once, from texts with ``id`` and ``digest``.
+    """Regions of the keyed texts that hold each window with a shared anchor once.
 
     All windows of an anchor get the same ``home``, a section of one of the texts that hold it, so
     a copied passage travels in one piece. Regions of anchors that occur more than ``common_above``
@@ -39,12 +39,13 @@ def candidate_regions(texts: DataFrame, length: int, common_above: int = COMMON_
     section = F.xxhash64("id", "digest", F.floor(F.col("start") / SECTION_WINDOWS))
     is_common = (F.col("uses") > common_above) | (F.col("salt") != 0)
     home = F.when(is_common, F.col("anchor")).otherwise(F.col("section"))
+    run = F.struct("start", "end", "home", "is_common")
     shared = (
         runs.withColumns({"uses": F.count("*").over(alike), "section": F.min(section).over(alike)})
         .where((F.col("uses") > 1) | F.col("recurs") | is_common)
         .withColumns({"home": home, "is_common": is_common})
         .groupBy("id", "digest")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "home", "is_common"))).alias("runs"))
+        .agg(F.sort_array(F.collect_set(run)).alias("runs"))
     )
     return (
         texts.dropDuplicates(["id", "digest"])
@@ -75,7 +76,7 @@ def _anchor_runs(rows: pa.RecordBatch, length: int, common_above: int) -> pa.Rec
 
 
 def _slab_runs(texts: pa.Array, first_row: int, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: row, start, end, anchor, and whether it recurs in the run."""
+    """Runs of windows with one anchor: row, start, end, anchor, and whether it recurs there."""
     data, offsets = batches.raw_bytes(texts)
     anchor_bytes = max(2 * length // 5, 1)
     words = machine_words(np.pad(data, (0, length)), anchor_bytes)

@@ -70,9 +70,10 @@ def remove_repeats(
 
 
 def _removed_spans(docs: DataFrame, length: int, layout: Layout) -> DataFrame:
-    texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
+    keyed = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
+    texts = keyed.select("key.*", "text")
     with configured(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        regions = store(candidate_regions(texts.select("key.*", "text"), length, layout.common_above))
+        regions = store(candidate_regions(texts, length, layout.common_above))
         verdicts = store(settle_in_shards(regions, length, layout.shard_bytes))
         unsettled = verdicts.where("text IS NOT NULL")
         late = repeated_windows(unsettled, length, layout.block_bytes, layout.range_records)

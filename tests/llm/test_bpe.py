@@ -28,7 +28,9 @@ def whole(vocabulary):
     ).encode_ordinary
 
 
-@given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=2)), st.integers(1, 9), st.integers(0, 9))
+@given(
+    st.lists(st.sampled_from(TRICKY) | st.text(max_size=2)), st.integers(1, 9), st.integers(0, 9)
+)
 @settings(max_examples=500, deadline=None, database=None)
 def test_any_chunks_stitch_to_the_ids_of_the_whole(vocabulary, whole, parts, size, overlap):
     text = "".join(parts)
@@ -44,7 +46,8 @@ def test_any_chunks_stitch_to_the_ids_of_the_whole(vocabulary, whole, parts, siz
 def test_round_trip_of_odd_and_long_texts(spark, vocabulary, whole, sizes):
     chance = random.Random(0)
     texts = ["".join(chance.choices(TRICKY, k=chance.randint(30, 300))) for _ in range(40)]
-    rows = with_odd_rows([prose(1, 30_000), *texts, "<|endoftext|>", "ab" * 40_000 + " " * 999 + "c"])
+    unbroken = "ab" * 40_000 + " " * 999 + "c"
+    rows = with_odd_rows([prose(1, 30_000), *texts, "<|endoftext|>", unbroken])
     found = bpe.decode(bpe.encode(table(spark, rows), vocabulary, *sizes), vocabulary)
     assert as_bag(found) == as_bag(
         (doc_id, whole(text or ""), (text or "").encode()) for doc_id, text in rows

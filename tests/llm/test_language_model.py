@@ -45,8 +45,8 @@ def test_the_gradient_is_the_slope_of_the_contrastive_likelihood(network):
         real = np.logaddexp(0, -odds[np.arange(12), batch.target])
         return -real.sum() - np.logaddexp(0, odds[:, noise]).sum()
 
-    nudges = np.eye(len(network.values)) * 0.01
-    slopes = [(likelihood(network.values + d) - likelihood(network.values - d)) / 0.02 for d in nudges]
+    values, nudges = network.values, np.eye(len(network.values)) * 0.01
+    slopes = [(likelihood(values + nudge) - likelihood(values - nudge)) / 0.02 for nudge in nudges]
     assert network.gradient(batch, noise, log_noise) == pytest.approx(slopes, abs=2e-3)
 
 

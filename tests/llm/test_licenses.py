@@ -77,7 +77,8 @@ def test_the_catalogue_is_consistent():
 
 def test_odd_rows_and_empty_table(spark):
     rows = with_odd_rows([CASES[0][0], "plain"])
-    assert as_bag(scan_licenses(table(spark, rows)).select("doc_id", "licenses", "found")) == as_bag(
+    found = scan_licenses(table(spark, rows))
+    assert as_bag(found.select("doc_id", "licenses", "found")) == as_bag(
         (doc_id, ["MIT"] if text == CASES[0][0] else [], "extra") for doc_id, text in rows
     )
     assert scan_licenses(table(spark, [])).collect() == []

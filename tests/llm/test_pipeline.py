@@ -37,7 +37,9 @@ def test_junk_goes_and_clean_documents_stay(spark, data_root, outputs):
 
 def test_repeated_lines_are_cut(outputs):
     expected = test_line_dedup.brute_force(texts(outputs[1]), 3)
-    assert texts(outputs[2]) == [(key[0], cut[0]) for key, cut in expected.items() if words_of(cut[0])]
+    assert texts(outputs[2]) == [
+        (doc_id, text) for (doc_id, _), (text, _, _) in expected.items() if words_of(text)
+    ]
     assert all(row.n_chars == len(row.text) for row in outputs[2])
 
 

@@ -38,7 +38,8 @@ def test_counts_and_rules_on_random_and_odd_texts(spark):
 
 
 def test_held_out_labels_are_predicted_with_honest_probabilities(spark, data_root):
-    docs, labels = (read_table(spark, data_root / "sf0.01", name) for name in ("documents", "labels"))
+    folder = data_root / "sf0.01"
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     model = QualityModel.fit(docs, labels.where("doc_id % 3 > 0"), max_rows=250)
     rows = judge_quality(docs, model).join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
     assert np.mean([row.kept for row in rows if row.quality and not row.base_failed]) > 0.97

@@ -71,7 +71,8 @@ def test_short_windows_in_texts_of_two_letters(spark, length):
 
 def test_very_long_texts_and_a_large_group_of_copies(spark):
     long = prose(3, 60_000)
-    texts = [long, "a" * 300_000, long[100_000:250_000] + "!" + long[:40_000], *[prose(4, 40)] * 200]
+    texts = [long, "a" * 300_000, long[100_000:250_000] + "!" + long[:40_000]]
+    texts += [prose(4, 40)] * 200
     assert_matches_brute_force(spark, list(enumerate(texts)), 100, Layout())
 
 

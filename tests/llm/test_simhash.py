@@ -32,7 +32,8 @@ def components(fingerprints, radius=4):
 def expected_groups(rows):
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     values = [fingerprint(text) for _, text in rows]
-    return [(row[0], value, rows[root][0]) for row, value, root in zip(rows, values, components(values))]
+    roots = components(values)
+    return [(row[0], value, rows[root][0]) for row, value, root in zip(rows, values, roots)]
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +74,7 @@ def test_pivots_and_tiles_lose_no_link(spark, as_if_large, radius, slice_rows):
 
 @pytest.mark.parametrize("points", [10, 10**9, 10**11])
 def test_some_mask_hides_any_bits_within_the_radius(points):
-    flips = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)], np.uint64)
+    flips = (1 << np.array(list(combinations(range(64), 3)), np.uint64)).sum(axis=1)
     masks = np.array(cell_masks(3, points), np.uint64)
     assert ((flips[:, None] & masks) == 0).any(axis=1).all()
 

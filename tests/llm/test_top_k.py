@@ -53,7 +53,7 @@ def test_many_shards_and_blocks_with_ties_and_odd_vectors(spark):
     matrix = np.random.default_rng(1).integers(-900, 900, (240, 6)) / 1024
     matrix[::3] = matrix[0]
     usable = [*enumerate(matrix.tolist()), (-10, [0.5, -0.25]), (250, []), (260, [2.0] * 7)]
-    unusable = [(270, None), (280, [1.0, None]), (290, [math.nan]), (300, [math.inf]), (310, [1e30])]
+    unusable = zip(range(270, 320, 10), [None, [1.0, None], [math.nan], [math.inf], [1e30]])
     vectors = vector_table(spark, [*usable, usable[10], *unusable, (None, [9.0])])
     found = top_inner_products(
         vectors, vectors.where("vec_id % 10 = 0"), 5, shard_values=600, block_queries=9
