@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from shelfmatch.llm import batches
 from shelfmatch.llm.repeats.sample_sort import (
+    MAX_RANGES,
     RANGE_RECORDS,
     Block,
     Order,
@@ -57,7 +58,8 @@ def repeated_windows(
         return batches.ragged_range(batches.offsets_of(sizes)[:-1], sizes - length + 1)
 
     blocks = materialize(regions.mapInArrow(lambda rows: _into_blocks(rows, block_bytes), _BLOCKS))
-    string = Records(blocks, symbols, Order.plain(1), range_records)
+    size = regions.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
+    string = Records(blocks, symbols, Order.plain(1), max(range_records, size // MAX_RANGES))
     suffixes = suffix_records(string, starts, length)
     read, order = suffixes.read, suffixes.order
 

@@ -19,10 +19,14 @@ from shelfmatch.sources.workspace import materialize, spread
 
 RANGE_RECORDS = 1 << 18
 
+# This bounds the sample that is collected and the splitters that are broadcast.
+MAX_RANGES = 1 << 17
+
 Block = dict
 FromBlock = Callable[[Block], np.ndarray]
 
 _SAMPLES_PER_RANGE = 16
+_RANGE_HEADROOM = 32
 _BLOCK_BYTES, _PLACE_BYTES = 5, 3
 _PIECES = "target long, piece binary"
 
@@ -153,12 +157,13 @@ class Records:
         tagged = replace(self, read=with_address, order=order.tagged(_BLOCK_BYTES + _PLACE_BYTES))
         splitters = tagged.splitters()
         borders = batches.share(self.blocks.sparkSession, Ladder(order, splitters))
-        name_bytes = -(-(2 * len(splitters)).bit_length() // 8) + _PLACE_BYTES
+        rank_bytes = _bytes_for(_RANGE_HEADROOM * max(self.range_records, _SAMPLES_PER_RANGE))
+        name_bytes = _bytes_for(2 * len(splitters)) + rank_bytes
 
         def send_back(number: int, records: np.ndarray) -> pa.Table:
             origin, place = np.hsplit(records[:, order.width :], [_BLOCK_BYTES])
-            names = to_bytes(_names(order, number, records, borders.value), name_bytes)
-            return _pieces(np.hstack([place, names]), from_bytes(origin))
+            names = _names(order, number, records, borders.value, 8 * rank_bytes)
+            return _pieces(np.hstack([place, to_bytes(names, name_bytes)]), from_bytes(origin))
 
         def read_names(block: Block) -> np.ndarray:
             returned = _joined(block[column], _PLACE_BYTES + name_bytes)
@@ -185,18 +190,24 @@ def from_bytes(matrix: np.ndarray) -> np.ndarray:
     return np.pad(matrix, ((0, 0), (8 - matrix.shape[1], 0))).view(">i8").ravel().astype(np.int64)
 
 
-def _names(order: Order, number: int, records: np.ndarray, borders: Ladder) -> np.ndarray:
+def _bytes_for(largest: int) -> int:
+    return -(-largest.bit_length() // 8)
+
+
+def _names(
+    order: Order, number: int, records: np.ndarray, borders: Ladder, rank_bits: int
+) -> np.ndarray:
     """Twice the range's number, above the rank among the range's distinct records.
 
     Only the first and the last of those can occur in another range as well. They then equal a
     splitter, and every range names them alike, by their place among the splitters.
     """
     ranks = np.cumsum(~order.equals_previous(records))
-    names, ends = (2 * number << 8 * _PLACE_BYTES) + ranks, records[[0, -1]]
+    names, ends = ((2 * number) << rank_bits) + ranks, records[[0, -1]]
     below, up_to = borders.count_below(ends), borders.count_below(ends, or_equal=True)
     for rank, low, high in zip(ranks[[0, -1]], below, up_to):
         if low < high:
-            names[ranks == rank] = low + high << 8 * _PLACE_BYTES
+            names[ranks == rank] = (low + high) << rank_bits
     return names
 
 
