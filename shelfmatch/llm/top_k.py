@@ -4,12 +4,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfmatch.llm.impact_index import ImpactShard
 from shelfmatch.operators.ranking import top_per_group
-from shelfmatch.sources.workspace import spread, store
+from shelfmatch.sources.workspace import shuffle_width, store
 
 SHARD_VALUES = 1 << 20
 BLOCK_QUERIES = 4_096
@@ -55,6 +55,7 @@ def top_inner_products(
     shards = max(math.ceil(count * width / shard_values), 1)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(queries.count() / block_queries), math.ceil(cores / shards))
+    tasks = min(shards * blocks, max(shuffle_width(vectors.sparkSession), cores))
 
     def search(indexed: pa.Table, asked: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
@@ -65,10 +66,10 @@ def top_inner_products(
                 found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
         return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
-    def dealt(rows: DataFrame, shard: Column, block: Column):
+    def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
         cells = rows.select("*", shard.alias("shard"), block.alias("block"))
-        cells = cells.withColumn("cell", F.col("shard").cast("long") * blocks + F.col("block"))
-        return spread(cells, "cell").groupBy("cell")
+        cells = cells.withColumn("task", F.expr(f"int((shard * {blocks} + block) % {tasks})"))
+        return cells.repartitionById(tasks, "task").groupBy("task", "shard", "block")
 
     hits = (
         dealt(vectors, _one_of(shards), _each_of(blocks))
@@ -92,7 +93,7 @@ def _one_of(parts: int) -> Column:
 
 
 def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("long")))
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
