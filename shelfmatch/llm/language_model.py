@@ -28,6 +28,7 @@ from shelfmatch.sources.workspace import store
 _SLAB_BYTES = 4 << 20
 _ENDING_BYTES = 3
 _LONGEST_BROADCAST_WORD = 64
+_GRADES_PER_DOUBLING = 16
 _TOKENS_PER_TASK = 200_000
 
 
@@ -89,12 +90,7 @@ class LanguageModel:
         texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
         n_texts, counts = texts.count(), store(_count_words(texts, settings.word_classes))
         classes = counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect()
-        common = (
-            counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-            .orderBy(F.desc("n"), "word")
-            .limit(settings.broadcast_words)
-            .toArrow()
-        )
+        common = _commonest(counts, settings.broadcast_words)
         own = common[: settings.own_words]
         lexicon = Lexicon(
             common["word"].combine_chunks(), common["n"].to_numpy(), len(own), settings.word_classes
@@ -171,7 +167,8 @@ class LanguageModel:
             " rare_words array<string>"
         )
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        return texts.mapInArrow(score_all, schema).withColumn("row", F.monotonically_increasing_id())
+        scored = texts.mapInArrow(score_all, schema)
+        return scored.withColumn("row", F.monotonically_increasing_id())
 
 
 def word_class(words: pa.Array, classes: int) -> np.ndarray:
@@ -201,6 +198,19 @@ def _count_words(texts: DataFrame, classes: int) -> DataFrame:
     return tallies.groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """The most frequent words of ordinary length, ties by word.
+
+    A histogram first rules out nearly all others, so tasks need not each send ``limit`` of theirs.
+    """
+    words = counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    grade, lowest, covered = F.floor(_GRADES_PER_DOUBLING * F.log2("n")), 0, 0
+    for lowest, size in sorted(words.groupBy(grade).count().collect(), reverse=True):
+        if (covered := covered + size) >= limit:
+            break
+    return words.where(grade >= lowest).orderBy(F.desc("n"), "word").limit(limit).toArrow()
+
+
 def _train(
     texts: DataFrame, n_tokens: int, lexicon: Lexicon, frequencies: np.ndarray, settings: Settings
 ) -> LogBilinear:
