@@ -142,8 +142,13 @@ class Records:
             records = _joined(pieces["piece"].to_pylist(), order.width)
             return finish(pieces["target"][0].as_py(), order.sort(records))
 
-        pieces = spread(self.blocks.mapInArrow(deal, _PIECES), "target")
-        return pieces.groupBy("target").applyInArrow(sort_range, schema)
+        return (
+            self.blocks.mapInArrow(deal, _PIECES)
+            .withColumn("target", F.col("target").cast("int"))
+            .repartitionById(len(splitters) + 1, "target")
+            .groupBy("target")
+            .applyInArrow(sort_range, schema)
+        )
 
     def named(self) -> "Records":
         """The same records, each replaced by a short name that compares just as it does."""
