@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("workspace")),
         "spark.driver.memory": "6g",
+        # The jobs are too short to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "4",
     }
