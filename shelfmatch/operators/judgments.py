@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmatch.functions.ratings import is_rating
+from shelfmatch.operators.concurrency import run_together
 from shelfmatch.operators.tfidf import SIDES, document_frequencies
 from shelfmatch.sources import schemas
 from shelfmatch.sources.stop_words import StopWords
@@ -63,9 +64,12 @@ class JudgmentStore:
     def merge(self, batch: DataFrame, label: str = "batch") -> None:
         """Upsert a batch of the feed. Merging it again changes nothing."""
         rejected = batch.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
-        self.quarantine.write(rejected.dropDuplicates(["feed_id"]), label)
+        steps = [
+            lambda: self.quarantine.write(rejected.dropDuplicates(["feed_id"]), label),
+            lambda: newer_judgments(batch, self.pairs, ["outcome"]),
+        ]
+        _, changes = run_together(batch.sparkSession, lambda step: step(), steps)
         outcome = F.expr("if(old IS NULL OR old.outcome = 'inserted', 'inserted', 'updated')")
-        changes = newer_judgments(batch, self.pairs, ["outcome"])
         self.pairs.write(changes.withColumn("outcome", outcome).drop("old"), label)
 
 

@@ -13,6 +13,7 @@ The broadcast budget decides only how the points reach the queries, never which
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -82,10 +83,11 @@ def nearest_neighbours(
 
 
 class _Census(NamedTuple):
-    """All points, the most in one group, and the most cells that one group is divided into."""
+    """The points and the cells that they are divided into, in all and at most in one group."""
 
     points: int
     largest_group: int
+    cells: int
     most_cells: int
 
 
@@ -97,20 +99,30 @@ class _Search:
     exact: bool
     recall: float
     layout: Layout
+    centres_fit_one_cell: bool = False
 
     def run(self, queries: DataFrame, points: DataFrame) -> DataFrame:
         points, census = self._without_surplus_copies(points)
-        value_bytes = 4 if dict(points.dtypes)["vector"] == "array<float>" else 8
-        total_bytes = census.points * (32 + value_bytes * self.join.width)
-        fits = total_bytes <= broadcast_budget(points.sparkSession)
-        compare = self.join.with_members_broadcast if fits else self.join.by_shuffle
         if self._cells_change_nothing(census):
-            return compare(_visiting_own_group(queries), points.withColumn("cell", F.col("_group")))
+            return self._with_whole_groups(queries, points, census.points)
+        search = replace(self, centres_fit_one_cell=census.cells <= self.layout.cell_rows)
+        return search._by_cells(materialize(queries), points, census.points)
+
+    def _comparison(self, points: DataFrame, size: int) -> Callable[..., DataFrame]:
+        """The way to bring queries together with at most ``size`` points."""
+        value_bytes = 4 if dict(points.dtypes)["vector"] == "array<float>" else 8
+        fits = size * (32 + value_bytes * self.join.width) <= broadcast_budget(points.sparkSession)
+        return self.join.with_members_broadcast if fits else self.join.by_shuffle
+
+    def _with_whole_groups(self, queries: DataFrame, points: DataFrame, size: int) -> DataFrame:
+        members = points.withColumn("cell", F.col("_group"))
+        return self._comparison(points, size)(_visiting_own_group(queries), members)
 
-        queries = materialize(queries)
+    def _by_cells(self, queries: DataFrame, points: DataFrame, size: int) -> DataFrame:
+        compare = self._comparison(points, size)
         if self.exact:
             # Every query is tested against all centres, so there are at most half of task_rows.
-            cell_rows = max(self.layout.cell_rows, 2 * census.points // self.layout.task_rows)
+            cell_rows = max(self.layout.cell_rows, 2 * size // self.layout.task_rows)
             members, cells = self._divide(points, cell_rows)
             nearby = compare(self._visiting_nearest(queries, cells, 1), members)
             return compare(self._visiting_reachable(materialize(nearby), cells), members)
@@ -150,7 +162,7 @@ class _Search:
             firsts = top_per_group(points, equal, ["id"], needed).select(*_POINT)
             return self._without_surplus_copies(materialize(firsts))
         sizes, cells = ([0, *(group[name] for group in groups)] for name in ("size", "cells"))
-        return points, _Census(sum(sizes), max(sizes), max(cells))
+        return points, _Census(sum(sizes), max(sizes), sum(cells), max(cells))
 
     def _divide(self, points: DataFrame, cell_rows: int) -> tuple[DataFrame, DataFrame]:
         """The points with their ``cell``, and the centre and ``radius`` of each occupied cell."""
@@ -174,6 +186,8 @@ class _Search:
 
     def _route(self, queries: DataFrame, centres: DataFrame, count: int) -> DataFrame:
         search = replace(self, join=replace(self.join, count=count, skip_own_id=False))
+        if self.centres_fit_one_cell:
+            return search._with_whole_groups(queries, centres, self.layout.cell_rows)
         return search.run(queries, centres.select(*_POINT))
 
     def _visiting_nearest(self, queries: DataFrame, cells: DataFrame, count: int) -> DataFrame:
