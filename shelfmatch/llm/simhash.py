@@ -49,11 +49,13 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row for each component of :func:`group_near_copies`: its earliest document's."""
-    firsts = _components(docs, shingle_words, max_distance).groupBy("root").agg(F.min("key"))
+    groups = _components(docs, shingle_words, max_distance).groupBy("root")
+    firsts = groups.agg(F.min("key").alias("key")).select("key.*")
+    # Joined as a struct, the stored key would need a cast, and the texts a second shuffle.
     return unwrap(
-        wrap(docs, key=document_key())
-        .dropDuplicates(["key"])
-        .join(firsts.toDF("root", "key").hint("shuffle_hash"), "key", "left_semi")
+        wrap(docs, id=document_key().id, digest=document_key().digest)
+        .dropDuplicates(firsts.columns)
+        .join(firsts.hint("shuffle_hash"), firsts.columns)
     )
 
 
