@@ -11,11 +11,14 @@ from shelfmatch.llm import bpe, line_dedup, quality, simhash
 from shelfmatch.llm.documents import read_table
 from shelfmatch.llm.mixing import Mix
 from shelfmatch.llm.queries import MIX_SETTINGS
-from shelfmatch.sources.workspace import store
+from shelfmatch.sources.workspace import configured, store
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules reject, or a model trained on the folder's labels."""
+    _keep_batches_small(spark)
     model = quality.QualityModel.fit(docs, read_table(spark, sf_dir, "labels"))
     return quality.keep_good(docs, model)
 
@@ -27,6 +30,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest document of each group of near copies."""
+    _keep_batches_small(spark)
     return simhash.drop_near_copies(docs)
 
 
@@ -37,8 +41,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, with a digest of the bytes that they decode to."""
+    _keep_batches_small(spark)
     vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    # Encoding and decoding in separate jobs need one Python worker for each task, not two.
+    return bpe.decode(store(bpe.encode(docs, vocabulary)), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
@@ -58,6 +64,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents; each result is written and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    with configured(spark, {_BATCH_SETTING: spark.conf.get(_BATCH_SETTING, _BATCH_BYTES)}):
+        for _, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Set the size of Arrow batches, unless the session has chosen one.
+
+    Python workers keep the memory of their largest batch through all later stages.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
