@@ -21,6 +21,7 @@ from shelfmatch.functions.matrices import to_lists
 from shelfmatch.llm import batches
 from shelfmatch.llm.batches import Words
 from shelfmatch.llm.documents import document_key, whole_text
+from shelfmatch.llm.joins import balanced_join
 from shelfmatch.llm.log_bilinear import BOUNDARY, LogBilinear, Trainer, Trigrams
 from shelfmatch.operators.summation import sum_partitions
 from shelfmatch.sources.workspace import store
@@ -114,13 +115,16 @@ class LanguageModel:
         ``n_known`` counts the tokens seen in training. Both scores are the log10 probability of
         the whole text: ``score`` by the model, and ``base_score`` by the counts alone, each raised
         by one. A null or empty text is a lone end, and repeated rows are each returned.
+
+        A word outside the lexicon may still fill many texts, if it is very long or was rare in
+        training. Its uses are then spread over several tasks.
         """
         partial = store(self._score_with_common_counts(docs))
+        uses, times = partial.select("row", F.inline("rare_words")), F.col("times")
         rare = (
-            partial.select("row", F.explode("rare_words").alias("word"))
-            .join(self.counts.hint("shuffle_hash"), "word")
+            balanced_join(uses, self.counts.select("word", "n"), "word", F.col("row"))
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log1p("n")).alias("log_rare"))
+            .agg(F.sum(times).alias("n_rare"), F.sum(times * F.log1p("n")).alias("log_rare"))
         )
         log_counts = F.col("log_common") + F.col("log_rare")
         log_total = F.col("n_tokens") * math.log(self.n_tokens + self.n_distinct + 1)
@@ -155,7 +159,7 @@ class LanguageModel:
                 "n_common": words.lengths - n_rare + min(n_ends, 1),
                 "log_common": batches.segment_sums(log_counts, words.lengths) + math.log1p(n_ends),
                 "log_per_mass": batches.segment_sums(chances - log_masses[symbols], lengths),
-                "rare_words": to_lists(words.distinct.take(words.codes[is_rare]), n_rare),
+                "rare_words": _tallies(Words(words.distinct, words.codes[is_rare], n_rare)),
             }
             return pa.record_batch(columns)
 
@@ -164,7 +168,7 @@ class LanguageModel:
 
         schema = (
             "doc_id long, n_tokens long, n_common long, log_common double, log_per_mass double,"
-            " rare_words array<string>"
+            " rare_words array<struct<word: string, times: long>>"
         )
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         scored = texts.mapInArrow(score_all, schema)
@@ -186,6 +190,14 @@ def _in_slabs(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[slab] for slab in batches.text_slabs(batch["text"], _SLAB_BYTES))
 
 
+def _tallies(words: Words) -> pa.Array:
+    """For each text, its distinct words and the ``times`` that it holds each."""
+    keys, times = np.unique(batches.owners(words.lengths) << 32 | words.codes, return_counts=True)
+    fields = [words.distinct.take(keys & 0xFFFFFFFF), pa.array(times)]
+    lengths = np.bincount(keys >> 32, minlength=len(words.lengths))
+    return to_lists(pa.StructArray.from_arrays(fields, ["word", "times"]), lengths)
+
+
 def _count_words(texts: DataFrame, classes: int) -> DataFrame:
     def tally(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_slabs(arrivals):

@@ -58,6 +58,7 @@ def test_contexts_do_not_reach_into_the_previous_text():
 def test_counts_are_exact_for_broadcast_and_joined_words(spark):
     training = with_odd_rows([prose(1, 300), prose(2, 200), "long" * 40, "the " * 150_000])
     scored = [*training, (500, prose(3, 200) + " " + "long" * 40)]
+    scored += [(600 + number, f"{'long' * 40} unseen " * number) for number in range(200)]
     counts = Counter(token for _, text in training for token in tokens_of(text))
     total = counts.total() + len(counts) + 1
     model = LanguageModel.fit(table(spark, training), SMALL)
