@@ -20,6 +20,28 @@ DOUBT_PENALTY = 0.2
 # Words which suggest that a value nearby belongs to a thing, or to nobody.
 DOUBT_WORDS = ("dummy", "fake", "isbn", "order", "sample", "serial", "sku", "version")
 
+# The lengths of international bank account numbers, and the countries that use each.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
@@ -81,6 +103,16 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(9, 15)
 
 
+def _account_pattern() -> str:
+    """An account ends at its country's length, so a code or an amount after it is not taken in."""
+    known = [
+        rf"(?:{countries.replace(' ', '|')})(?:\x20?[A-Z0-9]){{{length - 2}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    other = r"[A-Z0-9]{4}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z][A-Z][0-9][0-9])\b(?:{'|'.join([*known, other])})\b"
+
+
 def _is_account(value: Column) -> Column:
     return let(F.replace(value, F.lit(" ")), lambda a: (F.length(a) >= 15) & passes_mod_97(a))
 
@@ -125,7 +157,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        _account_pattern(),
         hint="[A-Z][A-Z][0-9][0-9]",
         score=0.75,
         context=("account", "bank", "iban", "transfer"),

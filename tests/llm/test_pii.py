@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 
 from shelfmatch.llm import queries
-from shelfmatch.llm.pii import find_personal_data, mask_personal_data
+from shelfmatch.llm.pii import IBAN_COUNTRIES, find_personal_data, mask_personal_data
 from tests.llm.corpora import as_bag, table, with_odd_rows
 
 
@@ -81,6 +81,22 @@ def test_checksums_confirm_and_context_decides(spark):
     assert [*number.values(), *plain.values(), *doubted.values()] == [1.0, 0.75, 0.55]
 
 
+def test_accounts_of_every_length_end_before_the_code_or_amount_that_follows(spark):
+    def account(country, length):
+        body = "1234567890" * 3
+        number = int("".join(str(int(sign, 36)) for sign in f"{body[: length - 4]}{country}00"))
+        return f"{country}{98 - number % 97:02}{body}"[:length]
+
+    plain = [account(countries[:2], length) for length, countries in IBAN_COUNTRIES.items()]
+    accounts = plain + [" ".join(re.findall("..?.?.?", value)) for value in plain]
+    cases = [(value, after) for value in accounts for after in (" BIC ABCDEFGH", " 250 EUR")]
+    cases.append((account("ZZ", 21), " of an unlisted country"))
+    found = findings(spark, [f"to {value}{after}" for value, after in cases])
+    assert [[value for kind, value in spans if kind == "iban"] for spans in found] == [
+        [value] for value, _ in cases
+    ]
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     texts = ["a" * 500_000 + "@", "1 " * 250_000, "1" * 500_000 + ".1", "é a@b.co" * 30_000]
     found = mask_personal_data(find_personal_data(table(spark, list(enumerate(texts)))), "#")
