@@ -20,10 +20,13 @@ CATEGORIES = (
     "proprietary",
 )
 
+# What leads up to a licence's name: words of grant, a tag, or "or" or "and" after another licence.
 _GRANT = (
-    r"(?:(?<!not )(?<!never )(?<!no longer )"
+    r"(?:(?<!not )(?<!n t )(?<!not be )(?<!n t be )(?<!never )(?<!no longer )"
     r"(?:licensed|released|distributed|published|available|provided|modify it) under"
-    r"(?: the terms of)?(?: the| an?)?|spdx license identifier)"
+    r"(?: the terms of)?(?: either(?: of)?| both)?(?: the| an?)?"
+    r"|spdx license identifier"
+    r"|(?:(?<=\G )|(?<=\G license )|(?<=\G only ))(?:and or|and|or)(?: the)?)"
 )
 _GNU_END = r"(?: as published by the free software foundation)?(?: either)?"
 _GPL = rf"{_GRANT} (?:gnu )?(?:general public license|gpl){_GNU_END}"

@@ -50,6 +50,11 @@ CASES = [
     ("This is not licensed under the MIT License.", [], None),
     ("She studied at MIT and reserved all rights of way under the bridge.", [], None),
     ("Available under CC0. Released under the AGPL. " * 2, ["CC0-1.0", "AGPL"], "copyleft"),
+    ("It isn't released under the GPL and may not be distributed under CC BY.", [], None),
+    ("SPDX-License-Identifier: (MIT AND GPL-3.0-only)", ["MIT", "GPL-3.0"], "copyleft"),
+    ("SPDX-License-Identifier: GPL-2.0-only OR ISC", ["GPL-2.0", "ISC"], "copyleft"),
+    ("Licensed under either the MIT License or the LGPL.", ["MIT", "LGPL"], "weak_copyleft"),
+    ("Released under the ISC licence by Harvard and MIT.", ["ISC"], "permissive"),
     (prose(1, 100_000) + " It is in the public domain.", ["Public-Domain"], "public_domain"),
 ]
 
