@@ -34,11 +34,11 @@ def jobs() -> dict[str, Job]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the offered jobs, by default those of :func:`jobs`."""
     parser = argparse.ArgumentParser(prog="shelfmatch", description="Run one shelfmatch job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         command.set_defaults(job=job)
@@ -51,11 +51,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: Mapping[str, Job] | None = None,
+) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, save_to, show, cores = map(options.pop, ("job", "save_to", "show", "local_cores"))
-    result = job(spark or build_session(cores), **options)
+    result = job(spark or build_session(cores), options.pop("data_dir"), **options)
     if save_to:
         result = save_table(result, save_to)
     if show:
