@@ -4,6 +4,9 @@ They read ``documents``, ``labels`` and ``embeddings``, and give counts and dige
 operators give whole texts.
 """
 
+import inspect
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,15 @@ HELD_OUT_FOLD = 2
 MIX_SETTINGS = {"weights": (3, 1, 2), "budget_share": 1.5, "max_passes": 2}
 
 
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every report of this module, by name."""
+    return {
+        name: member
+        for name, member in globals().items()
+        if inspect.isfunction(member) and "sf_dir" in inspect.signature(member).parameters
+    }
+
+
 def definitions() -> dict[str, str]:
     """The SQL statement of each report that has one, by name."""
     return sql_definitions([__package__])
