@@ -25,6 +25,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made itself, with all that it holds."""
+    filesystem, path = _resolve(spark, folder)
+    filesystem.delete(path, True)
+
+
 def size_of(spark: SparkSession, location: str) -> int:
     """The bytes in a file or folder tree."""
     filesystem, path = _resolve(spark, location)

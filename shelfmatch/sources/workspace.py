@@ -4,12 +4,15 @@ Whatever is put here outlives the executor that computed it.
 """
 
 import os
+import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmatch.sources import filesystem
+
 WORKSPACE_VARIABLE = "SHELFMATCH_WORKSPACE"
 
 _MIN_TASK_ROWS = 3_000
@@ -43,7 +46,10 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint and continue from there."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    for ledger in _open_ledgers():
+        ledger.append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
 
 
 def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -51,9 +57,47 @@ def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     location = output_folder(spark, None, "table")
     rows.write.partitionBy(*partition_by).parquet(location, compression="zstd")
+    for ledger in _open_ledgers():
+        ledger.append(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+class Succession:
+    """Stored results of which each replaces the one before, so that only the latest takes room.
+
+    It removes nothing but the folders that :func:`store` and :func:`materialize` made in its steps.
+    """
+
+    def __init__(self, keep: Callable[[DataFrame], DataFrame] = store):
+        self._keep = keep
+        self._latest: list[str] = []
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Store ``step(*arguments)``, then remove its working tables and the previous result."""
+        with _ledger() as working:
+            rows = step(*arguments)
+        with _ledger() as latest:
+            result = self._keep(rows)
+        for folder in working + self._latest:
+            filesystem.remove(rows.sparkSession, folder)
+        self._latest = latest
+        return result
+
+
+def _open_ledgers() -> list[list[str]]:
+    """The lists in which the steps that this thread is within note the folders made for them."""
+    return vars(threading.current_thread()).setdefault("shelfmatch_ledgers", [])
+
+
+@contextmanager
+def _ledger() -> Iterator[list[str]]:
+    _open_ledgers().append([])
+    try:
+        yield _open_ledgers()[-1]
+    finally:
+        _open_ledgers().pop()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings to the jobs that start inside the block."""

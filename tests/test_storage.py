@@ -1,5 +1,6 @@
 """Versioned outputs, CSV files, the workspace and size-checked lookups."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -115,3 +116,16 @@ def test_an_oversized_dictionary_broadcasts_its_hot_keys_and_joins_the_rest(
     lookup = LookupTable.measure(entries, "key", usage=rows)
     assert [row.key for row in lookup.head.collect()] == [7]
     assert_same_rows(lookup.join(rows, how), rows_of(rows.join(entries, "key", how)))
+
+
+def test_a_succession_keeps_only_its_latest_result(spark):
+    folder = Path(workspace.shared_folder(spark))
+    before = set(folder.rglob("part-*"))
+    earlier, steps = workspace.store(spark.range(3)), workspace.Succession()
+
+    def doubled(rows):
+        return workspace.materialize(workspace.store(rows.selectExpr("2 * id AS id")))
+
+    result = steps.advance(doubled, steps.advance(doubled, earlier))
+    assert_same_rows(result.union(earlier), [(0,), (4,), (8,), (0,), (1,), (2,)])
+    assert len({file.parent for file in set(folder.rglob("part-*")) - before}) == 2
