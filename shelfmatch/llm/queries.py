@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from shelfmatch.definitions import sql_definitions
 from shelfmatch.llm import bpe, licenses, line_dedup, pii, quality, simhash, top_k
 from shelfmatch.llm.documents import read_table, whole_text
+from shelfmatch.llm.integer_vectors import to_grid, to_longs
 from shelfmatch.llm.language_model import LanguageModel
 from shelfmatch.llm.mixing import Mix
+from shelfmatch.llm.phrases import FrequentPhrases, rank_collocations, score_collocations
 from shelfmatch.llm.repeats import remove_repeats
+from shelfmatch.llm.toxicity import ToxicityModel
+from shelfmatch.llm.whitening import Whitening
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -28,6 +32,10 @@ HELD_OUT_FOLD = 2
 
 MIX_SETTINGS = {"weights": (3, 1, 2), "budget_share": 1.5, "max_passes": 2}
 
+PHRASES_PER_LANGUAGE = 2_000
+TOXICITY_FOLDS = 5
+WHITENED_COMPONENTS = 4
+
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every report of this module, by name."""
@@ -86,7 +94,7 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth vector with all others."""
     vectors = read_table(spark, sf_dir, "embeddings").select(
-        "vec_id", top_k.to_integers(F.col("embedding"), VECTOR_SCALE).alias("vector")
+        "vec_id", to_grid(F.col("embedding"), VECTOR_SCALE).alias("vector")
     )
     asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return top_k.top_inner_products(vectors, asked, NEIGHBOURS)
@@ -95,7 +103,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability, learned from all but one fold; null ids are in none."""
     docs = read_table(spark, sf_dir, "documents")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    held_out = _in_fold(HELD_OUT_FOLD, FOLDS)
     model = LanguageModel.fit(docs.where(~held_out))
     return model.score(docs).select(
         "doc_id",
@@ -150,3 +158,48 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         "license_category",
         F.array_join("license_sentences", ",").alias("license_sentences"),
     )
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 frequent phrases whose words hold together most tightly."""
+    frequent = FrequentPhrases.mine(read_table(spark, sf_dir, "documents"))
+    ranked = rank_collocations(score_collocations(frequent))
+    return ranked.where(F.col("rank") <= PHRASES_PER_LANGUAGE)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, learned from all labels but one fold's."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(0, TOXICITY_FOLDS)
+    model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    spans = F.transform("offending_sentences", lambda span: F.concat_ws(":", span.start, span.end))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("is_toxic").cast("int").alias("predicted"),
+        F.array_join(spans, ",").alias("offending_sentences"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates on the four strongest components, one to a row."""
+    vectors = read_table(spark, sf_dir, "embeddings").select(
+        "vec_id", to_longs(F.col("embedding"), VECTOR_SCALE).alias("vector")
+    )
+    whitening = Whitening.fit(vectors, WHITENED_COMPONENTS)
+    shares = F.lit(whitening.explained).cast("array<double>")
+    rows = whitening.transform(vectors).select("vec_id", "deviation", F.posexplode("whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.centre.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, "pos").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of the id puts a row into this fold; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

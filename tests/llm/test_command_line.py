@@ -13,7 +13,7 @@ from tests.llm.corpora import sample_rows
 def test_the_help_lists_a_report_for_each_operator():
     command = [sys.executable, "-m", "shelfmatch.llm", "--help"]
     listed = subprocess.check_output(command, cwd=Path(cli.__file__).parents[1], text=True)
-    assert len(reports()) == 10 and reports().keys() <= set(listed.split())
+    assert len(reports()) == 13 and reports().keys() <= set(listed.split())
 
 
 def test_a_report_is_stored_whole(spark, data_root, tmp_path):
