@@ -2,9 +2,10 @@
 
 Each dimension's components are quantised to signed levels, and the vectors that share a level are
 one segment of postings. For a query, all postings of a segment have the same impact: the level's
-value times the query's component.
+value times the query's component. Components are whole numbers of any size, held as doubles.
 """
 
+import io
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,30 @@ _RESCORED_TIMES_K = 4
 _ROUNDING = 1e-9
 
 
+class Outline(NamedTuple):
+    """A box and two balls that each contain all vectors of a shard; one ball is around 0."""
+
+    lows: np.ndarray
+    highs: np.ndarray
+    centre: np.ndarray
+    radius: float
+    longest: float
+
+    @classmethod
+    def around(cls, vectors: np.ndarray) -> "Outline":
+        """Of at least one vector."""
+        centre = vectors.mean(axis=0)
+        radii = (np.linalg.norm(vectors - origin, axis=1).max() for origin in (centre, 0))
+        return cls(vectors.min(axis=0), vectors.max(axis=0), centre, *radii)
+
+    def ceilings(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, a score that no vector of the shard exceeds."""
+        lengths = np.linalg.norm(queries, axis=1)
+        box = np.maximum(queries, 0) @ self.highs + np.minimum(queries, 0) @ self.lows
+        bounds = [box, queries @ self.centre + lengths * self.radius, lengths * self.longest]
+        return np.min(bounds, axis=0) + _ROUNDING * lengths * self.longest
+
+
 class ImpactShard(NamedTuple):
     """Vectors by ascending id, and for each dimension its postings by descending size of level.
 
@@ -33,28 +58,36 @@ class ImpactShard(NamedTuple):
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray) -> "ImpactShard":
-        """Index a matrix of integer vectors."""
+        """Index a matrix of whole numbers."""
         by_id = np.argsort(ids, kind="stable")
-        ids, vectors = ids[by_id], vectors[by_id]
+        ids, vectors = ids[by_id], vectors[by_id].astype(np.float64)
         steps = np.maximum(-(-np.abs(vectors).max(axis=0) // LEVELS), 1)
-        levels = (np.sign(vectors) * ((np.abs(vectors) + steps // 2) // steps)).T.astype(np.int16)
+        levels = np.rint(vectors / steps).T.astype(np.int16)
         postings = np.argsort((levels < 0) - 2 * np.abs(levels), axis=1, kind="stable")
         sizes = np.array([np.bincount(np.abs(row), minlength=LEVELS + 2) for row in levels])
         reach = np.cumsum(sizes[:, ::-1], axis=1)[:, ::-1]
         levels = np.take_along_axis(levels, postings, axis=1).astype(np.int8)
-        return cls(ids, vectors, steps, postings, levels, reach)
+        return cls(ids, vectors, steps, postings.astype(np.int32), levels, reach)
 
     def search(
-        self, query: np.ndarray, k: int, own_id: int | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best ``k`` vectors, ties to the smaller id."""
-        members = self.possible_members(query, k, own_id)
-        scores = self.vectors[members] @ query
+        self, query: np.ndarray, k: int, own_id: int | None, floor: float = -np.inf
+    ) -> list[tuple[int, int]]:
+        """The ids and exact scores of the best ``k`` vectors, ties to the smaller id.
+
+        Vectors that score below ``floor`` may be missing. Where a double could round a sum, the
+        scores are taken in integers of any length.
+        """
+        members = self.possible_members(query, k, own_id, floor)
+        vectors, whole = self.vectors[members], np.frompyfunc(int, 1, 1)
+        is_small = (np.abs(vectors) @ np.abs(query)).max(initial=0) < 2.0**52
+        scores = (vectors @ query).astype(np.int64) if is_small else whole(vectors) @ whole(query)
         best = np.argsort(-scores, kind="stable")[:k]
-        return self.ids[members[best]], scores[best]
+        return list(zip(self.ids[members[best]].tolist(), scores[best].tolist()))
 
-    def possible_members(self, query: np.ndarray, k: int, own_id: int | None) -> np.ndarray:
-        """The rows left once all others are proven to score below the ``k`` best.
+    def possible_members(
+        self, query: np.ndarray, k: int, own_id: int | None, floor: float = -np.inf
+    ) -> np.ndarray:
+        """The rows left once all others are proven to score below the ``k`` best or ``floor``.
 
         Segments are added to the accumulators by descending size of impact, graded in halvings.
         What a vector can still gain is at most the next impact of each dimension, plus the error
@@ -83,10 +116,22 @@ class ImpactShard(NamedTuple):
             upcoming = self._next_levels(used, read) * sizes
             partial = totals[members]
             leaders = members[np.argpartition(partial, -k)[-k:]]
-            bar = (self.vectors[leaders] @ query).min()
+            bar = max((self.vectors[leaders] @ query).min(), floor)
             members = members[partial >= bar - upcoming.sum() - error]
         return members
 
     def _next_levels(self, dimensions: np.ndarray, read: np.ndarray) -> np.ndarray:
         last = len(self.ids) - 1
         return np.abs(self.levels[dimensions, np.minimum(read, last)]) * (read <= last)
+
+
+def pack(arrays: ImpactShard | Outline) -> bytes:
+    """A shard or an outline as one value of a table."""
+    packed = io.BytesIO()
+    np.savez(packed, *arrays)
+    return packed.getvalue()
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The fields that went into :func:`pack`."""
+    return list(np.load(io.BytesIO(packed)).values())

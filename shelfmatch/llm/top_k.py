@@ -1,32 +1,38 @@
-"""Exact search for the vectors with the highest inner products."""
+"""Exact search for the vectors with the highest inner products.
+
+The vectors are sorted by length and main direction, so that similar ones share a shard, and each
+shard's index is built and stored once. Queries then visit the stored shards in blocks of bounded
+size; no vector moves again. A query first searches its most promising shard. The last of those
+scores is a floor, and every other shard is skipped if its outline proves that it stays below it.
+"""
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.llm.impact_index import ImpactShard
+from shelfmatch.functions.draws import below
+from shelfmatch.functions.matrices import in_chunks
+from shelfmatch.functions.vectors import length
+from shelfmatch.llm.impact_index import ImpactShard, Outline, pack, unpack
+from shelfmatch.llm.integer_vectors import padded_matrix
+from shelfmatch.operators.lookup import broadcast_budget
 from shelfmatch.operators.ranking import top_per_group
-from shelfmatch.sources.workspace import shuffle_width, store
+from shelfmatch.sources.workspace import materialize, store, task_count
 
 SHARD_VALUES = 1 << 20
-BLOCK_QUERIES = 4_096
-
-# No inner product of two vectors below this squared length overflows a long.
-MAX_SQUARED_LENGTH = 2.0**62
-
+BLOCK_QUERIES = 1 << 16
 
-def to_integers(vector: Column, scale: float) -> Column:
-    """Each component times ``scale``, rounded down.
-
-    Null if the vector is null, holds a null or non-finite component, or is so long that its inner
-    products might not fit 64 bits.
-    """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+_GRADES_PER_DOUBLING = 4
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_HIT_COLUMNS = ("query_no", "query_id", "vec_id", "score", "beyond")
 
 
 def top_inner_products(
@@ -39,67 +45,136 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
-    Both tables have an integer ``vec_id`` and a ``vector`` from :func:`to_integers`. Rows with a
-    null in either take no part, repeated rows count once, and of several vectors under one id the
-    smallest counts. Shorter vectors are padded with zeros. Ties go to the smaller id, a query with
-    fewer candidates gets them all, and with ``skip_own`` none gets the vector with its own id.
-
-    The vectors are dealt by id into index shards of about ``shard_values`` components and the
-    queries into blocks. A task searches one shard for one block and returns ``k`` rows a query.
+    Both tables have an integer ``vec_id`` and a ``vector`` from ``integer_vectors.to_grid``. Rows
+    with a null in either take no part, repeated rows count once, and of several vectors under one
+    id the smallest counts. Shorter vectors are padded with zeros. Ties go to the smaller id, a
+    query with fewer candidates gets them all, and with ``skip_own`` none gets the vector with its
+    own id. Vectors may be of any size; only a score to be returned that exceeds a long is an error.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    vectors, queries = store(_usable(vectors)), store(_usable(queries))
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width = width or 1
-    shards = max(math.ceil(count * width / shard_values), 1)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(queries.count() / block_queries), math.ceil(cores / shards))
-    tasks = min(shards * blocks, max(shuffle_width(vectors.sparkSession), cores))
-
-    def search(indexed: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if len(indexed) and len(asked):
-            shard = ImpactShard.build(indexed["vec_id"].to_numpy(), _matrix(indexed, width))
-            for query_id, query in zip(asked["vec_id"].to_pylist(), _matrix(asked, width)):
-                ids, scores = shard.search(query, k, query_id if skip_own else None)
-                found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
-
-    def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-        cells = rows.select("*", shard.alias("shard"), block.alias("block"))
-        cells = cells.withColumn("task", F.expr(f"int((shard * {blocks} + block) % {tasks})"))
-        return cells.repartitionById(tasks, "task").groupBy("task", "shard", "block")
-
-    hits = (
-        dealt(vectors, _one_of(shards), _each_of(blocks))
-        .cogroup(dealt(queries, _each_of(shards), _one_of(blocks)))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    return ImpactIndex.build(vectors, shard_values).search(queries, k, skip_own, block_queries)
+
+
+@dataclass(frozen=True)
+class ImpactIndex:
+    """Stored ``shards`` and, as a far smaller table, their ``outlines``. Both have a ``name``."""
+
+    shards: DataFrame
+    outlines: DataFrame
+    width: int
+
+    @classmethod
+    def build(cls, vectors: DataFrame, shard_values: int = SHARD_VALUES) -> "ImpactIndex":
+        """Index every usable vector, in shards of at most ``shard_values`` components."""
+        vectors, vector = store(_usable(vectors)), F.col("vector")
+        count, width = vectors.agg(F.count("*"), F.max(F.size(vector))).first()
+        width = width or 1
+
+        def index(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in in_chunks(arrivals, max(shard_values // width, 1)):
+                ids, matrix = _as_arrays(rows, width)
+                parts = {"outline": Outline.around(matrix), "index": ImpactShard.build(ids, matrix)}
+                yield pa.record_batch({"name": ids[:1]} | {n: [pack(p)] for n, p in parts.items()})
+
+        high, low = F.array_max(vector), F.array_min(vector)
+        strongest = F.when(high >= -low, high).otherwise(low)
+        grade = F.round(_GRADES_PER_DOUBLING * F.log2(length(vector)))
+        place = F.struct(grade, F.signum(strongest), F.array_position(vector, strongest), "vec_id")
+        shards = materialize(
+            vectors.withColumn("place", place)
+            .repartitionByRange(task_count(vectors.sparkSession, count), "place")
+            .sortWithinPartitions("place")
+            .drop("place")
+            .mapInArrow(index, "name long, outline binary, index binary")
+        )
+        return cls(shards, materialize(shards.drop("index")), width)
+
+    def search(
+        self, queries: DataFrame, k: int, skip_own: bool = True, block_queries: int = BLOCK_QUERIES
+    ) -> DataFrame:
+        """See :func:`top_inner_products`. A block of queries stays within the broadcast budget."""
+        if k < 1:
+            raise ValueError("k must be positive")
+        queries, budget = store(_usable(queries)), broadcast_budget(queries.sparkSession)
+        block_queries = max(min(block_queries, budget // (16 * self.width)), 1)
+        blocks = max(math.ceil(queries.count() / block_queries), 1)
+        found = (
+            self._search_block(queries.where(below(blocks, "vec_id") == number), k, skip_own)
+            for number in range(blocks)
+        )
+        order = [F.desc("beyond"), F.desc("score"), "vec_id"]
+        best = top_per_group(reduce(DataFrame.union, found), ["query_id"], order, k)
+        problem = F.format_string("the score of %d and %d exceeds 64 bits", "query_id", "vec_id")
+        score = F.when(F.col("beyond") == 0, F.col("score")).otherwise(F.raise_error(problem))
+        return best.select("query_id", "rank", "vec_id", score.alias("score"))
+
+    def _search_block(self, queries: DataFrame, k: int, skip_own: bool) -> DataFrame:
+        ids, matrix = _as_arrays(queries.toArrow(), self.width)
+        block = queries.sparkSession.sparkContext.broadcast((ids, matrix))
+        homes, floors = self._most_promising(block, len(ids)), np.full(len(ids), -np.inf)
+        first = self._scan(block, lambda name: homes == name, floors, k, skip_own)
+        reached = first.where("beyond >= 0").groupBy("query_no").agg(F.min("score"), F.count("*"))
+        numbers, lowest, counts = (column.to_numpy() for column in reached.toArrow())
+        floors[numbers[counts == k]] = np.nextafter(lowest[counts == k], -np.inf)
+        rest = self._scan(block, lambda name: homes != name, floors, k, skip_own)
+        block.destroy()
+        return first.union(rest)
+
+    def _most_promising(self, block: Broadcast, size: int) -> np.ndarray:
+        """For each query, the name of the shard whose centre scores highest."""
+
+        def offer(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            highest, names = np.full(size, -np.inf), np.zeros(size, np.int64)
+            for row in (row for batch in arrivals for row in batch.to_pylist()):
+                scores = block.value[1] @ Outline(*unpack(row["outline"])).centre
+                names[scores > highest], highest = row["name"], np.maximum(highest, scores)
+            yield pa.record_batch({"query_no": np.arange(size), "score": highest, "name": names})
+
+        offers = self.outlines.mapInArrow(offer, "query_no long, score double, name long")
+        numbers, names = offers.groupBy("query_no").agg(F.max_by("name", "score")).toArrow()
+        homes = np.zeros(size, np.int64)
+        homes[numbers.to_numpy()] = names.to_numpy()
+        return homes
+
+    def _scan(
+        self,
+        block: Broadcast,
+        visitors: Callable[[int], np.ndarray],
+        floors: np.ndarray,
+        k: int,
+        skip_own: bool,
+    ) -> DataFrame:
+        """Each task's best hits for each query. A score ``beyond`` a long is marked by its sign."""
+
+        def search(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (ids, queries), bars, best = block.value, floors.copy(), defaultdict(list)
+            for name, outline, index in (row for batch in arrivals for row in zip(*batch.columns)):
+                ruled_out = Outline(*unpack(outline.as_py())).ceilings(queries) < bars
+                asking = np.flatnonzero(visitors(name.as_py()) & ~ruled_out).tolist()
+                shard = ImpactShard(*unpack(index.as_py())) if asking else None
+                for no in asking:
+                    hits = shard.search(queries[no], k, ids[no] if skip_own else None, bars[no])
+                    best[no] = sorted(best[no] + hits, key=lambda hit: (-hit[1], hit[0]))[:k]
+                    if len(best[no]) == k:
+                        bars[no] = max(bars[no], math.nextafter(best[no][-1][1], -math.inf))
+            rows = [(no, ids[no], hit, *_as_long(score)) for no in best for hit, score in best[no]]
+            table = np.array(rows, np.int64).reshape(-1, len(_HIT_COLUMNS))
+            yield pa.record_batch(list(table.T), _HIT_COLUMNS)
+
+        return store(self.shards.mapInArrow(search, ", ".join(f"{n} long" for n in _HIT_COLUMNS)))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(F.col("vector").cast("array<long>")).alias("vector"))
+        .agg(F.min(F.col("vector").cast("array<double>")).alias("vector"))
         .dropna()
     )
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), parts)
-
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("long")))
+def _as_arrays(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids, and the first ``width`` components of each vector; the indexed ones have no more."""
+    return rows["vec_id"].to_numpy(), padded_matrix(rows["vector"].combine_chunks(), width)
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    """The first ``width`` components of each vector; the indexed ones have no more."""
-    vectors = rows["vector"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(rows), max(width, lengths.max())), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+def _as_long(score: int) -> tuple[int, int]:
+    return min(max(score, _LOWEST), _HIGHEST), (score > _HIGHEST) - (score < _LOWEST)

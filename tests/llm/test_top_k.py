@@ -3,11 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmatch.llm.impact_index import ImpactShard
-from shelfmatch.llm.top_k import to_integers, top_inner_products
+from shelfmatch.llm import queries
+from shelfmatch.llm.impact_index import ImpactShard, Outline, unpack
+from shelfmatch.llm.integer_vectors import to_grid
+from shelfmatch.llm.top_k import ImpactIndex, top_inner_products
 from tests.llm.corpora import as_bag
 
 
@@ -27,10 +30,10 @@ def brute_force(vectors, query_ids, k):
 def vector_table(spark, rows):
     raw = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     extra = {name: F.lit("extra") for name in ("rank", "score", "shard", "cell")}
-    return raw.withColumns({"vector": to_integers(F.col("embedding"), 256), **extra})
+    return raw.withColumns({"vector": to_grid(F.col("embedding"), 256), **extra})
 
 
-@pytest.mark.parametrize("largest", [1, 40, 300, 10**8])
+@pytest.mark.parametrize("largest", [1, 40, 300, 10**8, 10**15])
 def test_a_shard_is_exact_however_coarse_its_levels(largest):
     matrix = np.random.default_rng(largest).integers(-largest, largest + 1, (700, 9))
     matrix[::3], matrix[5] = matrix[0], 0
@@ -38,7 +41,7 @@ def test_a_shard_is_exact_however_coarse_its_levels(largest):
     found = [
         (query, rank, *hit)
         for query in range(40)
-        for rank, hit in enumerate(np.transpose(shard.search(matrix[query], 5, query)).tolist(), 1)
+        for rank, hit in enumerate(shard.search(matrix[query].astype(float), 5, query), 1)
     ]
     assert as_bag(found) == brute_force(dict(enumerate(matrix.tolist())), range(40), 5)
 
@@ -53,10 +56,10 @@ def test_many_shards_and_blocks_with_ties_and_odd_vectors(spark):
     matrix = np.random.default_rng(1).integers(-900, 900, (240, 6)) / 1024
     matrix[::3] = matrix[0]
     usable = [*enumerate(matrix.tolist()), (-10, [0.5, -0.25]), (250, []), (260, [2.0] * 7)]
-    unusable = zip(range(270, 320, 10), [None, [1.0, None], [math.nan], [math.inf], [1e30]])
+    unusable = zip(range(270, 320, 10), [None, [1.0, None], [math.nan], [math.inf]])
     vectors = vector_table(spark, [*usable, usable[10], *unusable, (None, [9.0])])
     found = top_inner_products(
-        vectors, vectors.where("vec_id % 10 = 0"), 5, shard_values=600, block_queries=9
+        vectors, vectors.where("vec_id % 10 = 0"), 5, shard_values=600, block_queries=15
     )
     integers = {key: [math.floor(256 * x) for x in vector] for key, vector in usable}
     assert as_bag(found) == brute_force(integers, [key for key in integers if key % 10 == 0], 5)
@@ -67,3 +70,33 @@ def test_fewer_candidates_than_wanted_and_none(spark):
     assert as_bag(top_inner_products(two, two, 5)) == [(1, 1, 2, -65536), (2, 1, 1, -65536)]
     assert top_inner_products(two, two, 5, skip_own=False).count() == 4
     assert top_inner_products(none, none, 5).collect() == []
+
+
+def test_huge_vectors_take_part_and_only_a_returned_score_can_overflow(spark):
+    rows = [(1, [1e7, 1.0]), (2, [1e7, -3.0]), (3, [2.0, 1.0]), (4, [0.0, 5.0]), (5, [-1e30, 0.0])]
+    vectors = vector_table(spark, rows)
+    integers = {key: [math.floor(256 * x) for x in vector] for key, vector in rows}
+    index, asked = ImpactIndex.build(vectors, shard_values=4), vectors.where("vec_id < 5")
+    assert as_bag(index.search(asked, 3)) == brute_force(integers, [1, 2, 3, 4], 3)
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        index.search(asked, 4).collect()
+
+
+def test_outlines_bound_every_score_and_rule_out_most_shards_of_clustered_vectors(spark):
+    random = np.random.default_rng(2)
+    matrix = np.floor(random.normal(99 * np.eye(8)[random.integers(8, size=2_000)], 9))
+    rows = spark.createDataFrame(enumerate(matrix.tolist()), "vec_id long, vector array<double>")
+    shards = ImpactIndex.build(rows, shard_values=400).shards.collect()
+    fifth, visited = np.sort(matrix[:50] @ matrix.T)[:, -5], []
+    for row in shards:
+        ceilings = Outline(*unpack(row["outline"])).ceilings(matrix[:50])
+        assert (ImpactShard(*unpack(row["index"])).vectors @ matrix[:50].T <= ceilings).all()
+        visited.append(ceilings >= fifth)
+    assert len(shards) == 40 and np.mean(visited) < 0.4
+
+
+def test_report_on_the_sample(spark, data_root):
+    stored = pq.read_table(data_root / "sf0.001" / "embeddings.parquet").to_pylist()
+    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in stored}
+    found = queries.nearest_embeddings(spark, str(data_root / "sf0.001"))
+    assert as_bag(found) == brute_force(vectors, [key for key in vectors if key % 50 == 0], 5)
