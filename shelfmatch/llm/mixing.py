@@ -21,13 +21,16 @@ from shelfmatch.sources.workspace import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# A target that should be a whole number may fall this far short of it by rounding.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Mix:
     """A planned mix.
 
     ``sizes`` has each document's ``size`` in words, ``source_size`` and ``target``. ``schedule``
-    has a row for each time that a document is taken, with its ``position`` from 1.
+    has a row for each time that a document is taken: its ``position`` from 1 and the ``words``.
     """
 
     sizes: DataFrame
@@ -48,10 +51,10 @@ class Mix:
         over the sources in code-point order. A null source is a source of its own and comes last.
         No target exceeds ``max_passes`` times its source; the excess goes to the others by weight.
 
-        Documents are taken whole, as long as they fit the budget, so a source ends within one
-        document of its target. Those without words are never taken.
-        Rows that agree in id, source and text count once. Ties are broken by id, and the result
-        depends on nothing but the rows and the seed.
+        Documents are taken whole, except that a source's last one ends where the target is met. So
+        every source comes within one word of its target, however long its texts. Null and empty
+        texts are never taken. Rows that agree in id, source and text count once. Ties are broken
+        by id, and the result depends on nothing but the rows and the seed.
         """
         values = list(weights.values() if isinstance(weights, Mapping) else weights)
         if not values or min(*values, budget_share) < 0 or max_passes <= 0:
@@ -67,24 +70,37 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """For each document, its sizes, the ``copies`` in the mix and the words ``taken``."""
-        copies = self.schedule.groupBy("key").agg(F.count("*").alias("copies"))
+        copies = self.schedule.groupBy("key").agg(
+            F.count("*").alias("copies"), F.sum("words").alias("taken")
+        )
         return (
             self.sizes.join(copies, "key", "left")
-            .fillna({"copies": 0})
-            .select("doc_id", "queue.source", "size", "source_size", "target", "copies")
-            .withColumn("taken", F.col("copies") * F.col("size"))
+            .fillna({"copies": 0, "taken": 0})
+            .select("doc_id", "queue.source", "size", "source_size", "target", "copies", "taken")
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The planned documents in the order of the mix, each as often as it is taken."""
-        positions = self.schedule.groupBy("key").agg(F.collect_list("position").alias("positions"))
-        return unwrap(
+        """The planned documents in the order of the mix, each as often as it is taken.
+
+        A text that is taken in part ends after its last word taken, and a column ``n_chars``
+        follows it. Written as they are, the rows keep their order: see ``stored_order``.
+        """
+        turn = F.struct("position", F.nullif("words", "size").alias("cut_after"))
+        turns = self.schedule.groupBy("key").agg(F.collect_list(turn).alias("turns"))
+        mixed = (
             wrap(docs, key=_key())
             .dropDuplicates(["key"])
-            .join(positions.hint("shuffle_hash"), "key")
-            .select("row", F.explode("positions").alias("position"))
+            .join(turns.hint("shuffle_hash"), "key")
+            .select("row", F.inline("turns"))
             .orderBy("position")
         )
+        is_whole, opening = F.isnull("cut_after"), rf"\A(?:\s*+(?>{WORD})){{%d}}+"
+        cut = F.regexp_substr(F.col("row.text"), F.format_string(opening, "cut_after"))
+        outputs = {"text": F.when(is_whole, F.col("row.text")).otherwise(cut)}
+        if "n_chars" in docs.columns:
+            length = F.length(cut).cast(docs.schema["n_chars"].dataType)
+            outputs["n_chars"] = F.when(is_whole, F.col("row.n_chars")).otherwise(length)
+        return unwrap(mixed, outputs)
 
 
 def _key() -> Column:
@@ -140,14 +156,15 @@ def _schedule(sizes: DataFrame, budget: float, max_passes: float, seed: int) ->
         .withColumn("pass_no", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(max_passes)))))
     )
     shuffled = ["pass_no", F.xxhash64(F.lit(seed), "pass_no", "key"), "key"]
+    begun, ended = F.col("served") - size, F.least("served", F.floor(F.col("target") + _ROUNDING))
     timed = (
         running_sums(turns, shuffled, {"served": size}, groups=["queue"])
-        .where(F.col("served") <= F.col("source_size") * max_passes)
-        .where(F.col("served") - size < F.col("target"))
-        .select("key", "pass_no", "size", (F.col("served") / F.col("target")).alias("finish"))
+        .where(begun < ended)
+        .withColumns({"words": ended - begun, "finish": ended / F.col("target")})
+        .select("key", "pass_no", "size", "words", "finish")
     )
     return (
-        running_sums(timed, ["finish", "key", "pass_no"], {"spent": size, "position": 1})
-        .where(F.col("spent") <= budget)
-        .select("key", "pass_no", "finish", "position")
+        running_sums(timed, ["finish", "key", "pass_no"], {"spent": F.col("words"), "position": 1})
+        .where(F.col("spent") <= budget + _ROUNDING)
+        .select(*timed.columns, "position")
     )

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmatch.llm import queries
 from shelfmatch.llm.mixing import Mix
 from tests.llm.corpora import as_bag, table, with_odd_rows, words_of
 
@@ -68,3 +69,48 @@ def test_empty_table_and_bad_settings(spark):
     assert mix.usage().collect() == mix.apply(docs).collect() == []
     with pytest.raises(ValueError, match="negative"):
         Mix.plan(docs, {"a": -1})
+
+
+def fair_queue(queues, targets):
+    """Serve the source whose next document would finish first, until all targets are met."""
+    served, mixed = dict.fromkeys(queues, 0), []
+
+    def next_turn(source):
+        doc_id, size = queues[source][0]
+        ended = min(served[source] + size, int(targets[source]))
+        return ended / targets[source], doc_id, ended - served[source], source
+
+    while waiting := [source for source in queues if served[source] < int(targets[source])]:
+        _, doc_id, words, source = min(map(next_turn, waiting))
+        mixed.append((doc_id, words))
+        served[source] += words
+        queues[source].pop(0)
+    return mixed
+
+
+def test_a_huge_document_does_not_starve_its_source(spark):
+    rows = [(number, "ab\tc \n" * 50, "xy"[number % 2]) for number in range(600)]
+    rows.append((600, " é😀" * 80_001, "x"))
+    docs = sourced(spark, rows).withColumn("n_chars", F.length("text"))
+    mix, targets = Mix.plan(docs, {"x": 1, "y": 1}, 0.8, 2), dict.fromkeys("xy", 140_001 * 0.4)
+    assert {name: taken for name, (_, taken, _) in by_source(mix).items()} == {"x": 56e3, "y": 56e3}
+
+    turns = mix.sizes.withColumn("pass_no", F.explode(F.lit([1, 2])))
+    turns = turns.orderBy("pass_no", F.xxhash64(F.lit(0), "pass_no", "key")).collect()
+    queues = {s: [(t.doc_id, t.size) for t in turns if t.queue.source == s] for s in targets}
+    mixed = mix.apply(docs).collect()
+    assert [(row.doc_id, len(words_of(row.text))) for row in mixed] == fair_queue(queues, targets)
+    assert all(row.n_chars == len(row.text) for row in mixed)
+
+
+def test_every_source_of_the_sample_meets_its_target(spark, data_root):
+    report = queries.source_mix(spark, str(data_root / "sf0.001"))
+    sources = report.groupBy("source", "source_size", "target").agg(F.sum("taken")).collect()
+    _, sizes, targets, taken = zip(*sorted(sources))
+    weights, low, high = [(3, 1, 2)[place % 3] for place in range(len(sizes))], 0, 2 * sum(sizes)
+    for _ in range(80):
+        shares = [min(2 * size, weight * (low + high) / 2) for size, weight in zip(sizes, weights)]
+        is_short = sum(shares) < 1.5 * sum(sizes)
+        low, high = ((low + high) / 2, high) if is_short else (low, (low + high) / 2)
+    assert targets == pytest.approx(shares) and taken == pytest.approx(shares, abs=1)
+    assert report.where("taken > 2 * size").isEmpty()
