@@ -1,5 +1,6 @@
 """A quality filter: fixed rules, and a calibrated logistic model of word and character n-grams."""
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,22 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from shelfmatch.convergence import NotConverged
 from shelfmatch.functions.matrices import to_lists
 from shelfmatch.llm.batches import Words, over_texts, segment_sums, share
 from shelfmatch.llm.documents import unwrap, whole_text, wrap
+from shelfmatch.llm.labels import MissingClass, labelled_sample
 from shelfmatch.llm.text_signals import BUCKET_BITS, COUNTS, count_signals, hashed_ngrams
-from shelfmatch.sources.workspace import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MIN_PROBABILITY = 0.5
 
 MAX_LABELLED_ROWS = 5_000
+MAX_ITERATIONS = 40
 
 _CALIBRATION_EVERY = 5
 _PENALTY = 1e-4
-_ITERATIONS = 40
-_TRAINING_TASKS = 4
+# A fit has settled if its last iterations lowered the mean loss by no more than this.
+_SETTLED_GAIN, _LAST_ITERATIONS = 5e-3, 5
 _NEWTON_STEPS = 50
 
 
@@ -39,27 +42,46 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, seed: int = 0
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_rows: int = MAX_LABELLED_ROWS,
+        seed: int = 0,
+        max_iterations: int = MAX_ITERATIONS,
     ) -> "QualityModel":
         """Learn from the documents whose ``doc_id`` has ``quality`` 0 or 1 in ``labels``.
 
-        At most ``max_rows`` of them are used, chosen by a hash of the id. A fifth of each class is
-        held out of the regression, to fit its probabilities by Platt's method. Null ids, other
-        labels and ids labelled both ways are ignored, and of several texts under an id one is
-        used. With fewer than five rows of a class, the model gives every text even odds.
+        At most ``max_rows`` of them are used, whole and chosen by a hash of the id. A fifth of each
+        class is held out of the regression, to fit its probabilities by Platt's method; a class of
+        fewer than five serves both. Null ids, other labels and ids labelled both ways are ignored,
+        and of several texts under an id one is used. If a class is missing, nothing can be learned:
+        a :class:`MissingClass` warning says so, and every text gets even odds. A fit that has not
+        settled after ``max_iterations`` ends there, with a warning too.
         """
-        sample = _labelled_sample(docs, labels, max_rows, seed)
-        classes = sample.where("held_out").select("label").distinct().count()
-        if classes < 2:
+        sample, (bad, good) = labelled_sample(docs, labels, "quality", max_rows, seed)
+        if not (bad and good):
+            message = f"{good} good and {bad} bad texts train no model; only the rules will decide"
+            warnings.warn(message, MissingClass, stacklevel=2)
             return cls(np.zeros(1 << BUCKET_BITS), 0.0)
 
-        rows = sample.withColumn("features", over_texts(_feature_vectors, VectorUDT())("text"))
+        # Both classes weigh the same in the regression, and the calibration restores their shares.
+        class_size = F.when(F.col("label") == 1, good).otherwise(bad)
+        features = over_texts(_feature_vectors, VectorUDT())("text")
+        rows = sample.withColumns({"features": features, "weight": 1 / class_size})
+        held_out = F.col("turn") % _CALIBRATION_EVERY == 0
         model = LogisticRegression(
-            regParam=_PENALTY, maxIter=_ITERATIONS, standardization=False, family="binomial"
-        ).fit(rows.where("NOT held_out"))
-        margin = vector_to_array(F.col("rawPrediction"))[1]
-        held_out = model.transform(rows.where("held_out")).select(margin, "label").collect()
-        slope, shift = fit_sigmoid(*np.array(held_out).T)
+            family="binomial",
+            weightCol="weight",
+            regParam=_PENALTY,
+            standardization=False,
+            maxIter=max_iterations,
+        ).fit(rows.where(~held_out))
+        losses = model.summary.objectiveHistory[max(max_iterations - _LAST_ITERATIONS, 0) :]
+        if losses and losses[0] - losses[-1] > _SETTLED_GAIN:
+            warnings.warn("the quality model was still improving", NotConverged, stacklevel=2)
+        judged = model.transform(rows.where(held_out | (class_size < _CALIBRATION_EVERY)))
+        margins = judged.select(vector_to_array(F.col("rawPrediction"))[1], "label").collect()
+        slope, shift = fit_sigmoid(*np.array(margins).T)
         return cls(slope * model.coefficients.toArray(), slope * model.intercept + shift)
 
     def probabilities(self, texts: pa.Array, words: Words) -> np.ndarray:
@@ -82,7 +104,7 @@ def judge_quality(
     the lines with a word that equal an earlier line; and ``n_repeat_words``, the words in windows
     of eight that the text holds more than once. A text fails the base rules with too few words, as
     a null or empty one does, or with too many in repeats. It is kept if it passes them and reaches
-    the probability. Every row is judged on its own, without a shuffle.
+    the probability. Every row is judged on its own and whole, however long, without a shuffle.
     """
     shared = share(docs.sparkSession, model)
 
@@ -134,35 +156,6 @@ def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """``text``, ``label`` and ``held_out`` of the chosen rows, in a fixed layout."""
-    quality = F.col("quality")
-    chosen = (
-        labels.where(quality.isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg(quality).alias("label"))
-        .where(F.col("label").isin(0, 1))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .take(max_rows)
-    )
-    dealt = [
-        (row.doc_id, row.label, turn % _CALIBRATION_EVERY == 0, turn % _TRAINING_TASKS)
-        for label in (0, 1)
-        for turn, row in enumerate((row for row in chosen if row.label == label), start=1)
-    ]
-    schema = "doc_id long, label double, held_out boolean, task int"
-    parts = docs.sparkSession.createDataFrame(dealt, schema)
-    return materialize(
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(parts), "doc_id")
-        .groupBy(*parts.columns)
-        .agg(F.min("text").alias("text"))
-        .repartitionById(_TRAINING_TASKS, "task")
-        .sortWithinPartitions("doc_id")
-    )
-
-
 def _feature_vectors(texts: pa.Array) -> pa.Array:
     """The hashed n-grams in the layout of MLlib's sparse vectors."""
     grams = hashed_ngrams(texts, Words.of(texts))

@@ -1,15 +1,20 @@
 """Quality signals against plain counting, and the classifier on held-out labels."""
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfmatch.llm import queries
+from shelfmatch.llm.batches import Words
 from shelfmatch.llm.documents import read_table
+from shelfmatch.llm.labels import MissingClass
 from shelfmatch.llm.quality import QualityModel, fit_sigmoid, judge_quality, keep_good
 from shelfmatch.llm.text_signals import BUCKET_BITS, COUNTS
-from tests.llm.corpora import as_bag, prose, table, with_odd_rows, words_of
+from tests.llm.corpora import as_bag, prose, sample_rows, table, with_odd_rows, words_of
 
 NEUTRAL = QualityModel(np.zeros(1 << BUCKET_BITS), 0.0)
 
@@ -58,7 +63,8 @@ def test_calibration_recovers_the_odds_and_survives_separation():
 def test_without_usable_labels_only_the_rules_decide(spark):
     docs = table(spark, with_odd_rows([prose(1, 30), prose(2, 5)]))
     labels = [(-4, 1), (-4, 1), (-1, 0), (-1, 1), (2, None), (5, 7), (None, 0), (999, 0)]
-    model = QualityModel.fit(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    with pytest.warns(MissingClass, match="1 good and 0 bad"):
+        model = QualityModel.fit(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
     kept = keep_good(docs, model)
     assert kept.dtypes == docs.dtypes
     assert as_bag(kept.select("doc_id")) == [(-1,), (-4,), (-4,), (None,), (None,)]
@@ -66,5 +72,47 @@ def test_without_usable_labels_only_the_rules_decide(spark):
 
 def test_empty_table(spark):
     docs = table(spark, [])
-    model = QualityModel.fit(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    with pytest.warns(MissingClass):
+        model = QualityModel.fit(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert judge_quality(docs, model).collect() == []
+
+
+def test_probabilities_follow_from_plainly_hashed_ngrams():
+    def bucket(gram):
+        value = 1
+        for item in gram:
+            value = (value + item) * 0x9E3779B1 % 2**32
+        return value >> 32 - BUCKET_BITS
+
+    def chance(text):
+        signs, words = [*map(ord, text)], [zlib.crc32(word.encode()) for word in words_of(text)]
+        grams = [(signs, 2), (signs, 3), (words, 1), (words, 2)]
+        used = Counter(bucket(s[at : at + n]) for s, n in grams for at in range(len(s) - n + 1))
+        margin = sum(model.weights[key] * (n / used.total()) ** 0.5 for key, n in used.items())
+        return 1 / (1 + np.exp(-margin - model.intercept))
+
+    model = QualityModel(np.random.default_rng(0).normal(size=1 << BUCKET_BITS), 0.3)
+    texts = pa.array([prose(1, 90), "", "a", "é 😀 é 😀", prose(2, 5)])
+    expected = [chance(text) for text in texts.to_pylist()]
+    assert model.probabilities(texts, Words.of(texts)) == pytest.approx(expected)
+
+
+def test_four_bad_labels_still_train_a_model(spark, data_root):
+    folder = data_root / "sf0.01"
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    passing = judge_quality(docs, NEUTRAL).where("kept").join(labels, "doc_id").checkpoint()
+    few = passing.where("quality = 0").orderBy("doc_id").limit(4)
+    model = QualityModel.fit(docs, passing.where("quality = 1").union(few))
+    rows = judge_quality(passing.join(few, "doc_id", "left_anti"), model).collect()
+    assert np.mean([row.kept for row in rows if row.quality]) > 0.97
+    assert np.mean([row.kept for row in rows if not row.quality]) < 0.6
+
+
+def test_report_on_the_sample(spark, data_root):
+    folder = data_root / "sf0.001"
+    report = queries.quality_verdicts(spark, str(folder)).collect()
+    assert as_bag(row[:-2] for row in report) == as_bag(
+        (doc_id, *brute_force(text)[:-1]) for doc_id, text in sample_rows(folder)
+    )
+    assert all(r.kept == (not r.base_failed and r.quality_probability >= 0.5) for r in report)
+    assert any(not (row.kept or row.base_failed) for row in report)
