@@ -1,7 +1,7 @@
 """Arrow batches of texts as numpy arrays, for the work that runs inside tasks."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -60,6 +60,17 @@ def text_slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[slice]:
     return slabs(raw_bytes(texts)[1], size)
 
 
+def even_slabs(columns: Iterable[pa.Array], size: int = SLAB_BYTES) -> Iterator[pa.Array]:
+    """The slabs of all the texts in a row, the same however those are divided into columns."""
+    held = []
+    for column in columns:
+        texts = pa.concat_arrays([*held, column])
+        cut = [texts[slab] for slab in text_slabs(texts, size)]
+        yield from cut[:-1]
+        held = cut[-1:]
+    yield from held
+
+
 def over_texts(
     compute: Callable[[pa.Array], pa.Array], returns: str | DataType
 ) -> Callable[[Column], Column]:

@@ -30,7 +30,10 @@ _SLAB_BYTES = 4 << 20
 _ENDING_BYTES = 3
 _LONGEST_BROADCAST_WORD = 64
 _GRADES_PER_DOUBLING = 16
-_TOKENS_PER_TASK = 200_000
+
+# Training takes this many shards at a time, unless they would be smaller or larger than this.
+_USUAL_SHARDS = 16
+_MIN_SHARD_TOKENS, _MAX_SHARD_TOKENS = 200_000, 8_000_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,8 @@ class Settings:
     """The network's shape and training.
 
     ``broadcast_words`` bounds the counts that every task holds, and must cover ``own_words``. The
-    counts of all rarer words are joined by shuffle, so it has no bearing on the scores.
+    counts of all rarer words are joined by shuffle, so it has no bearing on the scores. To keep
+    that bound one of bytes, a word of more than 64 is always counted by join and within its class.
     """
 
     own_words: int = 1_536
@@ -84,7 +88,9 @@ class LanguageModel:
     def fit(cls, docs: DataFrame, settings: Settings = Settings()) -> "LanguageModel":
         """Count and learn from every token of every row, repeated rows included.
 
-        A null or empty text is a lone end. Without any rows, all symbols are equally likely.
+        A null or empty text is a lone end, and a very long one is learned whole. Without any rows,
+        all symbols are equally likely. The model follows from the rows and the settings alone,
+        whatever their order and partitions.
         """
         if not settings.own_words <= min(settings.broadcast_words, 0xFFFF - settings.word_classes):
             raise ValueError("own_words must not exceed broadcast_words, nor the symbols 16 bits")
@@ -226,21 +232,31 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
 def _train(
     texts: DataFrame, n_tokens: int, lexicon: Lexicon, frequencies: np.ndarray, settings: Settings
 ) -> LogBilinear:
-    """One pass over all texts, in rounds that each take a random part of them."""
+    """One pass over all texts, in rounds that each take a random part of them.
+
+    A hash of the document gives it its round, its shard in that round and its place in the shard.
+    """
     shared = batches.share(texts.sparkSession, lexicon)
 
     def encode(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_slabs(arrivals):
             words, _, symbols = shared.value.read(rows["text"])
             packed = batches.to_binaries(symbols, 2 * batches.offsets_of(words.lengths + 1))
-            yield pa.record_batch({"symbols": packed, "part": rows["part"]})
-
-    part = F.pmod(F.hash(F.lit(settings.seed), "key"), settings.rounds).alias("part")
-    encoded = store(texts.select("text", part).mapInArrow(encode, "symbols binary, part int"))
-    tasks = math.ceil(max(n_tokens, 1) / settings.rounds / _TOKENS_PER_TASK)
+            yield pa.record_batch({"symbols": packed, "ticket": rows["ticket"]})
+
+    ticket = F.xxhash64(F.lit(settings.seed), "key").alias("ticket")
+    encoded = store(texts.select("text", ticket).mapInArrow(encode, "symbols binary, ticket long"))
+    tokens = max(n_tokens, 1) / settings.rounds
+    usual = min(_USUAL_SHARDS, math.ceil(tokens / _MIN_SHARD_TOKENS))
+    shards = max(usual, math.ceil(tokens / _MAX_SHARD_TOKENS))
+    shard = F.floor(F.pmod("ticket", settings.rounds * shards) / settings.rounds).cast("int")
     network = LogBilinear.untrained(frequencies, settings.width, settings.seed)
     for number in range(settings.rounds):
-        rows = encoded.where(F.col("part") == number).select("symbols").coalesce(tasks)
+        rows = (
+            encoded.where(F.pmod("ticket", settings.rounds) == number)
+            .repartitionById(shards, shard)
+            .sortWithinPartitions("ticket", "symbols")
+        )
         network = _averaged_round(rows, network, frequencies, [settings.seed, number])
     return network
 
@@ -248,15 +264,14 @@ def _train(
 def _averaged_round(
     rows: DataFrame, network: LogBilinear, frequencies: np.ndarray, seed: list[int]
 ) -> LogBilinear:
-    """Each task trains a copy on its own rows, and the copies are averaged by tokens seen."""
+    """Each task trains a copy on its own shard, and the copies are averaged by tokens seen."""
 
     def train(arrivals: Iterator[pa.RecordBatch]) -> np.ndarray:
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         trainer = Trainer(network, frequencies, random)
-        for batch in arrivals:
-            for slab in batches.text_slabs(batch["symbols"], _SLAB_BYTES):
-                data, offsets = batches.raw_bytes(batch["symbols"][slab])
-                trainer.learn(Trigrams.of(data.view(np.uint16), np.diff(offsets) // 2))
+        for slab in batches.even_slabs((batch["symbols"] for batch in arrivals), _SLAB_BYTES):
+            data, offsets = batches.raw_bytes(slab)
+            trainer.learn(Trigrams.of(data.view(np.uint16), np.diff(offsets) // 2))
         return np.append(trainer.model.values, 1.0) * trainer.seen
 
     sums = sum_partitions(rows, train, len(network.values) + 1)

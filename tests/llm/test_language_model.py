@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 from itertools import product
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmatch.llm import queries
+from shelfmatch.llm import language_model, queries
 from shelfmatch.llm.language_model import LanguageModel, Settings, word_class
 from shelfmatch.llm.log_bilinear import LogBilinear, Trigrams
 from tests.llm.corpora import prose, table, with_odd_rows, words_of
@@ -101,5 +102,41 @@ def test_without_training_rows_nothing_is_known(spark):
 
 def test_the_model_beats_the_counts_on_held_out_documents(spark, data_root):
     report = queries.language_model_scores(spark, str(data_root / "sf0.01"))
-    held_out = report.where("held_out").collect()
+    rows = report.collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 7 == 2) for row in rows)
+    held_out = [row for row in rows if row.held_out]
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.8
+
+
+def test_the_model_does_not_depend_on_partitions_or_batches(spark, configure, monkeypatch):
+    monkeypatch.setattr(language_model, "_MIN_SHARD_TOKENS", 2_000)
+    monkeypatch.setattr(language_model, "_SLAB_BYTES", 1_500)
+    docs = table(spark, [(number, prose(number, 80)) for number in range(150)])
+    together = LanguageModel.fit(docs.coalesce(1), SMALL).score(docs.coalesce(1)).collect()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    apart = LanguageModel.fit(docs.repartition(8), SMALL).score(docs.repartition(8))
+    assert_same_rows(apart, together, tolerance=1e-7)
+
+
+def test_scores_equal_a_plain_softmax(spark):
+    texts = [prose(1, 300), prose(2, 40), "", "never seen"]
+    counts = Counter(tokens_of(texts[0]))
+    model = LanguageModel.fit(table(spark, [(0, texts[0])]), SMALL)
+    net, own = model.network, model.lexicon.words[: SMALL.own_words].to_pylist()
+
+    def symbol_of(token):
+        if token == "end" or token.decode() in own:
+            return 0 if token == "end" else 1 + SMALL.word_classes + own.index(token.decode())
+        return word_class(pa.array([token]), SMALL.word_classes)[0]
+
+    def score(text):
+        far, near, total = 0, 0, 0.0
+        for token in tokens_of(text):
+            predicted = net.contexts[near] @ net.near + net.contexts[far] @ net.far
+            odds, symbol = np.exp(net.targets @ predicted + net.bias), symbol_of(token)
+            share = (counts[token] + 1) / model.masses[symbol]
+            far, near, total = near, symbol, total + math.log10(odds[symbol] / odds.sum() * share)
+        return total
+
+    found = model.score(table(spark, list(enumerate(texts)))).select("doc_id", "score")
+    assert_same_rows(found, list(enumerate(map(score, texts))), tolerance=1e-5)
