@@ -20,18 +20,25 @@ CATEGORIES = (
     "proprietary",
 )
 
-# What leads up to a licence's name: words of grant, a tag, or "or" or "and" after another licence.
+# What leads up to a licence's name: words of grant, or "or" or "and" after another licence.
+_GRANTED = (
+    r"(?:(?:licensed|released|distributed|published|available|provided|used|modify it"
+    r"|modify this document) under|governed by|subject to)"
+)
 _GRANT = (
-    r"(?:(?<!not )(?<!n t )(?<!not be )(?<!n t be )(?<!never )(?<!no longer )"
-    r"(?:licensed|released|distributed|published|available|provided|modify it) under"
-    r"(?: the terms of)?(?: either(?: of)?| both)?(?: the| an?)?"
-    r"|spdx license identifier"
+    rf"(?:{_GRANTED}(?: the terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| an?)?"
     r"|(?:(?<=\G )|(?<=\G license )|(?<=\G only ))(?:and or|and|or)(?: the)?)"
 )
+# A short name can be anybody's, unless the word "license", another licence or nothing follows.
+_AS_LICENSE = (
+    r"(?=$|(?: style| like| type| software| open source)? licenses?\b"
+    r"| (?:and or|and|or)(?: the)? (?:mit|isc|zlib|bsd|apache|gnu|[al]?gpl|mpl|cc0?|unlicense)\b)"
+)
 _GNU_END = r"(?: as published by the free software foundation)?(?: either)?"
 _GPL = rf"{_GRANT} (?:gnu )?(?:general public license|gpl){_GNU_END}"
 _LGPL = rf"{_GRANT} (?:gnu )?(?:(?:lesser|library) general public license|lgpl){_GNU_END}"
 _AGPL = rf"{_GRANT} (?:gnu )?(?:affero general public license|agpl){_GNU_END}"
+_GFDL = rf"{_GRANT} (?:gnu free documentation license|gfdl)"
 _BY = rf"{_GRANT} (?:cc by|creative commons attribution)"
 _NC, _ND, _SA = "(?:nc|non ?commercial)", "(?:nd|no ?deriv(?:ative)?s)", "(?:sa|share ?alike)"
 
@@ -49,25 +56,29 @@ _COMMONS_VERSIONS = (("-4.0", " 4"), ("-3.0", " 3"), ("-2.5", r" 2\.5"), ("-2.0"
 # Sentences that grant a licence by its name: the licence, the pattern and the category.
 _NAMED = (
     ("Apache-2.0", rf"{_GRANT} apache(?: software)?(?: license)? 2", "permissive"),
-    ("MIT", rf"{_GRANT} (?:mit|expat)", "permissive"),
-    ("ISC", rf"{_GRANT} isc", "permissive"),
-    ("Zlib", rf"{_GRANT} zlib", "permissive"),
+    ("MIT", rf"{_GRANT} (?:mit|expat){_AS_LICENSE}", "permissive"),
+    ("ISC", rf"{_GRANT} isc{_AS_LICENSE}", "permissive"),
+    ("Zlib", rf"{_GRANT} zlib{_AS_LICENSE}", "permissive"),
     ("BSD-3-Clause", rf"{_GRANT} (?:bsd 3 clause|(?:3 clause|new|modified) bsd)", "permissive"),
     ("BSD-2-Clause", rf"{_GRANT} (?:bsd 2 clause|(?:2 clause|simplified) bsd)", "permissive"),
-    ("BSD", rf"{_GRANT} bsd", "permissive"),
+    ("BSD", rf"{_GRANT} bsd{_AS_LICENSE}", "permissive"),
+    ("BSL-1.0", rf"{_GRANT} (?:boost software license|bsl 1)", "permissive"),
+    ("Artistic", rf"{_GRANT} artistic license", "weak_copyleft"),
     ("AGPL-3.0", rf"{_AGPL} 3", "copyleft"),
     ("AGPL", _AGPL, "copyleft"),
     ("LGPL-3.0", rf"{_LGPL} 3", "weak_copyleft"),
     ("LGPL-2.1", rf"{_LGPL} 2\.1", "weak_copyleft"),
+    ("LGPL-2.0", rf"{_LGPL} 2", "weak_copyleft"),
     ("LGPL", _LGPL, "weak_copyleft"),
     ("GPL-3.0", rf"{_GPL} 3", "copyleft"),
     ("GPL-2.0", rf"{_GPL} 2", "copyleft"),
+    ("GPL-1.0", rf"{_GPL} 1", "copyleft"),
     ("GPL", _GPL, "copyleft"),
-    (
-        "MPL-2.0",
-        rf"(?:{_GRANT} mpl|(?:{_GRANT}|subject to the terms of the) mozilla public license) 2",
-        "weak_copyleft",
-    ),
+    ("GFDL-1.3", rf"{_GFDL} 1\.3", "copyleft"),
+    ("GFDL-1.2", rf"{_GFDL} 1\.2", "copyleft"),
+    ("GFDL", _GFDL, "copyleft"),
+    ("MPL-2.0", rf"{_GRANT} (?:mozilla public license|mpl) 2", "weak_copyleft"),
+    ("MPL-1.1", rf"{_GRANT} (?:mozilla public license|mpl) 1\.1", "weak_copyleft"),
     ("EPL-2.0", rf"{_GRANT} (?:eclipse public license|epl) 2", "weak_copyleft"),
     ("CC0-1.0", rf"{_GRANT} (?:cc0|creative commons zero)", "public_domain"),
     (
@@ -82,8 +93,15 @@ _NAMED = (
     ],
 )
 
+# The identifier of words of grant that are negated, and so grant nothing.
+DENIAL = "denial"
+
 # Sentence identifiers and their patterns. Of two that match at one place, the first counts.
 SENTENCES = {
+    DENIAL: (
+        r"(?:not(?! only)|cannot|(?<=n )t|never|no longer|neither|nor)"
+        rf"(?: (?:be|been|being|yet|now|ever|to|\w+ly))*+ {_GRANTED}"
+    ),
     **{f"grant-{name}": pattern for name, pattern, _ in _NAMED},
     "or-later": r"(?<=[0-9] |license )or (?:at your option )?(?:any )?later",
     "mit-permission": (
@@ -105,6 +123,33 @@ SENTENCES = {
         " without specific prior written permission"
     ),
     "zlib-permission": "permission is granted to anyone to use this software for any purpose",
+    "boost-permission": (
+        "permission is hereby granted free of charge to any person or organization obtaining"
+    ),
+    "boost-notice": "this entire statement including the above license grant this restriction",
+    "apache-2.0-title": "apache license 2 january 2004",
+    "apache-definition": "license shall mean the terms and conditions for use reproduction and",
+    "apache-grant": "this license each contributor hereby grants to you a perpetual worldwide",
+    "artistic-intent": "to state the conditions under which a package may be copied",
+    "artistic-fixes": "portability fixes and other modifications derived from the public domain",
+    "cc0-waiver": "permitted by but not in contravention of applicable law affirmer hereby overtly",
+    "cc0-fallback": "irrevocable and unconditional license to exercise affirmer s copyright",
+    "gpl-1.0-title": "gnu general public license 1 february 1989",
+    "gpl-2.0-title": "gnu general public license 2 june 1991",
+    "gpl-3.0-title": "gnu general public license 3 29 june 2007",
+    "agpl-3.0-title": "gnu affero general public license 3 19 november 2007",
+    "lgpl-2.0-title": "gnu library general public license 2 june 1991",
+    "lgpl-2.1-title": r"gnu lesser general public license 2\.1 february 1999",
+    "lgpl-3.0-title": "gnu lesser general public license 3 29 june 2007",
+    "gfdl-1.2-title": r"gnu free documentation license 1\.2 november 2002",
+    "gfdl-1.3-title": r"gnu free documentation license 1\.3 3 november 2008",
+    "gnu-verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
+    "gnu-disclaimer": "there is no warranty for the (?:program|library) to the extent permitted",
+    "lgpl-exception": "you may convey a covered work under sections 3 and 4 of this license",
+    "gfdl-copying": "either commercially or noncommercially provided that this license the",
+    "mpl-1.1-title": r"mozilla public license 1\.1",
+    "mpl-2.0-title": "mozilla public license 2",
+    "mpl-grant": "hereby grants you a world wide royalty free non exclusive license",
     "as-is": r"as is (?:\w+ ){1,6}warrant(?:y|ies)",
     "no-warranty": "in the hope that it will be useful but without any warranty",
     "compliance": "you may not use this file except in compliance with the license",
@@ -123,12 +168,39 @@ class Rule(NamedTuple):
 
 _BSD = ("bsd-permission", "bsd-source", "bsd-binary")
 
+# The GNU licences, each with its category and a sentence from its terms.
+_GNU_TEXTS = (
+    ("GPL-1.0", "copyleft", "gnu-disclaimer"),
+    ("GPL-2.0", "copyleft", "gnu-disclaimer"),
+    ("GPL-3.0", "copyleft", "gnu-disclaimer"),
+    ("AGPL-3.0", "copyleft", "gnu-disclaimer"),
+    ("LGPL-2.0", "weak_copyleft", "gnu-disclaimer"),
+    ("LGPL-2.1", "weak_copyleft", "gnu-disclaimer"),
+    ("LGPL-3.0", "weak_copyleft", "lgpl-exception"),
+    ("GFDL-1.2", "copyleft", "gfdl-copying"),
+    ("GFDL-1.3", "copyleft", "gfdl-copying"),
+)
+
+
+def _full_text(name: str, category: str, *terms: str, closing: str = "or-later?") -> Rule:
+    """A title, some of the terms, and the specimen notice at the end, which grants nothing more."""
+    return Rule(name, category, (f"{name.lower()}-title", *terms, f"...grant-{name}?", closing))
+
+
 # Rules are tried in order, so the longer of two that begin alike comes first. A sentence that
-# ends in "?" may be missing. A reservation of rights right before a licence is part of its notice.
+# ends in "?" may be missing, and one that begins with "..." may come after others. A reservation
+# of rights right before a licence is part of its notice.
 RULES = (
     *[
         Rule(license, category, ("rights-reserved?", *sentences))
         for license, category, sentences in (
+            *[_full_text(*text, "gnu-verbatim", f"...{term}") for *text, term in _GNU_TEXTS],
+            _full_text("Apache-2.0", "permissive", "...apache-definition", "...apache-grant"),
+            _full_text("MPL-1.1", "weak_copyleft", "...mpl-grant", closing="...rights-reserved?"),
+            _full_text("MPL-2.0", "weak_copyleft", "...mpl-grant"),
+            ("Artistic-1.0", "weak_copyleft", ("artistic-intent", "...artistic-fixes")),
+            ("CC0-1.0", "public_domain", ("cc0-waiver", "...cc0-fallback")),
+            ("BSL-1.0", "permissive", ("boost-permission", "boost-notice")),
             ("BSD-4-Clause", "permissive", (*_BSD, "bsd-advertising", "bsd-endorsement")),
             ("BSD-3-Clause", "permissive", (*_BSD, "bsd-endorsement")),
             ("BSD-2-Clause", "permissive", _BSD),

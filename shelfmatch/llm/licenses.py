@@ -1,6 +1,5 @@
 """Recognising licences by their sentences, with built-in functions only and without a shuffle."""
 
-import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,17 +8,26 @@ from pyspark.sql import functions as F
 
 from shelfmatch.llm.arrays import let
 from shelfmatch.llm.documents import unwrap, whole_text, wrap
-from shelfmatch.llm.license_catalogue import CATEGORIES, KEYWORDS, RULES, SENTENCES, Rule
+from shelfmatch.llm.license_catalogue import CATEGORIES, DENIAL, KEYWORDS, RULES, SENTENCES, Rule
 
 UNKNOWN = "unknown"
 
+# The most legal sentences that "..." in a rule passes over.
+LONGEST_GAP = 200
+
 # Notices are wrapped over lines, so only a full stop or an empty line ends a sentence.
 _SENTENCE_END = r"\.(?<!\b[vV]\.)(?=\s)|\n[\x20\t\r]*+\n"
-_LEGAL_WORD = r"\b(?:licens(?:e|es|ed|ing)|warrant(?:y|ies)|redistribut[a-z]+)\b"
+_LEGAL_WORDING = (
+    r"\b(?:(?:this|public|software|source|copyright|patent) license|licens(?:or|ee)s?"
+    r"|licen[a-z]+ (?:under|agreement|terms|is granted)|(?:under|by)(?: \S+){1,6} license"
+    r"|permission (?:is (?:hereby )?granted|to use)|redistribut[a-z]+|warranty of any kind"
+    r"|(?:implied|without any) warrant(?:y|ies))\b"
+)
 
 # Patterns and replacements that normalise a sentence in lower case, in order.
 _NORMALISATION = (
     ("licenc", "licens"),
+    (r"""\blicense(?:-identifier)?["']?[\x20\t]*+[:=]([^\n]++)""", " licensed under $1 license "),
     (r"(?:\bversion|\bv\.?|(?<=gpl)v)\s*+(?=[0-9])", " "),
     (r"(?<=[0-9])\.0\b", ""),
     (r"(?<=[0-9])\+", " or later"),
@@ -39,23 +47,28 @@ def scan_licenses(
     ``sentences`` in it, or to 'unknown' if it is none of them yet speaks of licensing. The
     ``rules`` are then matched along that sequence, each identifier serving one rule at most.
     ``licenses`` lists the distinct results as they appear, and the category is that of the most
-    restrictive. A text without a licence, as a null or empty one, has none and a null category.
-    Every row is judged on its own.
+    restrictive. A text with legal sentences that fit no rule has no licence and the category
+    'unknown'. Any other text, as a null or empty one, has none and a null category. Every row is
+    judged on its own and whole, however long.
     """
     rows = wrap(docs, found=_sentence_identifiers(whole_text(), sentences, keywords))
-    sequence = F.array_join(F.transform("found", lambda name: F.format_string("<%s>", name)), "")
-    stated = _recognise(sequence, [(rule.license, _rule_pattern(rule)) for rule in rules])
+    # With one letter for each identifier, a sequence is a string and a rule a regular expression.
+    letters = {name: chr(0x4E00 + place) for place, name in enumerate([UNKNOWN, *sentences])}
+    letter = F.map_from_arrays(F.lit(list(letters)), F.lit(list(letters.values())))
+    sequence = F.array_join(F.transform("found", lambda name: letter[name]), "")
+    stated = _recognise(sequence, [(rule.license, _rule_pattern(rule, letters)) for rule in rules])
     rows = rows.withColumn("licenses", F.array_distinct(stated))
 
     severities = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
     severity = F.map_from_arrays(F.lit(list(severities)), F.lit(list(severities.values())))
     strictest = F.array_max(F.transform("licenses", lambda name: severity[name]))
+    unrecognised = F.when(F.exists("found", lambda name: name != DENIAL), UNKNOWN)
     return unwrap(
         rows,
         {
             "license_sentences": F.col("found"),
             "licenses": F.col("licenses"),
-            "license_category": F.get(F.lit(list(CATEGORIES)), strictest),
+            "license_category": F.coalesce(F.get(F.lit(list(CATEGORIES)), strictest), unrecognised),
         },
     )
 
@@ -74,11 +87,10 @@ def _sentence_identifiers(
         return reduce(lambda a, b: a | b, [lowered.contains(word) for word in keywords])
 
     def identify(normal: Column) -> Column:
-        patterns = [(name, rf"\b(?:{pattern})(?![\w.])") for name, pattern in sentences.items()]
         return let(
-            _recognise(normal, patterns),
+            _recognise(normal, list(sentences.items()), r"\b(?:{})(?![\w.])"),
             lambda known: F.when(
-                (F.size(known) == 0) & normal.rlike(_LEGAL_WORD), F.array(F.lit(UNKNOWN))
+                (F.size(known) == 0) & normal.rlike(_LEGAL_WORDING), F.array(F.lit(UNKNOWN))
             ).otherwise(known),
         )
 
@@ -90,21 +102,23 @@ def _sentence_identifiers(
     return let(F.lower(text), scan)
 
 
-def _recognise(text: Column, patterns: Sequence[tuple[str, str]]) -> Column:
+def _recognise(text: Column, patterns: Sequence[tuple[str, str]], frame: str = "{}") -> Column:
     """The names of the patterns that match from left to right; at one place, the first counts.
 
     Each match is rewritten as a line with one field for each pattern, of which only the matching
     one's is filled. The text must hold no tab or line feed, and no pattern a capturing group.
     """
-    either = "|".join(f"({pattern})" for _, pattern in patterns)
+    either = frame.format("|".join(f"({pattern})" for _, pattern in patterns))
     fields = "".join(f"\t${number}" for number in range(1, len(patterns) + 1))
     indents = F.regexp_extract_all(F.regexp_replace(text, either, f"\n{fields}"), F.lit("\n(\t+)"))
     names = F.lit([name for name, _ in patterns])
     return F.transform(indents, lambda tabs: F.element_at(names, F.length(tabs)))
 
 
-def _rule_pattern(rule: Rule) -> str:
+def _rule_pattern(rule: Rule, letters: Mapping[str, str]) -> str:
+    """Each sentence takes its first fitting place for good, so matching never backtracks."""
+    gap = f".{{0,{LONGEST_GAP}}}?"
     return "".join(
-        f"(?:<{re.escape(name.removesuffix('?'))}>){'?' if name.endswith('?') else ''}"
-        for name in rule.sentences
+        f"(?>{gap * step.startswith('...')}{letters[step.strip('.?')]}){'?+' * step.endswith('?')}"
+        for step in rule.sentences
     )

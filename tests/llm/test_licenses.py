@@ -1,10 +1,14 @@
 """Licence recognition on the wording of public notices, in made-up surroundings."""
 
+import random
+from pathlib import Path
+
 import pytest
 
+from shelfmatch.llm import queries
 from shelfmatch.llm.license_catalogue import CATEGORIES, KEYWORDS, RULES, SENTENCES
-from shelfmatch.llm.licenses import scan_licenses
-from tests.llm.corpora import as_bag, prose, table, with_odd_rows
+from shelfmatch.llm.licenses import LONGEST_GAP, scan_licenses
+from tests.llm.corpora import as_bag, prose, sample_rows, table, with_odd_rows
 
 BSD = """ * Copyright (c) 2020 Someone. All rights reserved.
  *
@@ -45,8 +49,8 @@ CASES = [
     (BSD + ENDORSEMENT, ["BSD-3-Clause"], "permissive"),
     (PERMISSION + NOTICE + AS_IS, ["MIT"], "permissive"),
     (PERMISSION + AS_IS, ["MIT-0"], "permissive"),
-    (NOTICE + PERMISSION, [], None),
-    (PERMISSION + "This license ends on Sundays. " + NOTICE, [], None),
+    (NOTICE + PERMISSION, [], "unknown"),
+    (PERMISSION + "This license ends on Sundays. " + NOTICE, [], "unknown"),
     ("This is not licensed under the MIT License.", [], None),
     ("She studied at MIT and reserved all rights of way under the bridge.", [], None),
     ("Available under CC0. Released under the AGPL. " * 2, ["CC0-1.0", "AGPL"], "copyleft"),
@@ -56,8 +60,25 @@ CASES = [
     ("Licensed under either the MIT License or the LGPL.", ["MIT", "LGPL"], "weak_copyleft"),
     ("Released under the ISC licence by Harvard and MIT.", ["ISC"], "permissive"),
     (prose(1, 100_000) + " It is in the public domain.", ["Public-Domain"], "public_domain"),
+    ("All rights reserved. Use of it is governed by a BSD-style license.", ["BSD"], "permissive"),
+    ("This work is not currently licensed under the MIT License.", [], None),
+    ("It is not only available under the MIT License.", ["MIT"], "permissive"),
+    ("The book was published under the MIT Press imprint.", [], None),
+    ("Name: tool\nLicense: MIT\nAuthor: Someone", ["MIT"], "permissive"),
+    ('{\n  "license": "Apache-2.0",\n}', ["Apache-2.0"], "permissive"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("Released under the Frobnicator Community License.", [], "unknown"),
+    ("He lost his driving licence, and the car's warranty ran out.", [], None),
 ]
 
+# The full texts that many systems keep in this folder, by file name.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+FULL_TEXTS = {
+    **{name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 MPL-1.1 MPL-2.0".split()},
+    **{name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()},
+    **{"LGPL-2.1": "LGPL-2.1", "Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"},
+}
+
 
 @pytest.fixture(scope="module")
 def scanned(spark):
@@ -76,7 +97,7 @@ def test_an_unknown_condition_shows_in_the_sequence(scanned):
 
 def test_the_catalogue_is_consistent():
     assert all(any(word in pattern for word in KEYWORDS) for pattern in SENTENCES.values())
-    assert {name.removesuffix("?") for rule in RULES for name in rule.sentences} <= set(SENTENCES)
+    assert {name.strip(".?") for rule in RULES for name in rule.sentences} <= set(SENTENCES)
     assert {rule.category for rule in RULES} == set(CATEGORIES)
 
 
@@ -87,3 +108,61 @@ def test_odd_rows_and_empty_table(spark):
         (doc_id, ["MIT"] if text == CASES[0][0] else [], "extra") for doc_id, text in rows
     )
     assert scan_licenses(table(spark, [])).collect() == []
+
+
+def test_full_texts_give_their_own_licence_and_no_other(spark):
+    present = [name for name in FULL_TEXTS if (SYSTEM_TEXTS / name).exists()]
+    if not present:
+        pytest.skip("this system keeps no licence texts")
+    rows = list(enumerate((SYSTEM_TEXTS / name).read_text() for name in present))
+    found = scan_licenses(table(spark, rows)).select("doc_id", "licenses").collect()
+    assert {present[no]: names for no, names in found} == {n: [FULL_TEXTS[n]] for n in present}
+
+
+def end_of_match(rule, sequence, place):
+    for step in rule.sentences:
+        reachable = sequence[place : place + 1 + LONGEST_GAP * step.startswith("...")]
+        if step.strip(".?") in reachable:
+            place += reachable.index(step.strip(".?")) + 1
+        elif not step.endswith("?"):
+            return None
+    return place
+
+
+def plainly_matched(sequence):
+    found, place = {}, 0
+    while place < len(sequence):
+        ends = [(rule.license, end_of_match(rule, sequence, place)) for rule in RULES]
+        name, place = next((match for match in ends if match[1]), (None, place + 1))
+        found[name] = True
+    return [name for name in found if name]
+
+
+def test_rules_agree_with_a_plain_matcher_on_random_sequences(spark):
+    """Each identifier gets a made-up sentence, so that any sequence of them can be written."""
+    chance, names = random.Random(0), [*SENTENCES, "unknown"]
+    wording = {name: f"this license says s{number}" for number, name in enumerate(names)}
+
+    def garbled(rule):
+        for step in rule.sentences:
+            yield from [step.strip(".?")] * (chance.random() < 0.85)
+            yield from chance.choices(names, k=chance.choice([0, 0, 0, 0, 1, 2]))
+            yield from ["unknown"] * LONGEST_GAP * (chance.random() < 0.01)
+
+    sequences = [[s for r in chance.sample(RULES, 3) for s in garbled(r)] for _ in range(300)]
+    texts = [". Filler. ".join(wording[name].title() for name in each) for each in sequences]
+    known = {name: wording[name] for name in SENTENCES}
+    found = scan_licenses(table(spark, list(enumerate(texts))), known)
+    assert as_bag(found.select("doc_id", "license_sentences", "licenses")) == as_bag(
+        (number, each, plainly_matched(each)) for number, each in enumerate(sequences)
+    )
+
+
+def test_report_finds_the_notices_of_the_sample(spark, data_root):
+    folder = data_root / "sf0.01"
+    found = dict(queries.license_findings(spark, str(folder))["doc_id", "licenses"].collect())
+    notices = {"under the MIT License": "MIT", "the Apache License, Version 2.0": "Apache-2.0"}
+    for doc_id, text in sample_rows(folder):
+        assert all(name in found[doc_id] for words, name in notices.items() if words in text)
+        assert not found[doc_id] or "licens" in text.lower() or "reserved" in text
+    assert set(notices.values()) <= set(found.values())
