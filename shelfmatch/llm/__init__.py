@@ -3,6 +3,8 @@
 They take a DataFrame with an integer ``doc_id`` and a string ``text``, and share these rules:
 
 - A null text is an empty text, and an empty table gives an empty result.
+- A very long text is processed whole and by the same rules as any other. A task holds a few
+  megabytes of text at a time, or one document if that is longer.
 - Where order matters, documents come by ascending id, and a null id comes last.
 - Rows that agree in id and text are one document. Different texts under one id are different
   documents, in a fixed but arbitrary order.

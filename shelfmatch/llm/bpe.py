@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.llm.arrays import let
 from shelfmatch.llm.batches import offsets_of, raw_bytes, share, slabs, to_binaries
 from shelfmatch.llm.documents import whole_text
 
@@ -142,8 +143,9 @@ def encode(
     vocabulary: Vocabulary,
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """``doc_id`` and ``token_ids`` for every row, repeated ones included.
+    """The columns to ``keep`` and ``token_ids`` for every row, repeated ones included.
 
     The ids are tiktoken's, whatever the chunk and overlap. No special tokens are known, and a null
     or empty text has no ids. The chunks of a long text are spread over the cluster; a text that is
@@ -172,8 +174,8 @@ def encode(
 
         return _int_lists(ids(text.as_py(), scanned) for text, scanned in zip(texts, scans))
 
-    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("chars", F.length("text"))
-    is_long = F.col("chars") > chunk_chars
+    texts = docs.select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
+    is_long = F.length("text") > chunk_chars
     scanned = F.struct(
         "start",
         F.substring("chunk", 1, chunk_chars).alias("own"),
@@ -182,21 +184,21 @@ def encode(
     gathered = (
         _chunks(texts.where(is_long), chunk_chars, overlap_chars)
         .withColumn("scanned", scanned)
-        .groupBy("doc_id", "digest", "copies")
+        .groupBy("kept", "digest", "copies")
         .agg(F.sort_array(F.collect_list("scanned")).alias("chunks"))
         .select(
-            "doc_id",
+            "kept",
             F.array_join("chunks.own", "").alias("text"),
             F.col("chunks.boundaries").alias("scans"),
             "copies",
         )
     )
-    single = texts.where(~is_long).select("doc_id", "text", F.lit(1).alias("copies"))
+    single = texts.where(~is_long).select("kept", "text", F.lit(1).alias("copies"))
     return (
         single.unionByName(gathered, allowMissingColumns=True)
-        .select("doc_id", "copies", stitch_and_encode("text", "scans").alias("token_ids"))
+        .select("kept", "copies", stitch_and_encode("text", "scans").alias("token_ids"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("doc_id", "token_ids")
+        .select("kept.*", "token_ids")
     )
 
 
@@ -227,19 +229,29 @@ def pack_ids(encoded: DataFrame) -> DataFrame:
 
 
 def _chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """Each chunk of each document once, with the number of rows that hold the document."""
-    start = F.col("start")
-    starts = F.sequence(F.lit(0), F.col("chars") - 1, F.lit(chunk_chars))
-    return (
-        texts.withColumn("digest", F.xxhash64("text"))
-        .withColumn("start", F.explode(starts))
-        .groupBy(
-            "doc_id",
-            "digest",
-            "start",
-            F.substring("text", start + 1, chunk_chars + overlap_chars).alias("chunk"),
-            (start + chunk_chars >= F.col("chars")).alias("is_last"),
+    """Each chunk of each document once, with the number of rows that hold the document.
+
+    A text is cut in one pass, as every ``substring`` would count its characters from the start.
+    """
+    reach = 1 + -(-overlap_chars // chunk_chars)
+
+    def overlapping(parts: Column) -> Column:
+        return F.transform(
+            parts,
+            lambda _, place: F.struct(
+                (place * chunk_chars).alias("start"),
+                F.array_join(F.slice(parts, place + 1, reach), "")
+                .substr(1, chunk_chars + overlap_chars)
+                .alias("chunk"),
+                (place == F.size(parts) - 1).alias("is_last"),
+            ),
         )
+
+    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}+"), 0)
+    return (
+        texts.select("kept", F.xxhash64("text").alias("digest"), let(parts, overlapping).alias("c"))
+        .select("kept", "digest", F.inline("c"))
+        .groupBy("kept", "digest", "start", "chunk", "is_last")
         .agg(F.count("*").alias("copies"))
     )
 

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.sources.workspace import shuffle_width, store
+from shelfmatch.sources.workspace import Succession, shuffle_width, store
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -25,9 +25,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = store(links.where(F.col("high") != F.col("low")).distinct())
+    rounds = Succession()
+    links = rounds.advance(links.where(F.col("high") != F.col("low")).distinct)
     while not _are_stars(links):
-        links = store(_gather_smaller(store(_pass_on_larger(links))))
+        links = rounds.advance(_gather_smaller, rounds.advance(_pass_on_larger, links))
     return links.toDF("node", "root")
 
 

@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.operators.lookup import LookupTable
+from shelfmatch.operators.ranking import running_sums
 from shelfmatch.sources import filesystem
 from shelfmatch.sources.tables import SMALLEST_SPLIT
+from shelfmatch.sources.workspace import store
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -50,3 +54,21 @@ def unwrap(rows: DataFrame, outputs: Mapping[str, Column] | None = None) -> Data
     columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
     columns |= {name: value.alias(name) for name, value in (outputs or {}).items()}
     return rows.select(*columns.values())
+
+
+def stored_order(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the ``position`` from 1 at which each row was written.
+
+    Spark reads files in any order, but it numbers them, and the rows in each, in the order of the
+    table that it wrote. Rows that do not come straight from Parquet files are written first.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        places = {"file": origin["file_path"], "row_index": origin["row_index"]}
+        rows = docs.select("doc_id", "text", *[part.alias(name) for name, part in places.items()])
+    except AnalysisException:
+        return stored_order(store(docs.select("doc_id", "text")))
+    files = rows.groupBy("file").agg((F.max("row_index") + 1).alias("size"))
+    ends = running_sums(files, ["file"], {"end": F.col("size")})
+    position = (F.col("end") - F.col("size") + F.col("row_index") + 1).alias("position")
+    return LookupTable.measure(ends, "file", "size").join(rows).select("doc_id", "text", position)

@@ -2,12 +2,14 @@
 
 import hashlib
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from shelfmatch.llm.documents import read_table
-from shelfmatch.sources.workspace import store
+from shelfmatch.sources.workspace import shared_folder, store
 from tests.llm import test_line_dedup, test_simhash
 from tests.llm.corpora import as_bag, prose, table, with_odd_rows, words_of
 
@@ -50,23 +52,63 @@ def test_the_first_of_each_group_stays(outputs):
 
 def test_the_mix_fills_its_budget(outputs):
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in outputs[3:5])
-    assert 1.45 * before < after <= 1.5 * before
-    assert set(outputs[4]) <= set(outputs[3]) and max(Counter(outputs[4]).values()) == 2
+    whole, sources = dict(texts(outputs[3])), {row.source for row in outputs[3]}
+    assert 1.5 * before - len(sources) < after <= 1.5 * before
+    assert max(Counter(row.doc_id for row in outputs[4]).values()) == 2
+    cut = set(outputs[4]) - set(outputs[3])
+    assert len(cut) == len({row.source for row in cut})
+    assert all(whole[row.doc_id].startswith(row.text) for row in cut)
 
 
 def test_every_row_of_the_mix_is_encoded(outputs):
-    assert [(row.doc_id, row.decoded_sha256) for row in outputs[5]] == [
+    assert as_bag((row.doc_id, row.decoded_sha256) for row in outputs[5]) == as_bag(
         (row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in outputs[4]
-    ]
+    )
+
+
+def test_the_order_of_the_mix_is_recovered_from_the_last_stage(spark, as_if_large):
+    as_if_large()
+    rows = [(number, prose(number, 5 + number % 40), "abc"[number % 3]) for number in range(200)]
+    mixed = corpus_pipeline.mix_sources(spark, table(spark, rows, ", source string"), "")
+    expected = list(enumerate((row.doc_id for row in mixed.collect()), 1))
+    for docs in (store(mixed), mixed):
+        encoded = corpus_pipeline.tokenize(spark, docs, "")
+        assert sorted(map(tuple, encoded.select("position", "doc_id").collect())) == expected
+
+
+@pytest.mark.filterwarnings("ignore::shelfmatch.llm.labels.MissingClass")
+@pytest.mark.parametrize(
+    ("name", "survivors"),
+    [
+        ("quality_rules", [3]),
+        ("line_dedup", [1, 2, 3]),
+        ("simhash_near_dedup", [1, 3]),
+        ("source_mixing", [3, 3]),
+        ("byte_level_bpe", [1, 2, 3]),
+    ],
+)
+def test_each_stage_alone_on_null_empty_and_very_long_texts(spark, tmp_path, name, survivors):
+    long = prose(7, 150_000)
+    docs = table(spark, [(1, None, "s"), (2, "", None), (3, long, "s")], ", source string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    pq.write_table(labels.toArrow(), tmp_path / "labels.parquet")
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in rows) == survivors
+    whole = (long, hashlib.sha256(long.encode()).hexdigest())
+    assert any(value in whole for row in rows for value in row)
 
 
+@pytest.mark.filterwarnings("ignore::shelfmatch.llm.labels.MissingClass")
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_rows_and_empty_tables(spark, tmp_path, is_empty):
     rows = [] if is_empty else [(*row, None) for row in with_odd_rows([prose(1, 40), prose(2, 40)])]
     table(spark, rows, ", source string").write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.createDataFrame([], "doc_id long, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
+    workspace = Path(shared_folder(spark))
+    before = set(workspace.rglob("part-*"))
     result = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "decoded_sha256")
+    assert len({file.parent for file in set(workspace.rglob("part-*")) - before}) == 1
     assert result.count() == (0 if is_empty else 6)
     survivors = [] if is_empty else [(-1,), (-1,), (-4,), (None,)]
     assert as_bag(result.distinct().select("doc_id")) == survivors
