@@ -1,51 +1,71 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were
-given, and each treats odd rows as its operator in :mod:`shelfmatch.llm` describes.
+given. Each takes very long texts whole, gives an empty table for an empty one, and treats ties and
+repeated rows as its operator in :mod:`shelfmatch.llm` describes.
+
+The stages that run Python want small Arrow batches. Their results are lazy, so one that is called
+on its own sets the batch size of a session that has none, and leaves it set; :func:`run` does not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.llm import bpe, line_dedup, quality, simhash
-from shelfmatch.llm.documents import read_table
+from shelfmatch.llm.documents import read_table, stored_order
 from shelfmatch.llm.mixing import Mix
 from shelfmatch.llm.queries import MIX_SETTINGS
-from shelfmatch.sources.workspace import configured, store
+from shelfmatch.sources.workspace import Succession, configured, store
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules reject, or a model trained on the folder's labels."""
+    """Drop the documents that the rules reject, or a model trained on the folder's labels.
+
+    Null and empty texts are too short to stay.
+    """
     _keep_batches_small(spark)
     model = quality.QualityModel.fit(docs, read_table(spark, sf_dir, "labels"))
     return quality.keep_good(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated three-line windows, and drop the documents that lose all their words to it."""
+    """Cut repeated three-line windows, and drop the documents that lose all their words to it.
+
+    Null and empty texts pass unchanged.
+    """
     return line_dedup.keep_new_lines(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each group of near copies."""
+    """Keep the earliest document of each group of near copies; texts without words are one."""
     _keep_batches_small(spark)
     return simhash.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by weight; a document that is taken twice is two equal rows."""
+    """Interleave the sources by weight; a document that is taken twice is two rows.
+
+    The rows come in the order of the mix. Each source's last text ends where its target is met,
+    and null and empty texts are not taken.
+    """
     return Mix.plan(docs, **MIX_SETTINGS).apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, with a digest of the bytes that they decode to."""
+    """The token ids of every row, with a digest of the bytes that they decode to.
+
+    ``position`` is the row's place in the stored input, and so in the mix. Null and empty texts
+    have no ids.
+    """
     _keep_batches_small(spark)
     vocabulary = bpe.Vocabulary.load()
+    encoded = bpe.encode(stored_order(docs), vocabulary, keep=["doc_id", "position"])
     # Encoding and decoding in separate jobs need one Python worker for each task, not two.
-    return bpe.decode(store(bpe.encode(docs, vocabulary)), vocabulary).select(
+    return bpe.decode(store(encoded), vocabulary).select(
         "doc_id",
+        "position",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
         F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -62,11 +82,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each result is written and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents; each result is written and read back.
+
+    A stage's tables are removed once the next result is stored, so only the last one remains.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Succession()
     with configured(spark, {_BATCH_SETTING: spark.conf.get(_BATCH_SETTING, _BATCH_BYTES)}):
         for _, stage in STAGES:
-            docs = store(stage(spark, docs, sf_dir))
+            docs = results.advance(stage, spark, docs, sf_dir)
     return docs
 
 
