@@ -32,8 +32,8 @@ def clean_csv(
     """Clean any CSV of pairs, with or without labels, using the word lists in ``data_dir``.
 
     A file that has been cleaned before is continued from its cleaned columns. The output defaults
-    to ``preprocessed_<name>`` beside the input. Without ``multi_line``, no text may hold a line
-    break, and a large file is read by many tasks.
+    to ``preprocessed_<name>`` beside the input. A large file is read by many tasks. Without
+    ``multi_line`` that takes one pass less, but no text may hold a line break.
     """
     parent, slash, name = input_path.rstrip("/").rpartition("/")
     pairs = csv_files.read_pairs(spark, input_path, multi_line=multi_line)

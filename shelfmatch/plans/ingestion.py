@@ -33,6 +33,15 @@ def ingest_csv_records(spark: SparkSession, data_dir: str, output: str | None =
     return pairs.read().unionByName(quarantine.read().drop("record"), allowMissingColumns=True)
 
 
+def load_csv(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
+    """Load one delivered CSV of pairs in parallel, with each record's number and first line.
+
+    The file may be of any size and order, with or without labels, and its texts may span lines.
+    """
+    path = f"{data_dir.rstrip('/')}/{file_name}"
+    return csv_files.read_numbered(spark, path, csv_files.pair_schema(spark, path)).drop("file")
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the judged pairs as CSV and return them as the next job would read them."""
     location = f"{output_folder(spark, output, 'export')}/train_pairs"

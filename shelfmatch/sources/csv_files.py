@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmatch.functions.ratings import LABEL
-from shelfmatch.sources import schemas
+from shelfmatch.sources import csv_splits, schemas
 from shelfmatch.sources.versioned import VersionedFolder
 
 CSV = {
@@ -45,8 +45,8 @@ def read_files(
     """Read a file or folder tree with a declared schema; missing text becomes ''.
 
     Of an output location, only the current version is read. A record that does not fit the schema
-    stops the job. Turn ``multi_line`` off for texts known to hold no line breaks, which lets Spark
-    split large files.
+    stops the job. With ``multi_line`` each file goes to one task, which suits the many parts that a
+    job writes; :func:`read_delivered` is for files of any size.
     """
     reader = spark.read.schema(schema).options(
         **dialect,
@@ -58,10 +58,32 @@ def read_files(
     return reader.csv(_current_files(spark, path)).fillna("")
 
 
+def read_delivered(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
+    """Like :func:`read_files`, with many tasks for a large file even if its texts hold line breaks.
+
+    Turn ``multi_line`` off for texts known to hold none, which saves a pass and a stored copy.
+    """
+    if not multi_line:
+        return read_files(spark, path, schema, multi_line=False)
+    return read_numbered(spark, path, schema).drop(*csv_splits.PLACE_COLUMNS)
+
+
+def read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of :func:`read_delivered` after their ``file``, ``record_no`` and ``line_no``."""
+    return csv_splits.read_records(spark, _current_files(spark, path), schema)
+
+
 def read_pairs(
     spark: SparkSession, path: str, required: Sequence[str] = (), multi_line: bool = True
 ) -> DataFrame:
-    """Read a CSV of raw, cleaned or augmented pairs, whose header picks among declared columns."""
+    """Read a CSV of raw, cleaned or augmented pairs."""
+    return read_delivered(spark, path, pair_schema(spark, path, required), multi_line)
+
+
+def pair_schema(spark: SparkSession, path: str, required: Sequence[str] = ()) -> StructType:
+    """The declared columns that the header of a CSV of pairs picks."""
     declared = StructType.fromDDL(schemas.PAIR_FILE_COLUMNS)
     lines = spark.read.text(_current_files(spark, path), recursiveFileLookup=True)
     header = lines.where("_metadata.file_block_start = 0").first()
@@ -70,7 +92,7 @@ def read_pairs(
         raise ValueError(f"{path} has the unknown columns {unknown}")
     if missing := [name for name in required if name not in names]:
         raise ValueError(f"{path} lacks the columns {missing}")
-    return read_files(spark, path, StructType([declared[name] for name in names]), CSV, multi_line)
+    return StructType([declared[name] for name in names])
 
 
 def publish_csv(rows: DataFrame, location: str, by_rating: bool = False) -> str:

@@ -23,29 +23,32 @@ def parse_judged_records(records: DataFrame) -> DataFrame:
     The status is 'header', 'malformed', 'bad_id', 'bad_rating', 'bad_variance' or 'ok', whichever
     applies first. The pair columns are null unless it is 'ok'.
     """
-    raw_fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    well_formed = (F.size("_fields") == len(JUDGED_COLUMNS)) & (
-        F.array_join("_fields", ",") == F.col("record")
-    )
     field = {name: F.get("_fields", place) for place, name in enumerate(JUDGED_COLUMNS)}
     typed = {name: field[name].try_cast(kind) for name, kind in zip(JUDGED_COLUMNS, _TYPES)}
     status = (
         F.when(F.col("_fields") == F.lit(list(JUDGED_COLUMNS)), "header")
-        .when(F.isnull("_fields"), "malformed")
+        .when(~F.size("_fields").eqNullSafe(len(JUDGED_COLUMNS)), "malformed")
         .when(~_is(field["id"], "[0-9]+") | typed["id"].isNull(), "bad_id")
         .when(~_is(field["median_relevance"], "[1-4]"), "bad_rating")
         .when(~_is(field["relevance_variance"], r"|[0-9]+(\.[0-9]+)?"), "bad_variance")
         .otherwise(OK)
     )
     return (
-        records.withColumn("_fields", raw_fields)
-        .withColumn("_fields", F.when(well_formed, F.transform("_fields", _unquote)))
+        with_fields(records, F.col("record"))
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == OK, value) for name, value in typed.items()})
         .drop("_fields")
     )
 
 
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Add ``_fields``, the unquoted fields of one CSV record; null if it is not well formed."""
+    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    well_formed = F.array_join("_fields", ",") == record
+    fields = F.when(well_formed, F.transform("_fields", _unquote))
+    return rows.withColumn("_fields", raw).withColumn("_fields", fields)
+
+
 def _is(field: Column, pattern: str) -> Column:
     return field.rlike(rf"\A(?:{pattern})\z")
 

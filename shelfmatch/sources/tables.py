@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmatch.functions.ratings import is_rating
 from shelfmatch.functions.vectors import is_usable
@@ -16,7 +17,7 @@ class Tables:
     """Reads ``NAME.parquet`` or, where that is missing, ``NAME.csv`` with its declared schema.
 
     A table's files are listed once, so all steps of a job see the same rows. Turn ``multi_line``
-    off for CSV tables whose texts hold no line breaks, so that Spark can split large files.
+    off for CSV tables whose texts hold no line breaks, which saves a pass over them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, multi_line: bool = True):
@@ -32,8 +33,8 @@ class Tables:
         if name not in self._scans:
             location, schema = self._location(name), schemas.TABLES[name]
             if location.endswith(".csv"):
-                self._scans[name] = csv_files.read_files(
-                    self.spark, location, schema, multi_line=self.multi_line
+                self._scans[name] = csv_files.read_delivered(
+                    self.spark, location, StructType.fromDDL(schema), self.multi_line
                 )
             else:
                 self._scans[name] = self.spark.read.schema(schema).parquet(location)
