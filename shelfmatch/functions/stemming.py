@@ -1,12 +1,13 @@
 """Suffix stripping after M. F. Porter, "An algorithm for suffix stripping" (1980).
 
-Jobs call it once for each distinct word, not once for each occurrence.
+There are two forms over the same tables: a column expression for tables of distinct words, and a
+function that the cleaning chain calls inside its tasks, once for each distinct word.
 """
 
-import pyarrow as pa
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # The suffix tables of steps 1a, 2, 3 and 4, in the paper's order; a suffix is followed by its
 # replacement, if it has one.
@@ -24,6 +25,11 @@ _PLURALS, _DOUBLE_SUFFIXES, _DERIVATIONS, _RESIDUES = (
     for table in (_STEP_1A, _STEP_2, _STEP_3, _STEP_4)
 )
 
+# In the expression, a y that acts as a consonant is written Y, so each letter's kind is plain.
+_VOWEL, _CONSONANT = "[aeiouy]", "[^aeiouy]"
+_SYLLABLE = f"{_VOWEL}++{_CONSONANT}++"
+_SHORT = rf"\A{_CONSONANT}++{_VOWEL}[^aeiouywxY]"
+
 
 def stem(word: str) -> str:
     """The stem of a lower-case word. Words under three characters stay as they are."""
@@ -41,13 +47,59 @@ def stem(word: str) -> str:
 
 
 def stem_of(word: Column | str) -> Column:
-    """:func:`stem` for a column of distinct words."""
+    """:func:`stem` as a column expression that never leaves the JVM."""
+    word = F.col(word) if isinstance(word, str) else word
+    marked = F.regexp_replace(word, rf"(\A|{_VOWEL})y", "$1Y")
+    marked = _bound(_swapped(marked, _PLURALS, min_measure=0), _without_participle)
+    marked = F.regexp_replace(marked, rf"(?s)\A({_CONSONANT}*+{_VOWEL}.*)[yY]\z", "$1i")
+    marked = _swapped(marked, _DOUBLE_SUFFIXES, min_measure=1)
+    marked = _swapped(marked, _DERIVATIONS, min_measure=1)
+    marked = _swapped(marked, _RESIDUES, min_measure=2)
+    marked = F.regexp_replace(marked, rf"(?s)(?={_measuring(1)})(?!{_SHORT}e\z)(.*)e\z", "$1")
+    marked = F.regexp_replace(marked, rf"(?s)(?={_measuring(2)})(.*l)l\z", "$1")
+    return F.when(F.length(word) < 3, word).otherwise(F.translate(marked, "Y", "y"))
+
+
+def _bound(value: Column, step: Callable[[Column], Column]) -> Column:
+    """``step(value)`` with the value computed once, so that chained steps do not multiply it."""
+    return F.transform(F.array(value), lambda bound: step(bound))[0]
+
+
+def _measuring(at_least: int) -> str:
+    return rf"\A{_CONSONANT}*+{_SYLLABLE * at_least}"
+
+
+def _swapped(marked: Column, rules: dict[str, str], min_measure: int) -> Column:
+    """Like :func:`_swap_suffix`. The suffix that starts first is the longest."""
+    replacements = F.map_from_arrays(F.lit(list(rules)), F.lit(list(rules.values())))
+
+    def swap(word: Column, suffix: Column) -> Column:
+        rest = F.left(word, F.length(word) - F.length(suffix))
+        fits = rest.rlike(_measuring(min_measure)) & ((suffix != "ion") | rest.rlike(r"[st]\z"))
+        return F.when((suffix != "") & fits, F.concat(rest, replacements[suffix])).otherwise(word)
+
+    def step(word: Column) -> Column:
+        longest = F.regexp_extract(word, rf"({'|'.join(rules)})\z", 1)
+        return _bound(longest, lambda suffix: swap(word, suffix))
+
+    return _bound(marked, step)
+
+
+def _without_participle(word: Column) -> Column:
+    """Like :func:`_strip_participle`."""
 
-    @F.arrow_udf(StringType())
-    def porter_stem(words: pa.Array) -> pa.Array:
-        return pa.array([item and stem(item) for item in words.to_pylist()], pa.string())
+    def tidied(rest: Column) -> Column:
+        is_doubled = rest.rlike(r"(?:([^aeiouylsz])\1|yY)\z")
+        return (
+            F.when(is_doubled, F.left(rest, F.length(rest) - 1))
+            .when(rest.rlike(rf"(?:at|bl|iz|{_SHORT})\z"), F.concat(rest, F.lit("e")))
+            .otherwise(rest)
+        )
 
-    return porter_stem(word)
+    agreed = F.regexp_replace(word, rf"(?s)\A({_CONSONANT}*+{_SYLLABLE}.*ee)d\z", "$1")
+    has_ending = word.rlike(rf"(?s)\A{_CONSONANT}*+{_VOWEL}.*(?:ed|ing)\z")
+    stripped = _bound(F.regexp_replace(word, r"(?:ed|ing)\z", ""), tidied)
+    return F.when(word.endswith("eed"), agreed).when(has_ending, stripped).otherwise(word)
 
 
 def _shape(word: str) -> str:

@@ -37,6 +37,7 @@ def nodes(plan: str) -> list[str]:
         ("random_insertion", 1, 0),
         ("augment_queries", 1, 0),
         ("soft_vote", 1, 0),
+        ("stem_vocabulary", 3, 0),
         ("roc_curves", 0, 0),
     ],
 )

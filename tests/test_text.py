@@ -1,10 +1,12 @@
 """Column expressions on text, and the stemmer. Addresses are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmatch.functions import ratings, text
-from shelfmatch.functions.stemming import stem
+from shelfmatch.functions.stemming import stem, stem_of
 from shelfmatch.operators.cleaning import map_texts
 from tests import brute_force
 
@@ -89,3 +91,14 @@ def test_stemmer_agrees_with_a_regular_expression_version(sample):
     for root in [*roots, "y", "yy", "toy", "syzyg", "e", ""]:
         for ending in ("", "s", "ed", "ing", "ly", "ational", "eed", "e", "ll", "ion", "y"):
             assert stem(root + ending) == brute_force.porter(root + ending)
+
+
+def test_the_stemming_expression_agrees_with_the_function(spark, sample):
+    chance = random.Random(0)
+    endings = "s ies sses ed eed ing y e ll ational izer aliti biliti ful ion ement ate bl".split()
+    parts = [*"aeiouyyybltszwxé1😀", *endings]
+    words = ["".join(chance.choices(parts, k=chance.randint(0, 6))) for _ in range(40_000)]
+    words += [row["word"] + chance.choice(endings) for row in sample.rows("word_vectors")]
+    rows = spark.createDataFrame(zip([*words, None, "ay" * 50_000 + "ing"]), "word string")
+    for word, found in rows.select("word", stem_of("word")).collect():
+        assert found == (word and stem(word)), word
