@@ -13,17 +13,23 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.distances import CellBlock
 from shelfmatch.functions.draws import below
-from shelfmatch.functions.matrices import in_chunks
-from shelfmatch.operators.lookup import LookupTable
+from shelfmatch.operators.lookup import LookupTable, broadcast_budget
 from shelfmatch.operators.ranking import top_per_group
 from shelfmatch.sources.workspace import materialize
 
-_NEIGHBOURS = "array<struct<distance: double, id: bigint, label: bigint>>"
-_PARTIAL = f"id bigint, found {_NEIGHBOURS}"
+NEIGHBOURS = "array<struct<distance: double, id: bigint, label: bigint>>"
+
+_PARTIAL = f"id bigint, found {NEIGHBOURS}"
 _QUERY = ("id", "_vector", "_cells")
 _MEMBER = ("id", "label", "vector")
 
 
+def points_fit_broadcast(points: DataFrame, size: int, width: int) -> bool:
+    """Whether ``size`` rows with a ``vector`` of this width stay within the broadcast budget."""
+    value_bytes = 4 if dict(points.dtypes)["vector"] == "array<float>" else 8
+    return size * (32 + value_bytes * width) <= broadcast_budget(points.sparkSession)
+
+
 @dataclass(frozen=True)
 class CellJoin:
     """Adds the ``count`` nearest members as ``neighbours``; no task holds over ``task_rows``."""
@@ -38,7 +44,7 @@ class CellJoin:
         points = members.select("cell", *_MEMBER).toArrow().combine_chunks()
         shared = members.sparkSession.sparkContext.broadcast(points)
 
-        @F.arrow_udf(_NEIGHBOURS)
+        @F.arrow_udf(NEIGHBOURS)
         def nearest(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             block = CellBlock(shared.value, self.width)
             for columns in batches:
@@ -48,16 +54,6 @@ class CellJoin:
         neighbours = nearest.asNondeterministic()(*_QUERY)
         return queries.withColumn("neighbours", neighbours).drop("_cells")
 
-    def with_queries_broadcast(self, queries: DataFrame, members: DataFrame) -> DataFrame:
-        """For a stored sample of queries of fixed size; the members stay where they are."""
-        shared = queries.sparkSession.sparkContext.broadcast(queries.select(*_QUERY).toArrow())
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches, self.task_rows):
-                yield from self._search(shared.value, chunk).to_batches()
-
-        return self._with_best(queries, members.select("cell", *_MEMBER).mapInArrow(scan, _PARTIAL))
-
     def by_shuffle(self, queries: DataFrame, members: DataFrame) -> DataFrame:
         """For any size. A crowded cell is cut into shards, and its visitors come in shifts."""
         queries = materialize(queries)

@@ -1,247 +1,141 @@
-"""Nearest neighbours by Euclidean distance, exact or at a measured recall.
+"""Every point's nearest neighbours by Euclidean distance, exact or at a measured recall.
 
-Points are divided into cells around k-means centres, and a query is compared only with the cells
-it visits. Finding a row's nearest centres is the same search on a far smaller table, so it recurs
-until what is left makes one cell of bounded size.
-
-* The exact search visits a query's own cell for a bound and then every cell that geometry cannot
-  rule out.
-* The approximate search visits a fixed number of nearest cells. That number is measured on a
-  sample of queries, as the smallest that reaches the wanted recall.
-
-The broadcast budget decides only how the points reach the queries, never which are compared.
+The approximate search is the neighbour graph. The exact search of a large table starts from that
+graph too: no true neighbour is farther away than the last one found there. The points are divided
+into cells around k-means centres, and each visits only the cells that geometry cannot place beyond
+that bound. In many dimensions few cells can be ruled out, and the cost nears that of all pairs.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.distances import cells_within_reach
 from shelfmatch.functions.draws import below
 from shelfmatch.functions.matrices import to_lists, to_matrix
-from shelfmatch.operators.cell_join import CellJoin
+from shelfmatch.functions.meetings import NeighbourList
+from shelfmatch.operators.cell_join import CellJoin, points_fit_broadcast
 from shelfmatch.operators.lookup import broadcast_budget
-from shelfmatch.operators.ranking import top_per_group
+from shelfmatch.operators.lsh import Hashing
+from shelfmatch.operators.neighbour_graph import TARGET_RECALL, Census, NeighbourGraph
 from shelfmatch.sources.workspace import materialize
 
-TARGET_RECALL = 0.98
-
-_RECALL_SAMPLE = 400
-_FIRST_HORIZON = 256
-_HARMLESS_COPIES = 64
 _KMEANS_STEPS = 2
 _KMEANS_ROWS_PER_CELL = 48
-_POINT = ("id", "_group", "label", "vector")
+_POINT = ("id", "label", "vector")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The sizes of the search: the points in a typical cell, and the most rows on either side of
-    one comparison. The cells shape an approximate result; neither size changes an exact one.
+    """The sizes of the search: the points in a typical cell, the most rows on either side of one
+    comparison, and the graph's hash tables. None of them changes an exact result.
     """
 
     cell_rows: int = 1_024
     task_rows: int = 65_536
+    hashing: Hashing = Hashing()
 
 
 def nearest_neighbours(
-    queries: DataFrame,
-    points: DataFrame,
+    rows: DataFrame,
     count: int,
     width: int,
     *,
-    label: str | None = None,
-    same_label: bool = False,
+    within: str | None = None,
     exact: bool = True,
     recall: float = TARGET_RECALL,
     layout: Layout = Layout(),
 ) -> DataFrame:
-    """Add ``neighbours`` to each query: its ``count`` nearest other points, or all if fewer exist.
+    """Add ``neighbours`` to each row: its ``count`` nearest other rows, or all if fewer exist.
 
-    Both tables have a unique ``id`` and complete ``features``; the points are read several times
-    and should be stored. A neighbour is a struct of ``distance``, ``id`` and ``label``, and they
-    are sorted that way, so ties go to the smaller id. The label is a whole number with few values.
-    ``same_label`` keeps the search within it. Unless ``exact``, the search aims at finding the
-    share ``recall`` of the true neighbours.
+    The rows have a unique ``id`` and complete ``features``; they are read several times and should
+    be stored. A neighbour is a struct of ``distance``, ``id`` and ``label``, and they are sorted
+    that way, so ties go to the smaller id. ``within`` names a label, a whole number with few
+    values, that neighbours must share. Unless ``exact``, the search aims at finding the share
+    ``recall`` of the true neighbours.
     """
-    group = (F.col(label) if same_label else F.lit(0)).cast("long")
-    tag = (F.col(label) if label else F.lit(0)).cast("long")
-    search = _Search(CellJoin(width, count, True, layout.task_rows), exact, recall, layout)
-    found = search.run(
-        queries.withColumns({"_group": group, "_vector": F.col("features")}).drop("features"),
-        points.select("id", group, tag, "features").toDF(*_POINT),
-    )
-    return found.withColumnRenamed("_vector", "features").select(*queries.columns, "neighbours")
-
-
-class _Census(NamedTuple):
-    """The points and the cells that they are divided into, in all and at most in one group."""
-
-    points: int
-    largest_group: int
-    cells: int
-    most_cells: int
-
+    label = (F.col(within) if within else F.lit(0)).cast("long")
+    points = rows.select("id", label, "features").toDF(*_POINT)
+
+    def approximated() -> DataFrame:
+        wanted = [NeighbourList("neighbours", count, same_label=True)]
+        graph = NeighbourGraph.build(points, width, wanted, recall, layout.hashing)
+        return rows.join(graph.rows, "id")
+
+    if not exact:
+        return approximated().select(*rows.columns, "neighbours")
+    census, join = Census.of(points, count + 1), CellJoin(width, count, True, layout.task_rows)
+    size, asking = sum(census.sizes.values()), {"_label": label, "_vector": F.col("features")}
+    if max(census.sizes.values(), default=0) <= layout.task_rows:
+        queries = rows.withColumns(asking).withColumn("_cells", F.array("_label"))
+        members = census.nodes.withColumn("cell", F.col("label"))
+    else:
+        members, cells = _divide(census.nodes, size, join, layout)
+        queries = _visiting_reachable(approximated().withColumns(asking), cells, join)
+    found = _comparison(join, members, size)(queries.drop("features"), members)
+    return found.withColumnRenamed("_vector", "features").select(*rows.columns, "neighbours")
+
+
+def _comparison(join: CellJoin, members: DataFrame, size: int) -> Callable[..., DataFrame]:
+    """The way to bring queries together with at most ``size`` members."""
+    fits = points_fit_broadcast(members, size, join.width)
+    return join.with_members_broadcast if fits else join.by_shuffle
+
+
+def _divide(
+    points: DataFrame, size: int, join: CellJoin, layout: Layout
+) -> tuple[DataFrame, DataFrame]:
+    """The points with their ``cell``, and the centre and ``radius`` of each occupied cell.
+
+    Every task holds all centres, so cells grow until those fill half a task and half the budget.
+    """
+    room = min(layout.task_rows, broadcast_budget(points.sparkSession) // (48 + 8 * join.width))
+    cell_rows = max(layout.cell_rows, 2 * size // max(room, 1))
+    route = replace(join, count=1, skip_own_id=False).with_members_broadcast
 
-@dataclass(frozen=True)
-class _Search:
-    """One level of the search. Queries have ``id``, ``_group`` and ``_vector``."""
-
-    join: CellJoin
-    exact: bool
-    recall: float
-    layout: Layout
-    centres_fit_one_cell: bool = False
-
-    def run(self, queries: DataFrame, points: DataFrame) -> DataFrame:
-        points, census = self._without_surplus_copies(points)
-        if self._cells_change_nothing(census):
-            return self._with_whole_groups(queries, points, census.points)
-        search = replace(self, centres_fit_one_cell=census.cells <= self.layout.cell_rows)
-        return search._by_cells(materialize(queries), points, census.points)
-
-    def _comparison(self, points: DataFrame, size: int) -> Callable[..., DataFrame]:
-        """The way to bring queries together with at most ``size`` points."""
-        value_bytes = 4 if dict(points.dtypes)["vector"] == "array<float>" else 8
-        fits = size * (32 + value_bytes * self.join.width) <= broadcast_budget(points.sparkSession)
-        return self.join.with_members_broadcast if fits else self.join.by_shuffle
-
-    def _with_whole_groups(self, queries: DataFrame, points: DataFrame, size: int) -> DataFrame:
-        members = points.withColumn("cell", F.col("_group"))
-        return self._comparison(points, size)(_visiting_own_group(queries), members)
-
-    def _by_cells(self, queries: DataFrame, points: DataFrame, size: int) -> DataFrame:
-        compare = self._comparison(points, size)
-        if self.exact:
-            # Every query is tested against all centres, so there are at most half of task_rows.
-            cell_rows = max(self.layout.cell_rows, 2 * size // self.layout.task_rows)
-            members, cells = self._divide(points, cell_rows)
-            nearby = compare(self._visiting_nearest(queries, cells, 1), members)
-            return compare(self._visiting_reachable(materialize(nearby), cells), members)
-
-        members, cells = self._divide(points, self.layout.cell_rows)
-        visits = max(self._visits_for_recall(queries, members, cells), self._least_visits)
-        return compare(self._visiting_nearest(queries, cells, visits), members)
-
-    @property
-    def _least_visits(self) -> int:
-        """With one more occupied cell than neighbours, no query can come up short."""
-        return self.join.count + 1
-
-    def _cells_change_nothing(self, census: _Census) -> bool:
-        """Whether comparing with a whole group is both cheap and sure to give the same rows."""
-        if self.exact:
-            return census.largest_group <= self.layout.task_rows
-        return census.most_cells <= self._least_visits
-
-    def _without_surplus_copies(self, points: DataFrame) -> tuple[DataFrame, _Census]:
-        """The points that can be anyone's neighbour, and their numbers.
-
-        Of many equal vectors only the first few ids can, as ties go by id. Dropping the others
-        keeps a much-copied vector from crowding one cell.
-        """
-        needed = self.join.count + 1
-        equal = ["_group", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")]
-        is_centre = _ticket(self.layout.cell_rows) == 0
-        groups = (
-            points.groupBy(*equal)
-            .agg(F.count("*").alias("n"), F.count_if(is_centre).alias("c"))
-            .groupBy("_group")
-            .agg(*map(F.expr, ["sum(n) size", "1 + sum(c) cells", "max(n) copies"]))
-            .collect()
-        )
-        if any(group.copies > max(needed, _HARMLESS_COPIES) for group in groups):
-            firsts = top_per_group(points, equal, ["id"], needed).select(*_POINT)
-            return self._without_surplus_copies(materialize(firsts))
-        sizes, cells = ([0, *(group[name] for group in groups)] for name in ("size", "cells"))
-        return points, _Census(sum(sizes), max(sizes), sum(cells), max(cells))
-
-    def _divide(self, points: DataFrame, cell_rows: int) -> tuple[DataFrame, DataFrame]:
-        """The points with their ``cell``, and the centre and ``radius`` of each occupied cell."""
-        # However small a group is, its first point becomes a centre.
-        firsts = [group[1] for group in points.groupBy("_group").min("id").collect()]
-        ticket = F.when(F.col("id").isin(firsts), 0).otherwise(_ticket(cell_rows))
-        sample = materialize(points.where(ticket < _KMEANS_ROWS_PER_CELL))
-        # Fresh ids keep the next level's tickets independent of those that chose these cells.
-        centres = sample.where(ticket == 0).withColumn("id", F.xxhash64("id"))
-        mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))), "float32")
-        for _ in range(_KMEANS_STEPS):
-            means = self._assign(sample, centres).groupBy("cell", "_group").agg(mean.alias("mean"))
-            centres = materialize(means.selectExpr("cell", "_group", "0L", "mean").toDF(*_POINT))
-        members = materialize(self._assign(points, centres))
-        radii = members.groupBy(F.col("cell").alias("id")).agg(F.max("offset").alias("radius"))
-        return members, materialize(centres.join(radii, "id"))
-
-    def _assign(self, points: DataFrame, centres: DataFrame) -> DataFrame:
-        routed = self._route(points.withColumn("_vector", F.col("vector")), centres, 1)
+    def assign(rows: DataFrame, centres: DataFrame) -> DataFrame:
+        queries = rows.withColumns({"_vector": F.col("vector"), "_cells": F.array("label")})
+        routed = route(queries, centres.withColumn("cell", F.col("label")))
         return routed.selectExpr(*_POINT, "neighbours[0].id cell", "neighbours[0].distance offset")
 
-    def _route(self, queries: DataFrame, centres: DataFrame, count: int) -> DataFrame:
-        search = replace(self, join=replace(self.join, count=count, skip_own_id=False))
-        if self.centres_fit_one_cell:
-            return search._with_whole_groups(queries, centres, self.layout.cell_rows)
-        return search.run(queries, centres.select(*_POINT))
-
-    def _visiting_nearest(self, queries: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-        routed = self._route(queries, cells, count)
-        return routed.select(*queries.columns, F.col("neighbours.id").alias("_cells"))
-
-    def _visiting_reachable(self, nearby: DataFrame, cells: DataFrame) -> DataFrame:
-        """List the cells that can hold a point as near as the last neighbour found so far."""
-        width = self.join.width
-        shared = cells.sparkSession.sparkContext.broadcast(cells.toArrow())
-
-        @F.arrow_udf("array<bigint>")
-        def reachable(groups: pa.Array, vectors: pa.Array, reaches: pa.Array) -> pa.Array:
-            table = shared.value
-            centres = to_matrix(table["vector"], width)
-            ids, radii, owners = (table[name].to_numpy() for name in ("id", "radius", "_group"))
-            lists = []
-            for top in range(0, len(vectors), 256):
-                tile = slice(top, top + 256)
-                queries, reach = to_matrix(vectors[tile], width), reaches[tile].to_numpy()
-                same_group = groups[tile].to_numpy()[:, None] == owners
-                near = cells_within_reach(queries, reach, centres, radii, same_group)
-                lists.append(to_lists(pa.array(ids[np.nonzero(near)[1]]), near.sum(axis=1)))
-            return pa.concat_arrays(lists)
-
-        last = F.coalesce(F.get("neighbours.distance", self.join.count - 1), F.lit(math.inf))
-        return nearby.withColumn("_cells", reachable("_group", "_vector", last)).drop("neighbours")
-
-    def _visits_for_recall(self, queries: DataFrame, members: DataFrame, cells: DataFrame) -> int:
-        """How many nearest cells hold the wanted share of a sample's true neighbours."""
-        sample = top_per_group(queries, ["_group"], [F.xxhash64("id")], _RECALL_SAMPLE)
-        sample = materialize(sample.select("id", "_group", "_vector"))
-        labelled_by_cell = members.selectExpr("id", "cell AS label", "_group AS cell", "vector")
-        truth = self.join.with_queries_broadcast(_visiting_own_group(sample), labelled_by_cell)
-        truth = materialize(truth.selectExpr(*sample.columns, "neighbours.label AS true_cells"))
-        horizon = _FIRST_HORIZON
-        while True:
-            visit_no = F.expr(f"coalesce(nullif(array_position(_cells, cell), 0), {horizon + 1})")
-            needed = (
-                self._visiting_nearest(truth, cells, horizon)
-                .withColumn("cell", F.explode("true_cells"))
-                .groupBy("_group")
-                .agg(F.percentile(visit_no, self.recall).alias("visits"))
-            )
-            visits = max((math.ceil(group.visits) for group in needed.collect()), default=0)
-            if visits <= horizon:
-                return visits
-            horizon *= 8
-
-
-def _ticket(cell_rows: int) -> Column:
-    """A point's draw; those with 0 are the first centres."""
-    return below(cell_rows, "id", F.lit(cell_rows))
-
-
-def _visiting_own_group(queries: DataFrame) -> DataFrame:
-    return queries.withColumn("_cells", F.array("_group"))
+    # However rare a label is, its first point becomes a centre.
+    firsts = [first for _, first in points.groupBy("label").min("id").collect()]
+    ticket = F.when(F.col("id").isin(firsts), 0).otherwise(below(cell_rows, "id", F.lit(cell_rows)))
+    sample = materialize(points.where(ticket < _KMEANS_ROWS_PER_CELL))
+    centres = sample.where(ticket == 0)
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))), "float32")
+    for _ in range(_KMEANS_STEPS):
+        means = assign(sample, centres).groupBy("cell", "label").agg(mean)
+        centres = materialize(means.toDF(*_POINT))
+    members = materialize(assign(points, centres))
+    radii = members.groupBy(F.col("cell").alias("id")).agg(F.max("offset").alias("radius"))
+    return members, centres.join(radii, "id")
+
+
+def _visiting_reachable(bounded: DataFrame, cells: DataFrame, join: CellJoin) -> DataFrame:
+    """List the cells that can hold a point as near as the last neighbour found so far."""
+    width, shared = join.width, cells.sparkSession.sparkContext.broadcast(cells.toArrow())
+
+    @F.arrow_udf("array<bigint>")
+    def reachable(labels: pa.Array, vectors: pa.Array, reaches: pa.Array) -> pa.Array:
+        table = shared.value
+        centres = to_matrix(table["vector"], width)
+        ids, radii, owners = (table[name].to_numpy() for name in ("id", "radius", "label"))
+        lists = []
+        for top in range(0, len(vectors), 256):
+            tile = slice(top, top + 256)
+            queries, reach = to_matrix(vectors[tile], width), reaches[tile].to_numpy()
+            same_label = labels[tile].to_numpy()[:, None] == owners
+            near = cells_within_reach(queries, reach, centres, radii, same_label)
+            lists.append(to_lists(pa.array(ids[np.nonzero(near)[1]]), near.sum(axis=1)))
+        return pa.concat_arrays(lists)
+
+    last = F.coalesce(F.get("neighbours.distance", join.count - 1), F.lit(math.inf))
+    return bounded.withColumn("_cells", reachable("_label", "_vector", last)).drop("neighbours")
