@@ -15,7 +15,8 @@ from shelfmatch.functions.draws import below
 from shelfmatch.operators import words
 from shelfmatch.operators.lookup import LookupTable
 from shelfmatch.operators.neighbours import nearest_neighbours
-from shelfmatch.operators.ranking import top_per_group
+from shelfmatch.operators.plane_map import PERPLEXITY, lay_out
+from shelfmatch.operators.ranking import number_rows, top_per_group
 from shelfmatch.operators.svd import FOR_FEATURES, TruncatedSvd
 from shelfmatch.operators.tfidf import Vocabulary
 from shelfmatch.operators.vector_table import VectorTable
@@ -131,17 +132,14 @@ def _closest_to(table: DataFrame, probes: DataFrame, width: int, count: int) ->
 
 
 def related_words(word_vectors: DataFrame, width: int, count: int = 8) -> DataFrame:
-    """Nearly the ``count`` words of highest cosine for every word whose vector is not zero."""
-    directed = word_vectors.where("array_max(vector) > 0 OR array_min(vector) < 0")
-    points = materialize(
-        spread(directed, "word").select(
-            F.monotonically_increasing_id().alias("id"),
-            "word",
-            vectors.divided(F.col("vector"), vectors.length(F.col("vector"))).alias("features"),
-        )
-    )
+    """Nearly the ``count`` words of highest cosine for every word whose vector is not zero.
+
+    Words meet only in the buckets of a locality-sensitive hashing join, and then through their
+    neighbours, so each is compared with a number of others that hardly grows with the table.
+    """
+    points = _unit_points(word_vectors)
     # Between unit vectors, the squared distance is 2 - 2 * cosine.
-    found = nearest_neighbours(points, points, count, width, exact=False).select(
+    found = nearest_neighbours(points, count, width, exact=False).select(
         "word", F.posexplode("neighbours").alias("place", "other")
     )
     names = points.selectExpr("id", "word AS neighbour")
@@ -154,6 +152,21 @@ def related_words(word_vectors: DataFrame, width: int, count: int = 8) -> DataFr
     )
 
 
+def word_map(word_vectors: DataFrame, width: int, perplexity: float = PERPLEXITY) -> DataFrame:
+    """``word``, ``x`` and ``y`` on a t-SNE map of the directions of all vectors that are not 0."""
+    points = _unit_points(word_vectors)
+    places = lay_out(points.selectExpr("id", "features AS vector"), width, perplexity)
+    return points.join(places, "id").select("word", "x", "y")
+
+
+def _unit_points(word_vectors: DataFrame) -> DataFrame:
+    """The words whose vector is not 0, stored with their rank as ``id`` and unit ``features``."""
+    directed = word_vectors.where("array_max(vector) > 0 OR array_min(vector) < 0")
+    numbered = spread(number_rows(directed, ["word"], name="id"))
+    unit = vectors.divided(F.col("vector"), vectors.length(F.col("vector"))).alias("features")
+    return materialize(numbered.select("id", "word", unit))
+
+
 class TextEmbedder:
     """Represents a list of tokens by the mean of their word vectors, each times its IDF.
 

@@ -65,6 +65,12 @@ def approx_nearest_words(spark: SparkSession, data_dir: str, count: int = 8) ->
     return embeddings.related_words(vectors, WORD_VECTOR_WIDTH, count)
 
 
+def word_vector_map(spark: SparkSession, data_dir: str, perplexity: float = 30.0) -> DataFrame:
+    """Lay out all words of the table on a plane, related words close together, for inspection."""
+    vectors = Tables(spark, data_dir).word_vectors()
+    return embeddings.word_map(vectors, WORD_VECTOR_WIDTH, perplexity)
+
+
 def idf_document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Represent each judged pair by the IDF-weighted mean vector of its query and title words."""
     embedder, texts = _embedded_texts(Tables(spark, data_dir))
