@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RATINGS = (1, 2, 3, 4)
@@ -10,6 +10,9 @@ LABEL = "median_relevance"
 PROBABILITIES = tuple(f"p{rating}" for rating in RATINGS)
 DECISION_SCORES = tuple(f"d{rating}" for rating in RATINGS)
 
+# The column that lists the ids of the pairs that a training row was made from; null for a real one.
+SOURCES = "sources"
+
 
 def is_rating(column: str = LABEL) -> Column:
     """Whether the column holds a value on the scale."""
@@ -25,3 +28,14 @@ def likeliest_rating(scores: Sequence[str] = PROBABILITIES) -> Column:
     """The rating with the highest score; ties go to the lowest rating."""
     values = F.array(*scores)
     return F.array_position(values, F.array_max(values)).cast("int")
+
+
+def expected_rating() -> Column:
+    """The mean of the ratings under their probabilities."""
+    return sum(rating * F.col(name) for rating, name in zip(RATINGS, PROBABILITIES))
+
+
+def sources_of(rows: DataFrame) -> Column:
+    """The column :data:`SOURCES`; rows that lack it are all real."""
+    listed = F.col(SOURCES) if SOURCES in rows.columns else F.lit(None)
+    return listed.cast("array<bigint>").alias(SOURCES)

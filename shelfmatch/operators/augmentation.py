@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions import edits
 from shelfmatch.functions.draws import DEFAULT_SEED, draw
-from shelfmatch.functions.ratings import LABEL
+from shelfmatch.functions.ratings import LABEL, SOURCES
 from shelfmatch.functions.text import letter_runs, letter_words
 from shelfmatch.operators.synonyms import SynonymDictionary
 from shelfmatch.sources.workspace import spread
@@ -96,8 +96,11 @@ def augment_ratings(
 
 
 def as_own_rows(copies: DataFrame) -> DataFrame:
-    """Give every copy an ``id`` of its own, as training expects."""
-    return copies.withColumn("id", F.xxhash64("id", "copy_no")).drop("copy_no")
+    """Give every variant an ``id`` of its own, as training expects, and its pair as its source."""
+    is_variant = F.col("copy_no") > 0
+    own_id = F.when(is_variant, F.xxhash64("id", "copy_no")).otherwise(F.col("id"))
+    renamed = copies.withColumns({"id": own_id, SOURCES: F.when(is_variant, F.array("id"))})
+    return renamed.drop("copy_no")
 
 
 def _copies_of(text: Column) -> Column:

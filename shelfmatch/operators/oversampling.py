@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions import draws
 from shelfmatch.functions.draws import DEFAULT_SEED
-from shelfmatch.functions.ratings import LABEL
+from shelfmatch.functions.meetings import NeighbourList
+from shelfmatch.functions.ratings import LABEL, SOURCES, sources_of
 from shelfmatch.functions.vectors import step_towards
 from shelfmatch.operators.lookup import LookupTable
+from shelfmatch.operators.neighbour_graph import NeighbourGraph
 from shelfmatch.operators.neighbours import nearest_neighbours
 from shelfmatch.operators.ranking import number_rows
 from shelfmatch.sources.workspace import materialize
@@ -25,6 +27,16 @@ OUTWARD_STEP = 0.5
 _QUOTAS = f"array<struct<{LABEL}: int, deficit: bigint, seeds: bigint>>"
 
 
+def border_graph(points: DataFrame, width: int, neighbours: int = 4) -> NeighbourGraph:
+    """One index of the rows ``around`` each point, and of the nearest that are rated ``alike``.
+
+    It needs no classifier, and serves any number of them and any smaller number of neighbours.
+    """
+    lists = [NeighbourList("around", SURROUNDING_ROWS), NeighbourList("alike", neighbours, True)]
+    indexed = points.selectExpr("id", f"bigint({LABEL}) AS label", "features AS vector")
+    return NeighbourGraph.build(indexed, width, lists)
+
+
 @dataclass(frozen=True)
 class Oversampler:
     """Numbered seeds with their neighbours, from which synthetic rows are drawn.
@@ -42,44 +54,45 @@ class Oversampler:
         """Use every row of a minority rating as a seed, with its exact neighbours."""
         sizes = rating_sizes(points)
         minority = points.where(F.col(LABEL).isin(list(_deficits(sizes))))
-        candidates = minority.withColumn("stride", F.lit(1.0))
-        seeds = _numbered_seeds(candidates, minority, width, neighbours, exact=True)
-        return cls(points, sizes, seeds, sizes)
+        found = nearest_neighbours(minority, neighbours, width, within=LABEL)
+        seeds = found.selectExpr(LABEL, "id", "1D AS stride", "neighbours.id AS neighbour_ids")
+        return cls(points, sizes, _numbered(materialize(seeds)), sizes)
 
     @classmethod
     def at_borders(
-        cls, points: DataFrame, width: int, is_support: Column, neighbours: int = 4
+        cls, points: DataFrame, graph: NeighbourGraph, is_support: Column
     ) -> "Oversampler":
         """Use the support vectors as seeds, except those amid other ratings only, which are noise.
 
         Contested seeds step towards a neighbour to thicken the border; safe ones step away from
-        it to widen their rating's ground. A rating left without seeds uses all its rows.
+        it to widen their rating's ground. A rating left without seeds uses all its rows. Both a
+        seed's surroundings and its neighbours come from the points' :func:`border_graph`.
         """
-        sizes = rating_sizes(points)
-        minority = points.where(F.col(LABEL).isin(list(_deficits(sizes))))
-
-        def seeds_among(rows: DataFrame, most_foreign: int) -> DataFrame:
-            foreign = F.size(F.array_remove("neighbours.label", F.col(LABEL).cast("long")))
-            stride = F.when(2 * foreign >= SURROUNDING_ROWS, 1.0).otherwise(-OUTWARD_STEP)
-            candidates = (
-                nearest_neighbours(rows, points, SURROUNDING_ROWS, width, label=LABEL, exact=False)
-                .where(foreign <= most_foreign)
-                .select("id", LABEL, "features", stride.alias("stride"))
+        foreign = F.size(F.array_remove("around.label", F.col(LABEL).cast("long")))
+        stride = F.when(2 * foreign >= SURROUNDING_ROWS, 1.0).otherwise(-OUTWARD_STEP)
+        rows = materialize(
+            points.select("id", LABEL, is_support.alias("is_support"))
+            .join(graph.rows, "id")
+            .select(
+                LABEL,
+                "id",
+                stride.alias("stride"),
+                F.col("alike.id").alias("neighbour_ids"),
+                (F.col("is_support") & (foreign < SURROUNDING_ROWS)).alias("is_seed"),
             )
-            return _numbered_seeds(candidates, minority, width, neighbours, exact=False)
-
-        seeds = seeds_among(minority.where(is_support), SURROUNDING_ROWS - 1)
-        seed_counts = rating_sizes(seeds)
-        if seedless := [rating for rating in _deficits(sizes) if rating not in seed_counts]:
-            all_rows = minority.where(F.col(LABEL).isin(seedless))
-            seeds = seeds.unionByName(seeds_among(all_rows, SURROUNDING_ROWS))
-        return cls(points, sizes, seeds, sizes | seed_counts)
+        )
+        counts = sorted(rows.groupBy(LABEL).agg(F.count("*"), F.count_if("is_seed")).collect())
+        sizes = {rating: size for rating, size, _ in counts}
+        seedless = F.col(LABEL).isin([rating for rating, _, seeds in counts if not seeds])
+        seeds = rows.where(F.col(LABEL).isin([*_deficits(sizes)]) & (F.col("is_seed") | seedless))
+        seed_counts = {rating: seeds or size for rating, size, seeds in counts}
+        return cls(points, sizes, _numbered(seeds), seed_counts)
 
     def draw(self, neighbour_counts: Sequence[int] = (4,), seed: int = DEFAULT_SEED) -> DataFrame:
         """A full set of synthetic rows for each ``k``, drawn from the seeds' k nearest neighbours.
 
-        Gives ``k``, the rating, ``sample_no``, ``seed_id``, ``neighbour_id``, ``step`` and
-        ``features``.
+        Gives ``k``, the rating, ``sample_no``, ``seed_id``, ``neighbour_id``, ``step``,
+        ``features`` and the ``sources`` of both ends.
         """
         deficits = _deficits(self.sizes)
         quotas = [(rating, deficits[rating], self.seed_counts[rating]) for rating in deficits]
@@ -106,24 +119,28 @@ class Oversampler:
             .select("k", LABEL, "sample_no", "seed_id", neighbour.alias("neighbour_id"), "step")
         )
         ends = aimed.selectExpr("explode(array(seed_id, neighbour_id)) AS id")
-        minority = self.points.where(F.col(LABEL).isin(list(deficits))).select("id", "features")
+        minority = self.points.where(F.col(LABEL).isin(list(deficits)))
+        sources = F.coalesce(sources_of(minority), F.array("id")).alias(SOURCES)
+        minority = minority.select("id", "features", sources)
         vectors = LookupTable.measure(minority, "id", usage=ends)
         located = aimed
         for end in ("seed", "neighbour"):
             located = vectors.join(located.withColumn("id", F.col(f"{end}_id")))
-            located = located.withColumnRenamed("features", end)
+            located = located.withColumnsRenamed({"features": end, SOURCES: f"{end}_sources"})
         features = step_towards(F.col("seed"), F.col("neighbour"), F.col("step"))
-        return located.select(*aimed.columns, features.alias("features"))
+        both = F.concat("seed_sources", "neighbour_sources").alias(SOURCES)
+        return located.select(*aimed.columns, features.alias("features"), both)
 
     def balanced(self, neighbour_counts: Sequence[int] = (4,)) -> DataFrame:
         """The real points, with a null ``k``, and stored synthetic ones under ids of their own."""
         synthetic = self.draw(neighbour_counts).select(
             F.xxhash64(LABEL, "sample_no", "k").alias("id"),
             LABEL,
-            F.col("features").cast(self.points.schema["features"].dataType),
+            F.col("features").cast(dict(self.points.dtypes)["features"]),
+            SOURCES,
             "k",
         )
-        real = self.points.select("id", LABEL, "features")
+        real = self.points.select("id", LABEL, "features", sources_of(self.points))
         return real.unionByName(materialize(synthetic), allowMissingColumns=True)
 
 
@@ -141,13 +158,7 @@ def _slot(seed_no: Column) -> Column:
     return F.struct(LABEL, seed_no.alias("seed_no")).alias("slot")
 
 
-def _numbered_seeds(
-    candidates: DataFrame, minority: DataFrame, width: int, neighbours: int, exact: bool
-) -> DataFrame:
-    found = nearest_neighbours(
-        candidates, minority, neighbours, width, label=LABEL, same_label=True, exact=exact
-    )
+def _numbered(seeds: DataFrame) -> DataFrame:
+    numbered = number_rows(seeds.withColumnRenamed("id", "seed_id"), ["seed_id"], [LABEL])
     kept = ["seed_id", "stride", "neighbour_ids"]
-    seeds = materialize(found.select(LABEL, "id", "stride", "neighbours.id").toDF(LABEL, *kept))
-    numbered = number_rows(seeds, ["seed_id"], [LABEL])
-    return materialize(numbered.select(LABEL, _slot(F.col("row_no")), *kept))
+    return numbered.select(LABEL, _slot(F.col("row_no")), *kept)

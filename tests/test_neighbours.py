@@ -7,16 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmatch.models import svm
-from shelfmatch.models.rating_model import BORDER_TASK
+from shelfmatch.models.rating_model import border_sampler
+from shelfmatch.operators.lsh import Hashing
 from shelfmatch.operators.neighbours import Layout, nearest_neighbours
-from shelfmatch.operators.oversampling import Oversampler
+from shelfmatch.operators.oversampling import Oversampler, border_graph
 from shelfmatch.plans import dense_vectors
 from shelfmatch.sources.tables import Tables
 from tests.brute_force import Points
-from tests.support import assert_same_rows, grouped, rows_of
+from tests.support import Sample, assert_same_rows, grouped, rows_of
 
 SCHEMA = "id long, median_relevance int, features array<float>"
-SMALL_CELLS = Layout(cell_rows=40, task_rows=150)
+SMALL_CELLS = Layout(cell_rows=40, task_rows=150, hashing=Hashing(tables=2, bucket_rows=32))
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +38,10 @@ def cloud():
     ]
 
 
-def search(spark, cloud, **options):
+def search(spark, cloud, same_label, **options):
     points = spark.createDataFrame(cloud, SCHEMA).coalesce(2).checkpoint()
-    found = nearest_neighbours(points, points, 4, 6, label="median_relevance", **options)
+    within = "median_relevance" if same_label else None
+    found = nearest_neighbours(points, 4, 6, within=within, **options)
     return {
         row.id: [(near.distance, near.id) for near in row.neighbours] for row in found.collect()
     }
@@ -72,10 +74,10 @@ def test_approximate_search_finds_nearly_all_and_the_same_on_any_budget(spark, c
     assert search(spark, cloud, same_label=True, exact=False, layout=SMALL_CELLS) == found
 
 
-def test_approximate_search_in_many_cells_of_the_pair_vectors(spark, sample):
+def test_approximate_search_in_many_buckets_of_the_pair_vectors(spark, sample):
     points = Points(sample.rows("pair_vectors"))
     table = dense_vectors.rated_points(Tables(spark, sample.path))
-    found = nearest_neighbours(table, table, 4, 64, exact=False, recall=0.93, layout=SMALL_CELLS)
+    found = nearest_neighbours(table, 4, 64, exact=False, recall=0.93, layout=SMALL_CELLS)
     hits = [
         near.distance <= points.nearest(row.id, 4, same_label=False)[-1][0] * (1 + 1e-12)
         for row in found.collect()
@@ -91,8 +93,7 @@ def test_points_deep_inside_their_rating_are_never_seeds(spark):
     labels = np.where(places[:, 0] < 0, 1, 4)
     rows = list(zip(range(900), labels.tolist(), places.tolist()))
     points = spark.createDataFrame(rows, SCHEMA).coalesce(2).checkpoint()
-    [border] = svm.train(points, svm.fit_kernel(points, 2), [BORDER_TASK])
-    sampler = Oversampler.at_borders(points, 2, border.is_support("median_relevance"))
+    sampler, _ = border_sampler(points, svm.fit_kernel(points, 2))
     seeds = [row.seed_id for row in sampler.draw().collect()]
     assert len(set(seeds)) > 5 and places[seeds, 0].min() > -0.35
 
@@ -159,7 +160,17 @@ def test_a_rating_without_seeds_uses_all_its_rows_and_a_single_row_gets_none(spa
         {"id": no, "median_relevance": label, "features": [float(no)]}
         for no, label in enumerate([1, 1, 2, 4, 4, 4, 4, 4])
     ]
-    sampler = Oversampler.at_borders(
-        spark.createDataFrame(rows, SCHEMA), 1, is_support=F.lit(False)
-    )
+    points = spark.createDataFrame(rows, SCHEMA)
+    sampler = Oversampler.at_borders(points, border_graph(points, 1), is_support=F.lit(False))
     check_synthetic_rows(rows_of(sampler.draw()), Points(rows, width=1))
+
+
+def test_one_approximate_graph_keeps_the_border_rules_for_nearly_all_rows(spark, data_root):
+    folder = Sample(data_root / "sf0.1")
+    points, follows_rules = Points(folder.rows("pair_vectors")), []
+    for row in rows_of(dense_vectors.oversample_borderline(spark, folder.path))[::25]:
+        around = points.nearest(row["seed_id"], 10, same_label=False)
+        foreign = sum(points.label[other] != row["median_relevance"] for _, other in around)
+        is_near = row["neighbour_id"] in [other for _, other in points.nearest(row["seed_id"], 4)]
+        follows_rules.append(is_near and foreign < 10 and (row["step"] > 0) == (foreign >= 5))
+    assert np.mean(follows_rules) > 0.95
