@@ -44,6 +44,12 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)
 
 
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    """The logarithms of probabilities in proportion to the exponentials, along the last axis."""
+    shifted = scores - scores.max(axis=-1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
+
+
 def locate(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's place in the sorted ``known`` values, and whether it is among them."""
     places = np.searchsorted(known, values)

@@ -1,9 +1,7 @@
 """Column expressions on numbers and dense vectors, computed in double precision."""
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def is_finite(value: Column | str) -> Column:
@@ -65,18 +63,3 @@ def divided(vector: Column, divisor: Column) -> Column:
 def step_towards(start: Column, target: Column, step: Column) -> Column:
     """The point ``start + step * (target - start)``."""
     return F.zip_with(start, target, lambda a, b: a + step * (b.cast("double") - a))
-
-
-def sparse_ml_vector(entries: Column, width: int) -> Column:
-    """An MLlib sparse vector from ascending ``(index, weight)`` entries.
-
-    Spark has a built-in constructor for dense vectors only; going through JSON stays in the JVM.
-    """
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        entries["index"].alias("indices"),
-        entries["weight"].alias("values"),
-    )
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), schema)["vector"]

@@ -11,17 +11,14 @@ from shelfmatch.functions.ratings import DECISION_SCORES, LABEL, PROBABILITIES,
 from shelfmatch.functions.vectors import snap_to_zero
 from shelfmatch.models import svm
 from shelfmatch.models.kernel import KernelClassifier, KernelMap, verdict_of
+from shelfmatch.models.logistic import SparseLogistic
 from shelfmatch.operators import agreement, curves
 from shelfmatch.operators.concurrency import run_together
-from shelfmatch.operators.lookup import broadcast_budget
 from shelfmatch.operators.ranking import number_rows
 from shelfmatch.operators.splits import DEV
 from shelfmatch.sources.csv_files import publish_csv, publish_report
 from shelfmatch.sources.workspace import materialize, task_count
 
-# About 25 copies of the coefficients, in doubles for each rating: L-BFGS remembers twenty.
-_FIT_BYTES_PER_FEATURE = 25 * 8 * len(RATINGS)
-
 
 def kernel_out_of_fold(points: DataFrame, kernel: KernelMap, folds: int, c: float) -> DataFrame:
     """Replace ``features`` by the verdict of the kernel classifier trained on the other folds."""
@@ -31,19 +28,22 @@ def kernel_out_of_fold(points: DataFrame, kernel: KernelMap, folds: int, c: floa
     return rated.select("*", "verdict.*").drop("features", "verdict")
 
 
-def logistic_out_of_fold(
-    points: DataFrame, width: int, folds: int, c: float = 1.0, max_iterations: int = 500
+def sparse_logistic_out_of_fold(
+    rows: DataFrame, folds: int, c: float = 1.0, max_iterations: int = 500
 ) -> DataFrame:
-    """Replace ML-vector ``features`` by the ``prediction`` of a multinomial logistic model.
+    """Replace sparse ``entries`` by the ``prediction`` of a logistic model of the other folds."""
+    others = [f"fold != {fold}" for fold in range(folds)]
+    return SparseLogistic.fit(rows, others, c, max_iterations).predict(rows, "fold")
 
-    MLlib keeps a fit's coefficients and their history in the application. Only as many folds run
-    at once as keep that within the broadcast budget, and a model is dropped once it has predicted.
-    """
+
+def dense_logistic_out_of_fold(
+    points: DataFrame, folds: int, c: float = 1.0, max_iterations: int = 500
+) -> DataFrame:
+    """The same for ML-vector ``features`` of a small, fixed width, which MLlib can hold."""
     spark = points.sparkSession
     sizes = dict(points.groupBy("fold").count().take(folds))
     labelled = points.withColumn("label", F.col(LABEL) - RATINGS[0])
-    at_once = min(max(broadcast_budget(spark) // (width * _FIT_BYTES_PER_FEATURE), 1), folds)
-    labelled = labelled.coalesce(task_count(spark, sum(sizes.values()), concurrent_jobs=at_once))
+    labelled = labelled.coalesce(task_count(spark, sum(sizes.values()), concurrent_jobs=folds))
 
     def predict(fold: int) -> DataFrame:
         held_out = labelled.where(F.col("fold") == fold)
@@ -63,7 +63,7 @@ def logistic_out_of_fold(
         model = estimator.fit(labelled.where(F.col("fold") != fold))
         return materialize(model.transform(held_out).drop("features"))
 
-    predicted = reduce(DataFrame.unionByName, run_together(spark, predict, range(folds), at_once))
+    predicted = reduce(DataFrame.unionByName, run_together(spark, predict, range(folds)))
     rating = F.col("prediction").cast("int") + RATINGS[0]
     return predicted.withColumn("prediction", rating).drop("label")
 
