@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.matrices import to_matrix
+from shelfmatch.functions.matrices import log_softmax, to_matrix
 from shelfmatch.functions.ratings import DECISION_SCORES, PROBABILITIES, RATINGS
 
 # One column for each contest of two ratings: +1 in the row of the first, -1 in that of the second.
@@ -89,13 +89,15 @@ class KernelClassifier:
     """Rates rows by a vote of the pairwise margins.
 
     ``weights`` has a column and ``sigmoids`` a slope and an offset for each contest. ``known``
-    marks the ratings seen in training; the others are never predicted.
+    marks the ratings seen in training; the others are never predicted. With a ``mapping``, the
+    probabilities come from the decision scores and not from the sigmoids.
     """
 
     kernel: KernelMap
     weights: np.ndarray
     sigmoids: np.ndarray
     known: np.ndarray
+    mapping: np.ndarray | None = None
 
     def verdict(self, features: Column | str = "features") -> Column:
         """A struct of ``prediction``, probabilities ``p1``-``p4`` and scores ``d1``-``d4``."""
@@ -129,7 +131,8 @@ class KernelClassifier:
         centre = np.array(stored["centre"])
         landmarks = np.array(stored["landmarks"]).reshape(-1, len(centre))
         kernel = KernelMap(landmarks, centre, stored["gamma"], stored["slope"])
-        return cls(kernel, *(np.array(stored[name]) for name in ("weights", "sigmoids", "known")))
+        learned = [name for name in ("weights", "sigmoids", "known", "mapping") if stored.get(name)]
+        return cls(kernel, **{name: np.array(stored[name]) for name in learned})
 
     def _held(self) -> np.ndarray:
         """Which contests had both ratings in training."""
@@ -146,16 +149,30 @@ class KernelClassifier:
         lead = margins @ sides.T
         scores = wins @ first + (1 - wins) @ second + lead / (3 * (np.abs(lead) + 1)) - ~self.known
 
-        # Pairwise odds are coupled as in Price et al. (1995).
-        log_odds = np.clip(margins * self.sigmoids[0] + self.sigmoids[1], -30, 30)
-        shares = self.known / (1 + np.exp(-log_odds) @ first + np.exp(log_odds) @ second)
-        probabilities = shares / shares.sum(axis=1, keepdims=True)
+        if self.mapping is None:
+            # Pairwise odds are coupled as in Price et al. (1995).
+            log_odds = np.clip(margins * self.sigmoids[0] + self.sigmoids[1], -30, 30)
+            shares = self.known / (1 + np.exp(-log_odds) @ first + np.exp(log_odds) @ second)
+            probabilities = shares / shares.sum(axis=1, keepdims=True)
+        else:
+            probabilities = mapped_probabilities(scores.round(10), self.mapping)
 
         # The last digits of a matrix product depend on the batch; equal rows must not show that.
         prediction = RATINGS[0] + scores.argmax(axis=1)
         return np.column_stack([prediction, probabilities, scores]).round(10)
 
 
+def mapping_inputs(scores: np.ndarray) -> np.ndarray:
+    """Decision scores taken apart into their votes and their squashed leads, and a constant 1."""
+    votes = np.rint(scores)
+    return np.column_stack([votes, 3 * (scores - votes), np.ones(len(scores))])
+
+
+def mapped_probabilities(scores: np.ndarray, mapping: np.ndarray) -> np.ndarray:
+    """The probabilities of rows of decision scores, the same for equal rows in any batch."""
+    return np.exp(log_softmax((mapping_inputs(scores)[:, :, None] * mapping).sum(axis=1)))
+
+
 def verdict_of(
     classifiers: Sequence[KernelClassifier], number: Column | str, features: str = "features"
 ) -> Column:

@@ -5,11 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmatch.functions.ratings import LABEL
+from shelfmatch.functions.ratings import LABEL, SOURCES, sources_of
 from shelfmatch.models import svm
+from shelfmatch.models.calibration import FOLDS, train_calibrated
 from shelfmatch.models.features import FeatureSettings, FeatureSpace
 from shelfmatch.models.kernel import KernelClassifier, KernelMap
-from shelfmatch.operators.oversampling import Oversampler
+from shelfmatch.operators.concurrency import run_together
+from shelfmatch.operators.oversampling import Oversampler, border_graph
 from shelfmatch.sources.settings import read_settings, write_settings
 from shelfmatch.sources.stop_words import StopWords
 
@@ -17,14 +19,34 @@ from shelfmatch.sources.stop_words import StopWords
 BORDER_TASK = svm.SvmTask(c=10.0, hinge=True)
 
 
-def balance(
-    points: DataFrame, border: KernelClassifier, neighbour_counts: Sequence[int] = (4,)
-) -> DataFrame:
-    """The points with synthetic rows at the borders that a classifier finds."""
-    sampler = Oversampler.at_borders(
-        points, border.kernel.width, border.is_support(LABEL), max(neighbour_counts)
-    )
-    return sampler.balanced(neighbour_counts)
+def border_sampler(
+    points: DataFrame, kernel: KernelMap, neighbours: int = 4, task: svm.SvmTask = BORDER_TASK
+) -> tuple[Oversampler, KernelClassifier]:
+    """A sampler at the borders that a classifier finds, and that classifier.
+
+    The points are indexed while it trains.
+    """
+    steps = [
+        lambda: svm.train(points, kernel, [task]),
+        lambda: border_graph(points, kernel.width, neighbours),
+    ]
+    [border], graph = run_together(points.sparkSession, lambda step: step(), steps)
+    return Oversampler.at_borders(points, graph, border.is_support(LABEL)), border
+
+
+@dataclass(frozen=True)
+class Training:
+    """The settings of the classifier, as ``svm`` describes them.
+
+    Without ``calibration_folds`` the probabilities are cheaper to learn, but too sure.
+    """
+
+    c: float = 10.0
+    gamma: float | str = "auto"
+    class_weight: str | None = None
+    kernel: str = "rbf"
+    landmarks: int = svm.LANDMARKS
+    calibration_folds: int = FOLDS
 
 
 @dataclass(frozen=True)
@@ -40,12 +62,14 @@ class RatingModel:
         pairs: DataFrame,
         stop_words: StopWords,
         settings: FeatureSettings = FeatureSettings(),
-        c: float = 10.0,
+        training: Training = Training(),
         oversample: bool = False,
-        landmarks: int = svm.LANDMARKS,
     ) -> "RatingModel":
-        """Learn from rows of unique ``id``, ``query``, ``product_title`` and a rating."""
-        return cls.fit_variants(pairs, stop_words, settings, c, [oversample], landmarks)[0]
+        """Learn from rows of unique ``id``, ``query``, ``product_title`` and a rating.
+
+        Rows that were made from other pairs name those in a column ``sources``.
+        """
+        return cls.fit_variants(pairs, stop_words, settings, training, [oversample])[0]
 
     @classmethod
     def fit_variants(
@@ -53,17 +77,19 @@ class RatingModel:
         pairs: DataFrame,
         stop_words: StopWords,
         settings: FeatureSettings,
-        c: float,
+        training: Training,
         oversampling: Sequence[bool],
-        landmarks: int = svm.LANDMARKS,
     ) -> list["RatingModel"]:
-        """One model for each choice of over-sampling, sharing the features and the plain fit."""
-        key = ["id", LABEL]
+        """One model for each choice of over-sampling, sharing the features."""
+        key, task = ["id", LABEL], svm.SvmTask(training.c, class_weight=training.class_weight)
+        key += [SOURCES] if SOURCES in pairs.columns else []
         space, vectors = FeatureSpace.fit(pairs, key, stop_words, settings)
         points = space.training_points(vectors, key)
-        wanted = [(oversample, svm.SvmTask(c)) for oversample in oversampling]
-        kernel = svm.fit_kernel(points, space.width, landmarks=landmarks)
-        return [cls(space, classifier) for classifier in train_classifiers(points, kernel, wanted)]
+        shape = (training.kernel, training.gamma, training.landmarks)
+        kernel = svm.fit_kernel(points, space.width, *shape)
+        wanted = [(oversample, task) for oversample in oversampling]
+        classifiers = train_classifiers(points, kernel, wanted, training.calibration_folds)
+        return [cls(space, classifier) for classifier in classifiers]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingModel":
@@ -84,12 +110,21 @@ class RatingModel:
 
 
 def train_classifiers(
-    points: DataFrame, kernel: KernelMap, wanted: Sequence[tuple[bool, svm.SvmTask]]
+    points: DataFrame,
+    kernel: KernelMap,
+    wanted: Sequence[tuple[bool, svm.SvmTask]],
+    calibration_folds: int = 0,
 ) -> list[KernelClassifier]:
-    """One classifier for each pair of "over-sample first?" and task, in at most two trainings."""
-    tasks = list(dict.fromkeys(BORDER_TASK if oversample else task for oversample, task in wanted))
-    plain, balanced = dict(zip(tasks, svm.train(points, kernel, tasks))), {}
-    if tasks := [task for oversample, task in wanted if oversample]:
-        border = plain[BORDER_TASK]
-        balanced = dict(zip(tasks, svm.train(balance(points, border), kernel, tasks, border)))
-    return [(balanced if oversample else plain)[task] for oversample, task in wanted]
+    """One classifier for each pair of "over-sample first?" and task, with one over-sampling."""
+
+    def train(oversample: bool) -> dict[svm.SvmTask, KernelClassifier]:
+        tasks = list(dict.fromkeys(task for choice, task in wanted if choice == oversample))
+        rows, start = points.withColumn(SOURCES, sources_of(points)), None
+        if oversample:
+            sampler, start = border_sampler(points, kernel)
+            rows = sampler.balanced()
+        return dict(zip(tasks, train_calibrated(rows, kernel, tasks, calibration_folds, start)))
+
+    choices = sorted({oversample for oversample, _ in wanted})
+    trained = dict(zip(choices, run_together(points.sparkSession, train, choices)))
+    return [trained[oversample][task] for oversample, task in wanted]

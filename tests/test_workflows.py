@@ -64,21 +64,28 @@ def test_cleaning_continues_from_the_newest_cleaned_files(spark, tiny, tmp_path)
     )
 
 
-def test_shown_and_found_titles_are_ranked_by_one_model(spark, tiny):
-    rows = rows_of(serving.rerank_search_results(spark, tiny.path))
-    found = grouped(rows_of(features.best_titles_per_query(spark, tiny.path)), *TEXTS)
-    shown = {texts: True for texts in grouped(tiny.rows("test_pairs"), *TEXTS) if None not in texts}
+def test_shown_and_found_titles_are_ranked_by_one_model(spark, sample):
+    rows = rows_of(serving.rerank_search_results(spark, sample.path))
+    found = grouped(rows_of(features.best_titles_per_query(spark, sample.path)), *TEXTS)
+    shown = {texts: True for texts in grouped(sample.rows("test_pairs"), *TEXTS) if None not in texts}
     candidates = dict.fromkeys(found, False) | shown
     assert sorted(tuple(row.values())[:3] for row in rows) == sorted(
         (*texts, was_shown) for texts, was_shown in candidates.items()
     )
-    for alike in grouped(cleaned(rows, brute_force.Cleaner(tiny).for_model), *TEXTS).values():
+    for alike in grouped(cleaned(rows, brute_force.Cleaner(sample).for_model), *TEXTS).values():
         [chances] = grouped(alike, "p1", "p2", "p3", "p4")
         assert alike[0]["expected_rating"] == pytest.approx(np.dot(chances, [1, 2, 3, 4]))
     for results in grouped(rows, "query").values():
         results.sort(key=lambda row: (-round(row["expected_rating"], 9), row["product_title"]))
         assert [row["result_rank"] for row in results] == list(range(1, len(results) + 1))
 
+    full, none = [], []
+    for row in cleaned(rows, brute_force.Cleaner(sample).for_model):
+        query, title = (set(row[name].split()) for name in TEXTS)
+        if not query & title or query <= title:
+            (full if query & title else none).append(row["expected_rating"])
+    assert np.mean(full) > np.mean(none) + 0.5
+
 
 def test_retraining_publishes_the_better_of_two_models_that_saw_no_dev_pair(
     spark, sample, tmp_path, monkeypatch
