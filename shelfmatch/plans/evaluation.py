@@ -5,10 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.ratings import DECISION_SCORES, LABEL, PROBABILITIES, is_rating
+from shelfmatch.functions.ratings import (
+    DECISION_SCORES,
+    LABEL,
+    PROBABILITIES,
+    expected_rating,
+    is_rating,
+)
 from shelfmatch.functions.vectors import all_finite
 from shelfmatch.models import validation, voting
-from shelfmatch.operators import agreement, curves
+from shelfmatch.operators import agreement, curves, gains
 from shelfmatch.operators.ranking import number_rows
 from shelfmatch.sources.tables import Tables
 
@@ -46,6 +52,16 @@ def kappa_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*scores.columns, "error_rank")
 
 
+def ranking_quality_per_query(spark: SparkSession, data_dir: str, depth: int = 10) -> DataFrame:
+    """Judge how near each model's order of each query's results comes to the raters' order.
+
+    Results are ordered by expected rating, compared at 9 decimals.
+    """
+    usable = is_rating() & all_finite(*PROBABILITIES) & F.isnotnull("query")
+    verdicts = Tables(spark, data_dir).scored_pairs(usable)
+    return gains.ranking_quality(verdicts, F.round(expected_rating(), 9), ["model", "query"], depth)
+
+
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each model's probabilities by average precision, for each rating and pooled."""
     counts = curves.thresholds(_scored(spark, data_dir, PROBABILITIES), PROBABILITIES, _BY_MODEL)

@@ -24,6 +24,7 @@ def test_job_matches_its_definition(comparisons, name):
         "encode_word_indexes",
         "precision_recall_curves",
         "query_rating_groups",
+        "ranking_quality_per_query",
         "textbook_tfidf",
     ],
 )
