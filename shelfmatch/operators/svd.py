@@ -83,9 +83,12 @@ class TruncatedSvd:
         if components < 1:
             raise ValueError("components must be at least 1")
         left, width = _start_from_sketch(rows, 16 + int(components * (1 + accuracy.spare)))
-        operands = rows.select(F.struct("entries").alias("entries"))
+        operands, basis = rows.select(F.struct("entries").alias("entries")), None
         for _ in range(accuracy.iterations):
-            basis = VectorTable(_transposed_product(operands, left, width), width, usage="usage")
+            vectors = _transposed_product(operands, left, width)
+            if basis:
+                basis.release()
+            basis = VectorTable(vectors, width, usage="usage")
             estimates, axes = _principal_axes(_gram(basis.vectors, width))
             orthonormal = axes / estimates
 

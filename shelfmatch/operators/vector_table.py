@@ -39,6 +39,10 @@ class VectorTable:
         """Whether every vector is in the broadcast matrix, so that :meth:`supply` costs nothing."""
         return self._lookup.tail is None
 
+    def release(self) -> None:
+        """Free the broadcast matrix, once nothing that is still to be computed needs it."""
+        self._head.destroy()
+
     def supply(
         self, rows: DataFrame, key: Sequence[str], columns: Sequence[str] = ("entries",)
     ) -> DataFrame:
