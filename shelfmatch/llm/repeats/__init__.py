@@ -10,9 +10,10 @@ a corpus across a cluster would move many times its size, so the work narrows in
    windows whose equals are all present and passes on one of each kind of the others.
 3. ``difference_cover`` builds one suffix array of those across the cluster.
 
-Both kinds of array are built by the difference-cover algorithm modulo 3.
+Both kinds of array are built by the difference-cover algorithm modulo 3. Step 2 finds nearly all
+repeats; ``Layout(combine=False)`` skips it and leaves them to step 3.
 """
 
-from shelfmatch.llm.repeats.removal import remove_repeats
+from shelfmatch.llm.repeats.removal import Layout, remove_repeats
 
-__all__ = ["remove_repeats"]
+__all__ = ["Layout", "remove_repeats"]

@@ -23,9 +23,11 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Layout:
     """How the work is divided, which never changes the result.
 
-    With ``common_above=0``, no window is set aside, and all kinds meet in the cluster's array.
+    Without ``combine`` no shard settles anything, and the cluster's array decides every match, at
+    many times the shuffle. With ``common_above=0``, no window is set aside either.
     """
 
+    combine: bool = True
     common_above: int = COMMON_ABOVE
     shard_bytes: int = SHARD_BYTES
     block_bytes: int = BLOCK_BYTES
@@ -74,12 +76,19 @@ def _removed_spans(docs: DataFrame, length: int, layout: Layout) -> DataFrame:
     texts = keyed.select("key.*", "text")
     with configured(docs.sparkSession, _FREE_SHUFFLE_FILES):
         regions = store(candidate_regions(texts, length, layout.common_above))
-        verdicts = store(settle_in_shards(regions, length, layout.shard_bytes))
-        unsettled = verdicts.where("text IS NOT NULL")
-        late = repeated_windows(unsettled, length, layout.block_bytes, layout.range_records)
-        repeats = verdicts.where("text IS NULL").drop("text").unionByName(late)
-        covered = merge_ranges(F.collect_list(F.struct("start", "end")))
-        return store(repeats.groupBy("id", "digest").agg(covered.alias("spans")))
+        covered = merge_ranges(F.collect_list(F.struct("start", "end"))).alias("spans")
+        return store(_repeats_in(regions, length, layout).groupBy("id", "digest").agg(covered))
+
+
+def _repeats_in(regions: DataFrame, length: int, layout: Layout) -> DataFrame:
+    def across_cluster(stretches: DataFrame) -> DataFrame:
+        return repeated_windows(stretches, length, layout.block_bytes, layout.range_records)
+
+    if not layout.combine:
+        return across_cluster(regions)
+    verdicts = store(settle_in_shards(regions, length, layout.shard_bytes))
+    settled = verdicts.where("text IS NULL").drop("text")
+    return settled.unionByName(across_cluster(verdicts.where("text IS NOT NULL")))
 
 
 def _without(data: Column, spans: Column) -> Column:

@@ -14,6 +14,7 @@ from shelfmatch.llm.repeats.shards import suffix_array
 from tests.llm.corpora import as_bag, in_corpus_order, prose, sample_rows, table, with_odd_rows
 
 ONE_ARRAY = Layout(common_above=0, shard_bytes=1, block_bytes=3_000, range_records=900)
+NO_SHARDS = Layout(combine=False, block_bytes=3_000, range_records=900)
 SPLIT_HOMES = Layout(common_above=3, shard_bytes=700, block_bytes=2_000, range_records=400)
 
 
@@ -57,7 +58,7 @@ def test_suffix_array_sorts_all_suffixes(symbols):
     assert suffix_array(np.array(symbols, np.int64)).tolist() == expected
 
 
-@pytest.mark.parametrize("layout", [Layout(), ONE_ARRAY, SPLIT_HOMES])
+@pytest.mark.parametrize("layout", [Layout(), ONE_ARRAY, NO_SHARDS, SPLIT_HOMES])
 def test_every_layout_removes_the_same_bytes(spark, layout):
     assert_matches_brute_force(spark, with_odd_rows(copied_texts()), 100, layout)
 
