@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.llm import batches
 
-REGIONS = "id long, digest long, start int, text binary, home long, is_common boolean"
+REGIONS = "id long, digest long, start int, size int, text binary, home long, is_common boolean"
 
 COMMON_ABOVE = 32
 SECTION_WINDOWS = 1 << 14
@@ -132,6 +132,7 @@ def _cut_regions(arrivals: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
                 "id": rows["id"].take(row),
                 "digest": rows["digest"].take(row),
                 "start": start,
+                "size": sizes,
                 "text": batches.excerpts(data, offsets[row] + start, sizes),
                 "home": np.minimum.reduceat(home, firsts),
                 "is_common": is_common[firsts],

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.functions.draws import uniform
 from shelfmatch.llm import batches
 from shelfmatch.llm.repeats.regions import machine_words
 from shelfmatch.sources.workspace import shuffle_width
@@ -17,6 +18,8 @@ SHARD_BYTES = 1 << 19
 
 _VERDICTS = "id long, digest long, start int, end int, text binary"
 _LONGEST_STRING = 3 << 20
+_SAMPLES_PER_RANGE = 100
+_ORIGIN = ("id", "digest", "start")
 
 
 def settle_in_shards(regions: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -25,14 +28,34 @@ def settle_in_shards(regions: DataFrame, length: int, shard_bytes: int = SHARD_B
     Where ``text`` is null, all windows of the stretch are repeats. Otherwise they are the first of
     their kind in a shard, but may have an equal in another. All remaining windows are no repeats.
     """
-    place = ["home", F.when(F.col("is_common"), F.xxhash64("id", "digest", "start"))]
-    ranged = regions.repartitionByRange(shuffle_width(regions.sparkSession), *place)
 
     def settle(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, split_homes in _fill_shards(arrivals, shard_bytes):
             yield from _verdicts(Windows.of(shard, length), split_homes)
 
-    return ranged.sortWithinPartitions(*place).mapInArrow(settle, _VERDICTS)
+    return even_ranges(regions).sortWithinPartitions("home", *_ORIGIN).mapInArrow(settle, _VERDICTS)
+
+
+def even_ranges(regions: DataFrame) -> DataFrame:
+    """Stored regions in partitions of about equally many bytes. Only common homes are divided.
+
+    Sizes differ a hundredfold, so the sample that sets the borders draws regions by their size.
+    """
+    scatter = F.shiftrightunsigned(F.xxhash64(*_ORIGIN), 32) * F.col("is_common").cast("long")
+    place = F.col("home").bitwiseXOR(scatter)
+    total = regions.agg(F.sum("size")).first()[0] or 1
+    chance = _SAMPLES_PER_RANGE * shuffle_width(regions.sparkSession) / total
+    drawn = regions.where(uniform(F.lit("borders"), *_ORIGIN) < chance * F.col("size"))
+    sample = np.sort(drawn.select(place).toArrow().column(0).to_numpy())
+    parts = np.array_split(sample, shuffle_width(regions.sparkSession))
+    borders = np.array([part[0] for part in parts[1:] if len(part)], np.int64)
+
+    @F.arrow_udf("int")
+    def range_of(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders, places.to_numpy(), "right"), pa.int32())
+
+    dealt = regions.withColumn("range", range_of(place))
+    return dealt.repartitionById(len(borders) + 1, "range").drop("range")
 
 
 class Windows(NamedTuple):

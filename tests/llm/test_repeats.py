@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfmatch.llm import queries
 from shelfmatch.llm.repeats.removal import Layout, remove_repeats
-from shelfmatch.llm.repeats.shards import suffix_array
+from shelfmatch.llm.repeats.shards import even_ranges, suffix_array
 from tests.llm.corpora import as_bag, in_corpus_order, prose, sample_rows, table, with_odd_rows
 
 ONE_ARRAY = Layout(common_above=0, shard_bytes=1, block_bytes=3_000, range_records=900)
@@ -77,6 +78,22 @@ def test_very_long_texts_and_a_large_group_of_copies(spark):
     assert_matches_brute_force(spark, list(enumerate(texts)), 100, Layout())
 
 
+def test_ranges_hold_equally_many_bytes_and_divide_only_common_homes(spark):
+    is_common = "id % 100 = 0"
+    regions = spark.range(40_000).selectExpr(
+        "id",
+        "id AS digest",
+        "0 AS start",
+        f"if({is_common}, 16000, 100) AS size",
+        f"xxhash64(if({is_common}, -1, id div 4)) AS home",
+        f"{is_common} AS is_common",
+    )
+    dealt = even_ranges(regions).withColumn("part", F.spark_partition_id()).toPandas()
+    sizes = dealt.groupby("part")["size"].sum()
+    assert len(dealt) == 40_000 and len(sizes) == 4 and sizes.max() < 1.3 * sizes.mean()
+    assert dealt[~dealt.is_common].groupby("home")["part"].nunique().max() == 1
+
+
 def test_text_follows_the_kept_bytes(spark):
     rows = [(1, "abcé"), (2, "xabcè"), (3, None)]
     found = remove_repeats(table(spark, rows), length=4).select("doc_id", "text")
