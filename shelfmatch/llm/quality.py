@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -18,6 +18,7 @@ from shelfmatch.llm.batches import Words, over_texts, segment_sums, share
 from shelfmatch.llm.documents import unwrap, whole_text, wrap
 from shelfmatch.llm.labels import MissingClass, labelled_sample
 from shelfmatch.llm.text_signals import BUCKET_BITS, COUNTS, count_signals, hashed_ngrams
+from shelfmatch.operators.concurrency import run_together
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -52,10 +53,11 @@ class QualityModel:
         """Learn from the documents whose ``doc_id`` has ``quality`` 0 or 1 in ``labels``.
 
         At most ``max_rows`` of them are used, whole and chosen by a hash of the id. A fifth of each
-        class is held out of the regression, to fit its probabilities by Platt's method; a class of
-        fewer than five serves both. Null ids, other labels and ids labelled both ways are ignored,
-        and of several texts under an id one is used. If a class is missing, nothing can be learned:
-        a :class:`MissingClass` warning says so, and every text gets even odds. A fit that has not
+        class is held out of the regression, to fit its probabilities by Platt's method. The texts
+        of a class of fewer than five are each held out of a further regression, and a lone one
+        serves both. Null ids, other labels and ids labelled both ways are ignored, and of several
+        texts under an id one is used. If a class is missing, nothing can be learned: a
+        :class:`MissingClass` warning says so, and every text gets even odds. A fit that has not
         settled after ``max_iterations`` ends there, with a warning too.
         """
         sample, (bad, good) = labelled_sample(docs, labels, "quality", max_rows, seed)
@@ -68,20 +70,18 @@ class QualityModel:
         class_size = F.when(F.col("label") == 1, good).otherwise(bad)
         features = over_texts(_feature_vectors, VectorUDT())("text")
         rows = sample.withColumns({"features": features, "weight": 1 / class_size})
-        held_out = F.col("turn") % _CALIBRATION_EVERY == 0
-        model = LogisticRegression(
-            family="binomial",
-            weightCol="weight",
-            regParam=_PENALTY,
-            standardization=False,
-            maxIter=max_iterations,
-        ).fit(rows.where(~held_out))
-        losses = model.summary.objectiveHistory[max(max_iterations - _LAST_ITERATIONS, 0) :]
-        if losses and losses[0] - losses[-1] > _SETTLED_GAIN:
-            warnings.warn("the quality model was still improving", NotConverged, stacklevel=2)
-        judged = model.transform(rows.where(held_out | (class_size < _CALIBRATION_EVERY)))
-        margins = judged.select(vector_to_array(F.col("rawPrediction"))[1], "label").collect()
-        slope, shift = fit_sigmoid(*np.array(margins).T)
+        fold, rarest = F.col("turn") % _CALIBRATION_EVERY, min(bad, good)
+        serves_both = (class_size < _CALIBRATION_EVERY) & F.lit(rarest == 1)
+
+        def fit_without(held_out: int) -> tuple[LogisticRegressionModel, list[Row]]:
+            model = _regress(rows.where(fold != held_out), max_iterations)
+            judged = model.transform(rows.where((fold == held_out) | serves_both))
+            margin = vector_to_array(F.col("rawPrediction"))[1]
+            return model, judged.select(margin, "label").collect()
+
+        folds = range(rarest + 1 if 1 < rarest < _CALIBRATION_EVERY else 1)
+        (model, *_), margins = zip(*run_together(docs.sparkSession, fit_without, folds))
+        slope, shift = fit_sigmoid(*np.array(sum(margins, [])).T)
         return cls(slope * model.coefficients.toArray(), slope * model.intercept + shift)
 
     def probabilities(self, texts: pa.Array, words: Words) -> np.ndarray:
@@ -156,6 +156,20 @@ def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
+def _regress(rows: DataFrame, max_iterations: int) -> LogisticRegressionModel:
+    model = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=_PENALTY,
+        standardization=False,
+        maxIter=max_iterations,
+    ).fit(rows)
+    losses = model.summary.objectiveHistory[max(max_iterations - _LAST_ITERATIONS, 0) :]
+    if losses and losses[0] - losses[-1] > _SETTLED_GAIN:
+        warnings.warn("the quality model was still improving", NotConverged, stacklevel=2)
+    return model
+
+
 def _feature_vectors(texts: pa.Array) -> pa.Array:
     """The hashed n-grams in the layout of MLlib's sparse vectors."""
     grams = hashed_ngrams(texts, Words.of(texts))
