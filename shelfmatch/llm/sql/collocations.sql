@@ -19,21 +19,28 @@ frequent AS (
     HAVING f >= 30
 ),
 candidates AS (SELECT *, string_split(phrase, ' ') AS words FROM frequent WHERE size > 1),
+cuts AS MATERIALIZED (
+    SELECT lang, phrase, f AS a, k,
+        array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM candidates, range(1, 4) places(k)
+    WHERE k < size
+),
 weakest AS (
-    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, rest.f AS r,
-        (2000000 * c.f::HUGEINT // (head.f + rest.f))::BIGINT AS score
-    FROM candidates c, range(1, 4) cuts(k), frequent head, frequent rest
-    WHERE head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
-        AND rest.lang = c.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
-    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+    SELECT cuts.lang, cuts.phrase, a, heads.f AS l, rests.f AS r,
+        (2000000 * a::HUGEINT // (heads.f + rests.f))::BIGINT AS score
+    FROM cuts
+    LEFT JOIN frequent heads ON heads.lang = cuts.lang AND heads.phrase = head
+    LEFT JOIN frequent rests ON rests.lang = cuts.lang AND rests.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+),
+surrounded AS (
+    SELECT lang, array_to_string(words[i:j], ' ') AS phrase, max(f) AS longer
+    FROM candidates, range(1, 5) starts(i), range(1, 5) ends(j)
+    WHERE i < j AND j <= size AND j - i + 1 < size
+    GROUP BY 1, 2
 )
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
     phrase, a, l, r, n, score
-FROM weakest JOIN totals USING (lang)
-WHERE NOT EXISTS (
-    FROM candidates longer
-    WHERE longer.lang = weakest.lang AND longer.phrase != weakest.phrase
-        AND contains(' ' || longer.phrase || ' ', ' ' || weakest.phrase || ' ')
-        AND 100 * longer.f >= 80 * a
-)
+FROM weakest JOIN totals USING (lang) LEFT JOIN surrounded USING (lang, phrase)
+WHERE 100 * coalesce(longer, 0) < 80 * a
 QUALIFY rank <= 2000
