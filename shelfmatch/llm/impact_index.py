@@ -2,7 +2,8 @@
 
 Each dimension's components are quantised to signed levels, and the vectors that share a level are
 one segment of postings. For a query, all postings of a segment have the same impact: the level's
-value times the query's component. Components are whole numbers of any size, held as doubles.
+value times the query's component. Queries search in groups, which read each segment once for all
+their members. Components are whole numbers of any size, held as doubles.
 """
 
 import io
@@ -12,10 +13,16 @@ import numpy as np
 
 LEVELS = 127
 
+# A score that exceeds a long is clipped, and ``beyond`` holds its sign.
+HIT = np.dtype([(name, np.int64) for name in ("query_no", "vec_id", "score", "beyond")])
+
 # A search reads on until at most this share of a shard, or a few times k, is left to be rescored.
 _RESCORED_SHARE = 1 / 16
 _RESCORED_TIMES_K = 4
 _ROUNDING = 1e-9
+_WORKING_VALUES = 1 << 20
+_EXACT_IN_DOUBLES = 2.0**52
+_LONG = np.iinfo(np.int64)
 
 
 class Outline(NamedTuple):
@@ -70,59 +77,114 @@ class ImpactShard(NamedTuple):
         return cls(ids, vectors, steps, postings.astype(np.int32), levels, reach)
 
     def search(
-        self, query: np.ndarray, k: int, own_id: int | None, floor: float = -np.inf
-    ) -> list[tuple[int, int]]:
-        """The ids and exact scores of the best ``k`` vectors, ties to the smaller id.
+        self,
+        queries: np.ndarray,
+        k: int,
+        own_ids: np.ndarray | None = None,
+        floors: np.ndarray | float = -np.inf,
+    ) -> np.ndarray:
+        """The :func:`best_hits` of each row of ``queries``, without the vector of its own id.
 
-        Vectors that score below ``floor`` may be missing. Where a double could round a sum, the
-        scores are taken in integers of any length.
+        Vectors that score below a query's floor may be missing. The groups are sized so that the
+        working memory does not grow with the number of queries.
         """
-        members = self.possible_members(query, k, own_id, floor)
-        vectors, whole = self.vectors[members], np.frompyfunc(int, 1, 1)
-        is_small = (np.abs(vectors) @ np.abs(query)).max(initial=0) < 2.0**52
-        scores = (vectors @ query).astype(np.int64) if is_small else whole(vectors) @ whole(query)
-        best = np.argsort(-scores, kind="stable")[:k]
-        return list(zip(self.ids[members[best]].tolist(), scores[best].tolist()))
+        floors, found = np.broadcast_to(floors, len(queries)), [np.zeros(0, HIT)]
+        for group in _slices(len(queries), max(len(self.ids), k * len(self.steps))):
+            own = None if own_ids is None else own_ids[group]
+            members = self.possible_members(queries[group], k, own, floors[group])
+            numbers, rows = np.nonzero(members)
+            scores = self.rescore(queries[group], numbers, rows)
+            order = np.lexsort((-scores, numbers))
+            hits = _as_hits(numbers + group.start, self.ids[rows[order]], scores[order])
+            found.append(hits[hit_ranks(hits) <= k])
+        return np.concatenate(found)
 
     def possible_members(
-        self, query: np.ndarray, k: int, own_id: int | None, floor: float = -np.inf
+        self,
+        queries: np.ndarray,
+        k: int,
+        own_ids: np.ndarray | None = None,
+        floors: np.ndarray | float = -np.inf,
     ) -> np.ndarray:
-        """The rows left once all others are proven to score below the ``k`` best or ``floor``.
+        """For each query, the rows that are not proven to score below its ``k`` best or its floor.
 
         Segments are added to the accumulators by descending size of impact, graded in halvings.
         What a vector can still gain is at most the next impact of each dimension, plus the error
-        of the levels. It is ruled out if even then it stays below ``k`` exactly known scores.
+        of the levels. It is ruled out if even then it stays below ``k`` exactly known scores. A
+        query leaves the group as soon as few of its rows are left.
         """
-        eligible = self.ids != own_id
-        members = np.flatnonzero(eligible)
-        if not query.any():
-            return members[:k]
-        totals = np.where(eligible, 0.0, -np.inf)
-        weights = (query * self.steps).astype(np.float64)
-        used = np.flatnonzero(weights)
-        sizes, read = np.abs(weights[used]), np.zeros(len(used), np.int64)
-        error = np.abs(query) @ (self.steps // 2) + _ROUNDING * LEVELS * sizes.sum()
+        possible, is_zero = np.ones((len(queries), len(self.ids)), bool), ~queries.any(axis=1)
+        if own_ids is not None:
+            possible &= self.ids != own_ids[:, None]
+        possible[is_zero] &= np.cumsum(possible[is_zero], axis=1) <= k
+        weights, floors = queries * self.steps, np.broadcast_to(floors, len(queries))
+        sizes, read = np.abs(weights), np.zeros(len(self.steps), np.int64)
+        errors = np.abs(queries) @ (self.steps // 2) + _ROUNDING * LEVELS * sizes.sum(axis=1)
         enough = max(_RESCORED_TIMES_K * k, _RESCORED_SHARE * len(self.ids))
 
-        upcoming = self._next_levels(used, read) * sizes
-        while len(members) > enough and upcoming.any():
-            lowest = np.minimum(np.ceil(upcoming.max() / 2 / sizes), LEVELS + 1).astype(np.int64)
-            until = self.reach[used, lowest]
-            for dimension, start, end in zip(used.tolist(), read.tolist(), until.tolist()):
-                if start < end:
-                    impacts = self.levels[dimension, start:end] * weights[dimension]
-                    np.add.at(totals, self.postings[dimension, start:end], impacts)
-            read = until
-            upcoming = self._next_levels(used, read) * sizes
-            partial = totals[members]
-            leaders = members[np.argpartition(partial, -k)[-k:]]
-            bar = max((self.vectors[leaders] @ query).min(), floor)
-            members = members[partial >= bar - upcoming.sum() - error]
-        return members
-
-    def _next_levels(self, dimensions: np.ndarray, read: np.ndarray) -> np.ndarray:
+        asking, totals = np.arange(len(queries)), np.where(possible, 0.0, -np.inf)
+        gains = sizes @ self._next_levels(read)
+        while (reads_on := (possible[asking].sum(axis=1) > enough) & (gains > 0)).any():
+            asking, totals = asking[reads_on], totals[reads_on]
+            until = self._next_reach(read, sizes[asking])
+            totals += weights[asking][:, until > read] @ self._segments(read, until)
+            read, gains = until, sizes[asking] @ self._next_levels(until)
+            leaders = self.vectors[np.argpartition(totals, -k)[:, -k:]]
+            known = np.einsum("qkd,qd->qk", leaders, queries[asking]).min(axis=1)
+            bars = np.maximum(known, floors[asking]) - gains - errors[asking]
+            possible[asking] &= totals >= bars[:, None]
+        return possible
+
+    def rescore(self, queries: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The exact score of each pair of a query's number and a row.
+
+        Where a double could round a sum, it is taken in integers of any length.
+        """
+        scores, whole = [np.zeros(0, np.int64)], np.frompyfunc(int, 1, 1)
+        for part in _slices(len(rows), len(self.steps)):
+            asked, vectors = queries[numbers[part]], self.vectors[rows[part]]
+            terms = asked * vectors
+            is_large = np.abs(terms).sum(axis=1) >= _EXACT_IN_DOUBLES
+            sums = np.where(is_large, 0, terms.sum(axis=1)).astype(np.int64)
+            if is_large.any():
+                sums = sums.astype(object)
+                sums[is_large] = (whole(asked[is_large]) * whole(vectors[is_large])).sum(axis=1)
+            scores.append(sums)
+        return np.concatenate(scores)
+
+    def _next_levels(self, read: np.ndarray) -> np.ndarray:
         last = len(self.ids) - 1
-        return np.abs(self.levels[dimensions, np.minimum(read, last)]) * (read <= last)
+        return np.abs(self.levels[np.arange(len(read)), np.minimum(read, last)]) * (read <= last)
+
+    def _next_reach(self, read: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where the segments end that have, for any query, half of the highest impact left.
+
+        A query's impacts count relative to its largest weight, so that none sets the order alone.
+        """
+        pulls = (sizes / sizes.max(axis=1, keepdims=True)).max(axis=0)
+        half = (self._next_levels(read) * pulls).max() / 2
+        lowest = np.ceil(half / np.maximum(pulls, half / (LEVELS + 1))).astype(np.int64)
+        return np.maximum(self.reach[np.arange(len(read)), lowest], read)
+
+    def _segments(self, read: np.ndarray, until: np.ndarray) -> np.ndarray:
+        """For each dimension that is read further, the levels of those postings by vector."""
+        dimensions = np.flatnonzero(until > read)
+        levels = np.zeros((len(dimensions), len(self.ids)))
+        for by_vector, dimension in zip(levels, dimensions):
+            unread = dimension, slice(read[dimension], until[dimension])
+            by_vector[self.postings[unread]] = self.levels[unread]
+        return levels
+
+
+def best_hits(hits: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k`` highest :data:`HIT` records in order, with ties to the smaller id."""
+    hits = hits[np.lexsort((hits["vec_id"], ~hits["score"], -hits["beyond"], hits["query_no"]))]
+    return hits[hit_ranks(hits) <= k]
+
+
+def hit_ranks(hits: np.ndarray) -> np.ndarray:
+    """For ordered hits, the place of each among its query's, from 1."""
+    return np.arange(1, len(hits) + 1) - np.searchsorted(hits["query_no"], hits["query_no"])
 
 
 def pack(arrays: ImpactShard | Outline) -> bytes:
@@ -135,3 +197,14 @@ def pack(arrays: ImpactShard | Outline) -> bytes:
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The fields that went into :func:`pack`."""
     return list(np.load(io.BytesIO(packed)).values())
+
+
+def _as_hits(numbers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    clipped = scores.clip(_LONG.min, _LONG.max)
+    fields = np.column_stack([numbers, ids, clipped, np.sign(scores - clipped)])
+    return fields.astype(np.int64).view(HIT).ravel()
+
+
+def _slices(count: int, values_each: int) -> list[slice]:
+    step = max(_WORKING_VALUES // values_each, 1)
+    return [slice(start, start + step) for start in range(0, count, step)]

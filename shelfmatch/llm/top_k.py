@@ -7,7 +7,6 @@ scores is a floor, and every other shard is skipped if its outline proves that i
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -21,7 +20,15 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.draws import below
 from shelfmatch.functions.matrices import in_chunks
 from shelfmatch.functions.vectors import length
-from shelfmatch.llm.impact_index import ImpactShard, Outline, pack, unpack
+from shelfmatch.llm.impact_index import (
+    HIT,
+    ImpactShard,
+    Outline,
+    best_hits,
+    hit_ranks,
+    pack,
+    unpack,
+)
 from shelfmatch.llm.integer_vectors import padded_matrix
 from shelfmatch.operators.lookup import broadcast_budget
 from shelfmatch.operators.ranking import top_per_group
@@ -31,8 +38,7 @@ SHARD_VALUES = 1 << 20
 BLOCK_QUERIES = 1 << 16
 
 _GRADES_PER_DOUBLING = 4
-_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
-_HIT_COLUMNS = ("query_no", "query_id", "vec_id", "score", "beyond")
+_HITS = ", ".join(f"{name} long" for name in ("query_id", *HIT.names))
 
 
 def top_inner_products(
@@ -146,21 +152,24 @@ class ImpactIndex:
         """Each task's best hits for each query. A score ``beyond`` a long is marked by its sign."""
 
         def search(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (ids, queries), bars, best = block.value, floors.copy(), defaultdict(list)
+            (ids, queries), bars, best = block.value, floors.copy(), np.zeros(0, HIT)
             for name, outline, index in (row for batch in arrivals for row in zip(*batch.columns)):
                 ruled_out = Outline(*unpack(outline.as_py())).ceilings(queries) < bars
-                asking = np.flatnonzero(visitors(name.as_py()) & ~ruled_out).tolist()
-                shard = ImpactShard(*unpack(index.as_py())) if asking else None
-                for no in asking:
-                    hits = shard.search(queries[no], k, ids[no] if skip_own else None, bars[no])
-                    best[no] = sorted(best[no] + hits, key=lambda hit: (-hit[1], hit[0]))[:k]
-                    if len(best[no]) == k:
-                        bars[no] = max(bars[no], math.nextafter(best[no][-1][1], -math.inf))
-            rows = [(no, ids[no], hit, *_as_long(score)) for no in best for hit, score in best[no]]
-            table = np.array(rows, np.int64).reshape(-1, len(_HIT_COLUMNS))
-            yield pa.record_batch(list(table.T), _HIT_COLUMNS)
-
-        return store(self.shards.mapInArrow(search, ", ".join(f"{n} long" for n in _HIT_COLUMNS)))
+                asks = visitors(name.as_py()) & ~ruled_out
+                if not asks.any():
+                    continue
+                shard = ImpactShard(*unpack(index.as_py()))
+                hits = shard.search(queries[asks], k, ids[asks] if skip_own else None, bars[asks])
+                hits["query_no"] = np.flatnonzero(asks)[hits["query_no"]]
+                is_contested = asks[best["query_no"]]
+                hits = best_hits(np.append(best[is_contested], hits), k)
+                best = np.append(best[~is_contested], hits)
+                last = hits[(hit_ranks(hits) == k) & (hits["beyond"] >= 0)]
+                np.maximum.at(bars, last["query_no"], np.nextafter(last["score"], -np.inf))
+            columns = {name: best[name].copy() for name in HIT.names}
+            yield pa.record_batch({"query_id": ids[best["query_no"]]} | columns)
+
+        return store(self.shards.mapInArrow(search, _HITS))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -174,7 +183,3 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _as_arrays(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids, and the first ``width`` components of each vector; the indexed ones have no more."""
     return rows["vec_id"].to_numpy(), padded_matrix(rows["vector"].combine_chunks(), width)
-
-
-def _as_long(score: int) -> tuple[int, int]:
-    return min(max(score, _LOWEST), _HIGHEST), (score > _HIGHEST) - (score < _LOWEST)

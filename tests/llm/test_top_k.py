@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmatch.llm import queries
-from shelfmatch.llm.impact_index import ImpactShard, Outline, unpack
+from shelfmatch.llm import impact_index, queries
+from shelfmatch.llm.impact_index import ImpactShard, Outline, hit_ranks, unpack
 from shelfmatch.llm.integer_vectors import to_grid
 from shelfmatch.llm.top_k import ImpactIndex, top_inner_products
 from tests.llm.corpora import as_bag
@@ -27,6 +27,21 @@ def brute_force(vectors, query_ids, k):
     return as_bag(rows)
 
 
+def ranked(hits):
+    columns = hits["query_no"], hit_ranks(hits), hits["vec_id"], hits["score"], hits["beyond"]
+    return as_bag(list(zip(*(column.tolist() for column in columns))))
+
+
+def as_longs(rows):
+    lowest, highest = -(2**63), 2**63 - 1
+    return as_bag(
+        [
+            (*row, min(max(score, lowest), highest), (score > highest) - (score < lowest))
+            for *row, score in rows
+        ]
+    )
+
+
 def vector_table(spark, rows):
     raw = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     extra = {name: F.lit("extra") for name in ("rank", "score", "shard", "cell")}
@@ -38,18 +53,31 @@ def test_a_shard_is_exact_however_coarse_its_levels(largest):
     matrix = np.random.default_rng(largest).integers(-largest, largest + 1, (700, 9))
     matrix[::3], matrix[5] = matrix[0], 0
     shard = ImpactShard.build(np.arange(700)[::-1], matrix[::-1])
-    found = [
-        (query, rank, *hit)
-        for query in range(40)
-        for rank, hit in enumerate(shard.search(matrix[query].astype(float), 5, query), 1)
-    ]
-    assert as_bag(found) == brute_force(dict(enumerate(matrix.tolist())), range(40), 5)
+    expected = brute_force(dict(enumerate(matrix.tolist())), range(40), 5)
+    hits = shard.search(matrix[:40].astype(float), 5, np.arange(40))
+    assert ranked(hits) == as_longs(expected)
+    scores = shard.rescore(matrix.astype(float), hits["query_no"], hits["vec_id"])
+    assert scores.tolist() == [score for *_, score in sorted(expected)]
+
+
+@pytest.mark.parametrize("working_values", [1, 5_000, 1 << 20])
+def test_unlike_queries_get_the_same_hits_in_groups_of_any_size(monkeypatch, working_values):
+    random = np.random.default_rng(3)
+    matrix = random.integers(-99, 100, (500, 12)) * 10 ** random.integers(0, 7, (500, 1))
+    matrix *= random.random((500, 12)) < random.random((500, 1))
+    monkeypatch.setattr(impact_index, "_WORKING_VALUES", working_values)
+    shard, asked = ImpactShard.build(np.arange(500), matrix), matrix[:60].astype(float)
+    hits = shard.search(asked, 5, np.arange(60))
+    assert ranked(hits) == as_longs(brute_force(dict(enumerate(matrix.tolist())), range(60), 5))
+    floors = np.nextafter(hits["score"][4::5], -np.inf)
+    assert ranked(shard.search(asked, 5, np.arange(60), floors)) == ranked(hits)
 
 
 def test_few_vectors_are_left_to_be_rescored():
     matrix = np.random.default_rng(0).normal(0, 32, (4_000, 64)).astype(np.int64)
     shard = ImpactShard.build(np.arange(4_000), matrix)
-    assert all(5 <= len(shard.possible_members(matrix[row], 5, row)) <= 250 for row in range(20))
+    left = shard.possible_members(matrix[:20], 5, np.arange(20)).sum(axis=1)
+    assert 5 <= left.min() and left.max() <= 250
 
 
 def test_many_shards_and_blocks_with_ties_and_odd_vectors(spark):
