@@ -72,6 +72,45 @@ def hold_meetings(
         yield pa.record_batch(columns)
 
 
+def merge_finds(
+    batches: Iterator[pa.RecordBatch], lists: Sequence[NeighbourList]
+) -> Iterator[pa.RecordBatch]:
+    """From finds sorted by ``id`` to one row for each, with the best distinct entries of its lists.
+
+    The rows of a batch's last id wait for the next batch, which may hold more of them.
+    """
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        ids = rows["id"].to_numpy()
+        complete = np.searchsorted(ids, ids[-1])
+        waiting = [rows[complete:]]
+        if complete:
+            yield _merged(rows[:complete], lists)
+    yield from (_merged(rows, lists) for rows in waiting)
+
+
+def _merged(rows: pa.RecordBatch, lists: Sequence[NeighbourList]) -> pa.RecordBatch:
+    ids, starts, owners = np.unique(rows["id"].to_numpy(), return_index=True, return_inverse=True)
+    columns = {"id": ids, "compared": np.add.reduceat(rows["compared"].to_numpy(), starts)}
+    for kind in lists:
+        entries = rows[kind.name].flatten()
+        owner = np.repeat(owners, rows[kind.name].value_lengths().to_numpy())
+        others = entries.field("id").to_numpy()
+        order = np.lexsort((others, entries.field("distance").to_numpy(), owner))
+        is_new = (np.diff(owner, prepend=-1) != 0) | (others[order] != np.roll(others[order], 1))
+        ranked = entries.take(order[is_new])
+        columns[kind.name] = _first_entries(ranked, owner[is_new], len(ids), kind.count)
+    return pa.record_batch(columns)
+
+
+def _first_entries(ranked: pa.Array, owner: np.ndarray, owners: int, count: int) -> pa.Array:
+    """The first ``count`` entries of each of the owners, which are numbered and in order."""
+    lengths = np.bincount(owner, minlength=owners)
+    places = np.arange(len(owner)) - (np.cumsum(lengths) - lengths)[owner]
+    return to_lists(ranked.filter(places < count), np.minimum(lengths, count))
+
+
 def _close_pairs(
     points: PointSet,
     places: np.ndarray,
@@ -110,7 +149,6 @@ def _best_finds(points: PointSet, askers: np.ndarray, pairs: np.ndarray, count:
     asker, other = pairs >> 32, pairs & 0xFFFFFFFF
     distances = points.distances(asker, other)
     order = np.lexsort((distances, asker))
-    best = order[np.arange(len(order)) - np.searchsorted(asker, asker) < count]
-    fields = [distances[best], points.ids[other[best]], points.labels[other[best]]]
-    lengths = np.bincount(np.searchsorted(askers, asker[best]), minlength=len(askers))
-    return to_lists(pa.StructArray.from_arrays(fields, ["distance", "id", "label"]), lengths)
+    fields = [distances[order], points.ids[other[order]], points.labels[other[order]]]
+    ranked = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
+    return _first_entries(ranked, np.searchsorted(askers, asker), len(askers), count)

@@ -26,7 +26,7 @@ from shelfmatch.convergence import NotConverged
 from shelfmatch.functions.distances import CellBlock
 from shelfmatch.functions.draws import uniform
 from shelfmatch.functions.matrices import in_chunks, to_vectors
-from shelfmatch.functions.meetings import NeighbourList, PointSet, hold_meetings
+from shelfmatch.functions.meetings import NeighbourList, PointSet, hold_meetings, merge_finds
 from shelfmatch.operators import lsh
 from shelfmatch.operators.cell_join import NEIGHBOURS, points_fit_broadcast
 from shelfmatch.operators.concurrency import run_together
@@ -224,7 +224,9 @@ class _Builder:
         schema = ", ".join(["id long, compared long", *[f"{it.name} {NEIGHBOURS}" for it in lists]])
         finds = meetings.select("members").mapInArrow(hold, schema)
         finds = finds if before is None else finds.union(before)
-        return finds.groupBy("id").agg(F.sum("compared").alias("compared"), *map(_merged, lists))
+        # A point asks in few meetings, so combining before the shuffle would save next to nothing.
+        by_point = finds.repartition("id").sortWithinPartitions("id")
+        return by_point.mapInArrow(lambda batches: merge_finds(batches, lists), schema)
 
     def _newcomer(self) -> Column:
         carried = [] if self.known else ["label", "vector"]
@@ -287,10 +289,3 @@ def _likeness() -> Column:
 
 def _cut(found: DataFrame, lists: Sequence[NeighbourList]) -> DataFrame:
     return found.select("id", *[F.slice(it.name, 1, it.count).alias(it.name) for it in lists])
-
-
-def _merged(kind: NeighbourList) -> Column:
-    """The best distinct entries of a group's lists. The sorted ones are bound to a name first."""
-    ordered = f"array(sort_array(flatten(collect_list({kind.name}))))"
-    distinct = "every -> filter(every, (entry, i) -> i = 0 OR entry.id != every[i - 1].id)"
-    return F.expr(f"slice(transform({ordered}, {distinct})[0], 1, {kind.count}) AS {kind.name}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.convergence import NotConverged
 from shelfmatch.functions.matrices import to_matrix, to_vectors, unit_rows
-from shelfmatch.functions.meetings import NeighbourList, PointSet
+from shelfmatch.functions.meetings import NeighbourList, PointSet, merge_finds
 from shelfmatch.operators import lsh, neighbour_graph
 from shelfmatch.operators.lsh import Hashing, HashTable
 from shelfmatch.operators.neighbour_graph import NeighbourGraph
@@ -59,6 +59,24 @@ def test_a_crowded_bucket_is_split_and_near_points_still_meet(spark):
     assert np.mean(spreads) < 0.6 * points.vectors.var(axis=0).sum()
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 1_000])
+def test_finds_merge_alike_wherever_the_batches_end(batch_rows):
+    def entries(others):
+        return [{"distance": float(other % 3), "id": other, "label": other % 2} for other in others]
+
+    random, finds = np.random.default_rng(0), []
+    for point in sorted(random.integers(-20, 20, size=150).tolist()):
+        others = random.integers(-9, 9, size=random.integers(6) * (point % 5 > 0)).tolist()
+        finds.append({"id": point, "compared": len(others), "nearest": entries(others)})
+    batches = pa.Table.from_pylist(finds).to_batches(batch_rows)
+    merged = pa.Table.from_batches(merge_finds(batches, [NEAREST])).to_pylist()
+    assert [row["id"] for row in merged] == sorted({find["id"] for find in finds})
+    for row in merged:
+        met = [it["id"] for find in finds if find["id"] == row["id"] for it in find["nearest"]]
+        best = sorted(set(met), key=lambda other: (other % 3, other))[: NEAREST.count]
+        assert (row["compared"], row["nearest"]) == (len(met), entries(best))
+
+
 def test_neighbours_of_neighbours_mend_both_lists_of_a_poor_start(spark):
     points, lists = clustered(3_000), [NEAREST, NeighbourList("alike", 4, same_label=True)]
     graph = NeighbourGraph.build(stored(spark, points), WIDTH, lists, hashing=FEW_SMALL_BUCKETS)
