@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmatch.sources import csv_files, schemas
 from shelfmatch.sources.records import OK, parse_judged_records
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.versioned import AppendTable
+from shelfmatch.sources.versioned import AppendTable, save_table
 from shelfmatch.sources.workspace import materialize, output_folder
 
 _ORIGIN = "record_id bigint, file_name string, status string"
@@ -33,13 +33,21 @@ def ingest_csv_records(spark: SparkSession, data_dir: str, output: str | None =
     return pairs.read().unionByName(quarantine.read().drop("record"), allowMissingColumns=True)
 
 
-def load_csv(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
+def load_csv(
+    spark: SparkSession, data_dir: str, file_name: str, quarantine: str | None = None
+) -> DataFrame:
     """Load one delivered CSV of pairs in parallel, with each record's number and first line.
 
     The file may be of any size and order, with or without labels, and its texts may span lines.
+    A bad record stops the job, unless a ``quarantine`` location is named: all such records are then
+    published there with their place, problem and text, and the others keep their numbers.
     """
     path = f"{data_dir.rstrip('/')}/{file_name}"
-    return csv_files.read_numbered(spark, path, csv_files.pair_schema(spark, path)).drop("file")
+    schema = csv_files.pair_schema(spark, path)
+    records = csv_files.read_numbered(spark, path, schema, strict=not quarantine)
+    if quarantine:
+        save_table(records.refused, quarantine)
+    return records.valid.drop("file")
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -67,12 +67,14 @@ def read_delivered(
     """
     if not multi_line:
         return read_files(spark, path, schema, multi_line=False)
-    return read_numbered(spark, path, schema).drop(*csv_splits.PLACE_COLUMNS)
+    return read_numbered(spark, path, schema).valid.drop(*csv_splits.PLACE_COLUMNS)
 
 
-def read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_numbered(
+    spark: SparkSession, path: str, schema: StructType, strict: bool = True
+) -> csv_splits.Records:
     """The rows of :func:`read_delivered` after their ``file``, ``record_no`` and ``line_no``."""
-    return csv_splits.read_records(spark, _current_files(spark, path), schema)
+    return csv_splits.read_records(spark, _current_files(spark, path), schema, strict)
 
 
 def read_pairs(

@@ -19,13 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmatch.functions.matrices import to_lists
 from shelfmatch.sources.records import with_fields
 from shelfmatch.sources.workspace import store
 
 PLACE_COLUMNS = ("file", "record_no", "line_no")
+MAX_RECORD_BYTES = 64 << 20
 
 _HEADER_NO = -1
 _SUMS = "file string, start long, split long, lines long, odd long, outside long, inside long"
@@ -40,19 +41,37 @@ class _Place(NamedTuple):
     record_no: int
 
 
-def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The records of a file or folder tree as a stored table, led by :data:`PLACE_COLUMNS`.
+class Records(NamedTuple):
+    """The ``valid`` records with their values, and the ``refused`` with ``problem`` and text."""
+
+    valid: DataFrame
+    refused: DataFrame
+
+
+def read_records(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> Records:
+    """The records of a file or folder tree as stored tables, led by :data:`PLACE_COLUMNS`.
 
     ``record_no`` counts a file's records from 0, and ``line_no`` is the line, from 1, on which one
     begins. Every file starts with a header of the schema's names. Empty lines between records are
     skipped, and a record may end in a carriage return. Empty text is '', and an empty number null.
-    A misplaced quote, a wrong number of fields or a bad number stops the job and names the line.
+    A record with a misplaced quote, a wrong number of fields or a bad number is refused, which
+    stops a ``strict`` job and names the line.
+
+    All lines between two stray quotes look like one record. Lest a task gather much of a file, any
+    job stops at a record that fills whole splits of more than ``max_record_bytes``, as it does at
+    a quote that is never closed and at a wrong header.
     """
     block = ["_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length"]
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = text.select("value", *block[:2], F.xxhash64(*block))
     lines = lines.toDF("line", "file", "start", "split")
-    shared = spark.sparkContext.broadcast(_first_places(lines))
+    shared = spark.sparkContext.broadcast(_first_places(lines, max_record_bytes))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = {}
@@ -62,31 +81,23 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
             pieces, reached[split] = _pieces(run, _Place(*reached.get(split, shared.value[split])))
             yield pieces
 
-    is_whole = F.col("is_whole")
-    pieces = store(
-        _split_up(lines.mapInArrow(assemble, _PIECES)).select(
-            *PLACE_COLUMNS,
-            "is_whole",
-            F.when(is_whole, _typed(schema)).alias("values"),
-            F.when(~is_whole, F.col("record")).alias("record"),
-        )
-    )
+    pieces = store(_parsed(lines.mapInArrow(assemble, _PIECES), schema, strict))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "record")))
     mended = (
-        pieces.where(~is_whole)
+        pieces.where("NOT is_whole")
         .groupBy("file", "record_no")
         .agg(F.min("line_no").alias("line_no"), F.array_join(in_order.record, "\n").alias("record"))
+        .withColumn("is_whole", F.lit(True))
     )
-    return (
-        pieces.where(is_whole)
-        .select(*PLACE_COLUMNS, "values")
-        .union(store(_split_up(mended).select(*PLACE_COLUMNS, _typed(schema).alias("values"))))
-        .where(F.col("record_no") != _HEADER_NO)
-        .select(*PLACE_COLUMNS, "values.*")
+    whole = pieces.where("is_whole").union(store(_parsed(mended, schema, strict)))
+    records = whole.where(F.col("record_no") != _HEADER_NO)
+    return Records(
+        records.where("problem IS NULL").select(*PLACE_COLUMNS, "values.*"),
+        records.where("problem IS NOT NULL").select(*PLACE_COLUMNS, "problem", "record"),
     )
 
 
-def _first_places(lines: DataFrame) -> dict[int, tuple[int, int, int]]:
+def _first_places(lines: DataFrame, max_record_bytes: int) -> dict[int, tuple[int, int, int]]:
     """Where each split starts. That is a few numbers for each, and Spark lists them here anyway."""
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +113,13 @@ def _first_places(lines: DataFrame) -> dict[int, tuple[int, int, int]]:
 
     places, splits = {}, sorted(lines.mapInArrow(sum_up, _SUMS).collect())
     for file, own in groupby(splits, key=lambda split: split.file):
-        inside, line_no, record_no = 0, 1, _HEADER_NO
+        inside, line_no, record_no, first_cuts = 0, 1, _HEADER_NO, {}
         for split in own:
+            if inside:
+                start, line = first_cuts.setdefault(record_no, (split.start, line_no))
+                if split.start - start > max_record_bytes:
+                    problem = f"is within a record of over {max_record_bytes} bytes"
+                    raise ValueError(f"{file}, line {line} {problem}; look for a stray quote above")
             places[split.split] = inside, line_no, record_no
             record_no += split.inside if inside else split.outside
             inside, line_no = inside ^ split.odd, line_no + split.lines
@@ -146,29 +162,37 @@ def _pieces(run: pa.RecordBatch, place: _Place) -> tuple[pa.RecordBatch, _Place]
     return pa.record_batch(pieces).filter(opens | (inside[starts] == 1)), following
 
 
-def _split_up(records: DataFrame) -> DataFrame:
-    record = F.col("record")
+def _parsed(pieces: DataFrame, schema: StructType, strict: bool) -> DataFrame:
+    """The ``values`` or the ``problem`` of whole records. All without values keep their text."""
+    record, is_whole = F.col("record"), F.col("is_whole")
     bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return with_fields(records, bare)
+    judged = with_fields(pieces, bare).withColumn("problem", F.when(is_whole, _problem(schema)))
+    fits = is_whole & F.isnull("problem")
+    values = F.struct(*[_value(place, it).alias(it.name) for place, it in enumerate(schema)])
+    is_fatal = is_whole & ((F.col("record_no") == _HEADER_NO) | F.lit(strict))
+    stop = F.raise_error(F.format_string("%s, line %d: %s", "file", "line_no", "problem"))
+    return judged.select(
+        *PLACE_COLUMNS,
+        "is_whole",
+        "problem",
+        F.when(fits, values).when(is_fatal, stop).alias("values"),
+        F.when(~fits, record).alias("record"),
+    )
 
 
-def _typed(schema: StructType) -> Column:
-    """The struct of a record's ``_fields``; null for a header."""
+def _value(place: int, column: StructField) -> Column:
+    return F.get("_fields", place).try_cast(column.dataType)
 
-    def refused(problem: str) -> Column:
-        return F.raise_error(F.format_string("%s, line %d: %s", "file", "line_no", F.lit(problem)))
 
-    values = []
+def _problem(schema: StructType) -> Column:
+    """The first reason why a record's ``_fields`` do not fit the schema; null if they do."""
+    fields, names = F.col("_fields"), ",".join(schema.names)
+    of_header = F.when(~fields.eqNullSafe(F.lit(schema.names)), f"the header is not {names}")
+    problem = F.when(F.col("record_no") == _HEADER_NO, of_header).when(
+        ~F.size(fields).eqNullSafe(len(schema)), f"not a record of {len(schema)} fields"
+    )
     for place, column in enumerate(schema):
-        value = text = F.get("_fields", place)
         if not isinstance(column.dataType, StringType):
-            typed = F.coalesce(text.try_cast(column.dataType), refused(f"bad {column.name}"))
-            value = F.when(text != "", typed)
-        values.append(value.alias(column.name))
-    is_header, names = F.col("record_no") == _HEADER_NO, ",".join(schema.names)
-    return (
-        F.when(is_header & F.col("_fields").eqNullSafe(F.lit(schema.names)), None)
-        .when(is_header, refused(f"the header is not {names}"))
-        .when(F.size("_fields") == len(schema), F.struct(*values))
-        .otherwise(refused(f"not a record of {len(schema)} fields"))
-    )
+            is_bad = (F.get(fields, place) != "") & F.isnull(_value(place, column))
+            problem = problem.when(is_bad, f"bad {column.name}")
+    return problem

@@ -8,9 +8,11 @@ import io
 import random
 
 import pytest
+from pyspark.sql.types import StructType
 
 from shelfmatch.plans import ingestion
-from shelfmatch.sources import csv_files, schemas
+from shelfmatch.sources import csv_files, csv_splits, schemas
+from shelfmatch.sources.versioned import load_table
 from tests.support import assert_same_rows, rows_of
 
 HEADER = "id,query,product_title,product_description,median_relevance,relevance_variance"
@@ -81,3 +83,38 @@ def test_a_malformed_file_is_refused_with_its_line(spark, tmp_path, body, proble
     (tmp_path / "pairs.csv").write_text(f"id,query\n{body}")
     with pytest.raises(Exception, match=problem):
         ingestion.load_csv(spark, str(tmp_path), "pairs.csv")
+
+
+@pytest.mark.parametrize("split_bytes", [1 << 27, 26])
+def test_a_quarantine_takes_the_bad_records_and_the_rest_keep_their_places(
+    spark, configure, tmp_path, split_bytes
+):
+    bad = ['x,"cut\nby a border\nor two"', "3,b,c", '4,12" pan\n5,14" pan']
+    lines = ["id,query", '1,"a\nb"', *bad, ",last"]
+    (tmp_path / "pairs.csv").write_text("\n".join(lines))
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    loaded = ingestion.load_csv(spark, str(tmp_path), "pairs.csv", f"{tmp_path}/quarantine")
+    configure({"spark.sql.files.maxPartitionBytes": 1 << 27})
+    refused = load_table(spark, f"{tmp_path}/quarantine")
+    assert sorted(loaded.collect()) == [(0, 2, 1, "a\nb"), (4, 10, None, "last")]
+    assert sorted(refused.drop("file").collect()) == [
+        (1, 4, "bad id", bad[0]),
+        (2, 7, "not a record of 2 fields", bad[1]),
+        (3, 8, "not a record of 2 fields", bad[2]),
+    ]
+
+
+def test_no_task_gathers_the_lines_between_distant_stray_quotes(spark, configure, tmp_path):
+    lines = ["id,query", '1,12" pan', *['2,"a, b"'] * 2_000, '3,14" pan']
+    (tmp_path / "pairs.csv").write_text("\n".join(lines))
+    configure({"spark.sql.files.maxPartitionBytes": 4_000})
+    schema = StructType.fromDDL("id long, query string")
+    with pytest.raises(ValueError, match="line 446 is within a record of over 5000 bytes"):
+        csv_splits.read_records(spark, str(tmp_path), schema, False, max_record_bytes=5_000)
+
+
+def test_a_wrong_header_stops_even_a_lenient_job(spark, tmp_path):
+    (tmp_path / "pairs.csv").write_text("query,id\n1,2\n")
+    schema = StructType.fromDDL("id long, query string")
+    with pytest.raises(Exception, match="line 1: the header is not id,query"):
+        csv_splits.read_records(spark, str(tmp_path), schema, strict=False)
