@@ -10,14 +10,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shelfmatch.functions.matrices import to_vectors
 from shelfmatch.llm.documents import unwrap, wrap
 from shelfmatch.llm.feast import Eigenpairs, leading_eigenpairs
 from shelfmatch.llm.integer_vectors import is_complete, padded_matrix
 from shelfmatch.operators.summation import sum_partitions
+from shelfmatch.sources.settings import read_settings, write_settings
 from shelfmatch.sources.workspace import materialize
 
 # One covariance in doubles resolves eigenvalues down to this share of its norm. Smaller ones come
@@ -28,33 +30,47 @@ _LOW_BITS = (1 << 32) - 1
 
 
 class Centre(NamedTuple):
-    """The exact mean of ``n`` integer vectors: ``whole + remainders / n``."""
+    """The mean of ``n`` vectors, as ``whole + remainders / n``.
+
+    For integer vectors it is exact. For real ones, ``whole`` is the rounded mean, and the
+    remainders add up what that leaves, so that a far offset costs no precision either.
+    """
 
     n: int
     whole: np.ndarray
     remainders: np.ndarray
 
     @classmethod
-    def of(cls, vectors: DataFrame) -> "Centre":
+    def of(cls, vectors: DataFrame, width: int) -> "Centre":
         """From the stored column ``vector``."""
+        n = vectors.count()
+        if _entry_type(vectors) == "double":
+            rough = _sum_of(vectors, np.zeros(width)) / max(n, 1)
+            return cls(n, rough, _sum_of(vectors, rough))
         entries = vectors.select(F.posexplode("vector"))
         sums = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28, 0)"))).collect()
-        n = vectors.count()
         parts = np.array([divmod(int(total), n) for _, total in sorted(sums)], np.int64)
         return cls(n, *parts.reshape(-1, 2).T)
 
     def subtracted_from(self, vectors: pa.Array) -> np.ndarray:
-        """The centred vectors. Halves of 32 bits are subtracted, so no offset costs precision."""
+        """The centred vectors. Integers are subtracted in halves of 32 bits, without loss."""
         rows = padded_matrix(vectors, len(self.whole))
+        if not self._is_exact_for(rows):
+            return rows - self.whole - self.remainders / max(self.n, 1)
         high, low = (rows >> 32) - (self.whole >> 32), (rows & _LOW_BITS) - (self.whole & _LOW_BITS)
         return high * 2.0**32 + low - self.remainders / max(self.n, 1)
 
     def deviations(self, vectors: pa.Array) -> pa.Array:
-        """Each squared distance times n squared, a whole number; null if it exceeds a long."""
+        """Each squared distance times n squared. Of integers it is exact, or null beyond a long."""
         rows = padded_matrix(vectors, len(self.whole))
+        rounded = np.square(self.n * self.subtracted_from(vectors)).sum(axis=1)
+        if not self._is_exact_for(rows):
+            return pa.array(rounded)
         exact = np.square(self.n * (rows - self.whole) - self.remainders).sum(axis=1)
-        too_large = np.square(self.n * self.subtracted_from(vectors)).sum(axis=1) > 1.5 * 2**63
-        return pa.array(exact, mask=too_large | (exact < 0))
+        return pa.array(exact, mask=(rounded > 1.5 * 2**63) | (exact < 0))
+
+    def _is_exact_for(self, rows: np.ndarray) -> bool:
+        return rows.dtype == self.whole.dtype == np.int64
 
 
 @dataclass(frozen=True)
@@ -72,18 +88,18 @@ class Whitening:
 
     @classmethod
     def fit(cls, vectors: DataFrame, count: int) -> "Whitening":
-        """Find the ``count`` strongest components of the distinct integer values of ``vector``.
+        """Find the ``count`` strongest components of the distinct values of ``vector``.
 
-        Vectors that are null or hold a null take no part, equal ones count once, and shorter ones
-        are padded with zeros. Directions without variance cannot be whitened, so few or dependent
-        vectors give fewer components, and an empty table none. Equal eigenvalues get any
-        orthogonal axes. Each axis has its largest entry positive.
+        Entries are integers or real numbers. Vectors that are null or hold a null or non-finite
+        entry take no part, equal ones count once, and shorter ones are padded with zeros.
+        Directions without variance cannot be whitened, so few or dependent vectors give fewer
+        components, and an empty table none. Equal eigenvalues get any orthogonal axes. Each axis
+        has its largest entry positive.
         """
         if count < 1:
             raise ValueError("count must be positive")
-        distinct = _distinct_vectors(vectors)
-        centre = Centre.of(distinct)
-        width = len(centre.whole)
+        distinct, width = _distinct_vectors(vectors)
+        centre = Centre.of(distinct, width)
         covariance = _covariance(distinct, centre, lambda rows: rows, width)
         trace, found = float(covariance.trace()), Eigenpairs.none(width)
         while covariance.trace() > _NOISE_SHARE * trace:
@@ -98,6 +114,28 @@ class Whitening:
         whitened = _covariance(distinct, centre, lambda rows: rows @ projection, size)
         return cls(centre, found, trace, float(np.abs(whitened - np.eye(size)).max(initial=0)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Read a whitening written by :meth:`save`."""
+        stored = read_settings(spark, path)
+        centre = Centre(stored["n"], *np.array(stored["mean"], stored["entries"]))
+        values = np.array(stored["values"])
+        axes = np.reshape(stored["axes"], (len(centre.whole), len(values)))
+        return cls(centre, Eigenpairs(values, axes), stored["trace"], stored["identity_error"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write every digit to a new folder, so that later vectors get the same coordinates."""
+        stored = {
+            "n": self.centre.n,
+            "mean": [self.centre.whole.tolist(), self.centre.remainders.tolist()],
+            "entries": self.centre.whole.dtype.name,
+            "values": self.components.values.tolist(),
+            "axes": self.components.vectors.tolist(),
+            "trace": self.trace,
+            "identity_error": self.identity_error,
+        }
+        write_settings(spark, path, stored)
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""
@@ -106,30 +144,48 @@ class Whitening:
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Add ``whitened`` and ``deviation`` to every row with a complete ``vector``; no shuffle.
 
-        ``whitened`` has a coordinate for each component. ``deviation`` is the exact squared
-        distance from the mean times n squared, or null where that exceeds a long. Repeated rows
-        are each returned, and entries beyond the fitted width are ignored.
+        ``whitened`` has a coordinate for each component. ``deviation`` is the squared distance from
+        the mean times n squared. If these vectors and the fitted ones are integers it is an exact
+        long, or null where it exceeds one; otherwise it is a double. Repeated rows are each
+        returned, and entries beyond the fitted width are ignored.
         """
         centre, projection = self.centre, self.components.vectors / np.sqrt(self.components.values)
+        kind = _entry_type(vectors) if centre.whole.dtype == np.int64 else "double"
 
-        @F.arrow_udf("struct<whitened: array<double>, deviation: long>")
+        @F.arrow_udf(f"struct<whitened: array<double>, deviation: {kind}>")
         def whiten(rows: pa.Array) -> pa.Array:
             # Unlike a matrix product, this gives equal rows equal digits in any batch.
             coordinates = np.einsum("ij,kj->ik", centre.subtracted_from(rows), projection.T.copy())
             fields = [to_vectors(coordinates), centre.deviations(rows)]
             return pa.StructArray.from_arrays(fields, ["whitened", "deviation"])
 
-        vector = F.col("vector").cast("array<long>")
+        vector = F.col("vector").cast(f"array<{kind}>")
         rows = wrap(vectors.where(is_complete(vector)), found=whiten(vector))
         return unwrap(rows, {name: F.col("found")[name] for name in ("whitened", "deviation")})
 
 
-def _distinct_vectors(vectors: DataFrame) -> DataFrame:
-    vector = F.col("vector").cast("array<long>")
+def _entry_type(vectors: DataFrame) -> str:
+    entries = vectors.select("vector").schema[0].dataType.elementType
+    return "long" if isinstance(entries, IntegralType) else "double"
+
+
+def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The stored vectors that a fit is over, and their common width."""
+    vector = F.col("vector").cast(f"array<{_entry_type(vectors)}>")
     complete = vectors.where(is_complete(vector))
     width = complete.agg(F.max(F.size(vector))).first()[0] or 0
-    padded = F.concat(vector, F.array_repeat(F.lit(0).cast("long"), width - F.size(vector)))
-    return materialize(complete.select(padded.alias("vector")).distinct())
+    padded = F.concat(vector, F.array_repeat(F.lit(0), width - F.size(vector)))
+    return materialize(complete.select(padded.alias("vector")).distinct()), width
+
+
+def _sum_of(vectors: DataFrame, origin: np.ndarray) -> np.ndarray:
+    """The sum of the stored vectors as seen from an origin."""
+
+    def add_up(arrivals: Iterator[pa.RecordBatch]) -> np.ndarray:
+        blocks = (padded_matrix(batch["vector"], len(origin)) - origin for batch in arrivals)
+        return sum((block.sum(axis=0) for block in blocks), np.zeros(len(origin)))
+
+    return sum_partitions(vectors, add_up, len(origin))
 
 
 def _covariance(

@@ -108,3 +108,35 @@ def test_directions_without_variance_are_left_out(spark, vectors, components):
     rows = vector_table(spark, vectors)
     whitened = Whitening.fit(rows, 4).transform(rows).collect()
     assert [len(row.whitened) for row in whitened] == [components] * len(vectors)
+
+
+@pytest.mark.parametrize(("kind", "offset"), [("float", 0.0), ("double", 2.0**30)])
+def test_real_vectors_keep_their_fractions(spark, kind, offset):
+    x = np.round(np.random.default_rng(2).normal(size=(200, 3)) * [300, 100, 30]) / 4_096
+    x = np.column_stack([x, x.sum(axis=1)])
+    odd = [x[0] + offset, [math.nan] * 4, [0.5, math.inf]]
+    listed = [np.asarray(vector).tolist() for vector in [*x + offset, *odd, [None], None]]
+    vectors = spark.createDataFrame(enumerate(listed), f"vec_id long, vector array<{kind}>")
+    whitening = Whitening.fit(vectors, 4)
+    rows = whitening.transform(vectors).orderBy("vec_id").collect()
+    assert len(rows) == 201 and rows.pop()[1:] == rows[0][1:]
+
+    centred = x - x.mean(axis=0)
+    expected = np.linalg.svd(centred, full_matrices=False).U[:, :3] * 200**0.5
+    found = np.array([row.whitened for row in rows])
+    assert found == pytest.approx(expected * np.sign(found[0] * expected[0]), abs=1e-10)
+    assert [row.deviation for row in rows] == pytest.approx(np.square(200 * centred).sum(axis=1))
+
+
+@pytest.mark.parametrize(("kind", "size"), [("long", 9), ("double", 9), ("long", 0), ("double", 0)])
+def test_a_loaded_whitening_gives_later_vectors_the_same_digits(spark, tmp_path, kind, size):
+    def vectors(rows, entries):
+        vector = f"cast(array(id * id, id % 4, 7 / (id + 1)) AS array<{entries}>) AS vector"
+        return spark.range(rows, numPartitions=1).selectExpr(vector)
+
+    fitted = Whitening.fit(vectors(size, kind), 2)
+    fitted.save(spark, f"{tmp_path}/whitening")
+    loaded = Whitening.load(spark, f"{tmp_path}/whitening")
+    assert loaded.explained == fitted.explained
+    for later in (vectors(20, "long"), vectors(20, "double")):
+        assert repr(loaded.transform(later).collect()) == repr(fitted.transform(later).collect())
