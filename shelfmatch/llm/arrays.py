@@ -52,3 +52,21 @@ def merge_ranges(ranges: Column) -> Column:
         F.sort_array(ranges),
         lambda ordered: let(accumulate(ordered.end, F.greatest), lambda ends: runs(ordered, ends)),
     )
+
+
+def mask_ranges(text: Column, ranges: Column, mask: str) -> Column:
+    """The text with the mask for each stretch of code points that the ranges cover."""
+
+    def masked(signs: Column, runs: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.transform(places(start, end), lambda i: signs[i]), "")
+
+        starts, ends = F.array_prepend(runs.end, 0), F.array_append(runs.start, F.size(signs))
+        return F.array_join(F.zip_with(starts, ends, between), mask)
+
+    changed = let(
+        F.split(text, ""), lambda signs: let(merge_ranges(ranges), lambda runs: masked(signs, runs))
+    )
+    # Spark cannot run a Python function whose argument holds these nested lambdas. Unlike a plain
+    # expression, a generator is never inlined into the next step.
+    return F.explode(F.array(F.when(F.size(ranges) > 0, changed).otherwise(text)))

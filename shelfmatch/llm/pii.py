@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.llm.arrays import accumulate, let, merge_ranges, places
+from shelfmatch.llm.arrays import accumulate, let, mask_ranges, places
 from shelfmatch.llm.documents import whole_text
 
 THRESHOLD = 0.5
@@ -212,19 +212,7 @@ def find_personal_data(
 
 def mask_personal_data(found: DataFrame, mask: str = "[PERSONAL]") -> DataFrame:
     """Replace each stretch of ``text`` that its ``spans`` cover by the mask; null stays null."""
-
-    def masked(signs: Column, runs: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.transform(places(start, end), lambda i: signs[i]), "")
-
-        starts, ends = F.array_prepend(runs.end, 0), F.array_append(runs.start, F.size(signs))
-        return F.array_join(F.zip_with(starts, ends, between), mask)
-
-    text = let(
-        F.split("text", ""),
-        lambda signs: let(merge_ranges(F.col("spans")), lambda runs: masked(signs, runs)),
-    )
-    return found.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text")))
+    return found.withColumn("text", mask_ranges(F.col("text"), F.col("spans"), mask))
 
 
 def _spans(text: Column, recognizer: Recognizer) -> Column:

@@ -4,6 +4,6 @@
 cue says about its sentence, and ``model`` puts both to work on a corpus.
 """
 
-from shelfmatch.llm.toxicity.model import ToxicityModel
+from shelfmatch.llm.toxicity.model import ToxicityModel, mask_offending_sentences
 
-__all__ = ["ToxicityModel"]
+__all__ = ["ToxicityModel", "mask_offending_sentences"]

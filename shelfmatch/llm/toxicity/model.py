@@ -7,16 +7,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.matrices import to_lists
 from shelfmatch.llm import batches
+from shelfmatch.llm.arrays import mask_ranges
 from shelfmatch.llm.documents import unwrap, whole_text, wrap
 from shelfmatch.llm.labels import MissingClass, labelled_sample
 from shelfmatch.llm.toxicity import noisy_or
 from shelfmatch.llm.toxicity.noisy_or import NoisyOr, to_chance
 from shelfmatch.llm.toxicity.sentences import Sentences, sign_kinds
+from shelfmatch.sources.settings import read_settings, write_settings
 from shelfmatch.sources.workspace import materialize
 
 MAX_LABELLED_ROWS = 20_000
@@ -74,6 +76,18 @@ class ToxicityModel:
         used = scorer.weights > 0
         return cls(cues.filter(used), scorer._replace(weights=scorer.weights[used]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a model written by :meth:`save`."""
+        stored = read_settings(spark, path)
+        scorer = NoisyOr(np.array(stored["weights"]), stored["bias"], stored["leak"])
+        return cls(pa.array(stored["cues"], pa.int64()), scorer)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, for scoring corpora that have no labels."""
+        learned = {"cues": self.cues.to_pylist(), "weights": self.scorer.weights.tolist()}
+        write_settings(spark, path, self.scorer._asdict() | learned)
+
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``toxicity``, ``is_toxic`` and ``offending_sentences`` to every row; no shuffle.
 
@@ -110,6 +124,16 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([scores, listed], ["score", "sentences"])
 
 
+def mask_offending_sentences(scored: DataFrame, mask: str = "[REMOVED]") -> DataFrame:
+    """Replace the ``offending_sentences`` of each scored ``text`` by the mask, and keep the rest.
+
+    Texts without any, null and empty ones among them, stay as they are, and so do all other
+    columns. A very long text is rewritten whole, in one pass.
+    """
+    spans = F.col("offending_sentences").cast("array<struct<start: int, end: int, score: double>>")
+    return scored.withColumn("text", mask_ranges(F.col("text"), spans, mask))
+
+
 def _leaning_cues(sample: DataFrame, clean: int, toxic: int, kinds: Broadcast) -> DataFrame:
     """The cues that a larger share of the toxic texts holds, by falling ``evidence``.
 

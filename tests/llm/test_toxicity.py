@@ -14,7 +14,7 @@ import pytest
 from shelfmatch.llm import queries
 from shelfmatch.llm.documents import read_table
 from shelfmatch.llm.labels import MissingClass
-from shelfmatch.llm.toxicity import ToxicityModel
+from shelfmatch.llm.toxicity import ToxicityModel, mask_offending_sentences
 from shelfmatch.llm.toxicity.noisy_or import NoisyOr, batch_statistics
 from shelfmatch.llm.toxicity.sentences import LONGEST_SENTENCE, Sentences, sign_kinds
 from tests.llm.corpora import as_bag, prose, table, with_odd_rows
@@ -99,6 +99,24 @@ def test_odd_and_very_long_texts(spark, model):
     assert 1 - twice.toxicity == pytest.approx((1 - model.scorer.leak) * (1 - first.score) ** 2)
 
 
+def test_masking_leaves_all_but_the_offending_sentences(spark, model):
+    long = prose(5, 50_000)
+    masked = {"😀 É fine. You vrex! Bye.\nVrex": "😀 É fine. *! Bye.\n*"}
+    masked[f"{long}\nvrex"] = f"{long}\n*"
+    rows = with_odd_rows(["plain", *masked])
+    cleaned = mask_offending_sentences(model.score(table(spark, rows)), "*")
+    assert as_bag(model.score(cleaned).select("doc_id", "text", "is_toxic", "found")) == as_bag(
+        (doc_id, masked.get(text, text), False, "extra") for doc_id, text in rows
+    )
+
+
+def test_a_loaded_model_gives_the_same_verdicts(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/model")
+    docs = table(spark, with_odd_rows([document(number)[0] for number in range(1_000, 1_020)]))
+    assert loaded.score(docs).collect() == model.score(docs).collect()
+
+
 def test_the_model_does_not_depend_on_the_partitions(spark, model):
     again = ToxicityModel.fit(*[rows.repartition(5) for rows in training_tables(spark)])
     assert again.cues == model.cues and (again.scorer.weights == model.scorer.weights).all()
