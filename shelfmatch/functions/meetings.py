@@ -18,11 +18,15 @@ _ROUNDING = 1e-12
 
 
 class NeighbourList(NamedTuple):
-    """A list to find for every point: its ``count`` nearest others, or those of its own label."""
+    """A list to find for every point: its ``count`` nearest others, or those of its own label.
+
+    It stays empty, and costs nothing, for the points of the ``spared`` labels.
+    """
 
     name: str
     count: int
     same_label: bool = False
+    spared: tuple[int, ...] = ()
 
 
 class PointSet(NamedTuple):
@@ -131,7 +135,8 @@ def _close_pairs(
             squares = lengths[:, :, None] + lengths[:, None] - 2 * (vectors @ vectors.mT)
             squares[:, np.arange(size), np.arange(size)] = np.inf
             for number, kind in enumerate(lists):
-                allowed, wanted = squares, reach[seats, number]
+                allowed = squares
+                wanted = np.where(np.isin(labels, kind.spared), -1, reach[seats, number])
                 if kind.same_label:
                     allowed = np.where(labels[:, :, None] == labels[:, None], squares, np.inf)
                 limits = np.minimum(np.square(wanted), 1e300)

@@ -74,8 +74,8 @@ class NeighbourGraph:
     ) -> "NeighbourGraph":
         """Index stored points of a unique ``id``, a complete ``vector`` and a long ``label``.
 
-        There are few labels. Every list is full, or has all others if fewer exist. The recall is
-        that of whole lists, or of their first ``judged`` places. If it is still too low after
+        There are few labels. A wanted list is full, or has all others if fewer exist. The recall
+        is that of whole lists, or of their first ``judged`` places. If it is still too low after
         :data:`MAX_ROUNDS`, a warning says so. Points too few to fill the hash tables are all
         compared, which costs no more and is exact.
         """

@@ -31,8 +31,11 @@ def border_graph(points: DataFrame, width: int, neighbours: int = 4) -> Neighbou
     """One index of the rows ``around`` each point, and of the nearest that are rated ``alike``.
 
     It needs no classifier, and serves any number of them and any smaller number of neighbours.
+    Ratings that lack no rows have no seeds, so their points get no ``alike``.
     """
-    lists = [NeighbourList("around", SURROUNDING_ROWS), NeighbourList("alike", neighbours, True)]
+    sizes = rating_sizes(points)
+    alike = NeighbourList("alike", neighbours, True, spared=tuple(sizes.keys() - _deficits(sizes)))
+    lists = [NeighbourList("around", SURROUNDING_ROWS), alike]
     indexed = points.selectExpr("id", f"bigint({LABEL}) AS label", "features AS vector")
     return NeighbourGraph.build(indexed, width, lists)
 

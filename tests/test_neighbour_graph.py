@@ -1,5 +1,7 @@
 """The hashing join and the neighbour graph: recall against all pairs, and what it costs."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -85,6 +87,14 @@ def test_neighbours_of_neighbours_mend_both_lists_of_a_poor_start(spark):
     assert all(true_recall(graph, points, kind) > 0.93 for kind in lists)
 
 
+def test_a_spared_label_gets_no_list_and_the_others_keep_their_recall(spark):
+    points, alike = clustered(3_000), NeighbourList("alike", 4, same_label=True, spared=(2,))
+    graph = NeighbourGraph.build(stored(spark, points), WIDTH, [NEAREST, alike])
+    served = replace(graph, rows=graph.rows.where("size(alike) > 0"))
+    assert {row.id for row in served.rows.collect()} == set(points.ids[points.labels != 2])
+    assert true_recall(graph, points, NEAREST) > 0.93 and true_recall(served, points, alike) > 0.93
+
+
 def test_comparisons_for_each_point_stay_flat_over_a_tenfold_table(spark):
     costs = []
     for size in (4_000, 40_000):
