@@ -46,7 +46,7 @@ def running_sums(
     ranged = ranged.withColumn("_part", part)
     offsets = _offsets(ranged, sums)
     if groups:
-        summed = LookupTable.measure(materialize(offsets), "_part", usage="_rows").join(ranged)
+        summed = LookupTable.measure(materialize(offsets), "_part", usage="_part_rows").join(ranged)
     else:
         # There is one row for each shuffle partition at most.
         summed = ranged.join(F.broadcast(offsets), "_part")
@@ -132,13 +132,13 @@ def _offsets(ranged: DataFrame, sums: Sums) -> DataFrame:
     return (
         ranged.groupBy("_part")
         .agg(
-            F.count("*").alias("_rows"),
+            F.count("*").alias("_part_rows"),
             *[_sum(value).alias(name) for name, value in sums.items()],
             *[value.alias(f"_{name}_last") for name, value in last.items()],
         )
         .select(
             "_part",
-            "_rows",
+            "_part_rows",
             *[(F.sum(n).over(so_far) - F.col(f"_{n}_last")).alias(f"_{n}_offset") for n in sums],
             *[F.sum(name).over(whole).alias(f"{name}_total") for name in sums],
         )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfmatch.operators import ranking
+from shelfmatch.operators import ranking, splits
 from shelfmatch.plans import sampling
 from tests.support import assert_same_rows, grouped, rows_of
 
@@ -93,3 +93,11 @@ def test_grouped_splits_keep_all_rows_of_an_id_on_one_side(spark, sample):
             assert len(grouped(members, "part")["dev"]) == -(-len(members) // 10)
         held_out.append({row["id"] for row in rows if row["part"] == "dev"})
     assert len(held_out) == 2 and held_out[0] != held_out[1]
+
+
+def test_grouped_splits_are_the_same_when_the_ids_span_several_ranges(spark, configure):
+    rows = spark.range(600).selectExpr("id AS version", "id % 200 AS id", "1 AS median_relevance")
+    expected = sorted(splits.grouped_splits(rows, "version").collect())
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert sorted(splits.grouped_splits(rows, "version").collect()) == expected
+    assert sum(row.part == "dev" for row in expected) == 2 * 20
