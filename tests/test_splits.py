@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfmatch.operators import ranking, splits
+from shelfmatch.operators import ranking
+from shelfmatch.operators.splits import grouped_splits
 from shelfmatch.plans import sampling
 from tests.support import assert_same_rows, grouped, rows_of
 
@@ -97,7 +98,7 @@ def test_grouped_splits_keep_all_rows_of_an_id_on_one_side(spark, sample):
 
 def test_grouped_splits_are_the_same_when_the_ids_span_several_ranges(spark, configure):
     rows = spark.range(600).selectExpr("id AS version", "id % 200 AS id", "1 AS median_relevance")
-    expected = sorted(splits.grouped_splits(rows, "version").collect())
+    expected = sorted(grouped_splits(rows, "version").collect())
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert sorted(splits.grouped_splits(rows, "version").collect()) == expected
+    assert sorted(grouped_splits(rows, "version").collect()) == expected
     assert sum(row.part == "dev" for row in expected) == 2 * 20
