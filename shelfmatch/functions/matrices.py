@@ -125,6 +125,14 @@ class SparseRows(NamedTuple):
                 places = starts[tile, None] + np.arange(length)
                 yield tile, self.indices[places], self.weights[places]
 
+    def slices(self, height: int) -> Iterator[tuple[slice, "SparseRows"]]:
+        """Consecutive runs of ``height`` rows, each with its place among all."""
+        starts = np.append(0, np.cumsum(self.lengths))
+        for top in range(0, len(self.lengths), height):
+            part = slice(top, min(top + height, len(self.lengths)))
+            own = slice(starts[part.start], starts[part.stop])
+            yield part, SparseRows(self.lengths[part], self.indices[own], self.weights[own])
+
     def times(self, matrix: np.ndarray, dtype=np.float64) -> np.ndarray:
         """The product with a dense matrix whose rows the indices address."""
         product = np.zeros((len(self.lengths), matrix.shape[1]), dtype)

@@ -105,8 +105,12 @@ class FeatureSpace:
 
     def training_points(self, vectors: DataFrame, key: Sequence[str]) -> DataFrame:
         """:meth:`project`, stored in single precision for the many passes of training."""
-        projected = self.project(vectors, key)
-        return materialize(projected.withColumn("features", F.col("features").cast("array<float>")))
+        single = F.col("features").cast("array<float>")
+        points = materialize(self.project(vectors, key).withColumn("features", single))
+        if self.svd.basis.is_broadcast:
+            return points
+        # Each partition costs a pass one set of statistics, so the blocks are merged again.
+        return points.coalesce(max(vectors.rdd.getNumPartitions(), 1))
 
 
 def leading_features(components: int) -> Column:

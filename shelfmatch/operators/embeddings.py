@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions import matrices, vectors
 from shelfmatch.functions.draws import below
 from shelfmatch.operators import words
-from shelfmatch.operators.lookup import LookupTable
+from shelfmatch.operators.lookup import LookupTable, broadcast_budget
 from shelfmatch.operators.neighbours import nearest_neighbours
 from shelfmatch.operators.plane_map import PERPLEXITY, lay_out
 from shelfmatch.operators.ranking import number_rows, top_per_group
@@ -43,7 +43,9 @@ def learn_word_vectors(
     counts = words.context_counts(words.encode(corpus, index, ["id"]), "word_nos", window)
     blocks = _context_profiles(materialize(counts), row_contexts)
     blocks = materialize_evenly(blocks, index.count(), "block")
-    svd = TruncatedSvd.fit(blocks, ["block"], width, FOR_FEATURES)
+    # No layout keeps the words of one context together, so the basis gets the whole budget.
+    budget = broadcast_budget(corpus.sparkSession)
+    svd = TruncatedSvd.fit(blocks, ["block"], width, FOR_FEATURES, budget)
     coordinates, padding = svd.projector(), ((0, 0), (0, width - svd.rank))
 
     @F.arrow_udf("array<double>")

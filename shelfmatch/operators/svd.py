@@ -27,14 +27,15 @@ from pyspark.sql import functions as F
 from shelfmatch.convergence import NotConverged
 from shelfmatch.functions import matrices
 from shelfmatch.functions.matrices import SparseRows, Triangle
+from shelfmatch.operators.sparse_blocks import SparseBlocks
 from shelfmatch.operators.summation import sum_partitions
 from shelfmatch.operators.vector_table import VectorTable
-from shelfmatch.sources.workspace import materialize
+from shelfmatch.sources.workspace import Succession, materialize
 
 SKETCH_WIDTH = 2048
 NEGLIGIBLE = 1e-4
 
-_CHUNK_ROWS = 1 << 17
+_CHUNK_ROWS = 1 << 16
 _BATCH_COLUMNS = 1 << 12
 _DENSE_FROM_LENGTH = 96
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -77,24 +78,37 @@ class TruncatedSvd:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, key: Sequence[str], components: int, accuracy: Accuracy = FOR_VALUES
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        components: int,
+        accuracy: Accuracy = FOR_VALUES,
+        budget: int | None = None,
     ) -> "TruncatedSvd":
-        """Decompose stored rows with a unique ``key`` and sparse ``entries``, without centring."""
+        """Decompose stored rows with a unique ``key`` and sparse ``entries``, without centring.
+
+        ``budget`` is that of the basis, a :class:`VectorTable`. No other table is left behind.
+        """
         if components < 1:
             raise ValueError("components must be at least 1")
         left, width = _start_from_sketch(rows, 16 + int(components * (1 + accuracy.spare)))
-        operands, basis = rows.select(F.struct("entries").alias("entries")), None
+        bases, supplies = Succession(materialize), Succession(materialize)
+        operands = basis = None
         for _ in range(accuracy.iterations):
-            vectors = _transposed_product(operands, left, width)
             if basis:
+                vectors = bases.advance(_transposed_product, operands, left, width)
                 basis.release()
-            basis = VectorTable(vectors, width, usage="usage")
+                supplies.release(rows.sparkSession)
+            else:
+                vectors = bases.advance(_first_basis, rows, key, left, width)
+            basis = VectorTable(vectors, width, "usage", budget)
             estimates, axes = _principal_axes(_gram(basis.vectors, width))
             orthonormal = axes / estimates
 
-            operands = basis.supply(rows, key).select("entries")
-            if not basis.is_broadcast:
-                operands = materialize(operands)
+            if basis.is_broadcast:
+                operands = basis.supply(rows, key).select("entries")
+            else:
+                operands = supplies.advance(_compact_operands, basis, rows, key)
             count, sums, products = _moments(operands, basis)
             values, axes = _principal_axes(orthonormal.T @ products @ orthonormal)
             rotation = orthonormal @ axes
@@ -109,6 +123,7 @@ class TruncatedSvd:
             message = f"singular values still rose by up to {gains.max():.2%} in the last step"
             warnings.warn(message, NotConverged, stacklevel=2)
 
+        supplies.release(rows.sparkSession)
         values, rotation = values[:rank], rotation[:, :rank]
         means = sums @ rotation / max(count, 1)
         squares = values**2 / max(count, 1)
@@ -192,17 +207,46 @@ def _add_gram(gram: np.ndarray, rows: SparseRows) -> None:
         gram += dense.T @ dense
 
 
+def _first_basis(rows: DataFrame, key: Sequence[str], left: LeftVectors, width: int) -> DataFrame:
+    ordered = SparseBlocks.measure(rows, key).in_order()
+    return _transposed_product(ordered.select(F.struct("entries").alias("entries")), left, width)
+
+
+def _compact_operands(basis: VectorTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Operands to be stored, their products in the single precision of the basis."""
+    tail = F.col("entries.tail").cast("array<float>")
+    return basis.supply(rows, key).select(F.col("entries").withField("tail", tail).alias("entries"))
+
+
+def _with_left_vectors(
+    batches: Iterator[pa.RecordBatch], left: LeftVectors, width: int
+) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    """Chunks of rows and their left vectors, which the next chunk overwrites."""
+    vectors, entries, filled = np.empty((_CHUNK_ROWS, width), np.float32), [], 0
+    for batch in batches:
+        waiting = batch["entries"]
+        while len(waiting):
+            operands, waiting = waiting[: _CHUNK_ROWS - filled], waiting[_CHUNK_ROWS - filled :]
+            vectors[filled : filled + len(operands)] = left(operands)
+            # A copy, as a view would keep the whole batch with its products.
+            entries.append(pa.concat_arrays([operands.field("entries")]))
+            filled += len(operands)
+            if filled == _CHUNK_ROWS:
+                yield SparseRows.from_arrow(pa.concat_arrays(entries)), vectors
+                entries, filled = [], 0
+    if filled:
+        yield SparseRows.from_arrow(pa.concat_arrays(entries)), vectors[:filled]
+
+
 def _transposed_product(operands: DataFrame, left: LeftVectors, width: int) -> DataFrame:
     """For each column, the sum over rows of its weight times the row's left vector."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in matrices.in_chunks(batches, _CHUNK_ROWS):
-            rows = chunk["entries"].combine_chunks()
-            indices, columns = SparseRows.from_arrow(rows.field("entries")).transposed()
-            sums = columns.times(left(rows), np.float32)
-            for top in range(0, len(indices), _BATCH_COLUMNS):
-                part = slice(top, top + _BATCH_COLUMNS)
-                yield batch_of(indices[part], columns.lengths[part], matrices.to_blobs(sums[part]))
+        for rows, vectors in _with_left_vectors(batches, left, width):
+            indices, columns = rows.transposed()
+            for part, some in columns.slices(_BATCH_COLUMNS):
+                sums = matrices.to_blobs(some.times(vectors, np.float32))
+                yield batch_of(indices[part], some.lengths, sums)
 
     def total_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last column of a batch may continue in the next one, so it is held back.
@@ -224,9 +268,7 @@ def _transposed_product(operands: DataFrame, left: LeftVectors, width: int) -> D
 
     partial = operands.mapInArrow(partial_sums, "index bigint, usage bigint, vector binary")
     by_column = partial.repartition("index").sortWithinPartitions("index")
-    return materialize(
-        by_column.mapInArrow(total_sums, "index bigint, usage bigint, vector array<float>")
-    )
+    return by_column.mapInArrow(total_sums, "index bigint, usage bigint, vector array<float>")
 
 
 def _gram(vectors: DataFrame, width: int) -> np.ndarray:

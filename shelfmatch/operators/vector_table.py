@@ -1,6 +1,6 @@
 """Products of sparse rows with a table of dense vectors, such as word vectors or directions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,29 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from shelfmatch.functions.draws import below
-from shelfmatch.functions.matrices import SparseRows, to_matrix, to_vectors
-from shelfmatch.operators.lookup import LookupTable
-from shelfmatch.sources.workspace import materialize, spread
+from shelfmatch.functions.matrices import SparseRows, locate, to_matrix, to_vectors
+from shelfmatch.operators.lookup import LookupTable, vector_budget
+from shelfmatch.operators.sparse_blocks import SparseBlocks, indices_of
+from shelfmatch.sources.workspace import materialize
 
-BLOCK_ENTRIES = 1 << 17
-
-# A row's product takes as much room in a task as this many vectors.
-_ENTRIES_PER_PRODUCT = 2
+_BATCH_ROWS = 1 << 11
 
 
 class VectorTable:
     """Rows of ``index`` and ``vector``, the most used of them broadcast as one matrix.
 
-    For the vectors beyond the broadcast budget, the sparse rows are dealt into blocks of about
-    :data:`BLOCK_ENTRIES` entries. A vector goes once to each block that uses it, and is multiplied
-    there.
+    For the vectors beyond the ``budget``, the sparse rows are dealt into blocks of bounded size. A
+    vector goes once to each block that uses it, and is multiplied there as it passes by.
     """
 
-    def __init__(self, vectors: DataFrame, width: int, usage: str | DataFrame):
+    def __init__(
+        self, vectors: DataFrame, width: int, usage: str | DataFrame, budget: int | None = None
+    ):
         self.vectors = vectors
         self.width = width
-        self._lookup = LookupTable.measure(vectors, "index", usage)
+        if budget is None:
+            budget = vector_budget(vectors.sparkSession)
+        self._lookup = LookupTable.measure(vectors, "index", usage, budget)
         head = _as_matrix(self._lookup.head.select("index", "vector").toArrow(), width)
         self._head = vectors.sparkSession.sparkContext.broadcast(head)
 
@@ -71,26 +71,70 @@ class VectorTable:
     def _with_tail_products(
         self, rows: DataFrame, key: Sequence[str], columns: Sequence[str]
     ) -> DataFrame:
-        width, used = self.width, F.concat(*[F.col(name)["index"] for name in columns])
-        load = rows.agg(F.sum(F.size(used) + _ENTRIES_PER_PRODUCT * len(columns))).first()[0]
-        blocked = rows.withColumn("_block", below(1 + (load or 0) // BLOCK_ENTRIES, *key))
-        wanted = blocked.select(F.col("_block").alias("block"), F.explode(used).alias("index"))
-        sent = self._lookup.join_tail(wanted, distinct=True).select("block", "index", "vector")
-
-        def multiply_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
-            table = _as_matrix(vectors, width)
-            for name in columns:
-                product = to_vectors(_product(block[name], *table))
-                block = block.append_column(f"_{name}_tail", product)
-            return block.drop_columns("_block")
-
+        width, blocks = self.width, SparseBlocks.measure(rows, key, columns)
+        blocked = blocks.numbered()
+        wanted = blocked.select("_block", F.explode(indices_of(columns)).alias("index"))
+        sent = self._lookup.join_tail(wanted, distinct=True)
+        sent = sent.selectExpr("_block", "index AS _index", "vector AS _vector")
+        # The rows have no index, so they arrive before their block's vectors.
+        both = blocked.unionByName(sent, allowMissingColumns=True)
+        both = blocks.arrange(both, "_index", *key).drop("_block")
         products = [StructField(f"_{name}_tail", ArrayType(DoubleType())) for name in columns]
-        return (
-            spread(blocked, "_block")
-            .groupBy("_block")
-            .cogroup(spread(sent, "block").groupBy("block"))
-            .applyInArrow(multiply_block, StructType([*rows.schema, *products]))
-        )
+        return both.mapInArrow(
+            lambda batches: _multiply_block(batches, columns, width),
+            StructType([*both.drop("_index", "_vector").schema, *products]),
+        ).coalesce(blocks.tasks)
+
+
+class _RunningProduct:
+    """The product of sparse rows with vectors that arrive in batches of ascending indices."""
+
+    def __init__(self, entries: pa.ChunkedArray, width: int):
+        sparse = SparseRows.from_arrow(entries)
+        order = np.argsort(sparse.indices, kind="stable")
+        self.rows, self.indices = sparse.row_numbers()[order], sparse.indices[order]
+        self.weights = sparse.weights[order]
+        self.total = np.zeros((len(entries), width))
+
+    def add(self, indices: np.ndarray, matrix: np.ndarray) -> None:
+        """Take in one batch of vectors."""
+        start = np.searchsorted(self.indices, indices[0])
+        stop = np.searchsorted(self.indices, indices[-1], "right")
+        hits = start + np.flatnonzero(locate(indices, self.indices[start:stop])[1])
+        hits = hits[np.argsort(self.rows[hits], kind="stable")]
+        rows, lengths = np.unique(self.rows[hits], return_counts=True)
+        found = SparseRows(lengths, locate(indices, self.indices[hits])[0], self.weights[hits])
+        for part, sparse in found.slices(_BATCH_ROWS):
+            self.total[rows[part]] += sparse.times(matrix)
+
+
+def _multiply_block(
+    batches: Iterator[pa.RecordBatch], columns: Sequence[str], width: int
+) -> Iterator[pa.RecordBatch]:
+    """From a block's rows and then its vectors, to the rows with a product for each column."""
+    held, products = [], []
+
+    def started() -> list[_RunningProduct]:
+        block = pa.Table.from_batches(held)
+        return products or [_RunningProduct(block[name], width) for name in columns]
+
+    for batch in batches:
+        rows = batch["_index"].null_count
+        if rows:
+            held.append(batch[:rows].drop_columns(["_index", "_vector"]))
+        if vectors := batch[rows:]:
+            products, matrix = started(), to_matrix(vectors["_vector"], width, np.float32)
+            for product in products:
+                product.add(vectors["_index"].to_numpy(), matrix)
+    if not held:
+        return
+    products, top = started(), 0
+    for batch in pa.Table.from_batches(held).to_batches(_BATCH_ROWS):
+        for name, product in zip(columns, products):
+            tail = to_vectors(product.total[top : top + len(batch)])
+            batch = batch.append_column(f"_{name}_tail", tail)
+        top += len(batch)
+        yield batch
 
 
 def _as_matrix(vectors: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
