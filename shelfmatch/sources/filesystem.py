@@ -11,6 +11,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The location as a path that ``open`` takes, or None if it lies in a remote store."""
+    filesystem, path = _resolve(spark, location)
+    uri = filesystem.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, path = _resolve(spark, folder)
