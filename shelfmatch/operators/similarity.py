@@ -48,7 +48,8 @@ def term_maps(vocabulary: Vocabulary, pairs: DataFrame, key: Sequence[str]) -> D
         unit = f"(v.count, v.weight / sqrt(sum({weight} * {weight})) AS weight)"
         return F.expr(f"transform_values({raw}, (k, v) -> {unit}) AS {side}")
 
-    return vocabulary.raw_weights(pairs, key).groupBy(*key).agg(*map(side_map, SIDES))
+    weights = vocabulary.raw_weights(pairs, key, size=pairs.count())
+    return weights.groupBy(*key).agg(*map(side_map, SIDES))
 
 
 def pair_vectors(vocabulary: Vocabulary, pairs: DataFrame, key: Sequence[str]) -> DataFrame:

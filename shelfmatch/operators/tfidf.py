@@ -122,16 +122,22 @@ class Vocabulary:
         return self.lookup.size
 
     def raw_weights(
-        self, rows: DataFrame, key: Sequence[str], term: str = "term", sides: dict[str, str] = SIDES
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        term: str = "term",
+        sides: dict[str, str] = SIDES,
+        size: int = 0,
     ) -> DataFrame:
         """One row for each ``key`` and vocabulary term in any of its texts, named by ``term``.
 
         ``<side>_count`` is the term's occurrences in that text and ``<side>_weight`` is
         ``(1 + ln(count)) * idf``, not yet normalised; it is null where the text lacks the term.
         All terms outside the vocabulary share one row without weights, so no key is lost.
+        With the number of rows as ``size``, a task counts the terms of a bounded number of them.
         """
         # Short texts are shuffled once here, so that their many terms need not be.
-        texts = text_terms(spread(rows, key[0]), list(sides.values()), self.stop_words, key)
+        texts = text_terms(spread(rows, key[0], size), list(sides.values()), self.stop_words, key)
         occurrences = texts.select(*key, "text_no", F.explode_outer("terms").alias("term"))
         lookup = self.lookup
         if lookup.tail is not None:

@@ -17,6 +17,7 @@ WORKSPACE_VARIABLE = "SHELFMATCH_WORKSPACE"
 
 _MIN_TASK_ROWS = 3_000
 _MAX_TASK_ROWS = 500_000
+_MAX_SPREAD_ROWS = 32_768
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -162,12 +163,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(partitions or spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, key: str = "id") -> DataFrame:
+def spread(rows: DataFrame, key: str = "id", size: int = 0) -> DataFrame:
     """Partition by key over all shuffle partitions, for work that far outweighs the rows' bytes.
 
-    Adaptive execution sizes partitions by bytes and would merge these into a few.
+    Adaptive execution sizes partitions by bytes and would merge these into a few. Given the number
+    of rows as ``size``, partitions are added so that their rows stay bounded.
     """
-    return rows.repartition(shuffle_width(rows.sparkSession), key)
+    partitions = max(shuffle_width(rows.sparkSession), -(-size // _MAX_SPREAD_ROWS))
+    return rows.repartition(partitions, key)
 
 
 def task_count(spark: SparkSession, rows: int, concurrent_jobs: int = 1) -> int:
