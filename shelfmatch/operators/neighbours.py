@@ -4,6 +4,9 @@ The approximate search is the neighbour graph. The exact search of a large table
 graph too: no true neighbour is farther away than the last one found there. The points are divided
 into cells around k-means centres, and each visits only the cells that geometry cannot place beyond
 that bound. In many dimensions few cells can be ruled out, and the cost nears that of all pairs.
+
+Where the points are too many to broadcast, each visit moves a vector. Cells are then as large as a
+task allows, and the bound comes from a search of the point's own cell.
 """
 
 import math
@@ -76,9 +79,14 @@ def nearest_neighbours(
     if max(census.sizes.values(), default=0) <= layout.task_rows:
         queries = rows.withColumns(asking).withColumn("_cells", F.array("_label"))
         members = census.nodes.withColumn("cell", F.col("label"))
-    else:
+    elif points_fit_broadcast(points, size, width):
         members, cells = _divide(census.nodes, size, join, layout)
         queries = _visiting_reachable(approximated().withColumns(asking), cells, join)
+    else:
+        coarse = replace(layout, cell_rows=max(layout.cell_rows, layout.task_rows // 2))
+        members, cells = _divide(census.nodes, size, join, coarse)
+        at_home = _visiting_nearest(rows.withColumns(asking).drop("features"), cells, join)
+        queries = _visiting_reachable(join.by_shuffle(at_home, members), cells, join)
     found = _comparison(join, members, size)(queries.drop("features"), members)
     return found.withColumnRenamed("_vector", "features").select(*rows.columns, "neighbours")
 
@@ -119,6 +127,14 @@ def _divide(
     return members, centres.join(radii, "id")
 
 
+def _visiting_nearest(queries: DataFrame, cells: DataFrame, join: CellJoin) -> DataFrame:
+    """List the one cell of each query's label whose centre is nearest."""
+    route = replace(join, count=1, skip_own_id=False).with_members_broadcast
+    centres = cells.withColumn("cell", F.col("label"))
+    routed = route(queries.withColumn("_cells", F.array("_label")), centres)
+    return routed.withColumn("_cells", F.col("neighbours.id")).drop("neighbours")
+
+
 def _visiting_reachable(bounded: DataFrame, cells: DataFrame, join: CellJoin) -> DataFrame:
     """List the cells that can hold a point as near as the last neighbour found so far."""
     width, shared = join.width, cells.sparkSession.sparkContext.broadcast(cells.toArrow())
