@@ -154,12 +154,11 @@ class Vocabulary:
 
 
 def plain_tfidf(documents: DataFrame, column: str) -> DataFrame:
-    """``id``, ``word``, ``tf``, ``df`` and ``weight`` = tf * max(0, ln(n / (1 + df)))."""
-    counts = materialize(
-        documents.select("id", F.explode(text.word_tokens(column)).alias("word"))
-        .groupBy("id", "word")
-        .agg(F.count("*").alias("tf"))
-    )
+    """``id``, ``word``, ``tf``, ``df`` and ``weight`` = tf * max(0, ln(n / (1 + df))).
+
+    Each row is one document, with a unique ``id``.
+    """
+    counts = materialize(_word_counts(documents, column))
     total = documents.select(F.count("*")).scalar()
     idf = F.greatest(F.log(total / (1 + F.col("df"))), F.lit(0))
     frequencies = counts.groupBy("word").agg(F.count("*").alias("df")).withColumn("idf", idf)
@@ -168,3 +167,15 @@ def plain_tfidf(documents: DataFrame, column: str) -> DataFrame:
         .join(counts)
         .selectExpr("id", "word", "tf", "df", "tf * idf AS weight")
     )
+
+
+def _word_counts(documents: DataFrame, column: str) -> DataFrame:
+    """``id``, ``word`` and ``tf``: the runs among a document's sorted words, found in its row."""
+    ends = "filter(transform(words, (w, i) -> if(w <=> get(words, i + 1), 0, i + 1)), n -> n > 0)"
+    runs = "transform(ends, (n, i) -> (words[n - 1] AS word, n - nvl(get(ends, i - 1), 0L) AS tf))"
+    return (
+        documents.select("id", F.sort_array(text.word_tokens(column)).alias("words"))
+        .withColumn("ends", F.expr(ends))
+        .select("id", F.inline_outer(F.expr(runs)))
+        .where("word IS NOT NULL")
+    )
