@@ -8,9 +8,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.sources.workspace import release_shuffles
+
 SEGMENT_VALUES = 1 << 18
 FAN_IN = 32
-COLLECT_BYTES = 192 << 20
+COLLECT_BYTES = 32 << 20
 
 _SEGMENTS = "part int, start bigint, data binary"
 
@@ -40,13 +42,15 @@ def sum_partitions(
         return pa.Table.from_batches([_segment(part // FAN_IN, start, total)])
 
     parts = rows.rdd.getNumPartitions()
-    segments = rows.mapInArrow(emit, _SEGMENTS)
+    segments = leaves = rows.mapInArrow(emit, _SEGMENTS)
     while parts > 1 and parts * size * 8 > COLLECT_BYTES:
         siblings = F.floor(F.col("part") / FAN_IN)
         segments = segments.groupBy(siblings, "start").applyInArrow(add, _SEGMENTS)
         parts = -(-parts // FAN_IN)
 
     collected = segments.toArrow()
+    if segments is not leaves:
+        release_shuffles(segments)
     total = np.zeros(size)
     for place in np.argsort(collected["part"].to_numpy(), kind="stable").tolist():
         start = collected["start"][place].as_py()

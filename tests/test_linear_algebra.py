@@ -55,3 +55,17 @@ def test_svd_of_a_constant_matrix(spark, value, expected):
     fitted = svd.TruncatedSvd.fit(sparse_rows(spark, np.full((4, 3), value)), ["id"], components=5)
     assert fitted.singular_values.tolist() == pytest.approx(expected)
     assert not fitted.deviations.any()
+
+
+def test_large_statistics_reach_the_application_once(spark, monkeypatch):
+    rows, size, received = spark.range(12, numPartitions=12), 1 << 19, []
+    to_arrow = type(rows).toArrow
+
+    def spy(segments):
+        received.append(to_arrow(segments))
+        return received[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", spy)
+    totals = summation.sum_partitions(rows, lambda its: np.full(size, sum(map(len, its))), size)
+    assert set(totals) == {12}
+    assert sum(table.nbytes for table in received) < 2 * 8 * size
