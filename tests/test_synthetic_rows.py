@@ -2,6 +2,7 @@
 
 from shelfmatch.operators.lookup import VECTOR_BUDGET_SETTING, LookupTable
 from shelfmatch.operators.oversampling import Oversampler
+from tests.test_working_tables import checkpoints
 
 
 def test_features_beyond_their_budget_are_joined_by_shuffle(spark, configure, monkeypatch):
@@ -19,3 +20,15 @@ def test_features_beyond_their_budget_are_joined_by_shuffle(spark, configure, mo
     assert sorted(sampler.draw().collect()) == expected
     assert len(expected) == 20
     assert tables["id"].tail is not None
+
+
+def test_shuffled_features_add_no_partitions_and_leave_no_tables(spark, as_if_large):
+    columns = ["id", "if(id < 10, 1, 4) AS median_relevance", "array(sqrt(id)) AS features"]
+    sampler = Oversampler.everywhere(spark.range(0, 40, 1, 2).selectExpr(*columns), 1)
+    expected = sorted(sampler.balanced().collect())
+    as_if_large(500)
+    before = checkpoints(spark)
+    balanced = sampler.balanced()
+    assert sorted(balanced.collect()) == expected
+    assert balanced.rdd.getNumPartitions() == 4
+    assert len(checkpoints(spark) - before) == 1
