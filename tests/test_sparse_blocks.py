@@ -8,6 +8,7 @@ from shelfmatch.operators import sparse_blocks, svd
 from shelfmatch.operators.lookup import VECTOR_BUDGET_SETTING
 from shelfmatch.operators.sparse_blocks import SparseBlocks
 from shelfmatch.operators.vector_table import VectorTable
+from shelfmatch.sources.workspace import materialize
 from tests.test_linear_algebra import sparse_rows
 from tests.test_working_tables import checkpoints
 
@@ -52,3 +53,15 @@ def test_svd_in_blocks_gives_the_same_values_and_keeps_only_its_basis(spark, req
     assert blocked.singular_values == pytest.approx(whole.singular_values, rel=1e-5)
     assert len(checkpoints(spark) - before) == 1
     assert blocked.directions().count() == whole.directions().count()
+
+
+def test_stored_rows_are_multiplied_without_another_copy(spark, small_blocks):
+    listed = spark.range(200).selectExpr("id AS index", "id AS usage", "array(float(id)) AS vector")
+    table = VectorTable(listed, 1, "usage")
+    rows = materialize(sparse_rows(spark, np.eye(200)))
+    before = checkpoints(spark)
+    operands = table.supply(rows, ["id"]).toArrow().sort_by("id")
+    product = table.multiplier()(operands["entries"].combine_chunks())
+    assert product.ravel().tolist() == list(range(200))
+    # The one new table lists the crowded groups of rows.
+    assert len(checkpoints(spark) - before) == 1

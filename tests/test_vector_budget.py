@@ -49,3 +49,23 @@ def test_a_graph_built_in_districts_equals_a_broadcast_one(
     assert max(collected) < len(VECTORS) / 2
     assert sorted(shuffled.rows.collect()) == sorted(broadcast.rows.collect())
     assert shuffled.comparisons() == broadcast.comparisons()
+
+
+def test_many_vectors_are_joined_a_few_hash_tables_at_a_time(points, configure, monkeypatch):
+    joined, buckets = [], neighbour_graph.lsh.buckets
+
+    def spy(nodes, width, tables, *arguments):
+        joined.append(len(tables))
+        return buckets(nodes, width, tables, *arguments)
+
+    def build():
+        lists = [NeighbourList("around", 10), NeighbourList("alike", 4, True)]
+        return NeighbourGraph.build(points, 4, lists, 0.5, Hashing(5, 32))
+
+    together = build()
+    configure({VECTOR_BUDGET_SETTING: 10_000})
+    monkeypatch.setattr(neighbour_graph, "_SHUFFLED_VALUES", VECTORS.size, raising=False)
+    monkeypatch.setattr(neighbour_graph.lsh, "buckets", spy)
+    in_turns = build()
+    assert joined == [2, 2, 1]
+    assert sorted(in_turns.rows.collect()) == sorted(together.rows.collect())
