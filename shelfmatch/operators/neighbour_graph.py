@@ -28,6 +28,7 @@ from shelfmatch.functions.distances import CellBlock
 from shelfmatch.functions.draws import uniform
 from shelfmatch.functions.matrices import in_chunks, to_matrix, to_vectors
 from shelfmatch.functions.meetings import NeighbourList, PointSet, hold_meetings, merge_finds
+from shelfmatch.functions.memory import release_memory, releasing
 from shelfmatch.operators import lsh
 from shelfmatch.operators.cell_join import NEIGHBOURS, points_fit_broadcast
 from shelfmatch.operators.concurrency import run_together
@@ -255,10 +256,9 @@ class _Builder:
         lists, width = self.lists, self.width
 
         def hold(held: pa.Table, points: pa.Table) -> pa.Table:
-            members, present = held["members"].combine_chunks(), PointSet.of(points, width)
-            finds = pa.Table.from_batches(hold_meetings(members, lists, width, present))
-            by_point = finds.sort_by("id").to_batches(_MERGED_ROWS)
-            return pa.Table.from_batches(merge_finds(by_point, lists))
+            finds = _district_finds(held, PointSet.of(points, width), lists, width)
+            release_memory()
+            return finds
 
         tasks = max(shuffle_width(meetings.sparkSession), self.size * width // _DISTRICT_VALUES)
         meetings = materialize(meetings.repartition(tasks, "district"))
@@ -270,6 +270,7 @@ class _Builder:
     def _meet(self, meetings: DataFrame, before: DataFrame | None = None) -> DataFrame:
         lists, width, known = self.lists, self.width, self.known
 
+        @releasing
         def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             everyone = known and PointSet(*known.value)
             for batch in batches:
@@ -281,7 +282,7 @@ class _Builder:
         lists = self.lists
         finds = finds if before is None else finds.union(before)
         by_point = finds.repartition("id").sortWithinPartitions("id")
-        return by_point.mapInArrow(lambda batches: merge_finds(batches, lists), self.schema)
+        return by_point.mapInArrow(releasing(partial(merge_finds, lists=lists)), self.schema)
 
     def _newcomer(self) -> Column:
         carried = [] if self.known else ["label", "vector"]
@@ -307,6 +308,7 @@ class _Yardstick:
         """Find the true distance of the last neighbour in each list of each probe."""
         probes, lists, width = self.probes, self.lists, self.width
 
+        @releasing
         def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asking = pa.array(probes.ids), to_vectors(probes.vectors)
             for chunk in in_chunks(batches, 1 + _SCANNED_VALUES // width):
@@ -336,6 +338,15 @@ class _Yardstick:
         return float(min(shares))
 
 
+def _district_finds(
+    meetings: pa.Table, present: PointSet, lists: Sequence[NeighbourList], width: int
+) -> pa.Table:
+    """One row of finds for each point that asked in any of the meetings."""
+    members = meetings["members"].combine_chunks()
+    finds = pa.Table.from_batches(hold_meetings(members, lists, width, present))
+    return pa.Table.from_batches(merge_finds(finds.sort_by("id").to_batches(_MERGED_ROWS), lists))
+
+
 def _likeness() -> Column:
     """Equal for equal vectors of one label, and by 128 bits of hash different for others."""
     hashes = [F.xxhash64(F.lit(seed), "vector").alias(f"hash{seed}") for seed in (0, 1)]

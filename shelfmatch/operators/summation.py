@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.functions.memory import releasing
 from shelfmatch.sources.workspace import release_shuffles
 
 SEGMENT_VALUES = 1 << 18
@@ -42,7 +43,7 @@ def sum_partitions(
         return pa.Table.from_batches([_segment(part // FAN_IN, start, total)])
 
     parts = rows.rdd.getNumPartitions()
-    segments = leaves = rows.mapInArrow(emit, _SEGMENTS)
+    segments = leaves = rows.mapInArrow(releasing(emit), _SEGMENTS)
     while parts > 1 and parts * size * 8 > COLLECT_BYTES:
         siblings = F.floor(F.col("part") / FAN_IN)
         segments = segments.groupBy(siblings, "start").applyInArrow(add, _SEGMENTS)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from shelfmatch.convergence import NotConverged
 from shelfmatch.functions import matrices
 from shelfmatch.functions.matrices import SparseRows, Triangle
+from shelfmatch.functions.memory import releasing
 from shelfmatch.operators.sparse_blocks import SparseBlocks
 from shelfmatch.operators.summation import sum_partitions
 from shelfmatch.operators.vector_table import VectorTable
@@ -241,6 +242,7 @@ def _with_left_vectors(
 def _transposed_product(operands: DataFrame, left: LeftVectors, width: int) -> DataFrame:
     """For each column, the sum over rows of its weight times the row's left vector."""
 
+    @releasing
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, vectors in _with_left_vectors(batches, left, width):
             indices, columns = rows.transposed()
@@ -248,6 +250,7 @@ def _transposed_product(operands: DataFrame, left: LeftVectors, width: int) -> D
                 sums = matrices.to_blobs(some.times(vectors, np.float32))
                 yield batch_of(indices[part], some.lengths, sums)
 
+    @releasing
     def total_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last column of a batch may continue in the next one, so it is held back.
         indices = usage = np.zeros(0, np.int64)

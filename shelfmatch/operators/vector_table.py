@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from shelfmatch.functions.matrices import SparseRows, locate, to_matrix, to_vectors
+from shelfmatch.functions.memory import releasing
 from shelfmatch.operators.lookup import LookupTable, vector_budget
 from shelfmatch.operators.sparse_blocks import SparseBlocks, indices_of
 from shelfmatch.sources.workspace import ensure_materialized
@@ -81,7 +82,7 @@ class VectorTable:
         both = blocks.arrange(both, "_index", *key).drop("_block")
         products = [StructField(f"_{name}_tail", ArrayType(DoubleType())) for name in columns]
         return both.mapInArrow(
-            lambda batches: _multiply_block(batches, columns, width),
+            releasing(lambda batches: _multiply_block(batches, columns, width)),
             StructType([*both.drop("_index", "_vector").schema, *products]),
         ).coalesce(blocks.tasks)
 
