@@ -9,6 +9,7 @@ from shelfmatch.functions.matrices import to_lists, to_matrix
 
 _TILE_SCORES = 1 << 22
 _EXACT_BATCH = 1 << 12
+_HELD_CANDIDATES = 1 << 20
 
 
 class CellBlock:
@@ -31,7 +32,14 @@ class CellBlock:
     ) -> pa.Array:
         """For each query, its nearest ``(distance, id, label)`` in the cells that it lists."""
         queries = to_matrix(vectors, self.width)
-        rows, places = self._candidates(queries, cells, count + skip_own_id)
+        candidates = self._candidates(queries, cells, count + skip_own_id)
+        if candidates is None:
+            # Among near copies nearly every pair competes, so the queries take turns.
+            halves = slice(len(queries) // 2), slice(len(queries) // 2, None)
+            return pa.concat_arrays(
+                [self.search(ids[it], vectors[it], cells[it], count, skip_own_id) for it in halves]
+            )
+        rows, places = candidates
         if skip_own_id:
             is_other = self.ids[places] != ids.to_numpy()[rows]
             rows, places = rows[is_other], places[is_other]
@@ -53,14 +61,22 @@ class CellBlock:
 
     def _candidates(
         self, queries: np.ndarray, cells: pa.Array, count: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query row and point place that include each query's nearest ``count``."""
+    ) -> tuple[np.ndarray, np.ndarray] | None:
+        """Pairs of query row and point place that include each query's nearest ``count``.
+
+        None if several queries have too many to hold together.
+        """
         visitors = cells.value_parent_indices().to_numpy()
-        reach = np.full(len(queries), np.inf)
+        reach, held = np.full(len(queries), np.inf), 0
         pieces = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for cell, visits in _group_places(cells.flatten().to_numpy()):
-            if cell in self._members:
-                pieces += self._scan(queries, visitors[visits], self._members[cell], count, reach)
+            if cell not in self._members:
+                continue
+            for piece in self._scan(queries, visitors[visits], self._members[cell], count, reach):
+                pieces.append(piece)
+                held += len(piece[0])
+                if held > _HELD_CANDIDATES and len(queries) > 1:
+                    return None
         rows, places, bounds = map(np.concatenate, zip(*pieces))
         competitive = bounds <= reach[rows]
         return rows[competitive], places[competitive]
