@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 _TILE_VALUES = 1 << 17
+_GATHERED_ENTRIES = 1 << 13
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype=np.float64) -> np.ndarray:
@@ -63,21 +64,20 @@ class Triangle:
 
     def __init__(self, size: int):
         self.size = size
-        rows, columns = np.tril_indices(size)
-        self._lower, self._upper = rows * size + columns, columns * size + rows
+        self._lower = np.tri(size, dtype=bool)
 
     def __len__(self) -> int:
-        return len(self._lower)
+        return self.size * (self.size + 1) // 2
 
     def pack(self, matrix: np.ndarray) -> np.ndarray:
         """The lower triangle as a flat array."""
-        return matrix.take(self._lower)
+        return matrix[self._lower]
 
     def unpack(self, packed: np.ndarray) -> np.ndarray:
         """The full matrix."""
-        matrix = np.empty(self.size**2)
-        matrix[self._lower] = matrix[self._upper] = packed
-        return matrix.reshape(self.size, self.size)
+        matrix = np.empty((self.size, self.size))
+        matrix[self._lower] = matrix.T[self._lower] = packed
+        return matrix
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -137,7 +137,11 @@ class SparseRows(NamedTuple):
         """The product with a dense matrix whose rows the indices address."""
         product = np.zeros((len(self.lengths), matrix.shape[1]), dtype)
         for rows, indices, weights in self.tiles(matrix.shape[1]):
-            product[rows] = (weights.astype(dtype)[:, None] @ matrix[indices])[:, 0]
+            # A very long row, such as a frequent term's column, would copy the whole matrix.
+            for start in range(0, indices.shape[1], _GATHERED_ENTRIES):
+                part = slice(start, start + _GATHERED_ENTRIES)
+                terms = weights[:, None, part].astype(dtype) @ matrix[indices[:, part]]
+                product[rows] = terms[:, 0] + product[rows] if start else terms[:, 0]
         return product
 
     def row_numbers(self) -> np.ndarray:

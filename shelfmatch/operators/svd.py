@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfmatch.convergence import NotConverged
 from shelfmatch.functions import matrices
 from shelfmatch.functions.matrices import SparseRows, Triangle
-from shelfmatch.functions.memory import releasing
+from shelfmatch.functions.memory import releasing, sliced_udf
 from shelfmatch.operators.sparse_blocks import SparseBlocks
 from shelfmatch.operators.summation import sum_partitions
 from shelfmatch.operators.vector_table import VectorTable
@@ -145,7 +145,7 @@ class TruncatedSvd:
         """``index``, ``usage`` and the direction ``vector`` of every column that is in use."""
         rotation = self.rotation
 
-        @F.arrow_udf("array<float>")
+        @sliced_udf("array<float>")
         def rotate(vectors: pa.Array) -> pa.Array:
             rotated = matrices.to_matrix(vectors, len(rotation)) @ rotation
             return matrices.to_vectors(rotated.astype(np.float32))
