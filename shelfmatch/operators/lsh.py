@@ -81,14 +81,8 @@ class HashTable(NamedTuple):
         return [scopes, ranges, signatures]
 
 
-def buckets(
-    points: DataFrame, width: int, tables: list[HashTable], bucket_rows: int, member: Column
-) -> DataFrame:
-    """One row for each bucket of each table: the ``members`` that its points are listed as.
-
-    Points have ``id``, ``label`` and ``vector``. They are shuffled once for each table. The buckets
-    of a range are equally full, so none is much smaller than the range or half of ``bucket_rows``.
-    """
+def ranges(points: DataFrame, width: int, tables: list[HashTable], member: Column) -> DataFrame:
+    """Each point as a ``member`` of each table, with its ``signature`` and its range as ``run``."""
 
     @F.arrow_udf(_SLOTS)
     def slots(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -100,7 +94,18 @@ def buckets(
             yield to_lists(listed, np.full(len(ids), len(tables)))
 
     hashed = points.select(member.alias("member"), F.inline(slots("id", "label", "vector")))
-    ranged = hashed.select("member", "signature", F.struct("table", "scope", "range").alias("run"))
+    return hashed.select("member", "signature", F.struct("table", "scope", "range").alias("run"))
+
+
+def buckets(
+    points: DataFrame, width: int, tables: list[HashTable], bucket_rows: int, member: Column
+) -> DataFrame:
+    """One row for each bucket of each table: the ``members`` that its points are listed as.
+
+    Points have ``id``, ``label`` and ``vector``. They are shuffled once for each table. The buckets
+    of a range are equally full, so none is much smaller than the range or half of ``bucket_rows``.
+    """
+    ranged = ranges(points, width, tables, member)
     run = Window.partitionBy("run")
     place, size = F.row_number().over(run.orderBy("signature", "member.id")), F.count("*").over(run)
     return (

@@ -11,6 +11,10 @@ Meetings are small, and a point asks in a bounded number of them, however popula
 can keep several lists for each point, and every comparison serves them all. The broadcast budget
 decides only how vectors reach the meetings, never the result. Beyond it, hosts that lie near each
 other meet in one district, which receives each of their members' vectors only once.
+
+In a large table, moving a vector costs as much as comparing it with thousands. Its buckets are
+therefore whole ranges of a fixed, much larger size, and a few more tables replace step 2 wherever
+they should reach the recall with a smaller shuffle.
 """
 
 import warnings
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 from shelfmatch.convergence import NotConverged
 from shelfmatch.functions.distances import CellBlock
 from shelfmatch.functions.draws import uniform
-from shelfmatch.functions.matrices import in_chunks, to_matrix, to_vectors
+from shelfmatch.functions.matrices import in_chunks, to_lists, to_matrix, to_vectors
 from shelfmatch.functions.meetings import NeighbourList, PointSet, hold_meetings, merge_finds
 from shelfmatch.functions.memory import release_memory, releasing
 from shelfmatch.operators import lsh
@@ -53,6 +57,11 @@ _SCANNED_VALUES = 1 << 21
 _MERGED_ROWS = 1 << 13
 _MOST_NEW_TABLES = 48
 _SHUFFLED_VALUES = 1 << 28
+_LARGE_TABLE_VALUES = 1 << 23
+_RANGE_VALUES = 1 << 20
+_RANGES_PER_TASK = 4
+# So many hash tables shuffle about as much as one round among neighbours.
+_TABLES_OF_A_ROUND = 8
 # A round has stalled if it closes less than this share of the gap to the wanted recall.
 _STALLED_GAIN = 0.25
 
@@ -108,8 +117,9 @@ class NeighbourGraph:
             found = run_together(points.sparkSession, lambda step: step(), steps)[0]
             recalls, tables, has_stalled = [yardstick.recall(found)], hashing.tables, False
             while recalls[-1] < recall and len(recalls) < MAX_ROUNDS:
-                if has_stalled:
-                    seeds = range(tables, tables + min(tables, _MOST_NEW_TABLES))
+                lacking = _few_tables_lacking(tables, recalls[-1], recall) * builder.is_large
+                if lacking or has_stalled:
+                    seeds = range(tables, tables + (lacking or min(tables, _MOST_NEW_TABLES)))
                     found, tables = join_tables(seeds, found), seeds.stop
                 else:
                     found = rounds.advance(builder.join_neighbours, found, len(recalls), districts)
@@ -177,6 +187,7 @@ class _Builder:
         self.by_label = all(kind.same_label for kind in lists)
         self.largest_scope = max(census.sizes.values(), default=0) if self.by_label else self.size
         self.bucket_rows = max(hashing.bucket_rows, 2 * self.longest + 2)
+        self.is_large = self.size * width > _LARGE_TABLE_VALUES
         self.share = min(_SAMPLED_SHARE, _SAMPLED_VALUES / max(width * self.size, 1))
         found = [f"{kind.name} {NEIGHBOURS}" for kind in lists]
         self.schema = ", ".join(["id long, compared long", *found])
@@ -218,12 +229,18 @@ class _Builder:
     def join_buckets(
         self, pool: PointSet, sample: PointSet, seeds: range, before: DataFrame | None = None
     ) -> DataFrame:
-        """The join of the hash tables with some seeds, whose pivots come from the pool."""
+        """The join of the hash tables with some seeds; pivots come from the pool or the sample."""
         least, kinds = max(_RANGE_SAMPLE, self.longest + 1), self.lists
+        if self.is_large:
+            least = max(int(self.share * _RANGE_VALUES / self.width), self.longest + 1)
+            # A pivot lies amid its range. Probes as pivots would overstate the recall.
+            pool = sample
         tables = [
             HashTable.draw(seed, kinds[seed % len(kinds)].same_label, pool, sample, least)
             for seed in range(seeds.start, max(seeds.stop, len(kinds)))
         ]
+        if self.is_large:
+            return self._meet_in_ranges(tables, before)
         meetings = lsh.buckets(self.nodes, self.width, tables, self.bucket_rows, self._newcomer())
         return self._meet(meetings, before)
 
@@ -252,6 +269,20 @@ class _Builder:
         placed = meetings.join(districts.hint("merge"), "host").select("district", "members")
         return self._meet_in_districts(placed, found)
 
+    def _meet_in_ranges(self, tables: list[HashTable], before: DataFrame | None) -> DataFrame:
+        lists, width, run = self.lists, self.width, ["table", "scope", "range"]
+
+        def hold(points: pa.Table) -> pa.Table:
+            finds = _range_finds(points, lists, width)
+            release_memory()
+            return finds
+
+        ranges = len(tables) * self.size * width // _RANGE_VALUES
+        tasks = max(shuffle_width(self.nodes.sparkSession), ranges // _RANGES_PER_TASK)
+        ranged = lsh.ranges(self.nodes, width, tables, F.struct("id", "label", "vector"))
+        gathered = ranged.select("run.*", "member.*").repartition(tasks, *run).groupBy(*run)
+        return self._merge(gathered.applyInArrow(hold, self.schema), before)
+
     def _meet_in_districts(self, meetings: DataFrame, before: DataFrame) -> DataFrame:
         lists, width = self.lists, self.width
 
@@ -338,6 +369,24 @@ class _Yardstick:
         return float(min(shares))
 
 
+def _few_tables_lacking(tables: int, reached: float, wanted: float) -> int:
+    """How many more tables should give the wanted recall, or 0 if a round would shuffle less."""
+    affordable = range(2, _TABLES_OF_A_ROUND + 1)
+    return next((it for it in affordable if (1 - reached) ** (1 + it / tables) <= 1 - wanted), 0)
+
+
+def _range_finds(points: pa.Table, lists: Sequence[NeighbourList], width: int) -> pa.Table:
+    """One row for each of the distinct points, with its exact neighbours among them."""
+    ids, vectors = points["id"].combine_chunks(), points["vector"].combine_chunks()
+    labels, finds = points["label"].to_numpy(), {}
+    for kind in lists:
+        scopes, asks = labels * kind.same_label, ~np.isin(labels, kind.spared)
+        block = CellBlock(points.append_column("cell", pa.array(scopes)), width)
+        visited = to_lists(pa.array(scopes[asks]), asks)
+        finds[kind.name] = block.search(ids, vectors, visited, kind.count, skip_own_id=True)
+    return pa.table({"id": ids, "compared": np.full(len(ids), len(ids) - 1), **finds})
+
+
 def _district_finds(
     meetings: pa.Table, present: PointSet, lists: Sequence[NeighbourList], width: int
 ) -> pa.Table:
