@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.matrices import log_softmax, to_matrix
+from shelfmatch.functions.memory import sliced_udf
 from shelfmatch.functions.ratings import DECISION_SCORES, PROBABILITIES, RATINGS
 
 # One column for each contest of two ratings: +1 in the row of the first, -1 in that of the second.
@@ -111,7 +112,7 @@ class KernelClassifier:
     def is_support(self, label: str, features: str = "features") -> Column:
         """Whether a row lies inside the margin, or beyond, in any contest of its own rating."""
 
-        @F.arrow_udf("boolean")
+        @sliced_udf("boolean")
         def within_margin(labels: pa.Array, vectors: pa.Array) -> pa.Array:
             margins = self.kernel.expand(to_matrix(vectors, self.kernel.width)) @ self.weights
             sides = SIDES[labels.to_numpy() - RATINGS[0]] * self._held()
