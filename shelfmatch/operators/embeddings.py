@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions import matrices, vectors
 from shelfmatch.functions.draws import below
+from shelfmatch.functions.memory import sliced_udf
 from shelfmatch.operators import words
 from shelfmatch.operators.lookup import LookupTable, broadcast_budget
 from shelfmatch.operators.neighbours import nearest_neighbours
@@ -198,6 +199,11 @@ class TextEmbedder:
         self._default_index = stand_in[0] if stand_in else -1
         self._default_idf = frequencies.agg(F.avg("idf")).first()[0] or 1.0
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether prepared texts are still sparse, and so cheaper to move than their vectors."""
+        return self._table.is_broadcast
+
     def prepare(self, rows: DataFrame, key: Sequence[str], texts: Sequence[str]) -> DataFrame:
         """``key`` and, for each column of tokens, what :meth:`mean` and :meth:`cosine` take."""
         each = rows.select(*key, F.posexplode(F.array(*texts)).alias("text_no", "tokens"))
@@ -219,7 +225,7 @@ class TextEmbedder:
         """The vector of the prepared texts taken together; all zero without tokens."""
         multiply = self._table.multiplier()
 
-        @F.arrow_udf("array<double>")
+        @sliced_udf("array<double>")
         def mean_vector(together: pa.Array) -> pa.Array:
             operands = together.flatten()
             tokens = sum(text.field("entries").value_lengths().to_numpy() for text in operands)
@@ -232,7 +238,7 @@ class TextEmbedder:
         """The cosine between the vectors of two prepared texts; 0 if either is all zero."""
         multiply = self._table.multiplier()
 
-        @F.arrow_udf("double")
+        @sliced_udf("double")
         def text_cosine(left: pa.Array, right: pa.Array) -> pa.Array:
             units = [matrices.unit_rows(multiply(side)) for side in (left, right)]
             cosines = np.einsum("ij,ij->i", *units)
