@@ -148,6 +148,11 @@ class SparseRows(NamedTuple):
         """The row of each entry."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
+    def where(self, chosen: np.ndarray) -> "SparseRows":
+        """Only the rows that a mask has ``chosen``."""
+        own = np.repeat(chosen, self.lengths)
+        return SparseRows(self.lengths[chosen], self.indices[own], self.weights[own])
+
     def restricted_to(self, known: np.ndarray) -> "SparseRows":
         """Only the entries with one of the sorted ``known`` indices, renumbered by their place."""
         places, found = locate(known, self.indices)

@@ -26,6 +26,8 @@ from shelfmatch.sources.workspace import materialize, materialize_evenly, spread
 ROW_CONTEXTS = 4_096
 PROBES_PER_PASS = 1_000
 
+_HUBS_FROM_CELLS = 1 << 20
+
 
 def learn_word_vectors(
     corpus: DataFrame, width: int = 256, window: int = 2, row_contexts: int = ROW_CONTEXTS
@@ -42,18 +44,24 @@ def learn_word_vectors(
     corpus = materialize(corpus)
     index = materialize(words.word_index(corpus))
     counts = words.context_counts(words.encode(corpus, index, ["id"]), "word_nos", window)
-    blocks = _context_profiles(materialize(counts), row_contexts)
-    blocks = materialize_evenly(blocks, index.count(), "block")
+    counts = materialize(counts)
+    blocks = _context_profiles(counts, index, row_contexts)
     # No layout keeps the words of one context together, so the basis gets the whole budget.
     budget = broadcast_budget(corpus.sparkSession)
-    svd = TruncatedSvd.fit(blocks, ["block"], width, FOR_FEATURES, budget)
+    if counts.count() < _HUBS_FROM_CELLS:
+        blocks = materialize_evenly(blocks, index.count(), "block")
+        svd = TruncatedSvd.fit(blocks, ["block"], width, FOR_FEATURES, budget)
+        operands = svd.basis.supply(blocks, ["block"])
+    else:
+        blocks = materialize(blocks.withColumn("row", F.expr("block.part << 40 | block.word_no")))
+        svd, operands = TruncatedSvd.fit_around_hubs(blocks, width, FOR_FEATURES, budget)
     coordinates, padding = svd.projector(), ((0, 0), (0, width - svd.rank))
 
-    @F.arrow_udf("array<double>")
+    @sliced_udf("array<double>")
     def project(operands: pa.Array) -> pa.Array:
         return matrices.to_vectors(np.pad(coordinates(operands), padding))
 
-    @F.arrow_udf("array<float>")
+    @sliced_udf("array<float>")
     def unit_vector(sums: pa.Array, spare_axes: pa.Array) -> pa.Array:
         points = np.zeros((len(sums), width))
         points[np.asarray(sums.is_valid())] = matrices.to_matrix(sums.drop_null(), width)
@@ -62,18 +70,26 @@ def learn_word_vectors(
         points[lost, spare_axes.to_numpy()[lost]] = 1.0
         return matrices.to_vectors(matrices.unit_rows(points).astype(np.float32))
 
+    def finished(rows: DataFrame, point: Column) -> DataFrame:
+        return rows.select("word", unit_vector(point, below(width, "word")).alias("vector"))
+
     sums = (
-        svd.basis.supply(blocks, ["block"])
+        operands.where("word IS NULL")
         .select("block.word_no", array_to_vector(project("entries")).alias("point"))
         .groupBy("word_no")
         .agg(vector_to_array(Summarizer.sum(F.col("point"))).alias("point"))
     )
-    vector = unit_vector("point", below(width, "word"))
-    return index.join(sums, "word_no", "left").select("word", vector.alias("vector"))
+    uncut = blocks.where("word IS NOT NULL").select("block.word_no")
+    others = index.join(uncut.hint("merge"), "word_no", "left_anti").join(sums, "word_no", "left")
+    in_place = finished(operands.where("word IS NOT NULL"), project("entries"))
+    return in_place.union(finished(others, F.col("point")))
+
 
+def _context_profiles(counts: DataFrame, index: DataFrame, row_contexts: int) -> DataFrame:
+    """Each word's positive mutual information with its contexts, as blocks of a sparse unit row.
 
-def _context_profiles(counts: DataFrame, row_contexts: int) -> DataFrame:
-    """Each word's positive mutual information with its contexts, as blocks of a sparse unit row."""
+    A block that is a whole row has its ``word``, so that its vector never has to move.
+    """
     totals = materialize(counts.groupBy("centre").agg(F.sum("n_occurrences").alias("n")))
     for side in ("centre", "context"):
         counts = LookupTable.measure(totals.toDF(side, f"n_{side}"), side, f"n_{side}").join(counts)
@@ -81,15 +97,19 @@ def _context_profiles(counts: DataFrame, row_contexts: int) -> DataFrame:
     information = F.log(F.expr("n_occurrences / n_centre / n_context") * everything).alias("value")
     cells = materialize(counts.select("centre", "context", information).where("value > 0"))
     length = F.expr("sqrt(sum(value * value)) AS length")
-    rows = cells.groupBy("centre").agg(F.count("*").alias("n"), length)
+    rows = materialize(cells.groupBy("centre").agg(F.count("*").alias("n"), length))
     entry = F.expr("struct(context AS index, value / length AS weight)")
     part = below(F.ceil(F.col("n") / row_contexts), "context").alias("part")
-    return (
-        LookupTable.measure(materialize(rows), "centre", usage="n")
+    blocks = (
+        LookupTable.measure(rows, "centre", usage="n")
         .join(cells)
         .groupBy(F.struct(F.col("centre").alias("word_no"), part).alias("block"))
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
+    uncut = rows.where(F.col("n") <= row_contexts).selectExpr("centre AS word_no")
+    only_block = F.expr("struct(word_no, 0L AS part) AS block")
+    names = index.join(uncut.hint("merge"), "word_no").select(only_block, "word")
+    return blocks.join(names.hint("shuffle_hash"), "block", "left")
 
 
 def closest_words(

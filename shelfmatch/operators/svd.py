@@ -21,13 +21,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.convergence import NotConverged
 from shelfmatch.functions import matrices
 from shelfmatch.functions.matrices import SparseRows, Triangle
 from shelfmatch.functions.memory import releasing, sliced_udf
+from shelfmatch.operators.hubs import Hubs
 from shelfmatch.operators.sparse_blocks import SparseBlocks
 from shelfmatch.operators.summation import sum_partitions
 from shelfmatch.operators.vector_table import VectorTable
@@ -37,6 +38,7 @@ SKETCH_WIDTH = 2048
 NEGLIGIBLE = 1e-4
 
 _CHUNK_ROWS = 1 << 16
+_CHUNK_ENTRIES = 1 << 21
 _BATCH_COLUMNS = 1 << 12
 _DENSE_FROM_LENGTH = 96
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -90,27 +92,46 @@ class TruncatedSvd:
 
         ``budget`` is that of the basis, a :class:`VectorTable`. No other table is left behind.
         """
+        supplies = Succession(materialize)
+        fitted, _ = cls._iterate(_InBlocks(rows, key), components, accuracy, budget, supplies)
+        supplies.release(rows.sparkSession)
+        return fitted
+
+    @classmethod
+    def fit_around_hubs(
+        cls, rows: DataFrame, components: int, accuracy: Accuracy, budget: int
+    ) -> tuple["TruncatedSvd", DataFrame]:
+        """Like :meth:`fit`, for a matrix with :class:`Hubs`, whose key is a long named ``row``.
+
+        It also gives the rows back, their ``entries`` ready for :meth:`projector`.
+        """
+        matrix = _AroundHubs(rows, budget)
+        return cls._iterate(matrix, components, accuracy, budget, Succession(materialize))
+
+    @classmethod
+    def _iterate(
+        cls,
+        matrix: "_InBlocks | _AroundHubs",
+        components: int,
+        accuracy: Accuracy,
+        budget: int | None,
+        supplies: Succession,
+    ) -> tuple["TruncatedSvd", DataFrame]:
         if components < 1:
             raise ValueError("components must be at least 1")
-        left, width = _start_from_sketch(rows, 16 + int(components * (1 + accuracy.spare)))
-        bases, supplies = Succession(materialize), Succession(materialize)
-        operands = basis = None
+        left, width = _start_from_sketch(matrix.rows, 16 + int(components * (1 + accuracy.spare)))
+        bases, operands, basis = Succession(materialize), None, None
         for _ in range(accuracy.iterations):
+            vectors = matrix.basis(bases, operands, left, width)
             if basis:
-                vectors = bases.advance(_transposed_product, operands, left, width)
                 basis.release()
-                supplies.release(rows.sparkSession)
-            else:
-                vectors = bases.advance(_first_basis, rows, key, left, width)
+                supplies.release(vectors.sparkSession)
             basis = VectorTable(vectors, width, "usage", budget)
             estimates, axes = _principal_axes(_gram(basis.vectors, width))
             orthonormal = axes / estimates
 
-            if basis.is_broadcast:
-                operands = basis.supply(rows, key).select("entries")
-            else:
-                operands = supplies.advance(_compact_operands, basis, rows, key)
-            count, sums, products = _moments(operands, basis)
+            operands = matrix.operands(supplies, basis)
+            count, sums, products = _moments(operands.select("entries"), basis)
             values, axes = _principal_axes(orthonormal.T @ products @ orthonormal)
             rotation = orthonormal @ axes
 
@@ -122,14 +143,14 @@ class TruncatedSvd:
             left, width = _rotated(basis.multiplier(np.float32), to_left), len(values)
         else:
             message = f"singular values still rose by up to {gains.max():.2%} in the last step"
-            warnings.warn(message, NotConverged, stacklevel=2)
+            warnings.warn(message, NotConverged, stacklevel=3)
 
-        supplies.release(rows.sparkSession)
         values, rotation = values[:rank], rotation[:, :rank]
         means = sums @ rotation / max(count, 1)
         squares = values**2 / max(count, 1)
         variances = np.where(squares - means**2 > 1e-10 * squares, squares - means**2, 0.0)
-        return cls(basis, rotation * np.where(means < 0, -1, 1), values, np.sqrt(variances))
+        rotation = rotation * np.where(means < 0, -1, 1)
+        return cls(basis, rotation, values, np.sqrt(variances)), operands
 
     @property
     def rank(self) -> int:
@@ -153,6 +174,66 @@ class TruncatedSvd:
         return self.basis.vectors.select("index", "usage", rotate("vector").alias("vector"))
 
 
+class _InBlocks(NamedTuple):
+    """The two products of a step, for rows whose rare columns a layout keeps together."""
+
+    rows: DataFrame
+    key: Sequence[str]
+
+    def basis(
+        self, bases: Succession, operands: DataFrame | None, left: LeftVectors, width: int
+    ) -> DataFrame:
+        """The stored product of the transposed matrix with the left vectors."""
+        if operands is None:
+            return bases.advance(_first_basis, self.rows, self.key, left, width)
+        return bases.advance(_transposed_product, operands, left, width)
+
+    def operands(self, supplies: Succession, basis: VectorTable) -> DataFrame:
+        """The rows, ready to be multiplied with the basis."""
+        if basis.is_broadcast:
+            return basis.supply(self.rows, self.key).select("entries")
+        return supplies.advance(_compact_operands, basis, self.rows, self.key)
+
+
+class _AroundHubs(NamedTuple):
+    """The same for a matrix with hubs. Weights move to the vectors, not vectors to the rows."""
+
+    rows: DataFrame
+    budget: int
+
+    def basis(
+        self, bases: Succession, operands: DataFrame | None, left: LeftVectors, width: int
+    ) -> DataFrame:
+        """The stored product of the transposed matrix with the left vectors."""
+        operands = (_as_operands(self.rows) if operands is None else operands).select("entries")
+        hubs = Hubs(operands, left, width, self.budget)
+        vectors = bases.advance(_transposed_product, operands, left, width, hubs)
+        hubs.release()
+        return vectors
+
+    def operands(self, supplies: Succession, basis: VectorTable) -> DataFrame:
+        """The rows, ready to be multiplied with the basis."""
+        if basis.is_broadcast:
+            return _as_operands(self.rows)
+        return supplies.advance(self._with_tails, basis)
+
+    def _with_tails(self, basis: VectorTable) -> DataFrame:
+        width = basis.width
+
+        def own_vectors(columns: pa.StructArray) -> np.ndarray:
+            return matrices.to_matrix(columns.field("vector"), width, np.float32)
+
+        # Rare columns share their few rows, so their vectors are added up before they move.
+        columns = basis.tail_columns(self.rows).selectExpr("struct(entries, vector) AS entries")
+        tails = _transposed_product(columns, own_vectors, width).selectExpr("index row", "vector")
+        tail = F.expr(f"coalesce(vector, array_repeat(float(0), {width})) AS tail")
+        return _as_operands(self.rows.join(tails.hint("merge"), "row", "left"), tail).drop("vector")
+
+
+def _as_operands(rows: DataFrame, *fields: Column) -> DataFrame:
+    return rows.withColumn("entries", F.struct("entries", "row", *fields))
+
+
 def _start_from_sketch(rows: DataFrame, width: int) -> tuple[LeftVectors, int]:
     """A function that gives up to ``width`` orthonormal left vectors, and how many it gives."""
     masses = rows.select(F.inline("entries")).groupBy("index").agg(F.expr("sum(weight * weight) m"))
@@ -222,34 +303,49 @@ def _compact_operands(basis: VectorTable, rows: DataFrame, key: Sequence[str]) -
 
 def _with_left_vectors(
     batches: Iterator[pa.RecordBatch], left: LeftVectors, width: int
-) -> Iterator[tuple[SparseRows, np.ndarray]]:
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Chunks of rows and their left vectors, which the next chunk overwrites."""
-    vectors, entries, filled = np.empty((_CHUNK_ROWS, width), np.float32), [], 0
+    vectors, held, filled, entries = np.empty((_CHUNK_ROWS, width), np.float32), [], 0, 0
+
+    def chunk() -> tuple[pa.RecordBatch, np.ndarray]:
+        rows = pa.concat_batches(held)
+        held.clear()
+        return rows, vectors[: len(rows)]
+
     for batch in batches:
         waiting = batch["entries"]
         while len(waiting):
             operands, waiting = waiting[: _CHUNK_ROWS - filled], waiting[_CHUNK_ROWS - filled :]
             vectors[filled : filled + len(operands)] = left(operands)
-            # A copy, as a view would keep the whole batch with its products.
-            entries.append(pa.concat_arrays([operands.field("entries")]))
-            filled += len(operands)
-            if filled == _CHUNK_ROWS:
-                yield SparseRows.from_arrow(pa.concat_arrays(entries)), vectors
-                entries, filled = [], 0
+            # Copies, as views would keep the whole batch with its products.
+            names = [name for name in ("entries", "row") if name in operands.type.names]
+            copies = [pa.concat_arrays([operands.field(name)]) for name in names]
+            held.append(pa.record_batch(copies, names))
+            filled, entries = filled + len(operands), entries + len(copies[0].values)
+            if filled == _CHUNK_ROWS or entries >= _CHUNK_ENTRIES:
+                yield chunk()
+                filled = entries = 0
     if filled:
-        yield SparseRows.from_arrow(pa.concat_arrays(entries)), vectors[:filled]
+        yield chunk()
 
 
-def _transposed_product(operands: DataFrame, left: LeftVectors, width: int) -> DataFrame:
+def _transposed_product(
+    operands: DataFrame, left: LeftVectors, width: int, hubs: Hubs | None = None
+) -> DataFrame:
     """For each column, the sum over rows of its weight times the row's left vector."""
 
     @releasing
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, vectors in _with_left_vectors(batches, left, width):
-            indices, columns = rows.transposed()
+            indices, columns = SparseRows.from_arrow(rows["entries"]).transposed()
             for part, some in columns.slices(_BATCH_COLUMNS):
+                named = indices[part]
+                if hubs:
+                    is_packed, packed = hubs.pack(some, rows["row"].to_numpy())
+                    yield batch_of(named[is_packed], some.lengths[is_packed], packed)
+                    named, some = named[~is_packed], some.where(~is_packed)
                 sums = matrices.to_blobs(some.times(vectors, np.float32))
-                yield batch_of(indices[part], some.lengths, sums)
+                yield batch_of(named, some.lengths, sums)
 
     @releasing
     def total_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +356,9 @@ def _transposed_product(operands: DataFrame, left: LeftVectors, width: int) -> D
             sorted_indices = np.append(indices, batch["index"].to_numpy())
             indices, starts, runs = np.unique(sorted_indices, return_index=True, return_counts=True)
             usage = np.add.reduceat(np.append(usage, batch["usage"].to_numpy()), starts)
-            parts = np.vstack([sums, matrices.from_blobs(batch["vector"], width)])
+            blobs = batch["vector"]
+            arrived = hubs.unpack(blobs) if hubs else matrices.from_blobs(blobs, width)
+            parts = np.vstack([sums, arrived])
             add_runs = SparseRows(runs, np.arange(len(parts)), np.ones(len(parts)))
             sums = add_runs.times(parts, np.float32)
             yield batch_of(indices[:-1], usage[:-1], matrices.to_vectors(sums[:-1]))

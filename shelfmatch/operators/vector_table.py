@@ -32,7 +32,7 @@ class VectorTable:
         if budget is None:
             budget = vector_budget(vectors.sparkSession)
         self._lookup = LookupTable.measure(vectors, "index", usage, budget)
-        head = _as_matrix(self._lookup.head.select("index", "vector").toArrow(), width)
+        head = as_matrix(self._lookup.head.select("index", "vector").toArrow(), width)
         self._head = vectors.sparkSession.sparkContext.broadcast(head)
 
     @property
@@ -71,6 +71,13 @@ class VectorTable:
 
         return multiply
 
+    def tail_columns(self, rows: DataFrame) -> DataFrame:
+        """Each ``vector`` beyond the budget, with ``entries`` for every ``row`` that uses it."""
+        cells, hot = rows.select("row", F.inline("entries")), self._lookup.head.select("index")
+        users = F.expr("sort_array(collect_list(struct(row AS index, weight))) AS entries")
+        columns = cells.join(F.broadcast(hot), "index", "left_anti").groupBy("index").agg(users)
+        return columns.join(self._lookup.tail.hint("merge"), "index")
+
     def _with_tail_products(
         self, rows: DataFrame, key: Sequence[str], columns: Sequence[str]
     ) -> DataFrame:
@@ -140,7 +147,7 @@ def _multiply_block(
         yield batch
 
 
-def _as_matrix(vectors: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+def as_matrix(vectors: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending indices, and their vectors as the rows of a matrix."""
     indices = vectors["index"].to_numpy()
     order = np.argsort(indices)
