@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.memory import releasing
+from shelfmatch.functions.memory import release_memory, releasing
 from shelfmatch.sources.workspace import release_shuffles
 
 SEGMENT_VALUES = 1 << 18
@@ -37,9 +37,10 @@ def sum_partitions(
                 yield _segment(part, start, segment)
 
     def add(segments: pa.Table) -> pa.Table:
-        ordered = segments.sort_by("part")
-        total = sum(np.frombuffer(data.as_buffer()) for data in ordered["data"])
-        part, start = ordered["part"][0].as_py(), ordered["start"][0].as_py()
+        order = np.argsort(segments["part"].to_numpy(), kind="stable").tolist()
+        total = sum(np.frombuffer(segments["data"][place].as_buffer()) for place in order)
+        part, start = segments["part"][order[0]].as_py(), segments["start"][0].as_py()
+        release_memory()
         return pa.Table.from_batches([_segment(part // FAN_IN, start, total)])
 
     parts = rows.rdd.getNumPartitions()
