@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfmatch.convergence import NotConverged
 from shelfmatch.functions import matrices
 from shelfmatch.functions.matrices import SparseRows, Triangle
-from shelfmatch.functions.memory import releasing, sliced_udf
+from shelfmatch.functions.memory import SLICE_ROWS, releasing, sliced_udf
 from shelfmatch.operators.hubs import Hubs
 from shelfmatch.operators.sparse_blocks import SparseBlocks
 from shelfmatch.operators.summation import sum_partitions
@@ -316,7 +316,7 @@ def _with_left_vectors(
         waiting = batch["entries"]
         while len(waiting):
             operands, waiting = waiting[: _CHUNK_ROWS - filled], waiting[_CHUNK_ROWS - filled :]
-            vectors[filled : filled + len(operands)] = left(operands)
+            _fill(vectors[filled : filled + len(operands)], left, operands)
             # Copies, as views would keep the whole batch with its products.
             names = [name for name in ("entries", "row") if name in operands.type.names]
             copies = [pa.concat_arrays([operands.field(name)]) for name in names]
@@ -385,14 +385,24 @@ def _moments(operands: DataFrame, basis: VectorTable) -> tuple[float, np.ndarray
     """Row count, sums and cross products of the rows' coordinates in the basis."""
     multiply, size = basis.multiplier(), basis.width + 1
 
+    def cross_products(rows: pa.StructArray) -> np.ndarray:
+        block = np.ones((len(rows), size))
+        _fill(block[:, 1:], multiply, rows)
+        return block.T @ block
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        blocks = (np.insert(multiply(batch["entries"]), 0, 1.0, axis=1) for batch in batches)
-        return sum((block.T @ block for block in blocks), np.zeros((size, size)))
+        return sum((cross_products(batch["entries"]) for batch in batches), np.zeros((size, size)))
 
     moments = sum_partitions(operands, summarize, size**2).reshape(size, size)
     return moments[0, 0], moments[0, 1:], moments[1:, 1:]
 
 
+def _fill(target: np.ndarray, multiply: LeftVectors, operands: pa.StructArray) -> None:
+    """Write the operands' products in slices, as each product passes through several copies."""
+    for top in range(0, len(operands), SLICE_ROWS):
+        target[top : top + SLICE_ROWS] = multiply(operands.slice(top, SLICE_ROWS))
+
+
 def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Descending singular values and right vectors of a matrix from its Gram matrix, noise cut."""
     squares, axes = np.linalg.eigh(gram)
